@@ -1,0 +1,51 @@
+"""Zipped releases, each a ratings file with its own catalogue, as one typed table."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from halfstar.operators.lookup import Lookup
+from halfstar.operators.parsing import PADDING, parse_movie_lines, sort_rating_lines
+from halfstar.operators.ranking import first_per_group
+from halfstar.sources.archives import Unpacked, unpack
+
+RELEASE_FOLDER = "release"
+
+
+def release_members(folder: str = RELEASE_FOLDER) -> tuple[str, str]:
+    """The names of the ratings file and the catalogue inside an archive."""
+    return f"{folder}/ratings.dat", f"{folder}/movies.dat"
+
+
+@dataclass(frozen=True)
+class Releases:
+    """The good ratings with their title and genres, and all that was set aside, each with its ``reason``."""
+
+    ratings: DataFrame
+    rejected_archives: DataFrame
+    rejected_lines: DataFrame
+
+
+def parse_releases(archives: DataFrame, folder: str = RELEASE_FOLDER) -> Releases:
+    """Read every archive whose two members are both sound.
+
+    A rating takes title and genres from the first line for its movie in its own archive's catalogue.
+    """
+    ratings_member, movies_member = members = release_members(folder)
+    unpacked = unpack(archives, members)
+    unsound = Lookup.build(unpacked.problems().select("archive_id").distinct(), "archive_id")
+    lines = Unpacked(unsound.unmatched(unpacked.blocks)).lines()
+
+    ratings, bad_ratings = sort_rating_lines(lines.where(F.col("member_name") == ratings_member))
+    movies = parse_movie_lines(lines.where(F.col("member_name") == movies_member), PADDING)
+    bad_movies = movies.where("movie_id IS NULL").selectExpr(*lines.columns, "'bad_id' AS reason")
+
+    keys = ["archive_id", "movie_id"]
+    entries = first_per_group(movies.where("movie_id IS NOT NULL"), keys, ["line_no"])
+    catalogues = Lookup.build(entries.select(*keys, "title", "genres"), *keys)
+    return Releases(
+        ratings=catalogues.attach(ratings.drop("member_name")),
+        rejected_archives=unpacked.problems(),
+        rejected_lines=bad_ratings.unionByName(bad_movies),
+    )
