@@ -25,12 +25,13 @@ from halfstar.functions.numbers import digest_sql, double_sql, seeded_number
 from halfstar.operators.frames import union_all
 from halfstar.operators.lookup import Lookup, attach_all
 from halfstar.operators.partitions import concurrently, spread
-from halfstar.operators.quantiles import QUARTILES, Found, Search, Span, exact_quantiles, order_statistics
-from halfstar.storage.scratch import checkpoint, stash
+from halfstar.operators.quantiles import QUARTILES, Search, Span, exact_quantiles, order_statistics
+from halfstar.storage.scratch import write_scratch
 
 # A row's lot is the start of its hash. Thirteen hexadecimal digits fit a double exactly.
 LOT_DIGITS = 13
 LOT_BINS = 1 << 16
+NEVER_DRAWN = 16**LOT_DIGITS
 
 SPLIT_NAMES = ("train", "test", "validation")
 
@@ -68,14 +69,16 @@ def stratified_draw(
 
     The strata are the up to four ranges between the distinct quartiles of the rating, closed on the right.
     """
-    return _draw(_with_lots(ratings, seed), share, seed).drop(_lot(seed))
+    rows = _Pool(ratings, [seed]).rows()
+    stratum, drawn = _plan_draw(rows, share, seed)
+    return rows.selectExpr(*ratings.columns, f"{stratum} AS stratum", f"{drawn} AS drawn")
 
 
-def hold_out(
-    ratings: DataFrame, share: Fraction | float = VALIDATION_SHARE, seed: int = VALIDATION_SEED
-) -> Holdout:
+def hold_out(ratings: DataFrame, share: Fraction | float = VALIDATION_SHARE, seed: int = VALIDATION_SEED) -> Holdout:
     """Draw a holdout, then move back the rows whose user or movie has no undrawn row to learn from."""
-    return _hold_out(_with_lots(ratings, seed), share, seed)
+    pool = _Pool(ratings, [seed])
+    held = pool.take(share, seed)
+    return Holdout(pool.rows().selectExpr(*ratings.columns, f"{_lot(seed)} = {NEVER_DRAWN} AS moved_back"), held)
 
 
 def split_three_ways(
@@ -84,41 +87,57 @@ def split_three_ways(
     test_share: Fraction | float = TEST_SHARE,
 ) -> Splits:
     """Take a warm validation set, and from what is left a warm test set."""
-    outer = _hold_out(_with_lots(ratings, VALIDATION_SEED, TEST_SEED), validation_share, VALIDATION_SEED)
-    inner = _hold_out(outer.kept.drop("moved_back"), test_share, TEST_SEED)
-    return Splits(inner.kept.drop("moved_back"), inner.held, outer.held.drop(_lot(TEST_SEED)))
+    pool = _Pool(ratings, [VALIDATION_SEED, TEST_SEED])
+    validation = pool.take(validation_share, VALIDATION_SEED)
+    test = pool.take(test_share, TEST_SEED)
+    return Splits(pool.rows().select(ratings.columns), test, validation)
 
 
-def _lot(seed: int) -> str:
-    return f"lot_{abs(seed)}"
+class _Pool:
+    """The ratings that no holdout has taken yet.
+
+    They are written once, with a lot per seed, so that later scans only compare numbers. Taking a holdout
+    does not write them again. It filters the drawn lots out, and adds the few rows that move back as further
+    files, with a lot that is never drawn. The pool thus stays a single scan with a filter.
+    """
 
+    def __init__(self, ratings: DataFrame, seeds: Sequence[int]):
+        lots = {_lot(seed): seeded_number(seed, digits=LOT_DIGITS) for seed in seeds}
+        with_lots = spread(ratings, "rating_id").withColumns(lots)
+        self.spark, self.columns, self.schema = ratings.sparkSession, ratings.columns, with_lots.schema
+        self.paths = [write_scratch(with_lots)]
+        self.taken = ["false"]
 
-def _with_lots(ratings: DataFrame, *seeds: int) -> DataFrame:
-    """Hash every row once, so that the scans that follow only compare numbers."""
-    lots = {_lot(seed): seeded_number(seed, digits=LOT_DIGITS) for seed in seeds}
-    return stash(spread(ratings, "rating_id").withColumns(lots))
+    def rows(self) -> DataFrame:
+        return self._read(self.paths).where(f"NOT ({' OR '.join(self.taken)})")
 
+    def take(self, share: Fraction | float, seed: int) -> DataFrame:
+        """Remove a warm holdout from the pool and return it."""
+        rows, lot = self.rows(), _lot(seed)
+        _, drawn = _plan_draw(rows, share, seed)
 
-def _hold_out(rows: DataFrame, share: Fraction | float, seed: int) -> Holdout:
-    columns = [name for name in rows.columns if name != _lot(seed)]
-    flagged = _draw(rows, share, seed)
+        def wholly_drawn(key: str) -> Lookup:
+            cold = rows.groupBy(key).agg(F.expr(f"bool_and({drawn}) AS cold_{key}"))
+            return Lookup.build(cold.where(f"cold_{key}"), key)
 
-    def wholly_drawn(key: str) -> Lookup:
-        cold = flagged.groupBy(key).agg(F.bool_and("drawn").alias(f"cold_{key}"))
-        return Lookup.build(cold.where(f"cold_{key}"), key)
+        # Few keys lose all their rows to the draw, so these tables are far smaller than the known keys.
+        cold_keys = concurrently(self.spark, wholly_drawn, ["user_id", "movie_id"])
+        new_lot = F.expr(f"IF(cold_user_id OR cold_movie_id, {NEVER_DRAWN}, {lot})")
+        judged = attach_all(rows.where(drawn), cold_keys).withColumn(lot, new_lot)
+        self.paths.append(write_scratch(judged.select(rows.columns)))
+        self.taken.append(drawn)
+        return self._read(self.paths[-1:]).where(f"{lot} <> {NEVER_DRAWN}").select(self.columns)
 
-    # Few keys lose all their rows to the draw, so these tables are far smaller than the known keys.
-    cold_keys = concurrently(rows.sparkSession, wholly_drawn, ["user_id", "movie_id"])
-    moved_back = "coalesce(cold_user_id, cold_movie_id, false) AS moved_back"
-    drawn = checkpoint(attach_all(flagged.where("drawn"), cold_keys).selectExpr(*columns, moved_back))
-    undrawn = flagged.where("NOT drawn").selectExpr(*columns, "false AS moved_back")
-    return Holdout(
-        kept=undrawn.unionByName(drawn.where("moved_back")),
-        held=drawn.where("NOT moved_back").drop("moved_back"),
-    )
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+def _lot(seed: int) -> str:
+    return f"lot_{abs(seed)}"
 
 
-def _draw(rows: DataFrame, share: Fraction | float, seed: int) -> DataFrame:
+def _plan_draw(rows: DataFrame, share: Fraction | float, seed: int) -> tuple[str, str]:
+    """SQL for a row's stratum, and for whether the row is drawn."""
     # Through text, 0.07 is seven hundredths and not the double just above that.
     share = Fraction(str(share))
     if not 0 < share < 1:
@@ -126,31 +145,25 @@ def _draw(rows: DataFrame, share: Fraction | float, seed: int) -> DataFrame:
 
     spans = {"rating": Span("rating", LOWEST_RATING, HIGHEST_RATING)}
     lowest, *quartiles = exact_quantiles(rows, spans, (0, *QUARTILES)).get("rating", [LOWEST_RATING])
-    breaks = {quartile for quartile in quartiles if quartile > lowest}
-    above = [f"CAST(rating > {double_sql(value)} AS INT)" for value in sorted(breaks)]
-    rows = rows.withColumn("stratum", F.expr(" + ".join(["0", *above])))
+    breaks = sorted({quartile for quartile in quartiles if quartile > lowest})
+    stratum = " + ".join(f"CAST(rating > {double_sql(value)} AS INT)" for value in breaks) or "0"
+    members = [f"{stratum} = {number}" for number in range(len(breaks) + 1)]
 
     # Lots are uniform, so the last one to draw lies close to the share of their range.
+    lot = _lot(seed)
     low, high = (float(share * factor) * 16**LOT_DIGITS for factor in (0.9, 1.1))
     searches = {
-        stratum: Search(
-            Span(f"IF(stratum = {stratum}, {_lot(seed)}, NULL)", low, high), lambda n: math.ceil(n * share)
-        )
-        for stratum in range(len(breaks) + 1)
+        member: Search(Span(f"IF({member}, {lot}, NULL)", low, high), lambda n: math.ceil(n * share))
+        for member in members
     }
     cuts = order_statistics(rows, searches, LOT_BINS)
-    drawn = [
-        f"(stratum = {stratum} AND ({_up_to(rows, stratum, cuts[stratum], seed)}))" for stratum in sorted(cuts)
-    ]
-    return rows.withColumn("drawn", F.expr(" OR ".join(drawn) or "false"))
-
-
-def _up_to(rows: DataFrame, stratum: int, cut: Found, seed: int) -> str:
-    """The condition for the first ``cut.rank`` rows of a stratum. Whole hashes settle a tie at the cut."""
-    lot, last_lot = _lot(seed), int(cut.value)
-    surplus = cut.n_through - cut.rank
-    if not surplus:
-        return f"{lot} <= {last_lot}"
-    tied = rows.where(f"stratum = {stratum} AND {lot} = {last_lot}").selectExpr(f"{digest_sql(seed)} AS digest")
-    last_digest = tied.orderBy(F.desc("digest")).take(surplus + 1)[-1].digest
-    return f"{lot} < {last_lot} OR {lot} = {last_lot} AND {digest_sql(seed)} <= '{last_digest}'"
+    last_lots = ", ".join(f"{int(cuts[member].value) if member in cuts else -1}L" for member in members)
+    drawn = [f"{lot} <= array({last_lots})[{stratum}]"]
+
+    # Should several rows share the last lot, their whole hashes decide.
+    for member, cut in cuts.items():
+        if surplus := cut.n_through - cut.rank:
+            tied, digest = f"{member} AND {lot} = {int(cut.value)}", digest_sql(seed)
+            highest = rows.where(tied).selectExpr(f"{digest} AS digest").orderBy(F.desc("digest"))
+            drawn.append(f"NOT ({tied} AND {digest} >= '{highest.take(surplus)[-1].digest}')")
+    return stratum, f"({' AND '.join(drawn)})"

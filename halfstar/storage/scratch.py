@@ -43,12 +43,16 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_own_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
-def stash(frame: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
-    """Cut lineage through Parquet: for large tables whose readers each want only some columns."""
-    spark = read_in or frame.sparkSession
-    path = scratch_path(spark)
+def write_scratch(frame: DataFrame) -> str:
+    """Write a frame as Parquet to a new scratch path, and return the path."""
+    path = scratch_path(frame.sparkSession)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return path
+
+
+def stash(frame: DataFrame) -> DataFrame:
+    """Cut lineage through Parquet: for large tables whose readers each want only some columns."""
+    return frame.sparkSession.read.schema(frame.schema).parquet(write_scratch(frame))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from halfstar.operators.lookup import Lookup
 from halfstar.sources.tables import Tables, usable
 from halfstar.storage.batches import KeyedTable
 from halfstar.storage.folder import Folder
-from halfstar.storage.scratch import stash
+from halfstar.storage.scratch import write_scratch
 
 FILES_PER_BATCH = 1000
 
@@ -41,8 +41,8 @@ def catch_up(stream: DataFrame, out: Folder, handle: BatchHandler) -> None:
     spark, progress = out.spark, out / "checkpoint"
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        # Stashing runs the stateful operators exactly once, even if the handler then skips the batch.
-        handle(stash(rows, read_in=spark), batch_id + 1)
+        # Writing the batch runs the stateful operators exactly once, even if the handler then skips it.
+        handle(spark.read.schema(rows.schema).parquet(write_scratch(rows)), batch_id + 1)
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress.path)
     with _where_unset(spark, STATE_SETTINGS):
