@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NOISE = 1e-9
-RANKING_DECIMALS = 9
 
 
 def double_sql(value: float | None) -> str:
@@ -39,8 +38,8 @@ def without_noise(value: str, noise: float = NOISE) -> Column:
 
 
 def for_ranking(value: str) -> Column:
-    """A score rounded so that the order of summation cannot decide between equal scores."""
-    return F.expr(f"round({value}, {RANKING_DECIMALS})")
+    """A score in whole billionths, so that the order of summation cannot decide between equal scores."""
+    return F.expr(f"floor(({value}) * 1e9 + 0.5D)")
 
 
 def power_of_two_floor(count: str) -> Column:

@@ -33,16 +33,23 @@ def fit_label_weights(totals: DataFrame, movies: DataFrame, penalty: float = LAM
     ``totals`` has ``movie_id, n, stars``. Ratings with the same genres have the same features, so one example
     per genres value, weighted by its ratings, gives the same minimum. The intercept has a null label.
     """
-    by_genres = totals.join(movies.select("movie_id", "genres"), "movie_id", "left").groupBy("genres")
-    examples = by_genres.agg(F.expr("sum(n) AS weight"), F.expr("sum(stars) / sum(n) AS target"))
+    spark = totals.sparkSession
+    # An example of no weight makes sure of the intercept's row, even without any rating.
+    blank = small_frame(spark, [(0,)], "n BIGINT")
+    examples = (
+        totals.join(movies.select("movie_id", "genres"), "movie_id", "left")
+        .unionByName(blank, allowMissingColumns=True)
+        .groupBy("genres")
+        .agg(F.expr("sum(n) AS weight"), F.expr("try_divide(sum(stars), sum(n)) AS target"))
+    )
     entries = checkpoint(examples.select("*", F.inline(_label_features())))
     features = index_features(entries, "feature")
-    weights = _Ridge(features.attach(entries), ["genres"], features, penalty).fit("true")
+    weights = _Ridge(features.attach(entries), ["genres"], features, penalty).fit("weight > 0")
 
-    learned = small_frame(totals.sparkSession, enumerate(weights), "feature_no INT, weight DOUBLE")
+    learned = small_frame(spark, enumerate(weights), "feature_no INT, weight DOUBLE")
     support = features.attach(entries.groupBy("feature").agg(F.expr("sum(weight) AS n")))
     label = f"IF(feature = '{INTERCEPT}', NULL, substr(feature, {len(LABEL_PREFIX) + 1})) AS genre_label"
-    return support.join(learned, "feature_no").selectExpr(label, "n", "weight")
+    return support.join(learned, "feature_no", "left").selectExpr(label, "n", "weight")
 
 
 def predict_from_catalogue(

@@ -1,7 +1,10 @@
 """The graph in which every rating links a user and a movie."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,35 +18,39 @@ SIDES = ("user", "movie")
 # What is known about a set of connected movies, with the aggregate that merges sets.
 GROUP_TOTALS = {"first_movie_id": "min", "n_users": "sum", "n_movies": "sum", "n": "sum", "stars": "sum"}
 
+# The links that a task holds in memory at a time.
+CHUNK_LINKS = 2_000_000
+
+# Removal that goes on for more steps than this is running along chains of barely supported members.
+PLAIN_STEPS = 3
+
 
 def core_members(ratings: DataFrame, min_links: int) -> DataFrame:
     """``side, member_id, n_links``: the largest set whose members all have ``min_links`` links within it.
 
     Members with too few links are removed, which may leave others with too few, until nothing changes.
     """
+    spark = ratings.sparkSession
     links = stash(ratings.select("user_id", "movie_id").distinct())
-    is_weak = f"n_links < {min_links}"
-
-    def weak_members(side: str) -> Lookup:
-        return Lookup.build(_degrees(links, side).where(is_weak).drop("n_links"), f"{side}_id")
-
-    while True:
-        users, movies = concurrently(ratings.sparkSession, weak_members, SIDES)
+    for step in count():
+        doomed = _weak_members(links, min_links) if step <= PLAIN_STEPS else _falling_members(links, min_links)
+        users, movies = concurrently(spark, lambda ids: Lookup.build(ids, *ids.columns), doomed)
         if not (users.n_rows or movies.n_rows):
             break
         links = stash(movies.unmatched(users.unmatched(links), skewed_like=links))
     return union_all(
-        _degrees(links, side).selectExpr(f"'{side}' AS side", f"{side}_id AS member_id", "n_links") for side in SIDES
+        _degrees(links, side).selectExpr(f"'{side}' AS side", f"{side}_id AS member_id", f"{side}_links AS n_links")
+        for side in SIDES
     )
 
 
 def components(ratings: DataFrame) -> DataFrame:
     """``first_movie_id, n_users, n_movies, n, avg_rating`` of every connected component.
 
-    Each user is first merged into their lowest movie, which leaves a much smaller graph of movies. Then all
-    nodes merge by the lowest hash among themselves and their neighbours, with a new hash each time. That
-    removes a fixed share of the linked nodes per step, so even a long chain takes logarithmically many.
-    The totals merge along with the nodes, and no label has to find its way back to the ratings.
+    Each user is first merged into their lowest movie, which leaves a much smaller graph of movies. Then, step
+    by step, every node merges into the node with the lowest hash that some task can connect it with, using a
+    new hash each time. That removes a fixed share of the linked nodes or more, so even a long chain takes
+    logarithmically many steps. Totals merge along with their nodes, and nothing is joined back to the ratings.
     """
     users = Lookup.build(ratings.groupBy("user_id").agg(F.expr("min(movie_id) AS home")), "user_id")
     movies = ratings.groupBy("movie_id").agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS stars"))
@@ -54,10 +61,10 @@ def components(ratings: DataFrame) -> DataFrame:
 
     finished = []
     for step in count():
-        neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        lowest = f"min_by(neighbour, xxhash64(neighbour, {step}))"
-        leader = f"IF(xxhash64({lowest}, {step}) < xxhash64(node, {step}), {lowest}, node) AS leader"
-        leaders = Lookup.build(neighbours.groupBy("node").agg(F.expr(leader)), "node")
+        hashed = edges.selectExpr("a", "b", f"xxhash64(a, {step}) AS a_hash", f"xxhash64(b, {step}) AS b_hash")
+        proposals = hashed.mapInArrow(_propose_leaders, "node BIGINT, leader BIGINT")
+        leader = F.expr(f"min_by(leader, xxhash64(leader, {step})) AS leader")
+        leaders = Lookup.build(proposals.groupBy("node").agg(leader), "node")
         finished.append(leaders.unmatched(nodes))
         if not leaders.n_rows:
             break
@@ -68,7 +75,76 @@ def components(ratings: DataFrame) -> DataFrame:
 
 
 def _degrees(links: DataFrame, side: str) -> DataFrame:
-    return links.groupBy(f"{side}_id").agg(F.expr("count(*) AS n_links"))
+    return links.groupBy(f"{side}_id").agg(F.expr(f"count(*) AS {side}_links"))
+
+
+def _weak_members(links: DataFrame, min_links: int) -> list[DataFrame]:
+    """The ids of the users, and of the movies, that have too few links now."""
+    return [_degrees(links, side).where(f"{side}_links < {min_links}").select(f"{side}_id") for side in SIDES]
+
+
+def _falling_members(links: DataFrame, min_links: int) -> list[DataFrame]:
+    """The weak members, and those that each task sees fall after them among the barely supported.
+
+    A task knows only some of the links, so it may miss a loss until the next step, but it never invents one.
+    """
+    degrees = [Lookup.build(_degrees(links, side), f"{side}_id") for side in SIDES]
+    frail = attach_all(links, degrees).where(f"least(user_links, movie_links) < {2 * min_links}")
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_follow_losses(chunk, min_links) for chunk in _chunks(batches))
+
+    fallen = checkpoint(frail.hint("rebalance").mapInArrow(follow, "side_no BIGINT, id BIGINT").distinct())
+    return [fallen.where(f"side_no = {no}").selectExpr(f"id AS {side}_id") for no, side in enumerate(SIDES)]
+
+
+def _follow_losses(links: pa.Table, min_links: int) -> pa.RecordBatch:
+    n = len(links)
+    ends = np.column_stack([np.repeat([0, 1], n), _stacked(links, "user_id", "movie_id")])
+    members, first, member = np.unique(ends, axis=0, return_index=True, return_inverse=True)
+    support = _stacked(links, "user_links", "movie_links")[first]
+    by_member = np.argsort(member)
+    partners = np.roll(member, n)[by_member]
+    starts = np.searchsorted(member[by_member], np.arange(len(members) + 1))
+
+    falling = np.flatnonzero(support < min_links).tolist()
+    while falling:
+        lost = falling.pop()
+        hit = partners[starts[lost] : starts[lost + 1]]
+        support[hit] -= 1
+        falling.extend(hit[support[hit] == min_links - 1])
+    return pa.record_batch(list(members[support < min_links].T), names=["side_no", "id"])
+
+
+def _propose_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every node, the node with the lowest hash that one chunk of edges connects it with."""
+    for edges in _chunks(batches):
+        ids, first, node = np.unique(_stacked(edges, "a", "b"), return_index=True, return_inverse=True)
+        by_hash = np.argsort(_stacked(edges, "a_hash", "b_hash")[first])
+        a, b = np.argsort(by_hash)[node].reshape(2, -1)
+        root = np.arange(len(ids))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch([ids[by_hash], ids[by_hash[root]]], names=["node", "leader"])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's rows in tables of ``CHUNK_LINKS`` rows, the last one shorter."""
+    held, room = [], CHUNK_LINKS
+    for batch in batches:
+        while len(batch) >= room:
+            yield pa.Table.from_batches([*held, batch[:room]])
+            held, batch, room = [], batch[room:], CHUNK_LINKS
+        held.append(batch)
+        room -= len(batch)
+    if room < CHUNK_LINKS:
+        yield pa.Table.from_batches(held)
+
+
+def _stacked(table: pa.Table, *columns: str) -> np.ndarray:
+    return np.concatenate([table[column].to_numpy() for column in columns])
 
 
 def _merge(nodes: DataFrame) -> DataFrame:

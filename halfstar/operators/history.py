@@ -1,46 +1,66 @@
-"""What was known just before each moment: running totals that no single task has to sort."""
+"""What was known just before each rating: running totals that no single task has to sort.
 
+Time is cut into periods with equally many ratings. The totals before a rating are those of all earlier
+periods, which come from a small table, plus a window over its own period. Periods cut across movies, so even
+the most rated movie is spread over all tasks, and one shuffle of the ratings serves both windows.
+
+Each cut is a period of one second by itself, and a second with very many ratings is sure to be a cut. Ratings
+of the same second do not see each other, so such a period needs no order and is spread over tasks as well.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import LAM
 from halfstar.functions.numbers import double_sql
-from halfstar.operators.lookup import Lookup, attach_all
-from halfstar.operators.partitions import concurrently
-
-# A period is 2**20 seconds, about twelve days.
-PERIOD_BITS = 20
-
+from halfstar.operators.lookup import Lookup
+from halfstar.operators.partitions import concurrently, shuffle_width
 
-def totals_before(ratings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """For every ``ts`` of a group, the count ``n`` and the sum ``stars`` of its strictly earlier ratings.
 
-    Ratings are first totalled by second. One window then runs over the seconds of a period, and another over
-    the periods, so both are bounded by the calendar however many ratings a group has.
-    """
-    sums = [F.expr("sum(n) AS n"), F.expr("sum(stars) AS stars")]
+def predict_from_the_past(ratings: DataFrame, lam: float = LAM) -> DataFrame:
+    """Add ``mu``, ``n_earlier`` and ``prediction``: the movie's shrunken mean over earlier ratings only."""
+    n_tasks = shuffle_width(ratings.sparkSession)
+    periods = _with_periods(ratings, n_tasks)
+    scopes = {"all": [], "movie": ["movie_id"]}
+    rows = periods.repartitionById(n_tasks, "task")
+    for scope, keys in scopes.items():
+        within = ", ".join(["task", "period", *keys])
+        earlier = f"OVER (PARTITION BY {within} ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        rows = rows.selectExpr("*", f"count(*) {earlier} AS {scope}_n", f"sum(rating) {earlier} AS {scope}_stars")
+    for carried in concurrently(ratings.sparkSession, lambda scope: _carried(periods, *scope), scopes.items()):
+        rows = carried.attach(rows, skewed_like=periods)
 
-    def earlier(totals: DataFrame, within: Sequence[str], order: str) -> DataFrame:
-        window = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return totals.withColumns({name: F.sum(name).over(window) for name in ("n", "stars")})
+    def total(name: str) -> str:
+        return f"(coalesce({name}, 0) + coalesce({name}_carried, 0))"
 
-    seconds = ratings.groupBy(*keys, "ts").agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS stars"))
-    seconds = seconds.withColumn("period", F.shiftright("ts", PERIOD_BITS))
-    # What a period starts with enters its window as a row without a time, which sorts first.
-    carried = earlier(seconds.groupBy(*keys, "period").agg(*sums), keys, "period").where("n > 0")
-    running = earlier(seconds.unionByName(carried, allowMissingColumns=True), [*keys, "period"], "ts")
-    return running.where("ts IS NOT NULL").drop("period").fillna(0, ["n", "stars"])
+    shrinkage = double_sql(lam)
+    mu = f"try_divide({total('all_stars')}, {total('all_n')})"
+    prediction = f"try_divide({total('movie_stars')} + {shrinkage} * {mu}, {total('movie_n')} + {shrinkage})"
+    return rows.selectExpr(
+        *ratings.columns, f"{mu} AS mu", f"{total('movie_n')} AS n_earlier", f"{prediction} AS prediction"
+    )
 
 
-def predict_from_the_past(ratings: DataFrame, lam: float = LAM) -> DataFrame:
-    """Add ``mu``, ``n_earlier`` and ``prediction``: the movie's shrunken mean over earlier ratings only."""
+def _with_periods(ratings: DataFrame, n_tasks: int) -> DataFrame:
+    """Add the ``period`` number and a ``task``: one for each long period, and any for those of one second."""
+    cuts = set(ratings.approxQuantile("ts", [task / n_tasks for task in range(n_tasks)], 0.25 / n_tasks)) or {0.0}
+    edges = sorted({-math.inf, *cuts, *(cut + 1 for cut in cuts), math.inf})
+    periods = Bucketizer(splits=edges, inputCol="ts", outputCol="period").transform(ratings)
+    at_cut = f"ts IN ({', '.join(f'{int(cut)}L' for cut in cuts)})"
+    task = f"pmod(IF({at_cut}, hash(rating_id), CAST(period / 2 AS INT)), {n_tasks}) AS task"
+    return periods.selectExpr(*ratings.columns, "CAST(period AS INT) AS period", task)
 
-    def as_lookup(keys: list[str]) -> Lookup:
-        return Lookup.build(totals_before(ratings, keys), *keys, "ts")
 
-    overall, per_movie = concurrently(ratings.sparkSession, as_lookup, [[], ["movie_id"]])
-    known = [overall.select("try_divide(stars, n) AS mu"), per_movie.select("n AS n_earlier", "stars")]
-    prediction = f"try_divide(stars + {double_sql(lam)} * mu, n_earlier + {double_sql(lam)})"
-    return attach_all(ratings, known).withColumn("prediction", F.expr(prediction)).drop("stars")
+def _carried(periods: DataFrame, scope: str, keys: Sequence[str]) -> Lookup:
+    """Per group and period, the count and the sum of the group's ratings in all earlier periods."""
+    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    earlier = f"OVER ({group} ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    totals = periods.groupBy(*keys, "period").agg(
+        F.expr(f"sum(count(*)) {earlier} AS {scope}_n_carried"),
+        F.expr(f"sum(sum(rating)) {earlier} AS {scope}_stars_carried"),
+    )
+    return Lookup.build(totals.dropna(), *keys, "period")

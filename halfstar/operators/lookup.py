@@ -85,7 +85,7 @@ class Lookup:
 
     def unmatched(self, rows: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
         """The rows whose key the table lacks, repeats included."""
-        return self._join(rows, "left_anti", skewed_like) if self.n_rows else rows
+        return self.select()._join(rows, "left_anti", skewed_like) if self.n_rows else rows
 
     def _join(self, rows: DataFrame, how: str, skewed_like: DataFrame | None) -> DataFrame:
         spark = self.table.sparkSession

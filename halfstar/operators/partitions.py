@@ -3,11 +3,15 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.storage.folder import Folder
+
 MAX_CONCURRENT_ACTIONS = 8
+SMALLEST_SPLIT_BYTES = 4 << 20
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -18,10 +22,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(scan: DataFrame, *row_key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. A large scan is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *row_key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+def spread(frame: DataFrame, row_key: str = "rating_id") -> DataFrame:
+    """Give every core a share of input so small that Spark would hardly split it. Other input is left alone."""
+    spark = frame.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = frame.inputFiles()
+    if not 0 < 2 * len(files) <= cores:
+        return frame
+    n_bytes = sum(Folder(spark, unquote(file)).fingerprint()["bytes"] for file in files)
+    return frame.repartition(cores, row_key) if 2 * n_bytes <= cores * SMALLEST_SPLIT_BYTES else frame
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -38,7 +38,9 @@ def frequent_values(rows: DataFrame, column: str, share: Fraction, error: Fracti
         rows.selectExpr(column, f"spark_partition_id() % {MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS sketch"), F.expr("count(*) AS n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n_total")
+        # Combining no sketches at all raises an error. With a group, empty input just gives no row.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) AS n_total"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {n_values})) AS ({column}, n_estimate)", "n_total")
         .where(f"n_estimate * {share.denominator} >= n_total * {share.numerator}")
     )

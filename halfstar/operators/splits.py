@@ -103,7 +103,7 @@ class _Pool:
 
     def __init__(self, ratings: DataFrame, seeds: Sequence[int]):
         lots = {_lot(seed): seeded_number(seed, digits=LOT_DIGITS) for seed in seeds}
-        with_lots = spread(ratings, "rating_id").withColumns(lots)
+        with_lots = spread(ratings).withColumns(lots)
         self.spark, self.columns, self.schema = ratings.sparkSession, ratings.columns, with_lots.schema
         self.paths = [write_scratch(with_lots)]
         self.taken = ["false"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.defaults import FULL_SIZE_HISTORY, MIN_MOVIE_RATINGS
 from halfstar.operators.catalogue import per_label
+from halfstar.operators.partitions import spread
 from halfstar.operators.sketches import audience_sketches, combine_audiences, frequent_values
 from halfstar.operators.summary import sketched_summary
 from halfstar.sources.tables import RATING_FIELDS, Tables
@@ -16,7 +17,7 @@ MOST_RATED_ERROR = Fraction(1, 2000)
 
 def approx_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of each numeric column of all ratings, dirty ones too."""
-    return sketched_summary(Tables(spark, data_dir).read("ratings"), RATING_FIELDS)
+    return sketched_summary(spread(Tables(spark, data_dir).read("ratings")), RATING_FIELDS)
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -27,7 +28,7 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str, out_dir: str | No
     tables = Tables(spark, data_dir)
     out = tables.output(out_dir, "approx_distinct_raters", "ratings", "movies")
     keys = ["genre_label", "rating_year"]
-    yearly = (out / "sketches").stage(lambda: audience_sketches(per_label(tables.ratings(), tables.movies()), keys))
+    yearly = (out / "sketches").save(audience_sketches(per_label(spread(tables.ratings()), tables.movies()), keys))
     both = yearly.unionByName(combine_audiences(yearly, ["genre_label"]), allowMissingColumns=True)
     return both.selectExpr(*keys, "n", "hll_sketch_estimate(users) AS n_users")
 

@@ -17,7 +17,7 @@ from halfstar.functions.numbers import (
     without_noise,
 )
 from halfstar.models.bias import BiasModel
-from halfstar.models.effects import ALL_EFFECTS, MOVIE_USER, EffectFit, Recipe
+from halfstar.models.effects import MOVIE_USER, EffectFit, Recipe
 from halfstar.models.trials import errors_by_year
 from halfstar.operators.history import predict_from_the_past
 from halfstar.operators.ranking import Order, top, top_per_group

@@ -10,6 +10,7 @@ from halfstar.functions.ratings import rating_label
 from halfstar.operators.audits import audit_ratings
 from halfstar.operators.catalogue import catalogue, per_label
 from halfstar.operators.frames import union_all
+from halfstar.operators.partitions import spread
 from halfstar.operators.profiles import profile, ranked_profile
 from halfstar.operators.ranking import with_place
 from halfstar.operators.summary import numeric_summary, text_summary
@@ -73,7 +74,7 @@ def genre_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare single genre labels by audience and mean. A rating counts under every label of its movie."""
     tables = Tables(spark, data_dir)
     ratings, movies = tables.ratings(), tables.movies()
-    labels = profile(per_label(ratings, movies), ["genre_label"], F.expr("count(DISTINCT user_id) AS n_users"))
+    labels = profile(per_label(spread(ratings), movies), ["genre_label"], F.expr("count(DISTINCT user_id) AS n_users"))
     # Counting movies on the catalogue spares the ratings a second distinct count, which would triple them.
     rated_movies = (
         movies.join(ratings.select("movie_id").distinct(), "movie_id")
@@ -113,7 +114,7 @@ def genre_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     return (
         catalogue(tables.movies(), "genres")
-        .attach(tables.ratings())
+        .attach(spread(tables.ratings()))
         .cube("genres", "rating_year")
         .agg(
             F.expr("array('genres_year', 'genres', 'year', 'all')[grouping_id()] AS scope"),

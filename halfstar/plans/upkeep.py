@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import is_usable
 from halfstar.operators.frames import aggregate
-from halfstar.operators.merges import changed_rows, rows_not_in, winning_rows
+from halfstar.operators.merges import changed_rows, rows_not_in
 from halfstar.operators.parsing import parse_movie_lines, without_final_return
 from halfstar.operators.ranking import first_per_group
 from halfstar.sources.tables import RATING_FIELDS, Tables
 from halfstar.storage.batches import AppendTable, KeyedTable
+from halfstar.storage.folder import Folder
 from halfstar.storage.scratch import checkpoint
 
-PAIR = ("user_id", "movie_id")
-
 
 def append_new_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each feed event once to a stored copy of the history, unless the history has an equal row.
@@ -45,26 +44,21 @@ def upsert_current_ratings(
 ) -> DataFrame:
     """Keep each user's current rating of each movie, merging the feed in batches of consecutive events."""
     tables = Tables(spark, data_dir)
-    table = KeyedTable(tables.output(out_dir, "upsert_current_ratings", "ratings") / "current_ratings", PAIR)
-    if not table.exists():
-        merge_ratings(table, _from_history(tables.ratings()))
-    for batch in _event_ranges(tables.read("rating_feed").where(is_usable()), n_batches):
-        merge_ratings(table, _from_feed(batch))
+    table = current_ratings_table(tables.output(out_dir, "upsert_current_ratings", "ratings"))
+    table.upsert(first_per_group(_from_history(tables.ratings()), table.keys, table.precedence), batch=0)
+    for events in _event_ranges(tables.read("rating_feed").where(is_usable()), n_batches):
+        table.upsert(first_per_group(_from_feed(events), table.keys, table.precedence))
+    table.compact()
     return table.read().select(*RATING_FIELDS, "origin", "source_id")
 
 
-def merge_ratings(table: KeyedTable, rows: DataFrame) -> None:
-    """Let the latest rating of each pair win; at equal times the feed, then the higher id.
+def current_ratings_table(out: Folder) -> KeyedTable:
+    """The stored ``current_ratings``. The latest rating wins; at equal times the feed, then the higher id.
 
-    That order is total, so neither the order of batches nor repeating one affects the table.
+    That order is total, so neither the order of the batches nor repeating one affects the table.
     """
     precedence = [F.desc("ts"), F.expr("origin = 'feed'").desc(), F.desc("source_id")]
-    if not table.exists():
-        table.upsert(first_per_group(rows, PAIR, precedence))
-        return
-    winners = checkpoint(winning_rows(rows, table.read(), PAIR, precedence))
-    if not winners.isEmpty():
-        table.upsert(winners)
+    return KeyedTable(out / "current_ratings", ["user_id", "movie_id"], precedence)
 
 
 def merge_movie_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

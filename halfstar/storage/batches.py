@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import Lookup
-from halfstar.operators.ranking import first_per_group
+from halfstar.operators.ranking import Order, first_per_group
 from halfstar.storage.folder import Folder
 
 BATCH = "batch"
@@ -44,14 +44,17 @@ class AppendTable:
 
 
 class KeyedTable:
-    """A table with one row per key: its latest snapshot, overlaid with the rows that changed since.
+    """A table with one row per key: its latest snapshot, merged on reading with the rows that came since.
 
-    An update writes only the changed rows, however large the table is. Once ``max_pending`` updates have
-    piled up they are folded into a new snapshot. Older snapshots stay, for readers that still have them open.
+    An update writes only its own rows, however large the table is. Once ``max_pending`` updates have piled up
+    they are folded into a new snapshot. Older snapshots stay, for readers that still have them open.
+
+    Of the rows for a key, the first by ``precedence`` wins, and among equals the one from the latest batch.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], max_pending: int = 16):
+    def __init__(self, folder: Folder, keys: Sequence[str], precedence: Order = (), max_pending: int = 16):
         self.keys = list(keys)
+        self.precedence = precedence
         self.max_pending = max_pending
         self.snapshots = AppendTable(folder / "snapshots")
         self.changes = AppendTable(folder / "changes")
@@ -64,7 +67,7 @@ class KeyedTable:
         return max(self.snapshots.batches() + self.changes.batches(), default=-1)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Insert or replace rows, which must be unique by key. A batch that was applied before is skipped."""
+        """Merge in rows, which must be unique by key. A batch that was applied before is skipped."""
         version = self.version()
         batch = version + 1 if batch is None else batch
         if batch <= version:
@@ -79,13 +82,16 @@ class KeyedTable:
             self.snapshots.append(self.read(), self.version())
 
     def read(self) -> DataFrame:
-        snapshot = self.snapshots.read_batches(self.snapshots.batches()[-1:]).drop(BATCH)
+        snapshot = self.snapshots.read_batches(self.snapshots.batches()[-1:])
         pending = self._pending()
         if not pending:
-            return snapshot
-        latest = first_per_group(self.changes.read_batches(pending), self.keys, [F.desc(BATCH)])
-        changed = Lookup.build(latest.drop(BATCH), *self.keys)
-        return changed.unmatched(snapshot).unionByName(changed.table)
+            return snapshot.drop(BATCH)
+        order = [*self.precedence, F.desc(BATCH)]
+        changed = Lookup.build(first_per_group(self.changes.read_batches(pending), self.keys, order), *self.keys)
+        winners = changed.table
+        if self.precedence:
+            winners = first_per_group(changed.select().matched(snapshot).unionByName(winners), self.keys, order)
+        return changed.unmatched(snapshot).unionByName(winners).drop(BATCH)
 
     def _pending(self) -> list[int]:
         folded = max(self.snapshots.batches(), default=-1)

@@ -22,7 +22,7 @@ def run_sql(sql: str, data_dir: str | None = None, **tables: pa.Table) -> pa.Tab
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         for name, table in tables.items():
             connection.register(name, table)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
