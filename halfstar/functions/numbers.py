@@ -3,7 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What floating-point sums may leave where the exact result is zero, and the same after a square root.
 NOISE = 1e-9
+ROOT_NOISE = 1e-7
 
 
 def double_sql(value: float | None) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.frames import union_all
 from halfstar.operators.lookup import Lookup, attach_all
 from halfstar.operators.partitions import concurrently
-from halfstar.storage.scratch import checkpoint, stash
+from halfstar.storage.scratch import checkpoint, discard, stash
 
 SIDES = ("user", "movie")
 
@@ -37,7 +37,8 @@ def core_members(ratings: DataFrame, min_links: int) -> DataFrame:
         users, movies = concurrently(spark, lambda ids: Lookup.build(ids, *ids.columns), doomed)
         if not (users.n_rows or movies.n_rows):
             break
-        links = stash(movies.unmatched(users.unmatched(links), skewed_like=links))
+        previous, links = links, stash(movies.unmatched(users.unmatched(links), skewed_like=links))
+        discard(previous)
     return union_all(
         _degrees(links, side).selectExpr(f"'{side}' AS side", f"{side}_id AS member_id", f"{side}_links AS n_links")
         for side in SIDES

@@ -34,7 +34,7 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], order: Order) -> Data
     return top_per_group(frame, keys, order, 1).drop("place")
 
 
-def with_place(frame: DataFrame, order: Order, at_most: int | None = None) -> DataFrame:
+def with_place(frame: DataFrame, order: Order, at_most: int | None = None, data_type: str = "INT") -> DataFrame:
     """Every row with its ``place`` in a total order. ``at_most`` is a known bound on the number of rows.
 
     A long table is sorted into ranges, and each range counts on from the rows of the ranges before it.
@@ -43,11 +43,11 @@ def with_place(frame: DataFrame, order: Order, at_most: int | None = None) -> Da
         frame, totals = checkpoint_with_totals(frame, n=F.count("*"))
         at_most = totals["n"]
     if at_most <= ONE_TASK_ROWS:
-        return frame.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+        return frame.withColumn("place", F.row_number().over(Window.orderBy(*order)).cast(data_type))
 
     ranged = checkpoint(frame.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("_range", F.shiftright("_id", POSITION_BITS))
     sizes = ranged.groupBy("_range").count()
     starts = sizes.selectExpr("_range", "sum(count) OVER (ORDER BY _range) - count + 1 AS _start")
-    place = f"CAST(_start + _id - shiftleft(_range, {POSITION_BITS}) AS INT) AS place"
+    place = f"CAST(_start + _id - shiftleft(_range, {POSITION_BITS}) AS {data_type}) AS place"
     return Lookup.build(starts, "_range").attach(ranged).selectExpr(*frame.columns, place)

@@ -13,14 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.defaults import (
-    HIGHEST_RATING,
-    LOWEST_RATING,
-    TEST_SEED,
-    TEST_SHARE,
-    VALIDATION_SEED,
-    VALIDATION_SHARE,
-)
+from halfstar.defaults import HIGHEST_RATING, LOWEST_RATING, TEST_SEED, TEST_SHARE, VALIDATION_SEED, VALIDATION_SHARE
 from halfstar.functions.numbers import digest_sql, double_sql, seeded_number
 from halfstar.operators.frames import union_all
 from halfstar.operators.lookup import Lookup, attach_all
@@ -46,7 +39,7 @@ class Holdout:
 
 @dataclass(frozen=True)
 class Splits:
-    """Models are fitted on ``train``, compared on ``test`` and finally judged on ``validation``."""
+    """Models are fitted on ``train``, compared on ``test`` and finally measured on ``validation``."""
 
     train: DataFrame
     test: DataFrame
@@ -123,8 +116,8 @@ class _Pool:
         # Few keys lose all their rows to the draw, so these tables are far smaller than the known keys.
         cold_keys = concurrently(self.spark, wholly_drawn, ["user_id", "movie_id"])
         new_lot = F.expr(f"IF(cold_user_id OR cold_movie_id, {NEVER_DRAWN}, {lot})")
-        judged = attach_all(rows.where(drawn), cold_keys).withColumn(lot, new_lot)
-        self.paths.append(write_scratch(judged.select(rows.columns)))
+        marked = attach_all(rows.where(drawn), cold_keys).withColumn(lot, new_lot)
+        self.paths.append(write_scratch(marked.select(rows.columns)))
         self.taken.append(drawn)
         return self._read(self.paths[-1:]).where(f"{lot} <> {NEVER_DRAWN}").select(self.columns)
 

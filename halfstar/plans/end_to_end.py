@@ -14,12 +14,12 @@ from halfstar.models.bias import BiasModel
 from halfstar.models.effects import ALL_EFFECTS
 from halfstar.models.selection import TUNED_MODELS, best_of, compare_models, leaderboard, sweep
 from halfstar.operators.frames import aggregate, small_frame
-from halfstar.operators.releases import RELEASE_FOLDER
 from halfstar.operators.splits import SPLIT_NAMES, Splits
 from halfstar.plans.fitting import predict_ratings, report_error
 from halfstar.plans.holdouts import store_exploration, store_splits
 from halfstar.plans.loading import store_releases
 from halfstar.sources.archives import read_zip_files
+from halfstar.sources.releases import RELEASE_FOLDER
 from halfstar.sources.tables import Tables, usable
 from halfstar.storage.folder import Folder, job_folder
 

@@ -1,6 +1,6 @@
 """Jobs that show where, and by how much, the additive model is wrong.
 
-"The final model" is the four-effect model of the development set. It is judged on the validation ratings
+"The final model" is the four-effect model of the development set. It is measured on the validation ratings
 that it can predict, which are those of a year that occurs in development.
 """
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.defaults import LAM
 from halfstar.functions.numbers import (
+    ROOT_NOISE,
     double_sql,
     for_ranking,
     power_of_two_floor,
@@ -16,6 +17,7 @@ from halfstar.functions.numbers import (
     rmse_sql,
     without_noise,
 )
+from halfstar.functions.ratings import SECONDS_PER_DAY, utc_date
 from halfstar.models.bias import BiasModel
 from halfstar.models.effects import MOVIE_USER, EffectFit, Recipe
 from halfstar.models.trials import errors_by_year
@@ -24,7 +26,7 @@ from halfstar.operators.ranking import Order, top, top_per_group
 from halfstar.operators.resampling import bootstrap_rmse
 from halfstar.operators.splits import hold_out
 from halfstar.sources.tables import Tables
-from halfstar.storage.scratch import checkpoint
+from halfstar.storage.scratch import checkpoint, checkpoint_with_totals
 
 
 def error_by_segment(spark: SparkSession, data_dir: str, lam: float = LAM) -> DataFrame:
@@ -135,6 +137,51 @@ def point_in_time_predictions(spark: SparkSession, data_dir: str, lam: float = L
     return predicted.select("rating_id", "mu", "n_earlier", "prediction")
 
 
+def rerating_noise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much users disagree with themselves when they rate a movie again.
+
+    A model that gives a user and a movie one prediction cannot get below ``noise_rmse`` on such pairs. They
+    are bucketed by the whole days between their first and last rating: 0, 1, 2, 4, 8 and so on.
+    """
+    pairs = Tables(spark, data_dir).ratings().groupBy("user_id", "movie_id")
+    rerated = pairs.agg(
+        F.expr("count(*) AS n"),
+        F.expr("var_pop(rating) * count(*) AS squares"),
+        F.expr("max(rating) > min(rating) AS changed"),
+        F.expr(f"(max(ts) - min(ts)) DIV {SECONDS_PER_DAY} AS days"),
+    ).where("n > 1")
+    return rerated.groupBy(F.least("days", power_of_two_floor("days")).alias("days_apart")).agg(
+        F.expr("count(*) AS n_pairs"),
+        F.expr("count_if(changed) / count(*) AS changed_share"),
+        without_noise("sqrt(sum(squares) / sum(n - 1))", ROOT_NOISE).alias("noise_rmse"),
+    )
+
+
+def unusual_rating_days(
+    spark: SparkSession, data_dir: str, lam: float = LAM, min_ratings: int = 3, min_z: float = 2.5
+) -> DataFrame:
+    """Find the days on which a movie was rated far from what its own and its raters' effects explain.
+
+    Such days point to a campaign or a faulty import. ``z_score`` is the day's mean error in standard errors,
+    taking the model's error over the whole history as the spread of one rating.
+    """
+    ratings = Tables(spark, data_dir).ratings()
+    days, totals = checkpoint_with_totals(
+        BiasModel.fit(ratings, effects=MOVIE_USER, lam=lam)
+        .predict(ratings)
+        .groupBy("movie_id", utc_date().alias("rating_date"))
+        .agg(
+            F.expr("count(*) AS n"),
+            without_noise("avg(rating - raw_prediction)").alias("mean_error"),
+            F.expr("sum(pow(rating - raw_prediction, 2)) AS squares"),
+        ),
+        rmse=F.expr("sqrt(sum(squares) / sum(n))"),
+    )
+    z_score = F.expr(f"try_divide(mean_error * sqrt(n), {double_sql(totals['rmse'])})")
+    unusual = f"n >= {min_ratings} AND abs(z_score) >= {double_sql(min_z)}"
+    return days.drop("squares").withColumn("z_score", z_score).where(unusual)
+
+
 def _scored_validation(tables: Tables, lam: float) -> DataFrame:
     holdout = hold_out(tables.ratings())
     scored = BiasModel.fit(holdout.kept, tables.movies(), lam=lam).predict(holdout.held)

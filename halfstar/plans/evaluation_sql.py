@@ -11,6 +11,7 @@ from halfstar.plans.common_sql import (
     power_of_two,
     rmse,
     score,
+    utc_date,
 )
 
 _SCORED = f"""{HOLDOUT}, {fit("dev")},
@@ -94,3 +95,22 @@ FROM (
     WINDOW overall AS (ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
            own AS (PARTITION BY movie_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 """
+
+RERATING_NOISE_SQL = f"""
+WITH {USABLE},
+rerated AS (
+    SELECT count(*) - 1 AS freedom, var_samp(rating) AS variance, count(DISTINCT rating) > 1 AS changed,
+           (max(ts) - min(ts)) // 86400 AS days
+    FROM usable GROUP BY user_id, movie_id HAVING count(*) > 1)
+SELECT IF(days = 0, 0, {power_of_two("days")}) AS days_apart, count(*) AS n_pairs,
+       avg(changed::INTEGER) AS changed_share,
+       {denoised("sqrt(sum(freedom * variance) / sum(freedom))", "1e-7")} AS noise_rmse
+FROM rerated GROUP BY 1
+"""
+
+UNUSUAL_RATING_DAYS_SQL = f"""
+WITH {USABLE}, {fit("usable", TWO_EFFECTS)}, scored AS MATERIALIZED ({score("usable", TWO_EFFECTS)})
+SELECT movie_id, {utc_date("ts")} AS rating_date, count(*) AS n, {denoised("avg(rating - raw)")} AS mean_error,
+       mean_error * sqrt(n) / nullif((SELECT {rmse("raw")} FROM scored), 0) AS z_score
+FROM scored GROUP BY 1, 2 HAVING n >= 3 AND abs(z_score) >= 2.5
+"""

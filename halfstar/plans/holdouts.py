@@ -6,13 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.defaults import (
-    MIN_GENRES_RATINGS,
-    MIN_MOVIE_RATINGS,
-    MIN_USER_RATINGS,
-    VALIDATION_SEED,
-    VALIDATION_SHARE,
-)
+from halfstar.defaults import MIN_GENRES_RATINGS, MIN_MOVIE_RATINGS, MIN_USER_RATINGS, VALIDATION_SEED, VALIDATION_SHARE
 from halfstar.operators.audits import audit_splits
 from halfstar.operators.catalogue import catalogue
 from halfstar.operators.frames import union_all

@@ -8,14 +8,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import utc_year
 from halfstar.operators.catalogue import catalogue
-from halfstar.operators.parsing import (
-    parse_movie_lines,
-    parse_rating_lines,
-    sort_rating_lines,
-    without_final_return,
-)
-from halfstar.operators.releases import RELEASE_FOLDER, parse_releases, release_members
+from halfstar.operators.parsing import parse_movie_lines, parse_rating_lines, sort_rating_lines, without_final_return
 from halfstar.sources.archives import unpack
+from halfstar.sources.releases import RELEASE_FOLDER, parse_releases, release_members
 from halfstar.sources.tables import RATING_FIELDS, Tables
 from halfstar.sources.text_files import read_lines
 from halfstar.storage.folder import Folder, job_folder

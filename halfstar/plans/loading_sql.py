@@ -9,7 +9,7 @@ def rating_verdicts(lines: str) -> str:
     WITH cut AS (
         SELECT *, [trim(piece, ' ' || chr(13)) FOR piece IN string_split(replace(line, '::', chr(9)), chr(9))] AS f
         FROM {lines}),
-    judged AS (
+    checked AS (
         SELECT *, CASE
             WHEN line IS NULL OR len(f) <> 4 THEN 'bad_fields'
             WHEN NOT (regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
@@ -24,7 +24,7 @@ def rating_verdicts(lines: str) -> str:
            CASE WHEN verdict = 'ok' THEN TRY_CAST(f[2] AS BIGINT) END AS movie_id,
            CASE WHEN verdict = 'ok' THEN TRY_CAST(f[3] AS DOUBLE) END AS rating,
            CASE WHEN verdict = 'ok' THEN TRY_CAST(f[4] AS BIGINT) END AS ts, verdict
-    FROM judged"""
+    FROM checked"""
 
 
 PARSE_RATINGS_SQL = f"SELECT * EXCLUDE (file_name) FROM ({rating_verdicts('rating_lines')})"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.defaults import LAM
 from halfstar.functions.catalogue import genre_labels
-from halfstar.functions.numbers import for_ranking, standard_error, without_noise
+from halfstar.functions.numbers import ROOT_NOISE, for_ranking, standard_error, without_noise
 from halfstar.models.bias import BiasModel
 from halfstar.models.recommend import N_RECOMMENDATIONS, best_unrated, popular_unrated
 from halfstar.operators.frames import union_all
@@ -14,9 +14,6 @@ from halfstar.operators.ranking import top, top_per_group
 from halfstar.plans.fitting import store_history_model
 from halfstar.sources.tables import Tables
 
-# A square root magnifies what floating-point sums leave of a variance of zero.
-GAP_NOISE = 1e-7
-
 
 def score_requested_pairs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, lam: float = LAM
@@ -53,6 +50,21 @@ def recommend_unrated_movies(
     return (out / "recommendations").save(best_unrated(BiasModel.fit(ratings, movies, lam=lam), ratings, movies, k))
 
 
+def recommendation_exposure(
+    spark: SparkSession, data_dir: str, lam: float = LAM, k: int = N_RECOMMENDATIONS
+) -> DataFrame:
+    """Count to how many users each movie is recommended, to show how few movies get all the attention."""
+    tables = Tables(spark, data_dir)
+    ratings, movies = tables.ratings(), tables.movies()
+    model = BiasModel.fit(ratings, movies, lam=lam)
+    recommended = best_unrated(model, ratings, movies, k).groupBy("movie_id")
+    return recommended.agg(
+        F.expr("count(*) AS n_users"),
+        F.expr(f"count(*) / {model.effects['user'].n_rows} AS user_share"),
+        F.expr("avg(place) AS avg_place"),
+    )
+
+
 def best_and_worst_movies(spark: SparkSession, data_dir: str, lam: float = LAM, k: int = 10) -> DataFrame:
     """List the best and worst movies by plain and by shrunken mean. Barely rated ones fill the plain lists."""
     tables = Tables(spark, data_dir)
@@ -90,6 +102,6 @@ def harsh_and_lenient_users(spark: SparkSession, data_dir: str, lam: float = LAM
         .selectExpr("user_id", "rating - shrunk_rating AS gap")
         .groupBy("user_id")
         .agg(F.expr("count(*) AS n_ratings"), F.expr("avg(gap) AS mean_gap"), standard_error("gap").alias("se_gap"))
-        .withColumns({name: without_noise(name, GAP_NOISE) for name in ("mean_gap", "se_gap")})
+        .withColumns({name: without_noise(name, ROOT_NOISE) for name in ("mean_gap", "se_gap")})
         .withColumn("verdict", verdict)
     )

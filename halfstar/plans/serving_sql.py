@@ -2,6 +2,7 @@
 
 from halfstar.plans.common_sql import (
     FOUR_EFFECTS,
+    IS_USABLE,
     MOVIE_LABELS,
     REQUESTS,
     USABLE,
@@ -44,6 +45,13 @@ SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY position)::INTE
 FROM ({score("(FROM pairs ANTI JOIN usable USING (user_id, movie_id))")}) QUALIFY place <= 10
 """
 
+RECOMMENDATION_EXPOSURE_SQL = f"""
+SELECT movie_id, count(*) AS n_users,
+       count(*) / (SELECT count(DISTINCT user_id) FROM ratings WHERE {IS_USABLE}) AS user_share,
+       avg(place) AS avg_place
+FROM ({RECOMMEND_UNRATED_MOVIES_SQL}) GROUP BY movie_id
+"""
+
 _MEANS = f"""{USABLE},
 means AS (
     SELECT movie_id, title, count(*) AS n, avg(rating) AS avg_rating,

@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.defaults import LAM, LAM_GRID
 from halfstar.models.effects import ALL_EFFECTS, MOVIE_USER
-from halfstar.models.selection import (
-    ablate,
-    compare_models,
-    cross_validate,
-    leaderboard,
-    sweep,
-    sweep_separately,
-)
+from halfstar.models.selection import ablate, compare_models, cross_validate, leaderboard, sweep, sweep_separately
 from halfstar.models.trials import errors_by_training_size
 from halfstar.operators.splits import split_three_ways
 from halfstar.sources.tables import Tables

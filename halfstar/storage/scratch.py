@@ -3,11 +3,14 @@
 import tempfile
 import uuid
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_stashed_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path in that system's form."""
@@ -50,9 +53,18 @@ def write_scratch(frame: DataFrame) -> str:
     return path
 
 
-def stash(frame: DataFrame) -> DataFrame:
+def stash(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Cut lineage through Parquet: for large tables whose readers each want only some columns."""
-    return frame.sparkSession.read.schema(frame.schema).parquet(write_scratch(frame))
+    path = write_scratch(frame)
+    stashed = (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
+    _stashed_paths[stashed] = path
+    return stashed
+
+
+def discard(stashed: DataFrame) -> None:
+    """Free the files behind a frame that :func:`stash` returned in this run. Any other frame is refused."""
+    file_system, location = hadoop_path(stashed.sparkSession, _stashed_paths.pop(stashed))
+    file_system.delete(location, True)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from halfstar.operators.lookup import Lookup
 from halfstar.sources.tables import Tables, usable
 from halfstar.storage.batches import KeyedTable
 from halfstar.storage.folder import Folder
-from halfstar.storage.scratch import write_scratch
+from halfstar.storage.scratch import discard, stash
 
 FILES_PER_BATCH = 1000
 
@@ -41,11 +41,17 @@ def catch_up(stream: DataFrame, out: Folder, handle: BatchHandler) -> None:
     spark, progress = out.spark, out / "checkpoint"
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        # Writing the batch runs the stateful operators exactly once, even if the handler then skips it.
-        handle(spark.read.schema(rows.schema).parquet(write_scratch(rows)), batch_id + 1)
-
+        # Stashing runs the stateful operators exactly once, even if the handler then skips the batch.
+        batch = stash(rows, reader=spark)
+        handle(batch, batch_id + 1)
+        discard(batch)
+
+    settings = dict(STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Every partition has its own state stores, and the default of 200 is far too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress.path)
-    with _where_unset(spark, STATE_SETTINGS):
+    with _where_unset(spark, settings):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -20,7 +20,7 @@ from halfstar.plans.upkeep import (
 from halfstar.plans.upkeep_sql import APPEND_NEW_RATINGS_SQL, MERGE_MOVIE_CATALOGUE_SQL, UPSERT_CURRENT_RATINGS_SQL
 from halfstar.storage.batches import KeyedTable
 from halfstar.storage.folder import Folder, job_folder
-from halfstar.storage.scratch import shared_folder, stash
+from halfstar.storage.scratch import discard, shared_folder, stash
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.stops import files_under, stopped_before
 from tests.support.tables import deliver, odd_tables, write_tables
@@ -30,6 +30,15 @@ def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stash(spark.range(3)).inputFiles())
 
 
+def test_only_stashed_tables_can_be_discarded(spark, tmp_path):
+    stashed, stored = stash(spark.range(3)), Folder(spark, str(tmp_path / "numbers")).save(spark.range(3))
+    discard(stashed)
+    assert not Folder(spark, stashed.inputFiles()[0]).exists()
+    with pytest.raises(KeyError):
+        discard(stored)
+    assert stored.count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
