@@ -7,17 +7,17 @@ from halfstar.functions.ratings import on_scale
 from halfstar.functions.text import ID_FORMAT, RATING_FORMAT, TS_FORMAT, read_number, split_fixed
 from halfstar.storage.scratch import stash
 
-# A rating line: its fields in order, each with its number format and type; what separates and pads them.
+# A rating line: its fields in order, each with its number format and type, and what may pad them.
 RATING_LINE = {
     "user_id": (ID_FORMAT, "long"),
     "movie_id": (ID_FORMAT, "long"),
     "rating": (RATING_FORMAT, "double"),
     "ts": (TS_FORMAT, "long"),
 }
-RATING_SEPARATOR = "::|\t"
 PADDING = " \r"
 
-MOVIE_SEPARATOR = "::"
+# What separates the fields of both kinds of line. Rating lines may use tabs instead.
+SEPARATOR = "::"
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     )
     good_only = (f"IF(verdict = 'ok', {name}, NULL) AS {name}" for name in RATING_LINE)
     return (
-        lines.withColumn("_fields", F.split("line", RATING_SEPARATOR, n_fields + 1))
+        lines.withColumn("_fields", F.split(F.replace("line", F.lit(SEPARATOR), F.lit("\t")), "\t", n_fields + 1))
         .withColumns(numbers)
         .withColumn("verdict", verdict)
         .selectExpr(*lines.columns, *good_only, "verdict")
@@ -54,7 +54,7 @@ def sort_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def parse_movie_lines(lines: DataFrame, id_padding: str = " ") -> DataFrame:
     """Add ``movie_id``, null if it is no 64-bit number, and the verbatim ``title`` and ``genres``."""
-    return lines.withColumn("_fields", split_fixed(F.expr("coalesce(line, '')"), MOVIE_SEPARATOR, 3)).select(
+    return lines.withColumn("_fields", split_fixed(F.expr("coalesce(line, '')"), SEPARATOR, 3)).select(
         *lines.columns,
         read_number(F.expr("_fields[0]"), ID_FORMAT, "long", id_padding).alias("movie_id"),
         F.expr("_fields[1] AS title"),
