@@ -10,6 +10,7 @@ from halfstar.functions.numbers import double_sql
 from halfstar.models.bias import BiasModel
 from halfstar.models.effects import CONTEXT_EFFECTS, EFFECT_KEYS, MOVIE_USER
 from halfstar.operators.lookup import Lookup, attach_all
+from halfstar.operators.partitions import spread
 from halfstar.storage.scratch import checkpoint, checkpoint_with_totals
 
 
@@ -38,31 +39,30 @@ def fit_jointly(train: DataFrame, lam: float = LAM, tolerance: float = 5e-4) ->
     """Movie and user effects that are each, within ``tolerance``, the best given the other side.
 
     The sides are refitted in turn. That alone is slow to settle how much of a common level belongs to movies
-    and how much to users. At the optimum both sides' effects have the same sum, so every step also shifts
-    the movies to where that holds, which cuts the steps to about a third.
+    and how much to users. At the optimum both sides' effects have the same sum, so every step also moves the
+    level to where that holds. Each move lowers the penalised error, and together they cut the steps to a third.
     """
     if tolerance <= 0:
         raise ValueError("tolerance must be positive")
-    ratings, mu, n_train = _centred(train.select("movie_id", "user_id", "rating"))
-    movies = Lookup.build(_best_effect(ratings, "movie", {}, lam), "movie_id")
+    ratings, mu, n_train = _centred(spread(train).select("movie_id", "user_id", "rating"))
+    # Raising all movie effects by one lowers a user's best effect by this much.
+    response = f"user_n / (user_n + {double_sql(lam)})"
+    movies = Lookup.build(_best_effect(ratings, "movie", {}, lam), "movie_id", level=F.sum("movie_effect"))
     while True:
-        users = Lookup.build(
-            _best_effect(ratings, "user", {"movie": movies}, lam),
-            "user_id",
-            level=F.sum("user_effect"),
-            give=F.expr(f"sum(user_n / (user_n + {double_sql(lam)}))"),
-        )
+        best_users = _best_effect(ratings, "user", {"movie": movies}, lam)
+        users = Lookup.build(best_users, "user_id", level=F.sum("user_effect"), response=F.expr(f"sum({response})"))
+        if n_train:
+            shift = (users.totals["level"] - movies.totals["level"]) / (movies.n_rows + users.totals["response"])
+            movies = movies.select("movie_n", f"movie_effect + {double_sql(shift)} AS movie_effect")
+            users = users.select("user_n", f"user_effect - {double_sql(shift)} * {response} AS user_effect")
+
         previous = movies.table.selectExpr("movie_id", "movie_effect AS previous")
-        refitted = Lookup.build(
-            _best_effect(ratings, "movie", {"user": users}, lam).join(previous, "movie_id"),
-            "movie_id",
-            level=F.sum("movie_effect"),
-            gap=F.expr("coalesce(max(abs(movie_effect - previous)), 0D)"),
-        )
+        best_movies = _best_effect(ratings, "movie", {"user": users}, lam).join(previous, "movie_id")
+        gap = F.expr("coalesce(max(abs(movie_effect - previous)), 0D)")
+        refitted = Lookup.build(best_movies, "movie_id", level=F.sum("movie_effect"), gap=gap)
         if refitted.totals["gap"] <= tolerance:
             return BiasModel(mu, n_train, lam, {"movie": movies, "user": users})
-        shift = (users.totals["level"] - refitted.totals["level"]) / (refitted.n_rows + users.totals["give"])
-        movies = refitted.select("movie_n", f"movie_effect + {double_sql(shift)} AS movie_effect")
+        movies = refitted
 
 
 def _centred(train: DataFrame) -> tuple[DataFrame, float | None, int]:

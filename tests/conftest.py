@@ -28,8 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # Far from UTC and with summer time, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "6g",
-        # On a few rows, the JVM's optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     return build_session("halfstar tests", settings)
 
