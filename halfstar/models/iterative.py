@@ -9,17 +9,19 @@ from halfstar.defaults import LAM
 from halfstar.functions.numbers import double_sql
 from halfstar.models.bias import BiasModel
 from halfstar.models.effects import CONTEXT_EFFECTS, EFFECT_KEYS, MOVIE_USER
+from halfstar.operators.frames import aggregate
 from halfstar.operators.lookup import Lookup, attach_all
 from halfstar.operators.partitions import spread
-from halfstar.storage.scratch import checkpoint, checkpoint_with_totals
+from halfstar.storage.scratch import checkpoint
 
 
 def backfit(train: DataFrame, lam: float = LAM) -> Iterator[BiasModel]:
-    """The four-effect model after each cycle through its effects, without end. ``train`` needs ``genres``.
+    """The four-effect model after each cycle through its effects, without end.
 
-    All effects start at 0, so the first model is the single-pass one.
+    All effects start at 0, so the first model is the single-pass one. ``train`` needs ``genres`` and should be
+    a stored table, as every cycle reads it three times.
     """
-    ratings, mu, n_train = _centred(train.select(*EFFECT_KEYS.values(), "rating"))
+    ratings, mu, n_train = _centred(train)
     tables: dict[str, Lookup] = {}
 
     def refit(rows: DataFrame, effect: str, against: tuple[str, ...]) -> None:
@@ -44,7 +46,7 @@ def fit_jointly(train: DataFrame, lam: float = LAM, tolerance: float = 5e-4) ->
     """
     if tolerance <= 0:
         raise ValueError("tolerance must be positive")
-    ratings, mu, n_train = _centred(spread(train).select("movie_id", "user_id", "rating"))
+    ratings, mu, n_train = _centred(checkpoint(spread(train).select("movie_id", "user_id", "rating")))
     # Raising all movie effects by one lowers a user's best effect by this much.
     response = f"user_n / (user_n + {double_sql(lam)})"
     movies = Lookup.build(_best_effect(ratings, "movie", {}, lam), "movie_id", level=F.sum("movie_effect"))
@@ -66,10 +68,9 @@ def fit_jointly(train: DataFrame, lam: float = LAM, tolerance: float = 5e-4) ->
 
 
 def _centred(train: DataFrame) -> tuple[DataFrame, float | None, int]:
-    """The ratings, kept for many passes, as groups of ``n`` = 1 with their ``residual`` from ``mu``."""
-    kept, totals = checkpoint_with_totals(train, mu=F.avg("rating"), n=F.count("*"))
-    centred = kept.selectExpr("*", "1L AS n", f"rating - {double_sql(totals['mu'])} AS residual")
-    return centred, totals["mu"], totals["n"]
+    """The ratings as groups of ``n`` = 1 with their ``residual`` from ``mu``; then ``mu`` and their number."""
+    mu, n_train = aggregate(train, ["avg(rating)", "count(*)"])
+    return train.selectExpr("*", "1L AS n", f"rating - {double_sql(mu)} AS residual"), mu, n_train
 
 
 def _residuals_by(rows: DataFrame, effects: tuple[str, ...], others: Mapping[str, Lookup]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import FULL_SIZE_HISTORY, LAM
-from halfstar.functions.numbers import double_sql, standard_error
+from halfstar.functions.numbers import double_sql
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.ranking import Order, with_place
 
@@ -14,13 +14,20 @@ from halfstar.operators.ranking import Order, with_place
 BAND_ERRORS = 2
 
 
-def profile(ratings: DataFrame, keys: Sequence[str], *extras: Column) -> DataFrame:
+def profile(ratings: DataFrame, keys: Sequence[str], *extras: Column, copies: str = "1L") -> DataFrame:
     """Per group: ``n``, ``avg_rating``, ``se_rating``, ``band_low``, ``band_high`` and any extra aggregates.
 
-    The standard error and the band are null for a single rating.
+    The standard error and the band are null for a single rating. If the rows are counts of equal ratings,
+    ``copies`` names the count.
     """
-    mean = [F.expr("count(*) AS n"), F.expr("avg(rating) AS avg_rating")]
-    groups = ratings.groupBy(*keys).agg(*extras, *mean, standard_error("rating").alias("se_rating"))
+    n, stars, squares = (f"sum({copies}{factors})" for factors in ("", " * rating", " * rating * rating"))
+    deviations = f"IF(min(rating) = max(rating), 0D, greatest({squares} - {stars} * {stars} / {n}, 0D))"
+    groups = ratings.groupBy(*keys).agg(
+        *extras,
+        F.expr(f"{n} AS n"),
+        F.expr(f"{stars} / {n} AS avg_rating"),
+        F.expr(f"sqrt(try_divide({deviations}, {n} - 1) / {n}) AS se_rating"),
+    )
     reach = f"{BAND_ERRORS} * se_rating"
     return groups.selectExpr("*", f"avg_rating - {reach} AS band_low", f"avg_rating + {reach} AS band_high")
 
@@ -30,10 +37,10 @@ def scaled_minimum(minimum: int, n_ratings: int) -> int:
     return max(1, -(-minimum * min(n_ratings, FULL_SIZE_HISTORY) // FULL_SIZE_HISTORY))
 
 
-def ranked_profile(ratings: DataFrame, key: str, minimum: int, n_ratings: int, order: Order) -> DataFrame:
-    """The profile of the groups that reach the scaled minimum, with their ``place`` in an order."""
+def rank_supported(groups: DataFrame, minimum: int, n_ratings: int, order: Order) -> DataFrame:
+    """The groups of a profile of ``n_ratings`` that reach the scaled minimum, with their ``place`` in an order."""
     needed = scaled_minimum(minimum, n_ratings)
-    return with_place(profile(ratings, [key]).where(f"n >= {needed}"), order, at_most=n_ratings // needed)
+    return with_place(groups.where(f"n >= {needed}"), order, at_most=n_ratings // needed)
 
 
 def movie_totals(ratings: DataFrame) -> DataFrame:

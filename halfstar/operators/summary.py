@@ -29,9 +29,10 @@ def numeric_summary(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return small_frame(frame.sparkSession, rows, SUMMARY_SCHEMA)
 
 
-def text_summary(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows and nulls, in the shape of :func:`numeric_summary`. Empty text is not missing."""
-    n_rows, *n_missing = aggregate(frame, ["count(*)", *(f"count_if({name} IS NULL)" for name in columns)])
+def text_summary(frame: DataFrame, columns: Sequence[str], copies: str = "1L") -> DataFrame:
+    """Rows and nulls, in the shape of :func:`numeric_summary`. Each row counts ``copies`` times."""
+    conditions = ["true", *(f"{name} IS NULL" for name in columns)]
+    n_rows, *n_missing = aggregate(frame, (f"coalesce(sum({copies}) FILTER (WHERE {c}), 0)" for c in conditions))
     rows = [(name, "text", n_rows, missing) for name, missing in zip(columns, n_missing)]
     return small_frame(frame.sparkSession, rows, SUMMARY_SCHEMA)
 

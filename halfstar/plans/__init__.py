@@ -1,6 +1,6 @@
 """The batch jobs, by topic. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
-A job that stores tables also takes ``out_dir``. Without one they go to a scratch folder that lasts as long as
-the application. Beside each topic, a ``*_sql`` module states the same results in plain DuckDB SQL, as an
+A job that stores tables also takes ``out_dir``. Without one they go to a new folder under
+``spark.checkpoint.dir``. Beside each topic, a ``*_sql`` module states the same results in plain DuckDB SQL, as an
 independent definition for the tests to compare with.
 """

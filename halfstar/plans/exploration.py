@@ -11,7 +11,7 @@ from halfstar.operators.audits import audit_ratings
 from halfstar.operators.catalogue import catalogue, per_label
 from halfstar.operators.frames import union_all
 from halfstar.operators.partitions import spread
-from halfstar.operators.profiles import profile, ranked_profile
+from halfstar.operators.profiles import profile, rank_supported
 from halfstar.operators.ranking import with_place
 from halfstar.operators.summary import numeric_summary, text_summary
 from halfstar.sources.tables import RATING_FIELDS, Tables
@@ -23,7 +23,8 @@ def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each column of all ratings, dirty ones too, and of the titles and genres they refer to."""
     tables = Tables(spark, data_dir)
     ratings = tables.read("ratings")
-    texts = text_summary(catalogue(tables.movies()).attach(ratings), ["title", "genres"])
+    counts = ratings.groupBy("movie_id").agg(F.expr("count(*) AS copies"))
+    texts = text_summary(counts.join(tables.movies(), "movie_id", "left"), ["title", "genres"], copies="copies")
     return numeric_summary(ratings, RATING_FIELDS).unionByName(texts)
 
 
@@ -43,14 +44,14 @@ def movie_profile(spark: SparkSession, data_dir: str, minimum: int = MIN_MOVIE_R
     """List the most rated movies with their mean. ``minimum`` is scaled down for a small history."""
     tables = Tables(spark, data_dir)
     ratings = tables.ratings()
-    ranked = ranked_profile(ratings, "movie_id", minimum, ratings.count(), [F.desc("n"), "movie_id"])
+    ranked = rank_supported(profile(ratings, ["movie_id"]), minimum, ratings.count(), [F.desc("n"), "movie_id"])
     return ranked.join(tables.movies(), "movie_id", "left").select("movie_id", "title", "n", "avg_rating", "place")
 
 
 def user_profile(spark: SparkSession, data_dir: str, minimum: int = MIN_USER_RATINGS) -> DataFrame:
     """List the most active users with their mean and a band of two standard errors around it."""
     ratings = Tables(spark, data_dir).ratings()
-    return ranked_profile(ratings, "user_id", minimum, ratings.count(), [F.desc("n"), "user_id"])
+    return rank_supported(profile(ratings, ["user_id"]), minimum, ratings.count(), [F.desc("n"), "user_id"])
 
 
 def genre_profile(spark: SparkSession, data_dir: str, minimum: int = MIN_GENRES_RATINGS) -> DataFrame:
@@ -58,9 +59,9 @@ def genre_profile(spark: SparkSession, data_dir: str, minimum: int = MIN_GENRES_
     tables = Tables(spark, data_dir)
     ratings = tables.ratings()
     order = [for_ranking("avg_rating").desc(), F.asc_nulls_last("genres")]
-    with_genres = catalogue(tables.movies(), "genres").attach(ratings)
-    ranked = ranked_profile(with_genres, "genres", minimum, ratings.count(), order)
-    return ranked.select("place", "genres", *MEAN_WITH_BAND)
+    counts = ratings.groupBy("movie_id", "rating").agg(F.expr("count(*) AS copies"))
+    groups = profile(catalogue(tables.movies(), "genres").attach(counts), ["genres"], copies="copies")
+    return rank_supported(groups, minimum, ratings.count(), order).select("place", "genres", *MEAN_WITH_BAND)
 
 
 def year_profile(spark: SparkSession, data_dir: str) -> DataFrame:

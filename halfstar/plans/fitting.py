@@ -50,11 +50,13 @@ def regularised_effects(
     """Store the shrunken four-effect ``model`` of the whole history, and list its effects."""
     tables = Tables(spark, data_dir)
     out = tables.output(out_dir, "regularised_effects", "ratings", "movies", lam=lam)
-    return store_history_model(tables, out, lam).effect_rows()
+    return served_model(tables, out, lam).effect_rows()
 
 
-def store_history_model(tables: Tables, out: Folder, lam: float = LAM) -> BiasModel:
-    """The stored ``model`` of all usable ratings, fitted first if it is not there."""
+def served_model(tables: Tables, out: Folder, lam: float = LAM, model_dir: str | None = None) -> BiasModel:
+    """The model stored in ``model_dir``; by default the job's own ``model`` of the whole history, fitted once."""
+    if model_dir:
+        return BiasModel.load(Folder(tables.spark, model_dir))
     return BiasModel.stage(out / "model", lambda: BiasModel.fit(tables.ratings(), tables.movies(), lam=lam))
 
 

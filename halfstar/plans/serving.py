@@ -11,17 +11,21 @@ from halfstar.models.recommend import N_RECOMMENDATIONS, best_unrated, popular_u
 from halfstar.operators.frames import union_all
 from halfstar.operators.profiles import BAND_ERRORS, shrunk_means
 from halfstar.operators.ranking import top, top_per_group
-from halfstar.plans.fitting import store_history_model
+from halfstar.plans.fitting import served_model
 from halfstar.sources.tables import Tables
 
 
 def score_requested_pairs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, lam: float = LAM
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lam: float = LAM, model_dir: str | None = None
 ) -> DataFrame:
-    """Answer every request from the stored ``model``. ``n_effects`` tells how much of it applied."""
+    """Store ``predictions`` for all requests. ``n_effects`` tells how many of the model's effects applied.
+
+    They come from the model in ``model_dir``. Without one, a ``model`` of the history is stored first.
+    """
     tables = Tables(spark, data_dir)
-    out = tables.output(out_dir, "score_requested_pairs", "ratings", "movies", "score_requests", lam=lam)
-    model = store_history_model(tables, out, lam)
+    reads = ["movies", "score_requests"] + ([] if model_dir else ["ratings"])
+    out = tables.output(out_dir, "score_requested_pairs", *reads, lam=lam, model_dir=model_dir)
+    model = served_model(tables, out, lam, model_dir)
     n_effects = " + ".join(f"CAST({effect}_effect IS NOT NULL AS INT)" for effect in model.effects)
     scored = model.serve(tables.requests(), tables.movies())
     return (out / "predictions").save(scored.selectExpr("request_id", "prediction", f"{n_effects} AS n_effects"))

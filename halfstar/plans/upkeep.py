@@ -1,7 +1,7 @@
 """Jobs that keep stored tables in step with deliveries.
 
-Each starts its table from the input on the first run. Later runs into the same ``out_dir`` apply only what
-is new, so they can follow every delivery and be repeated safely.
+Each starts its table from the input on the first run, and carries on from the stored table in later runs into
+the same ``out_dir``. Applying a delivery again changes no row, so a run can always be repeated.
 """
 
 from collections.abc import Iterator
@@ -48,7 +48,6 @@ def upsert_current_ratings(
     table.upsert(first_per_group(_from_history(tables.ratings()), table.keys, table.precedence), batch=0)
     for events in _event_ranges(tables.read("rating_feed").where(is_usable()), n_batches):
         table.upsert(first_per_group(_from_feed(events), table.keys, table.precedence))
-    table.compact()
     return table.read().select(*RATING_FIELDS, "origin", "source_id")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -10,7 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from halfstar.storage.scratch import hadoop_path, scratch_path
+from halfstar.storage.scratch import hadoop_path, shared_folder
+
+log = logging.getLogger(__name__)
 
 # Spark's readers skip names that start with an underscore.
 SCHEMA_FILE = "_schema.json"
@@ -105,13 +108,15 @@ class Folder:
 def job_folder(
     spark: SparkSession, out_dir: str | None, job: str, inputs: Sequence[str] = (), **settings: object
 ) -> Folder:
-    """The output folder of one job on one input; without ``out_dir``, a scratch folder.
+    """The output folder of one job on one input; without ``out_dir``, a new one in the shared folder.
 
     A rerun keeps what it finds there, so a folder that was started with other inputs or settings is
     refused: it would answer with stale results.
     """
     if out_dir is None:
-        return Folder(spark, scratch_path(spark))
+        folder = Folder(spark, shared_folder(spark)) / "halfstar-output" / f"{job}-{uuid.uuid4().hex}"
+        log.info("Storing the tables of %s in %s", job, folder.path)
+        return folder
     fingerprints = [Folder(spark, path).fingerprint() for path in inputs]
     wanted = json.loads(json.dumps({"job": job, "inputs": fingerprints, "settings": settings}, default=str))
     folder = Folder(spark, str(out_dir))

@@ -2,13 +2,13 @@
 
 import tempfile
 import uuid
-from functools import cache
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RUN_ID = uuid.uuid4().hex
 _stashed_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -28,22 +28,17 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="halfstar-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return folder
-
-
-@cache
-def _own_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder for this run alone, to be removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/halfstar-{uuid.uuid4().hex}"
-    file_system, location = hadoop_path(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+    return folder.rstrip("/")
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder that lasts as long as the application."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    """An unused path in a folder that this run makes for itself, and removes when the application ends."""
+    own_folder = f"{shared_folder(spark)}/halfstar-scratch-{_RUN_ID}"
+    file_system, location = hadoop_path(spark, own_folder)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+    return f"{own_folder}/{uuid.uuid4().hex}"
 
 
 def write_scratch(frame: DataFrame) -> str:

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs. Each run takes in what has arrived since the last one, then stops.
+"""Structured Streaming jobs. By default a run takes in what has arrived since the last one, then stops.
 
 Run a job again with the same ``out_dir`` to carry on from there. No job sets a watermark: a rating counts
 however late it comes, so the ids that were seen are remembered for good, in RocksDB and not on the heap.

@@ -10,10 +10,10 @@ from halfstar.models.bias import BiasModel
 from halfstar.operators.catalogue import catalogue
 from halfstar.operators.frames import aggregate
 from halfstar.operators.profiles import movie_totals
-from halfstar.plans.fitting import store_history_model
+from halfstar.plans.fitting import served_model
 from halfstar.sources.tables import Tables
 from halfstar.storage.batches import AppendTable, KeyedTable
-from halfstar.streaming.runner import FILES_PER_BATCH, add_totals, catch_up, event_stream
+from halfstar.streaming.runner import FILES_PER_BATCH, add_totals, event_stream, run_batches
 
 LATE_SECONDS = 3_600
 
@@ -37,7 +37,7 @@ def stream_daily_profile(
         )
         add_totals(table, totals, batch, lambda sums: sums.selectExpr("*", "stars / n AS avg_rating"))
 
-    catch_up(event_stream(tables, files_per_batch), out, update)
+    run_batches(event_stream(tables, files_per_batch), out, update)
     return table.read().select("rating_date", "genres", "n", "avg_rating", "n_late")
 
 
@@ -62,7 +62,7 @@ def stream_movie_effects(
 
     if not table.exists():
         update(tables.ratings(), 0)
-    catch_up(event_stream(tables, files_per_batch), out, update)
+    run_batches(event_stream(tables, files_per_batch), out, update)
 
     totals = table.read()
     (mu,) = aggregate(totals, ["sum(stars) / sum(n)"])
@@ -98,7 +98,7 @@ def stream_user_effects(
 
     if not table.exists():
         update(tables.ratings(), 0, from_feed=False)
-    catch_up(event_stream(tables, files_per_batch), out, update)
+    run_batches(event_stream(tables, files_per_batch), out, update)
     return table.read().where("n_feed > 0").drop("residual")
 
 
@@ -108,14 +108,16 @@ def stream_error_monitor(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     lam: float = LAM,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Score each event with the stored ``model``, and track its error per day beside that of ``mu`` alone.
+    """Score each event with a stored model, and track its error per day beside that of ``mu`` alone.
 
-    Events go to ``scored_events``, and their squared errors are added up in ``daily_errors``.
+    Events go to ``scored_events``, and their squared errors are added up in ``daily_errors``. Without a
+    ``model_dir``, the first run stores a ``model`` of the history.
     """
     tables = Tables(spark, data_dir)
-    out = tables.output(out_dir, "stream_error_monitor", source=data_dir, lam=lam)
-    model = store_history_model(tables, out, lam)
+    out = tables.output(out_dir, "stream_error_monitor", source=data_dir, lam=lam, model_dir=model_dir)
+    model = served_model(tables, out, lam, model_dir)
     scored_events, days = AppendTable(out / "scored_events"), KeyedTable(out / "daily_errors", ["rating_date"])
 
     def score(events: DataFrame, batch: int) -> None:
@@ -132,7 +134,7 @@ def stream_error_monitor(
         )
         add_totals(days, totals, batch)
 
-    catch_up(event_stream(tables, files_per_batch), out, score)
+    run_batches(event_stream(tables, files_per_batch), out, score)
     errors = ["sqrt(squares / n) AS rmse", "sqrt(baseline_squares / n) AS baseline_rmse"]
     return days.read().selectExpr("rating_date", "n", *errors)
 
@@ -167,5 +169,5 @@ def stream_request_outcomes(
         .where(f"wait_seconds BETWEEN 0 AND {max_wait_seconds}")
     )
     outcomes = AppendTable(out / "outcomes")
-    catch_up(matches, out, outcomes.append)
+    run_batches(matches, out, outcomes.append)
     return outcomes.read()

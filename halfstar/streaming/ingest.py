@@ -8,7 +8,7 @@ from halfstar.sources.tables import RATING_FIELDS
 from halfstar.sources.text_files import stream_lines
 from halfstar.storage.batches import AppendTable
 from halfstar.storage.folder import job_folder
-from halfstar.streaming.runner import FILES_PER_BATCH, catch_up
+from halfstar.streaming.runner import FILES_PER_BATCH, run_batches
 
 
 def stream_ingest_ratings(
@@ -25,7 +25,7 @@ def stream_ingest_ratings(
         ratings.append(lines.where("verdict = 'ok'").select("file_name", *RATING_FIELDS), batch)
         rejected.append(lines.where("verdict <> 'ok'").selectExpr("file_name", "line", "verdict AS reason"), batch)
 
-    catch_up(parse_rating_lines(stream_lines(spark, data_dir, files_per_batch)), out, store)
+    run_batches(parse_rating_lines(stream_lines(spark, data_dir, files_per_batch)), out, store)
     return (
         ratings.read()
         .unionByName(rejected.read(), allowMissingColumns=True)

@@ -15,6 +15,9 @@ from halfstar.storage.scratch import discard, stash
 
 FILES_PER_BATCH = 1000
 
+# With an interval such as "5 minutes" in this setting, a stream keeps running until it is stopped.
+INTERVAL_SETTING = "spark.halfstar.streamInterval"
+
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,8 +34,8 @@ def event_stream(tables: Tables, files_per_batch: int) -> DataFrame:
     return usable(tables.stream("rating_feed", files_per_batch)).dropDuplicates(["event_id"])
 
 
-def catch_up(stream: DataFrame, out: Folder, handle: BatchHandler) -> None:
-    """Pass every waiting batch to ``handle``, with its number counted from 1.
+def run_batches(stream: DataFrame, out: Folder, handle: BatchHandler) -> None:
+    """Pass every batch to ``handle``, with its number counted from 1.
 
     After a stop, Spark delivers the last batch again with the same rows and number, so a handler that writes
     under that number writes exactly once. A stream that has never had input gets an empty batch 0, which
@@ -51,8 +54,10 @@ def catch_up(stream: DataFrame, out: Folder, handle: BatchHandler) -> None:
         # Every partition has its own state stores, and the default of 200 is far too many for one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress.path)
+    interval = spark.conf.get(INTERVAL_SETTING, None)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _where_unset(spark, settings):
-        query = writer.trigger(availableNow=True).start()
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -14,6 +14,7 @@ from halfstar.operators.lookup import BROADCAST_SETTING, Lookup
 from halfstar.operators.merges import rows_not_in
 from halfstar.operators.quantiles import Span, exact_quantiles
 from halfstar.operators.summary import numeric_summary
+from halfstar.plans.exploration import year_profile
 from tests.support.compare import rows_of
 from tests.support.plans import plan_text, settings
 
@@ -24,6 +25,12 @@ def largest_task_share(frame):
     return np.bincount(tasks).max() / len(tasks)
 
 
+def test_the_filter_for_usable_ratings_and_the_choice_of_columns_reach_the_scan(spark, sample_dir):
+    plan = plan_text(year_profile(spark, sample_dir), "formatted")
+    assert "GreaterThanOrEqual(rating,0.5)" in plan and "IsNotNull(user_id)" in plan
+    assert "rating_id" not in plan
+
+
 def test_a_lookup_matches_null_with_null(spark, either_join):
     table = Lookup.build(small_frame(spark, [("a", 1), (None, 2)], "key STRING, value INT"), "key")
     rows = small_frame(spark, zip(["a", "a", "b", None]), "key STRING")

@@ -9,8 +9,10 @@ from halfstar.models.versions import ModelVersions
 from halfstar.operators.frames import small_frame
 from halfstar.plans.end_to_end import tune_and_refit
 from halfstar.plans.end_to_end_sql import TUNE_AND_REFIT_SQL
-from halfstar.plans.fitting import incremental_model_refresh
+from halfstar.plans.fitting import incremental_model_refresh, regularised_effects
 from halfstar.plans.fitting_sql import INCREMENTAL_MODEL_REFRESH_SQL, REGULARISED_EFFECTS_SQL
+from halfstar.plans.serving import score_requested_pairs
+from halfstar.plans.serving_sql import SCORE_REQUESTED_PAIRS_SQL
 from halfstar.plans.upkeep import (
     append_new_ratings,
     current_ratings_table,
@@ -123,3 +125,12 @@ def test_a_stopped_refresh_leaves_the_old_model_and_a_repeated_one_changes_nothi
     again = incremental_model_refresh(spark, odd_dir, str(tmp_path))
     assert_same_rows(again, run_sql(INCREMENTAL_MODEL_REFRESH_SQL, odd_dir))
     assert versions.latest() == 2 and files_under(tmp_path) == written
+
+
+def test_requests_are_scored_from_another_jobs_model_without_the_history(spark, odd_dir, tmp_path):
+    regularised_effects(spark, odd_dir, str(tmp_path / "fitted"))
+    for table in ("movies", "score_requests"):
+        deliver(tmp_path / "in", table, odd_tables()[table])
+    model_dir = str(tmp_path / "fitted" / "model")
+    scored = score_requested_pairs(spark, str(tmp_path / "in"), str(tmp_path / "out"), model_dir=model_dir)
+    assert_same_rows(scored, run_sql(SCORE_REQUESTED_PAIRS_SQL, odd_dir))
