@@ -35,6 +35,9 @@ CONTEXT_EFFECTS = ("genres", "year")
 
 ALL_ROWS = "true"
 
+# With more variants than this, a row of sums is so much wider than a rating that ratings are cheaper to shuffle.
+NARROW_FIT = 16
+
 
 class Step(NamedTuple):
     """One effect, its shrinkage, and a SQL condition for the training rows that it learns from."""
@@ -95,7 +98,7 @@ class EffectFit:
         self._columns: dict[Hashable, str] = {}
         self._fit_movies(train, movies)
         if self._using("user"):
-            self._fit("user", self.attach(train), "1L", lambda rows: rows, self._residual_sql)
+            self._fit_users(train)
         if context := [effect for effect in CONTEXT_EFFECTS if self._using(effect)]:
             self._fit_context(self.attach(train), context)
 
@@ -169,6 +172,12 @@ class EffectFit:
             values[self._sum_column(recipe, "movie")] = f"{stars} - {n} * {double_sql(self.mu(recipe))}"
         self.tables["movie"] = lookup.select(*(f"{sql} AS {name}" for name, sql in values.items()))
 
+    def _fit_users(self, train: DataFrame) -> None:
+        movies = self.tables["movie"]
+        is_wide = len(self._using("user")) > NARROW_FIT
+        rows = movies.attach_regrouped(train, "user_id") if is_wide else movies.attach(train)
+        self._fit("user", rows, "1L", lambda subset: subset, self._residual_sql)
+
     def _fit_context(self, rows: DataFrame, effects: Sequence[str]) -> None:
         """Fit genres and year on cells, which total the ratings that agree in both."""
         steps = [(recipe, recipe.step(effect)) for effect in effects for recipe in self._using(effect)]

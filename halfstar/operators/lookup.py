@@ -72,6 +72,10 @@ class Lookup:
         """The same table under other columns, which must be unique and never null."""
         return replace(self, keys=keys, has_null_key=False)
 
+    @property
+    def is_broadcast(self) -> bool:
+        return self.n_bytes <= broadcast_limit(self.table.sparkSession)
+
     def attach(self, rows: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
         """Every row with the values of its key, which are null if the table lacks it.
 
@@ -79,6 +83,18 @@ class Lookup:
         """
         return self._join(rows, "left", skewed_like)
 
+    def attach_regrouped(self, rows: DataFrame, key: str) -> DataFrame:
+        """:meth:`attach`, for rows that are about to be reduced to many sums per value of another ``key``.
+
+        A shuffled join scatters that key's rows so widely that hardly any two meet in a task, and each would
+        leave it as a wide row of sums. So they are first brought together while still narrow, busy keys apart.
+        """
+        if self.is_broadcast:
+            return self.attach(rows)
+        salts = min(shuffle_width(rows.sparkSession), MAX_SALTS)
+        salted = self.attach(rows).selectExpr("*", _salt([key], _busy_keys(rows, [key]), salts))
+        return salted.repartition(key, "_salt").drop("_salt")
+
     def matched(self, rows: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
         """The rows whose key the table has, with its values."""
         return self._join(rows, "inner", skewed_like)
@@ -93,19 +109,17 @@ class Lookup:
         table = self.table.withColumnsRenamed(renamed)
         equals = "<=>" if self.has_null_key else "="
         same_key = " AND ".join(f"{key} {equals} {other}" for key, other in renamed.items())
-        if self.n_bytes <= broadcast_limit(spark):
+        if self.is_broadcast:
             return rows.join(F.broadcast(table), F.expr(same_key), how).drop(*renamed.values())
 
         width = shuffle_width(spark)
         salts = min(width, MAX_SALTS)
         busy = _busy_keys(rows if skewed_like is None else skewed_like, self.keys)
-        # A busy key's rows stay as spread out as they came in, even when they are exact copies.
-        salt = f"IF({_key_hash(self.keys)} IN ({busy}), spark_partition_id() % {salts}, 0)"
         copies = f"sequence(0, IF({_key_hash(renamed.values())} IN ({busy}), {salts - 1}, 0))"
         method = "shuffle_hash" if self.n_bytes <= width * MAX_HASHED_PARTITION_BYTES else "merge"
         table = table.selectExpr("*", f"explode({copies}) AS _table_salt").hint(method)
         return (
-            rows.selectExpr("*", f"{salt} AS _salt")
+            rows.selectExpr("*", _salt(self.keys, busy, salts))
             .join(table, F.expr(f"{same_key} AND _salt = _table_salt"), how)
             .drop("_salt", "_table_salt", *renamed.values())
         )
@@ -123,6 +137,14 @@ def _key_hash(keys: Iterable[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
+def _salt(keys: Iterable[str], busy: str, salts: int) -> str:
+    """A busy key's rows stay as spread out as they came in, even when they are exact copies.
+
+    Unlike a random number, the partition id is the same when a task is retried.
+    """
+    return f"IF({_key_hash(keys)} IN ({busy}), spark_partition_id() % {salts}, 0) AS _salt"
+
+
 def _busy_keys(rows: DataFrame, keys: Iterable[str]) -> str:
     """The hashes of the busiest keys, as a SQL list. The estimate steers where rows go, never the result."""
     probe = rows.selectExpr(f"{_key_hash(keys)} AS key").sample(SKEW_PROBE_SHARE, seed=0)

@@ -42,6 +42,7 @@ def sketched_summary(frame: DataFrame, columns: Sequence[str], rank_error: float
     named = ", ".join(f"'{name}', {_finite_sql(name)}" for name in columns)
     return (
         frame.selectExpr(f"stack({len(columns)}, {named}) AS (column_name, value)")
+        # One null per column gives it a row even if the table is empty.
         .unionByName(small_frame(frame.sparkSession, zip(columns), "column_name STRING, value DOUBLE"))
         .groupBy("column_name")
         .agg(

@@ -55,6 +55,15 @@ def test_a_shuffled_lookup_spreads_the_copies_of_a_hot_key(spark, no_broadcast,
     assert largest_task_share(joined) < 0.25
 
 
+def test_regrouping_gathers_ordinary_users_and_spreads_a_hot_one(spark, no_broadcast):
+    rows = spark.range(0, 80_000, numPartitions=16).selectExpr("id % 501 AS key", "id % 4001 * (id % 2) AS rater")
+    regrouped = Lookup.build(spark.range(501).toDF("key"), "key").attach_regrouped(rows, "rater")
+    assert largest_task_share(regrouped) < 0.25
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        places = regrouped.select("rater", F.spark_partition_id()).distinct().count()
+    assert 4001 < places < 1.5 * 4001
+
+
 def test_running_totals_spread_a_hot_movie_and_a_hot_second(spark):
     ratings = spark.range(0, 60_000, numPartitions=8).selectExpr(
         "id AS rating_id", "IF(id % 3 = 0, 1, id % 500) AS movie_id", "3D AS rating", "IF(id % 2 = 0, 0, id) AS ts"
