@@ -13,7 +13,7 @@ from halfstar.operators.profiles import movie_totals
 from halfstar.plans.fitting import served_model
 from halfstar.sources.tables import Tables
 from halfstar.storage.batches import AppendTable, KeyedTable
-from halfstar.streaming.runner import FILES_PER_BATCH, add_totals, event_stream, run_batches
+from halfstar.streaming.runner import FILES_PER_BATCH, add_totals, event_stream, first_deliveries, run_batches
 
 LATE_SECONDS = 3_600
 
@@ -145,26 +145,28 @@ def stream_request_outcomes(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     max_wait_seconds: int = SECONDS_PER_DAY,
+    n_salts: int = 1,
 ) -> DataFrame:
     """Append to ``outcomes`` each rating that follows a request for its user and movie within a day.
 
     Time is cut into slots as long as the wait, and the slot is part of the join key. A request waits in its
     own slot and the next, so a pair that is asked about all the time spreads over many keys, and a rating
-    is compared only with requests from around its own time.
+    is compared only with requests from around its own time. If even one slot of one pair has too many ratings,
+    ``n_salts`` divides them, at the price of keeping every request that many times.
     """
     tables = Tables(spark, data_dir)
-    out = tables.output(out_dir, "stream_request_outcomes", source=data_dir, max_wait_seconds=max_wait_seconds)
+    settings = {"source": data_dir, "max_wait_seconds": max_wait_seconds, "n_salts": n_salts}
+    out = tables.output(out_dir, "stream_request_outcomes", **settings)
     slot = f"floor(ts / {max_wait_seconds})"
     requests = (
-        tables.stream("score_requests", files_per_batch)
-        .dropna()
-        .dropDuplicates(["request_id"])
+        first_deliveries(tables.stream("score_requests", files_per_batch).dropna(), "request_id")
         .selectExpr("* EXCEPT (ts)", "ts AS asked_at", f"explode(array({slot}, {slot} + 1)) AS slot")
+        .selectExpr("*", f"explode(sequence(0, {n_salts - 1})) AS salt")
     )
     matches = (
         event_stream(tables, files_per_batch)
-        .selectExpr("*", f"{slot} AS slot")
-        .join(requests, ["user_id", "movie_id", "slot"])
+        .selectExpr("*", f"{slot} AS slot", f"pmod(hash(event_id), {n_salts}) AS salt")
+        .join(requests, ["user_id", "movie_id", "slot", "salt"])
         .selectExpr("request_id", "event_id", "rating", "ts - asked_at AS wait_seconds")
         .where(f"wait_seconds BETWEEN 0 AND {max_wait_seconds}")
     )

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,22 @@ BatchHandler = Callable[[DataFrame, int], object]
 
 def event_stream(tables: Tables, files_per_batch: int) -> DataFrame:
     """The usable events of the feed as they arrive, each only the first time."""
-    return usable(tables.stream("rating_feed", files_per_batch)).dropDuplicates(["event_id"])
+    return first_deliveries(usable(tables.stream("rating_feed", files_per_batch)), "event_id")
+
+
+def first_deliveries(stream: DataFrame, row_id: str) -> DataFrame:
+    """Each row of a stream once, however often and however much later it is delivered again.
+
+    Spark shuffles every copy to the one task that remembers the id. Copies that are read together are dropped
+    before that, so a storm of redeliveries cannot swamp that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch[row_id].to_numpy(), return_index=True)
+            yield batch.take(first)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([row_id])
 
 
 def run_batches(stream: DataFrame, out: Folder, handle: BatchHandler) -> None:

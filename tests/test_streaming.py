@@ -54,3 +54,8 @@ def test_a_batch_that_was_stored_but_not_confirmed_counts_once(spark, odd_dir, t
     monkeypatch.delattr("halfstar.sources.tables.Tables.ratings")
     result = feed.stream_movie_effects(spark, odd_dir, str(tmp_path))
     assert_same_rows(result, run_sql(feed_sql.STREAM_MOVIE_EFFECTS_SQL, odd_dir))
+
+
+def test_salting_the_ratings_changes_no_match(spark, odd_dir):
+    matches = feed.stream_request_outcomes(spark, odd_dir, n_salts=3)
+    assert_same_rows(matches, run_sql(feed_sql.STREAM_REQUEST_OUTCOMES_SQL, odd_dir))
