@@ -1,5 +1,6 @@
-"""The graph in which every rating links a user and a movie."""
+"""Cores and connected components, above all of the graph in which every rating links a user and a movie."""
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -62,19 +63,44 @@ def components(ratings: DataFrame) -> DataFrame:
 
     finished = []
     for step in count():
-        hashed = edges.selectExpr("a", "b", f"xxhash64(a, {step}) AS a_hash", f"xxhash64(b, {step}) AS b_hash")
-        proposals = hashed.mapInArrow(_propose_leaders, "node BIGINT, leader BIGINT")
-        leader = F.expr(f"min_by(leader, xxhash64(leader, {step})) AS leader")
-        leaders = Lookup.build(proposals.groupBy("node").agg(leader), "node")
+        leaders = _leaders(edges, step)
         finished.append(leaders.unmatched(nodes))
         if not leaders.n_rows:
             break
         nodes = stash(_merge(leaders.matched(nodes).withColumn("node", F.col("leader"))))
-        ends = [leaders.renamed(node=end, leader=f"{end}_leader") for end in ("a", "b")]
-        edges = _distinct_edges(attach_all(edges, ends), "a_leader", "b_leader")
+        edges = _contracted(edges, leaders)
     return union_all(finished).selectExpr("first_movie_id", "n_users", "n_movies", "n", "stars / n AS avg_rating")
 
 
+def component_labels(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node that a link ``a, b`` joins to another. A label is one of its own nodes.
+
+    The graph shrinks as in :func:`components`, until the edges that are left fit into one chunk.
+    """
+    edges, steps = _distinct_edges(links, "a", "b"), []
+    while (n_chunks := math.ceil(edges.count() / CHUNK_LINKS)) > 1:
+        steps.append(_leaders(edges.coalesce(n_chunks), len(steps)))
+        edges = _contracted(edges, steps[-1])
+    labels = _leaders(edges.coalesce(1), len(steps))
+    for earlier in reversed(steps):
+        merged = labels.renamed(leader="later").renamed(node="leader").attach(earlier.table)
+        labels = Lookup.build(merged.selectExpr("node", "coalesce(later, leader) AS leader"), "node")
+    return labels.table.withColumnRenamed("leader", "component")
+
+
+def _leaders(edges: DataFrame, step: int) -> Lookup:
+    """``node, leader``: the node with this step's lowest hash that some task can connect each node with."""
+    hashed = edges.selectExpr("a", "b", f"xxhash64(a, {step}) AS a_hash", f"xxhash64(b, {step}) AS b_hash")
+    proposals = hashed.mapInArrow(_propose_leaders, "node BIGINT, leader BIGINT")
+    leader = F.expr(f"min_by(leader, xxhash64(leader, {step})) AS leader")
+    return Lookup.build(proposals.groupBy("node").agg(leader), "node")
+
+
+def _contracted(edges: DataFrame, leaders: Lookup) -> DataFrame:
+    ends = [leaders.renamed(node=end, leader=f"{end}_leader") for end in ("a", "b")]
+    return _distinct_edges(attach_all(edges, ends), "a_leader", "b_leader")
+
+
 def _degrees(links: DataFrame, side: str) -> DataFrame:
     return links.groupBy(f"{side}_id").agg(F.expr(f"count(*) AS {side}_links"))
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from halfstar.operators.partitions import shuffle_width
 from halfstar.storage.scratch import checkpoint_with_totals
@@ -164,9 +164,9 @@ def _measures(frame: DataFrame, keys: Iterable[str]) -> dict[str, Column]:
 
 
 def _variable_bytes(column: StructField) -> str | None:
-    """What a text, a list of texts or a list of numeric records takes beyond its slot in the row."""
+    """What a text, bytes, a list of texts or a list of numeric records takes beyond its slot in the row."""
     name, data_type = column.name, column.dataType
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return f"coalesce(octet_length({name}), 0)"
     if not isinstance(data_type, ArrayType):
         return None

@@ -70,3 +70,12 @@ def test_long_chains_merge_although_no_task_sees_much_of_them(spark, tmp_path, m
     data_dir = write_links(tmp_path, links)
     found = rows_of(rating_graph_components(spark, data_dir))
     assert found == expected_components(data_dir) and len(found) == 4
+
+
+@pytest.mark.parametrize("chunk_links", [40, 10_000])
+def test_component_labels_join_long_chains(spark, monkeypatch, chunk_links):
+    monkeypatch.setattr(graph, "CHUNK_LINKS", chunk_links)
+    chains = spark.range(300).selectExpr("id AS a", "id + 3 AS b").union(spark.sql("SELECT 900L, 900L"))
+    labels = dict(graph.component_labels(chains.repartition(8)).collect())
+    assert labels.keys() == set(range(303))
+    assert all(label == labels[node % 3] and label % 3 == node % 3 for node, label in labels.items())
