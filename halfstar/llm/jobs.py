@@ -3,16 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.columns import whole_text
-from halfstar.llm.corpus import read_benchmark, read_documents
+from halfstar.llm.columns import WORD, once, whole_text
+from halfstar.llm.corpus import read_benchmark, read_documents, read_labels
 from halfstar.llm.decontamination import find_contamination
 from halfstar.llm.language import LanguageProfiles
 from halfstar.llm.licenses import find_licenses
+from halfstar.llm.near_duplicates import near_duplicate_classes
 from halfstar.llm.packing import CAPACITY, cut_pieces, pack
 from halfstar.llm.quality import assess_quality
 from halfstar.llm.secret_scan import BASE_RULES, find_secrets
 from halfstar.llm.sharding import assign_shards, text_size
+from halfstar.llm.substrings import find_repeated_passages
 from halfstar.llm.tokens import read_tokenizer
+from halfstar.llm.toxicity import THRESHOLD, ToxicityModel
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 16) -> DataFrame:
@@ -36,6 +39,17 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "license", "terms", "dice", n_matches, _listed("matches", "license").alias("spans"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a classifier that has learned from the labels of two thirds of them.
+
+    ``predicted`` applies the common threshold, and ``flagged`` that of the document's language.
+    """
+    docs, held_out = read_documents(spark, data_dir), _in_fold(1, n_folds=3)
+    scored = ToxicityModel.fit(docs, read_labels(spark, data_dir).where(~held_out)).score(docs)
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "flagged")
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every document's words that lie in passages of benchmark items, and say whether they are too many."""
     return find_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir)).selectExpr(
@@ -79,6 +93,11 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of exact and near copies; ``kept`` marks the one that stands for the class."""
+    return near_duplicate_classes(read_documents(spark, data_dir)).selectExpr("*", "doc_id <=> class_id AS kept")
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, capacity: int = CAPACITY, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -87,6 +106,19 @@ def packed_pieces(
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the 50-word windows that an earlier one has, and report what is left."""
+    n_words = F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words")
+
+    def report(kept: Column) -> Column:
+        digest = F.sha2(F.concat_ws(" ", kept), 256)
+        return F.array(F.struct(F.size(kept).alias("n_kept"), digest.alias("kept_sha256")))
+
+    found = find_repeated_passages(read_documents(spark, data_dir))
+    counted = found.select("doc_id", n_words, F.inline(once(F.regexp_extract_all("kept_text", F.lit(WORD), 0), report)))
+    return counted.selectExpr("doc_id", "n_words", "n_words - n_kept AS n_removed", "kept_sha256")
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether a document is in one fold of a split by id. One without an id is, so that nothing is learned from it."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == fold, F.lit(True))

@@ -31,13 +31,15 @@ class Words:
     text_starts: np.ndarray
 
     @classmethod
-    def of(cls, texts: Sequence[bytes], alphabet: bytes) -> Words:
+    def of(cls, texts: Sequence[bytes], alphabet: bytes, stem_bytes: int | None = None) -> Words:
+        """With ``stem_bytes``, a word's hash stands for that many of its first bytes."""
         data = b" ".join([b"", *texts, b" " * 8]).translate(alphabet)
         in_word = np.frombuffer(data, np.uint8) != SPACE
         edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
         starts, ends = edges[::2].copy(), edges[1::2].copy()
         text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
-        return cls(_hash_words(data, starts, ends), starts, ends, np.searchsorted(starts, text_starts), text_starts)
+        hashes = _hash_words(data, starts, np.minimum(ends, starts + stem_bytes) if stem_bytes else ends)
+        return cls(hashes, starts, ends, np.searchsorted(starts, text_starts), text_starts)
 
     def by_text(self) -> list[np.ndarray]:
         """The hashes of each text's words."""
