@@ -23,6 +23,9 @@ SLICE_WORDS = 1024
 # A count is believed only after this many of its standard deviations are taken off.
 CAUTION = 1.5
 
+# A table row that this many texts use learns at half the full rate. Rare rows would only memorise their texts.
+HALF_RATE_TEXTS = 20
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -52,7 +55,11 @@ class ConvNet:
     def train(cls, texts: Sequence[np.ndarray], labels: np.ndarray, shape: Shape = Shape(), seed: int = 0) -> ConvNet:
         """Minimise the log loss on encoded texts with Adam, in batches that hold both classes equally."""
         random = np.random.default_rng(seed)
-        net = cls._initial(shape, _evidence(texts, labels, shape.table_bits), random)
+        counts = np.zeros((2, 1 << shape.table_bits), np.float32)
+        for text, label in zip(texts, labels):
+            counts[label, _table_rows(text, shape.table_bits)] += 1
+        support = (1 - HALF_RATE_TEXTS / (counts.sum(axis=0) + HALF_RATE_TEXTS))[:, None]
+        net = cls._initial(shape, _evidence(counts), random)
         classes = [members for label in (0, 1) if len(members := np.flatnonzero(labels == label))]
         optimisers = [_Adam(weights, shape.learning_rate) for weights in (*net.filters, net.biases, net.output)]
         table_optimiser = _Adam(net.table, shape.learning_rate)
@@ -62,7 +69,7 @@ class ConvNet:
             gradients, rows, row_gradients = net.gradients([texts[text] for text in batch], labels[batch])
             for optimiser, gradient in zip(optimisers, gradients):
                 optimiser.step(gradient)
-            table_optimiser.step(row_gradients, rows)
+            table_optimiser.step(row_gradients, rows, support[rows])
         return net
 
     @classmethod
@@ -152,23 +159,20 @@ class _Adam:
         self._weights, self._rate, self._n_steps = weights, rate, 0
         self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
 
-    def step(self, gradient: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
+    def step(self, gradient: np.ndarray, rows: np.ndarray | slice = slice(None), pace: np.ndarray | float = 1) -> None:
         self._n_steps += 1
         self._mean[rows] = mean = 0.9 * self._mean[rows] + 0.1 * gradient
         self._square[rows] = square = 0.999 * self._square[rows] + 0.001 * gradient**2
         scale = np.sqrt(square / (1 - 0.999**self._n_steps)) + 1e-4
-        self._weights[rows] -= self._rate * mean / (1 - 0.9**self._n_steps) / scale
+        self._weights[rows] -= pace * self._rate * mean / (1 - 0.9**self._n_steps) / scale
 
 
 def _table_rows(words: np.ndarray, table_bits: int) -> np.ndarray:
     return (words.repeat(2, axis=1) * HASH_FACTORS >> np.uint64(64 - table_bits)).astype(np.int32)
 
 
-def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray, table_bits: int) -> np.ndarray:
-    """For each table row, a cautious log ratio of how much more often than expected its texts have label 1."""
-    counts = np.zeros((2, 1 << table_bits), np.float32)
-    for text, label in zip(texts, labels):
-        counts[label, _table_rows(text, table_bits)] += 1
+def _evidence(counts: np.ndarray) -> np.ndarray:
+    """From each table row's texts by label, a cautious log ratio of how much more often than expected they have 1."""
     expected = (counts[0] + 1) * (counts[1].sum() + 1) / (counts[0].sum() + 1)
     evidence = np.log(np.maximum((counts[1] - CAUTION * np.sqrt(counts[1])) / expected, 1))
     evidence[BLANK] = 0
