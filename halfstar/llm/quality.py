@@ -156,7 +156,8 @@ def _repeat_words(words: Column) -> Column:
     """The number of words inside windows that the text has twice or more."""
 
     def covered(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda text, start: F.struct(text.alias("text"), start.alias("at"))))
+        numbered = F.transform(windows, lambda text, start: F.struct(text.alias("text"), start.alias("at")))
+        ordered = F.sort_array(numbered)
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(once(once(ordered, _repeated_starts), _words_covered))
 
@@ -169,7 +170,8 @@ def _repeated_starts(ordered: Column) -> Column:
     """Of windows sorted by their text, the sorted starts of those that equal a neighbour."""
 
     def has_twin(window: Column, place: Column) -> Column:
-        return (F.get(ordered, place - 1)["text"] == window["text"]) | (F.get(ordered, place + 1)["text"] == window["text"])
+        own = window["text"]
+        return (F.get(ordered, place - 1)["text"] == own) | (F.get(ordered, place + 1)["text"] == own)
 
     return F.sort_array(F.filter(ordered, has_twin)["at"])
 

@@ -122,7 +122,11 @@ def _range_number(splitters: Sequence[Key]) -> Column:
     table = F.from_json(F.lit(pairs), "ARRAY<STRUCT<major: BIGINT, minor: BIGINT>>")
     key = F.struct("major", "minor")
     steps = F.lit([1 << bit for bit in range(len(splitters).bit_length(), -1, -1)])
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(table, n + step - 1) <= key, n + step).otherwise(n))
+
+    def advance(n: Column, step: Column) -> Column:
+        return F.when(F.get(table, n + step - 1) <= key, n + step).otherwise(n)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _deal_ranges(ranges: Sequence[Row], n_shards: int) -> list[tuple[int, int, int]]:

@@ -108,8 +108,8 @@ def _logits(net: ConvNet, texts: list[np.ndarray], chosen: np.ndarray) -> Iterat
 def _draw_sample(docs: DataFrame, labels: DataFrame, n_per_class: int, bytes_per_class: int) -> tuple:
     """The encoded texts of the sample, with their labels, languages and folds."""
     known = labels.selectExpr("doc_id", "CAST(toxic AS INT)").where("toxic IN (0, 1)")
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi")
-    known = known.withColumn("draw", F.xxhash64("doc_id"))
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
     chosen = union_all(known.where(F.col("toxic") == label).orderBy("draw").limit(n_per_class) for label in (0, 1))
     texts = docs.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text"))
     examples = stash(first_per_group(texts.join(F.broadcast(stash(chosen)), "doc_id"), ["doc_id"], ["text", "lang"]))

@@ -48,7 +48,8 @@ def test_the_report_matches_brute_force(spark, larger_dir):
     for row in table(larger_dir):
         places, items = hits(words := plain_words(row["text"]), windows)
         digest = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
-        expected.append((row["doc_id"], len(words), len(places), len(items), digest, 20 * len(places) >= len(words) > 0))
+        contaminated = 20 * len(places) >= len(words) > 0
+        expected.append((row["doc_id"], len(words), len(places), len(items), digest, contaminated))
     assert unordered(jobs.contamination_report(spark, larger_dir)) == unordered(expected)
     assert any(row[-1] for row in expected)
 

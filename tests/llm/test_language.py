@@ -48,7 +48,8 @@ def test_distances_match_plain_counting(spark):
 
 def test_ties_go_to_the_first_language(spark):
     docs = documents(spark, [(1, "same words", "zz", "web"), (2, "same words", "mm", "web"), (3, "ü", None, "web")])
-    assert unordered(LanguageProfiles.fit(docs).identify(docs).select("lang_pred", "score")) == [("mm", 0), *[("mm", 1)] * 2]
+    found = LanguageProfiles.fit(docs).identify(docs)
+    assert unordered(found.select("lang_pred", "score")) == [("mm", 0), *[("mm", 1)] * 2]
 
 
 def test_texts_without_a_letter_are_undetermined(spark, odd_docs, no_docs):

@@ -71,8 +71,8 @@ def test_the_most_restrictive_grant_decides(scan):
 
 
 def test_near_misses_and_words_of_neighbouring_texts_do_not_match(scan):
-    texts = ["This work is licensed under the Acme License.", "GNU General Public License, version 9", "at MIT", "License"]
-    assert scan(*texts, wording.MIT[:400]) == [(None, None, None, [])] * 5
+    texts = ["This work is licensed under the Acme License.", "GNU General Public License, version 9"]
+    assert scan(*texts, "at MIT", "License", wording.MIT[:400]) == [(None, None, None, [])] * 5
 
 
 def test_odd_rows_pass_through_without_a_licence(odd_docs, no_docs):

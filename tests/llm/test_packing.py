@@ -14,7 +14,9 @@ from halfstar.llm.packing import assemble_sequences, cut_pieces, pack, plan_plac
 from halfstar.llm.tokens import Encoder, read_tokenizer, splits_at_words
 from tests.llm.support import odd_rows, table, unordered
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x00.,:!?' \u0085 　 ", "  ", "'s", "'ll", "a", "Word", "12", "é", "×", "文", "😀"]
+WHITE_SPACE = [*" \n\t\r\x0b\x1c\x85\xa0\u2028\u3000\u1680", "  "]
+FRAGMENTS = [*WHITE_SPACE, *"\x00.,:!?'", "'s", "'ll", "a", "Word", "12", "é", "×", "文", "😀"]
+TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=2)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -73,20 +75,22 @@ def test_the_job_places_the_tokenizers_ids_almost_without_padding(spark, larger_
 
 
 @settings(deadline=None, max_examples=1000, database=None)
-@given(texts=st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=2)).map("".join), min_size=1))
+@given(texts=st.lists(TEXTS, min_size=1))
 def test_cached_words_give_the_ids_of_whole_texts(tokenizer, encoder, texts):
     assert encoder.encode([content.encode() for content in texts]) == [as_bytes(ids_of(tokenizer, t)) for t in texts]
 
 
 def test_a_full_cache_starts_afresh(tokenizer, encoder, monkeypatch):
     monkeypatch.setattr(tokens, "CACHE_BYTES", 0)
-    assert [encoder.encode([b"to be or not to be"])[0] for _ in range(2)] == [as_bytes(ids_of(tokenizer, "to be or not to be"))] * 2
+    expected = as_bytes(ids_of(tokenizer, "to be or not to be"))
+    assert [encoder.encode([b"to be or not to be"])[0] for _ in range(2)] == [expected] * 2
 
 
 def test_other_kinds_of_tokenizer_get_whole_texts():
     definition = read_tokenizer("word_bpe_49k.json")
     assert splits_at_words(read_tokenizer()) and not splits_at_words(definition)
-    assert Encoder(definition, False).encode([b"Two  Words."]) == [as_bytes(ids_of(Tokenizer.from_str(definition), "Two  Words."))]
+    expected = as_bytes(ids_of(Tokenizer.from_str(definition), "Two  Words."))
+    assert Encoder(definition, False).encode([b"Two  Words."]) == [expected]
 
 
 @settings(deadline=None, max_examples=500, database=None)

@@ -14,7 +14,8 @@ ITEM = text(30, 900)
 
 def write_corpus(docs, folder) -> str:
     docs.write.parquet(f"{folder}/documents.parquet")
-    small_frame(docs.sparkSession, [(1, ITEM)], "item_id BIGINT, text STRING").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = small_frame(docs.sparkSession, [(1, ITEM)], "item_id BIGINT, text STRING")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

@@ -30,7 +30,8 @@ def test_the_report_counts_exactly_and_follows_the_labels_without_python(spark,
     assert unordered(report.select(*BASE)) == unordered(base_counts(r["doc_id"], r["text"]) for r in table(larger_dir))
     assert not any(node in plan_text(report) for node in ("Python", "Arrow", "Pandas"))
     rows = by_id(report)
-    judged = [(r["quality"], rows[r["doc_id"]].kept) for r in table(larger_dir, "labels") if not rows[r["doc_id"]].base_failed]
+    labels = table(larger_dir, "labels")
+    judged = [(r["quality"], rows[r["doc_id"]].kept) for r in labels if not rows[r["doc_id"]].base_failed]
     assert np.mean([kept for good, kept in judged if good]) > 0.99
     assert np.mean([kept for good, kept in judged if not good]) < 0.1
     assert not any(row.kept and row.base_failed for row in rows.values())
@@ -40,7 +41,8 @@ def test_odd_and_repetitive_texts_are_counted_exactly(spark):
     draw = random.Random(1)
     rows = [(100 + n, "".join(draw.choices(["a ", "b\n", "\n", "é <\r"], [9, 4, 1, 1], k=n))) for n in range(120)]
     rows += [*odd_rows(), (300, " ".join([*prose(15, 1), *prose(70, 2), *prose(15, 1)])), (301, "la " * 50_000)]
-    assert unordered(assess_quality(documents(spark, rows)).select(*BASE)) == unordered(base_counts(*row[:2]) for row in rows)
+    counted = assess_quality(documents(spark, rows)).select(*BASE)
+    assert unordered(counted) == unordered(base_counts(*row[:2]) for row in rows)
 
 
 def test_each_group_is_judged_by_its_own_habits(spark, either_join):
@@ -62,7 +64,8 @@ def test_merged_sketches_give_the_thresholds_of_the_whole(spark):
         *("0L AS n_symbols", "0L AS n_dup_lines", "0L AS n_repeat_words", "5L AS n_lines", "90L AS n_distinct_words"),
     )
     halves = sketch_signals(counted.where("id < 400")).union(sketch_signals(counted.where("id >= 400")))
-    (merged,), (whole,) = (adaptive_thresholds(sketch, fence=0).collect() for sketch in (halves, sketch_signals(counted)))
+    at_once = sketch_signals(counted)
+    (merged,), (whole,) = (adaptive_thresholds(sketch, fence=0).collect() for sketch in (halves, at_once))
     assert merged == whole
     assert (merged.lows[0], merged.highs[0]) == pytest.approx((5.49, 10.49), rel=0.005)
 

@@ -64,7 +64,8 @@ def test_lanes_give_the_states_of_reading_byte_by_byte(seed, pattern):
     automaton, data = Dfa.anchored([pattern]), bytes(np.random.default_rng(seed).choice(list(b"ab"), seed).tolist())
     states = automaton.scan(data)
     assert states.tolist() == [state for _, state in automaton.walk(data, 0)]
-    assert automaton.accepts[states].tolist() == [bool(re.fullmatch(pattern.encode(), data[: n + 1])) for n in range(seed)]
+    expected = [bool(re.fullmatch(pattern.encode(), data[: n + 1])) for n in range(seed)]
+    assert automaton.accepts[states].tolist() == expected
 
 
 def test_automata_are_minimal():
@@ -98,12 +99,14 @@ def test_every_kind_is_found_and_redacted(spark):
     for number, (kind, example) in enumerate(examples.items()):
         assert found[number].secrets == [(kind, 3, 3 + len(example))]
     texts = by_id(redacted)
-    assert [texts[n].text for n in (0, 1, 10)] == ["é😀 Password = [REDACTED] end", "é😀 [REDACTED] end", "token: [REDACTED]!"]
+    expected = ["é😀 Password = [REDACTED] end", "é😀 [REDACTED] end", "token: [REDACTED]!"]
+    assert [texts[n].text for n in (0, 1, 10)] == expected
     assert all(row.n_chars == len(row.text) and not row.secrets for row in find_secrets(redacted).collect())
 
 
 def test_a_very_long_secret_is_one_span(base_scanner):
-    assert [spans for spans, _ in base_scanner([b"secret=" + b"f" * 200_000])] == [base_spans("secret=" + "f" * 200_000)]
+    expected = base_spans("secret=" + "f" * 200_000)
+    assert [spans for spans, _ in base_scanner([b"secret=" + b"f" * 200_000])] == [expected]
 
 
 def test_clean_and_odd_rows_are_unchanged(odd_docs, no_docs):

@@ -40,7 +40,8 @@ def test_held_out_documents_are_classified(spark, largest_dir):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in found.values())
     held = [(found[r["doc_id"]], r["toxic"]) for r in table(largest_dir, "labels") if found[r["doc_id"]].held_out]
     for verdict in ("predicted", "flagged"):
-        assert 2 * sum(row[verdict] * toxic for row, toxic in held) / sum(row[verdict] + toxic for row, toxic in held) > 0.85
+        caught = sum(row[verdict] * toxic for row, toxic in held)
+        assert 2 * caught / sum(row[verdict] + toxic for row, toxic in held) > 0.85
 
 
 def test_one_word_at_the_end_of_a_very_long_text_counts(spark, model):
