@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +60,10 @@ class BiasModel:
         lam = recipe.steps[0].lam if recipe.steps else 0.0
         return cls(fit.mu(recipe), fit.n_train(recipe), lam, tables)
 
+    def reduced_to(self, first_effects: Sequence[str]) -> BiasModel:
+        """The model of the effects that were fitted first, on which the later ones have no influence."""
+        return replace(self, effects={effect: self.effects[effect] for effect in first_effects})
+
     def predict(self, rows: DataFrame, optional: Collection[str] = ()) -> DataFrame:
         """Add the effects, their sum with ``mu`` as ``raw_prediction``, and the clamped ``prediction``.
 
@@ -78,7 +82,12 @@ class BiasModel:
     def serve(self, rows: DataFrame, movies: DataFrame) -> DataFrame:
         """:meth:`predict` for any user, movie and ``ts``, known or not: whatever is unseen adds 0."""
         dated = rows.withColumn("rating_year", utc_year())
-        return self.predict(catalogue(movies, "genres").attach(dated), optional=ALL_EFFECTS)
+        return self.predict_new(catalogue(movies, "genres").attach(dated))
+
+    def predict_new(self, rows: DataFrame) -> DataFrame:
+        """:meth:`predict` for rows from outside the history, which have unseen values and busy keys of their own."""
+        unprepared = {effect: table.expecting(None) for effect, table in self.effects.items()}
+        return replace(self, effects=unprepared).predict(rows, optional=ALL_EFFECTS)
 
     def remainders(self, train: DataFrame) -> DataFrame:
         """``user_id, movie_id, remainder``: how far a user's mean rating of a movie is above the model's."""
@@ -115,10 +124,10 @@ class BiasModel:
     @classmethod
     def load(cls, folder: Folder) -> BiasModel:
         parameters = (folder / PARAMETERS_FILE).read_json()
-        effects = {
-            effect: Lookup((folder / f"{effect}_effects").read_table(), (EFFECT_KEYS[effect],), **size)
-            for effect, size in parameters["effects"].items()
-        }
+        effects = {}
+        for effect, size in parameters["effects"].items():
+            table = Lookup((folder / f"{effect}_effects").read_table(), (EFFECT_KEYS[effect],), **size)
+            effects[effect] = table.counting(f"{effect}_n")
         bounds = tuple(parameters["bounds"])
         return cls(parameters["mu"], parameters["n_train"], parameters["lam"], effects, bounds)
 

@@ -164,6 +164,7 @@ class EffectFit:
             table = table.join(movies.select("movie_id", "genres"), "movie_id", "left")
             values["genres"] = "genres"
         lookup = Lookup.build(table, "movie_id", **{name: F.sum(name) for name in sums})
+        lookup = lookup.counting(" + ".join({self._column("movie_n", rows) for rows in subsets}))
         self._totals = lookup.totals
 
         for recipe in self._using("movie"):
@@ -213,7 +214,8 @@ class EffectFit:
             sums[self.count_sql(recipe, effect)] = f"sum(IF({counts}, {weight}, 0L))"
             sums[self._sum_column(recipe, effect)] = f"sum(IF({counts}, {residual}, NULL))"
         key = EFFECT_KEYS[effect]
-        self.tables[effect] = Lookup.build(_totals_by(rows, [key], sums), key)
+        n = " + ".join({self.count_sql(recipe, effect) for recipe in self._using(effect)})
+        self.tables[effect] = Lookup.build(_totals_by(rows, [key], sums), key).counting(n)
 
 
 def attach_effects(rows: DataFrame, tables: Iterable[Lookup]) -> DataFrame:

@@ -10,7 +10,7 @@ from halfstar.functions.numbers import double_sql
 from halfstar.models.bias import BiasModel
 from halfstar.models.effects import CONTEXT_EFFECTS, EFFECT_KEYS, MOVIE_USER
 from halfstar.operators.frames import aggregate
-from halfstar.operators.lookup import Lookup, attach_all
+from halfstar.operators.lookup import BusyKeys, Lookup, attach_all
 from halfstar.operators.partitions import spread
 from halfstar.storage.scratch import checkpoint
 
@@ -22,11 +22,13 @@ def backfit(train: DataFrame, lam: float = LAM) -> Iterator[BiasModel]:
     a stored table, as every cycle reads it three times.
     """
     ratings, mu, n_train = _centred(train)
+    busy = {key: BusyKeys.sampled(ratings, key) for key in EFFECT_KEYS.values()}
     tables: dict[str, Lookup] = {}
 
     def refit(rows: DataFrame, effect: str, against: tuple[str, ...]) -> None:
         others = {name: tables[name] for name in against if name != effect and name in tables}
-        tables[effect] = Lookup.build(_best_effect(rows, effect, others, lam), EFFECT_KEYS[effect])
+        key = EFFECT_KEYS[effect]
+        tables[effect] = Lookup.build(_best_effect(rows, effect, others, lam), key).expecting(busy[key])
 
     while True:
         for effect in MOVIE_USER:
@@ -50,8 +52,9 @@ def fit_jointly(train: DataFrame, lam: float = LAM, tolerance: float = 5e-4) ->
     # Raising all movie effects by one lowers a user's best effect by this much.
     response = f"user_n / (user_n + {double_sql(lam)})"
     movies = Lookup.build(_best_effect(ratings, "movie", {}, lam), "movie_id", level=F.sum("movie_effect"))
+    busy_movies, busy_users = (BusyKeys.sampled(ratings, key) for key in ("movie_id", "user_id"))
     while True:
-        best_users = _best_effect(ratings, "user", {"movie": movies}, lam)
+        best_users = _best_effect(ratings, "user", {"movie": movies.expecting(busy_movies)}, lam)
         users = Lookup.build(best_users, "user_id", level=F.sum("user_effect"), response=F.expr(f"sum({response})"))
         if n_train:
             shift = (users.totals["level"] - movies.totals["level"]) / (movies.n_rows + users.totals["response"])
@@ -59,9 +62,10 @@ def fit_jointly(train: DataFrame, lam: float = LAM, tolerance: float = 5e-4) ->
             users = users.select("user_n", f"user_effect - {double_sql(shift)} * {response} AS user_effect")
 
         previous = movies.table.selectExpr("movie_id", "movie_effect AS previous")
-        best_movies = _best_effect(ratings, "movie", {"user": users}, lam).join(previous, "movie_id")
+        best_movies = _best_effect(ratings, "movie", {"user": users.expecting(busy_users)}, lam)
         gap = F.expr("coalesce(max(abs(movie_effect - previous)), 0D)")
-        refitted = Lookup.build(best_movies, "movie_id", level=F.sum("movie_effect"), gap=gap)
+        compared = best_movies.join(previous, "movie_id")
+        refitted = Lookup.build(compared, "movie_id", level=F.sum("movie_effect"), gap=gap)
         if refitted.totals["gap"] <= tolerance:
             return BiasModel(mu, n_train, lam, {"movie": movies, "user": users})
         movies = refitted

@@ -7,8 +7,9 @@ busiest keys are salted so that they spread over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +36,30 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+class BusyKeys:
+    """The busiest values of a key. They steer where rows go, never the result, and are found when first needed."""
+
+    def __init__(self, counts: Callable[[], DataFrame]):
+        self._counts = counts
+
+    @classmethod
+    def sampled(cls, rows: DataFrame, *keys: str) -> BusyKeys:
+        """Estimated by a scan of the rows."""
+        return cls(lambda: _sample_counts(rows, keys))
+
+    @cached_property
+    def hashes(self) -> str:
+        """Their hashes as a SQL list."""
+        busiest = self._counts().orderBy(F.desc("count")).limit(SALTED_KEYS).collect()
+        return ", ".join(f"{row.key}L" for row in busiest) or "NULL"
+
+
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row per key, and its measured size. A null key matches a null key."""
+    """A table with at most one row per key, and its measured size. A null key matches a null key.
+
+    A table that knows the ``busy`` keys of the rows that it will meet saves each shuffled join a scan of them.
+    """
 
     table: DataFrame
     keys: tuple[str, ...]
@@ -45,6 +67,7 @@ class Lookup:
     n_bytes: int
     has_null_key: bool
     totals: dict = field(default_factory=dict)
+    busy: BusyKeys | None = None
 
     @classmethod
     def build(cls, frame: DataFrame, *keys: str, **aggregates: Column) -> Lookup:
@@ -70,7 +93,15 @@ class Lookup:
 
     def keyed_by(self, *keys: str) -> Lookup:
         """The same table under other columns, which must be unique and never null."""
-        return replace(self, keys=keys, has_null_key=False)
+        return replace(self, keys=keys, has_null_key=False, busy=None)
+
+    def expecting(self, busy: BusyKeys | None) -> Lookup:
+        return replace(self, busy=busy)
+
+    def counting(self, count: str) -> Lookup:
+        """The table, taking for busy the keys for which a SQL expression over its columns is greatest."""
+        columns = (f"{_key_hash(self.keys)} AS key", f"{count} AS count")
+        return self.expecting(BusyKeys(lambda: self.table.selectExpr(*columns)))
 
     @property
     def is_broadcast(self) -> bool:
@@ -92,7 +123,7 @@ class Lookup:
         if self.is_broadcast:
             return self.attach(rows)
         salts = min(shuffle_width(rows.sparkSession), MAX_SALTS)
-        salted = self.attach(rows).selectExpr("*", _salt([key], _busy_keys(rows, [key]), salts))
+        salted = self.attach(rows).selectExpr("*", _salt([key], BusyKeys.sampled(rows, key).hashes, salts))
         return salted.repartition(key, "_salt").drop("_salt")
 
     def matched(self, rows: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
@@ -114,7 +145,7 @@ class Lookup:
 
         width = shuffle_width(spark)
         salts = min(width, MAX_SALTS)
-        busy = _busy_keys(rows if skewed_like is None else skewed_like, self.keys)
+        busy = (self.busy or BusyKeys.sampled(rows if skewed_like is None else skewed_like, *self.keys)).hashes
         copies = f"sequence(0, IF({_key_hash(renamed.values())} IN ({busy}), {salts - 1}, 0))"
         method = "shuffle_hash" if self.n_bytes <= width * MAX_HASHED_PARTITION_BYTES else "merge"
         table = table.selectExpr("*", f"explode({copies}) AS _table_salt").hint(method)
@@ -145,11 +176,8 @@ def _salt(keys: Iterable[str], busy: str, salts: int) -> str:
     return f"IF({_key_hash(keys)} IN ({busy}), spark_partition_id() % {salts}, 0) AS _salt"
 
 
-def _busy_keys(rows: DataFrame, keys: Iterable[str]) -> str:
-    """The hashes of the busiest keys, as a SQL list. The estimate steers where rows go, never the result."""
-    probe = rows.selectExpr(f"{_key_hash(keys)} AS key").sample(SKEW_PROBE_SHARE, seed=0)
-    busiest = probe.groupBy("key").count().orderBy(F.desc("count")).limit(SALTED_KEYS).collect()
-    return ", ".join(f"{row.key}L" for row in busiest) or "NULL"
+def _sample_counts(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    return rows.selectExpr(f"{_key_hash(keys)} AS key").sample(SKEW_PROBE_SHARE, seed=0).groupBy("key").count()
 
 
 def _measures(frame: DataFrame, keys: Iterable[str]) -> dict[str, Column]:
