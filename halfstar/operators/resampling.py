@@ -1,15 +1,19 @@
 """How much an error figure owes to the luck of the sample."""
 
 import math
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double_sql
 
-# A row is drawn more often than this less than once in a billion resamples.
-MAX_DRAWS = 12
+
+def poisson_cumulative() -> list[float]:
+    """The chances of at most 0, 1, 2, ... draws at a mean of one, for as long as a double can tell them apart."""
+    at_most = [math.exp(-1)]
+    while (following := at_most[-1] + math.exp(-1) / math.factorial(len(at_most))) > at_most[-1]:
+        at_most.append(following)
+    return at_most
 
 
 def bootstrap_rmse(scored: DataFrame, n_resamples: int, confidence: float, seed: int = 0) -> DataFrame:
@@ -20,13 +24,13 @@ def bootstrap_rmse(scored: DataFrame, n_resamples: int, confidence: float, seed:
     the sample itself. Only two sums per resample are shuffled.
     """
     lot = f"xxhash64({seed}, rating_id, resample) / pow(2, 64) + 0.5D AS lot"
-    at_most = accumulate(math.exp(-1) / math.factorial(draws) for draws in range(MAX_DRAWS))
+    at_most = poisson_cumulative()
     cases = " ".join(f"WHEN lot < {double_sql(chance)} THEN {draws}" for draws, chance in enumerate(at_most))
     resamples = (
         scored.selectExpr("rating_id", "pow(rating - prediction, 2) AS square")
         .selectExpr("*", f"explode(sequence(0, {n_resamples})) AS resample")
         .selectExpr("*", lot)
-        .selectExpr("*", f"CASE WHEN resample = 0 THEN 1 {cases} ELSE {MAX_DRAWS} END AS draws")
+        .selectExpr("*", f"CASE WHEN resample = 0 THEN 1 {cases} ELSE {len(at_most)} END AS draws")
         .groupBy("resample")
         .agg(F.expr("sum(draws) AS n"), F.expr("sqrt(try_divide(sum(draws * square), sum(draws))) AS error"))
     )

@@ -1,10 +1,12 @@
 """Sketches and resampling stay within their stated errors of the exact answers."""
 
 import math
+from datetime import date
 
 import numpy as np
 import pytest
 
+from halfstar.operators.resampling import poisson_cumulative
 from halfstar.operators.sketches import frequent_values
 from halfstar.plans.common_sql import MOVIE_LABELS, USABLE
 from halfstar.plans.estimates import (
@@ -14,11 +16,11 @@ from halfstar.plans.estimates import (
     approx_most_rated,
     approx_table_summary,
 )
-from halfstar.plans.evaluation import bootstrap_rmse_interval
+from halfstar.plans.evaluation import bootstrap_rmse_interval, unusual_rating_days
 from halfstar.plans.fitting_sql import FINAL_MODEL_SQL
 from halfstar.sources.tables import RATING_FIELDS
 from tests.support.compare import rows_of, run_sql
-from tests.support.tables import read_rows, usable_ratings
+from tests.support.tables import numbered, read_rows, usable_ratings, write_tables
 
 
 def assert_frequent_values(found, values):
@@ -70,3 +72,15 @@ def test_the_bootstrap_agrees_with_the_normal_interval_and_with_itself(spark, sa
     assert first[:2] == (len(squares), pytest.approx(error))
     assert first[2:] == pytest.approx((error - 1.96 * se, error + 1.96 * se), abs=se)
     assert first == pytest.approx(second, abs=1e-12)
+
+
+def test_the_bootstrap_draws_from_the_whole_poisson_distribution():
+    assert poisson_cumulative()[-1] == pytest.approx(1, abs=1e-15)
+
+
+def test_a_day_of_one_star_ratings_stands_out(spark, tmp_path):
+    rows = [(1, 1, 4.0, 86_400 * day) for day in range(1, 13)] + [(1, 1, 1.0, second) for second in range(4)]
+    # The mean is 3.25 and both effects are 0, so twelve errors are 0.75 and four are -2.25.
+    z_score = -2.25 * math.sqrt(4) / math.sqrt((12 * 0.75**2 + 4 * 2.25**2) / 16)
+    found = unusual_rating_days(spark, write_tables(tmp_path, ratings=numbered(rows)))
+    assert rows_of(found) == [(1, date(1970, 1, 1), 4, -2.25, pytest.approx(z_score))]
