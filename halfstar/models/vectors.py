@@ -1,5 +1,6 @@
-"""From named features to the sparse vectors that MLlib learns from."""
+"""From named features to the vectors that MLlib learns from."""
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql.types import StructField, StructType
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.ranking import with_place
 
+MAX_DENSE_SIZE = 128
+
 
 def index_features(rows: DataFrame, feature: str) -> Lookup:
     """Number the distinct values of a column from 0, in sorted order, as ``feature_no``."""
@@ -16,12 +19,15 @@ def index_features(rows: DataFrame, feature: str) -> Lookup:
 
 
 def collect_vector(value: str, size: int) -> Column:
-    """Aggregate: a sparse vector that has each row's value at its ``feature_no``.
+    """Aggregate: a vector that has each row's value at its ``feature_no``. A group has at most ``size`` rows.
 
-    Spark has no constructor for sparse vectors, but it parses them from JSON, which avoids a Python call per
-    row. A group has at most ``size`` rows.
+    Long vectors are sparse. Spark has no constructor for those, but it parses them from JSON, which avoids a Python
+    call per row.
     """
     entries = f"sort_array(collect_list(struct(feature_no, {value} AS value)))"
+    if size <= MAX_DENSE_SIZE:
+        filled = f"transform(sequence(0, {size - 1}), feature -> coalesce(known[feature], 0D))"
+        return array_to_vector(F.expr(f"transform(array(map_from_entries({entries})), known -> {filled})[0]"))
     fields = f"'type', 0, 'size', {size}, 'indices', {entries}.feature_no, 'values', {entries}.value"
     text = F.expr(f"to_json(named_struct('vector', named_struct({fields})))")
     return F.from_json(text, StructType([StructField("vector", VectorUDT())]))["vector"]
