@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.storage.folder import Folder
 
 MAX_CONCURRENT_ACTIONS = 8
-SMALLEST_SPLIT_BYTES = 4 << 20
+
+# Input of up to this many bytes is dealt out to all cores before costly work per row. By default none is.
+SPREAD_SETTING = "spark.halfstar.spreadInputBytes"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -23,14 +25,13 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(frame: DataFrame, row_key: str = "rating_id") -> DataFrame:
-    """Give every core a share of input so small that Spark would hardly split it. Other input is left alone."""
+    """Give every core a share of input that the session calls too small for Spark to split it well."""
     spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = frame.inputFiles()
-    if not 0 < 2 * len(files) <= cores:
-        return frame
-    n_bytes = sum(Folder(spark, unquote(file)).fingerprint()["bytes"] for file in files)
-    return frame.repartition(cores, row_key) if 2 * n_bytes <= cores * SMALLEST_SPLIT_BYTES else frame
+    limit, cores = int(spark.conf.get(SPREAD_SETTING, "0")), spark.sparkContext.defaultParallelism
+    files = frame.inputFiles() if limit else []
+    if 0 < 2 * len(files) <= cores and sum(Folder(spark, unquote(file)).n_bytes() for file in files) <= limit:
+        return frame.repartition(cores, row_key)
+    return frame
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

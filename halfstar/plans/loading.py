@@ -1,6 +1,7 @@
 """Jobs that turn delivered archives and text into typed tables."""
 
 import logging
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import utc_year
 from halfstar.operators.catalogue import catalogue
 from halfstar.operators.parsing import parse_movie_lines, parse_rating_lines, sort_rating_lines, without_final_return
-from halfstar.sources.archives import unpack
-from halfstar.sources.releases import RELEASE_FOLDER, parse_releases, release_members
+from halfstar.sources.archives import read_zip_files, unpack
+from halfstar.sources.releases import RELEASE_FOLDER, Releases, parse_releases, release_members
 from halfstar.sources.tables import RATING_FIELDS, Tables
 from halfstar.sources.text_files import read_lines
 from halfstar.storage.folder import Folder, job_folder
@@ -44,10 +45,32 @@ def load_archives(
 
 def store_releases(archives: DataFrame, out: Folder, release_folder: str = RELEASE_FOLDER) -> DataFrame:
     """Publish ``rejected_archives``, ``rejected_lines`` and ``ratings``, and return the last of them."""
+    releases = _store_rejects(archives, out, release_folder)
+    return (out / "ratings").stage(lambda: releases().titled_ratings())
+
+
+def archives_to_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, release_folder: str = RELEASE_FOLDER
+) -> DataFrame:
+    """Turn the zip files in ``data_dir`` into an input folder for the analysis jobs.
+
+    Stores ``ratings.parquet`` and ``movies.parquet`` beside what was rejected, and returns every rating with its
+    title and genres, and every movie that has no rating.
+    """
+    out = job_folder(spark, out_dir, "archives_to_tables", [data_dir], release_folder=release_folder)
+    releases = _store_rejects(read_zip_files(spark, data_dir), out, release_folder)
+    ratings = (out / "ratings.parquet").stage(lambda: releases().numbered_ratings())
+    movies = (out / "movies.parquet").stage(lambda: releases().catalogue())
+    unrated = movies.join(ratings.select("movie_id").distinct(), "movie_id", "left_anti")
+    return catalogue(movies).attach(ratings).unionByName(unrated, allowMissingColumns=True)
+
+
+def _store_rejects(archives: DataFrame, out: Folder, release_folder: str) -> Callable[[], Releases]:
+    """Publish what was set aside. The archives are parsed once, and only if some table still needs them."""
     releases = cache(lambda: parse_releases(archives, release_folder))
     (out / "rejected_archives").stage(lambda: releases().rejected_archives)
     (out / "rejected_lines").stage(lambda: releases().rejected_lines)
-    return (out / "ratings").stage(lambda: releases().ratings)
+    return releases
 
 
 def parse_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,18 +10,24 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from halfstar.operators.frames import small_frame
 from halfstar.operators.partitions import shuffle_width
+from halfstar.sources.text_files import unescape
+from halfstar.storage.folder import Folder
 from halfstar.storage.scratch import stash
 
+MAX_FILE_SETTING = "spark.sql.sources.binaryFile.maxLength"
+
 BLOCK_BYTES = 1 << 20
 BATCH_CHARACTERS = 16 << 20
 
@@ -50,13 +56,28 @@ DAMAGE = (
 
 
 def read_zip_files(spark: SparkSession, path: str) -> DataFrame:
-    """The zip files at a path, in the shape of the ``rating_archives`` table.
+    """The zip files at and under a path as ``archive_id, file_name, content, too_large``.
 
-    ``archive_id`` is a hash of the file's name, so it stays the same when other files arrive. Spark reads
-    binary files of up to 2 GiB; unpack larger ones and load them as text.
+    ``file_name`` is relative to the path. A file alone in a folder ``archive_id=<number>`` has that id. Any other has
+    a hash of its ``file_name``, which stays the same when more files arrive. A file beyond Spark's limit for binary
+    files, 2 GiB at most, is ``too_large`` and has no content; unpack it and load it as text.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
-    return files.selectExpr("xxhash64(_metadata.file_name) AS archive_id", "_metadata.file_name", "content")
+    files = spark.read.format("binaryFile").options(pathGlobFilter="*.zip", recursiveFileLookup=True).load(path)
+    root = urlsplit(Folder(spark, path).uri()).path.rstrip("/")
+    name = F.substring(F.regexp_replace("uri", "^[^:/]+:(//[^/]*)?", ""), len(root) + 2, 1 << 30)
+    named = files.withColumn("uri", F.col("_metadata.file_path")).withColumn("file_name", unescape(name))
+    too_large = F.col("length") > int(spark.conf.get(MAX_FILE_SETTING))
+
+    # A scan passes over empty files, so only the listing has them all.
+    listed = small_frame(spark, zip(files.inputFiles()), "uri STRING").select(unescape(name).alias("file_name"))
+    unread = listed.join(named.select("file_name", "length"), "file_name", "left").where(F.isnull("length") | too_large)
+    unread = unread.select("file_name", F.lit(None).cast("binary"), F.isnotnull("length"))
+    archives = named.where(~too_large).selectExpr("file_name", "content", "false AS too_large").union(unread)
+    numbered = F.regexp_extract("file_name", "(?:^|/)archive_id=(-?[0-9]+)/[^/]+$", 1).try_cast("long")
+    archive_id = F.coalesce(numbered, F.xxhash64("file_name")).alias("archive_id")
+    if shared := listed.groupBy(archive_id).count().where("count > 1").first():
+        raise ValueError(f"Several zip files under {path} have the id {shared.archive_id}")
+    return archives.select(archive_id, "*")
 
 
 @dataclass(frozen=True)
@@ -82,7 +103,9 @@ class Unpacked:
 def unpack(archives: DataFrame, members: Sequence[str], block_bytes: int = BLOCK_BYTES) -> Unpacked:
     """Read the named UTF-8 members of each ``content``. Damage is reported and never fails the job."""
     inflate = partial(_inflate_batches, members=tuple(members), block_bytes=block_bytes)
-    blocks = archives.select("archive_id", "content").mapInArrow(inflate, from_arrow_schema(BLOCK_SCHEMA))
+    too_large = "too_large" if "too_large" in archives.columns else "false AS too_large"
+    contents = archives.selectExpr("archive_id", "content", too_large)
+    blocks = contents.mapInArrow(inflate, from_arrow_schema(BLOCK_SCHEMA))
     width = shuffle_width(archives.sparkSession)
     return Unpacked(stash(blocks.repartition(width, "archive_id", "first_line_no")))
 
@@ -92,8 +115,9 @@ def _inflate_batches(
 ) -> Iterator[pa.RecordBatch]:
     rows, characters = [], 0
     for batch in batches:
-        for archive_id, content in zip(batch["archive_id"], batch["content"]):
-            for row in _archive_blocks(content.as_py(), members, block_bytes):
+        for archive_id, content, too_large in zip(*batch.columns):
+            blocks = _archive_blocks(content.as_py(), members, block_bytes)
+            for row in [{"reason": "too_large"}] if too_large.as_py() else blocks:
                 rows.append({"archive_id": archive_id.as_py(), **row})
                 characters += len(row.get("text") or row.get("reason", "\n"))
                 if characters >= BATCH_CHARACTERS:
@@ -114,24 +138,24 @@ def _archive_blocks(content: bytes | None, members: Sequence[str], block_bytes:
         return
     with archive:
         for name in members:
-            if reason := _member_problem(archive, name):
-                yield {"member_name": name, "reason": reason}
-                continue
-            for first_line_no, text in _text_blocks(archive, name, block_bytes):
-                yield {"member_name": name, "first_line_no": first_line_no, "text": text}
-
-
-def _member_problem(archive: zipfile.ZipFile, name: str) -> str | None:
-    """Read a member to its end, because only there does the checksum tell whether any line can be trusted."""
-    try:
-        with archive.open(name) as member:
-            while member.read(BLOCK_BYTES):
-                pass
-    except KeyError:
-        return "missing_member"
-    except DAMAGE as error:
-        return "failed_checksum" if "CRC" in str(error) else "damaged_member"
-    return None
+            try:
+                blocks = _checked_blocks(archive, name, block_bytes)
+            except KeyError:
+                yield {"member_name": name, "reason": "missing_member"}
+            except DAMAGE as error:
+                yield {"member_name": name, "reason": "failed_checksum" if "CRC" in str(error) else "damaged_member"}
+            else:
+                yield from ({"member_name": name, "first_line_no": first, "text": text} for first, text in blocks)
+
+
+def _checked_blocks(archive: zipfile.ZipFile, name: str, block_bytes: int) -> Iterable[tuple[int, str]]:
+    """Only at a member's end does the checksum tell whether to trust it, so one too long to hold is read twice."""
+    if archive.getinfo(name).file_size <= BATCH_CHARACTERS:
+        return list(_text_blocks(archive, name, block_bytes))
+    with archive.open(name) as member:
+        while member.read(BLOCK_BYTES):
+            pass
+    return _text_blocks(archive, name, block_bytes)
 
 
 def _text_blocks(archive: zipfile.ZipFile, name: str, block_bytes: int) -> Iterator[tuple[int, str]]:

@@ -1,4 +1,4 @@
-"""Zipped releases, each a ratings file with its own catalogue, as one typed table."""
+"""Zipped releases, each a ratings file with its own catalogue, as typed tables."""
 
 from dataclasses import dataclass
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.parsing import PADDING, parse_movie_lines, sort_rating_lines
-from halfstar.operators.ranking import first_per_group
+from halfstar.operators.ranking import first_per_group, with_place
 from halfstar.sources.archives import Unpacked, unpack
+from halfstar.sources.tables import RATING_FIELDS
 
 RELEASE_FOLDER = "release"
 
@@ -20,18 +21,29 @@ def release_members(folder: str = RELEASE_FOLDER) -> tuple[str, str]:
 
 @dataclass(frozen=True)
 class Releases:
-    """The good ratings with their title and genres, and all that was set aside, each with its ``reason``."""
+    """Each archive's good ratings and first line for each movie, and all that was set aside, with its ``reason``."""
 
     ratings: DataFrame
+    entries: DataFrame
     rejected_archives: DataFrame
     rejected_lines: DataFrame
 
+    def titled_ratings(self) -> DataFrame:
+        """The ratings with title and genres from their own archive's catalogue."""
+        return Lookup.build(self.entries, "archive_id", "movie_id").attach(self.ratings)
 
-def parse_releases(archives: DataFrame, folder: str = RELEASE_FOLDER) -> Releases:
-    """Read every archive whose two members are both sound.
+    def numbered_ratings(self) -> DataFrame:
+        """The ratings as a history whose ``rating_id`` counts from 1, by archive and then by line."""
+        numbered = with_place(self.ratings, ["archive_id", "line_no"], data_type="BIGINT")
+        return numbered.selectExpr("place AS rating_id", *RATING_FIELDS)
+
+    def catalogue(self) -> DataFrame:
+        """One entry per movie: that of the archive with the highest id."""
+        return first_per_group(self.entries, ["movie_id"], [F.desc("archive_id")]).drop("archive_id")
 
-    A rating takes title and genres from the first line for its movie in its own archive's catalogue.
-    """
+
+def parse_releases(archives: DataFrame, folder: str = RELEASE_FOLDER) -> Releases:
+    """Read every archive whose two members are both sound."""
     ratings_member, movies_member = members = release_members(folder)
     unpacked = unpack(archives, members)
     unsound = Lookup.build(unpacked.problems().select("archive_id").distinct(), "archive_id")
@@ -43,9 +55,9 @@ def parse_releases(archives: DataFrame, folder: str = RELEASE_FOLDER) -> Release
 
     keys = ["archive_id", "movie_id"]
     entries = first_per_group(movies.where("movie_id IS NOT NULL"), keys, ["line_no"])
-    catalogues = Lookup.build(entries.select(*keys, "title", "genres"), *keys)
     return Releases(
-        ratings=catalogues.attach(ratings.drop("member_name")),
+        ratings=ratings.drop("member_name"),
+        entries=entries.select(*keys, "title", "genres"),
         rejected_archives=unpacked.problems(),
         rejected_lines=bad_ratings.unionByName(bad_movies),
     )

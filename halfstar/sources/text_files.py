@@ -3,10 +3,14 @@
 A delivery is one file, or a folder ``file_name=<name>`` of part files, as Spark writes a large one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from halfstar.operators.lookup import Lookup
+
 SCHEMA = "value STRING"
+BYTE_ORDER_MARK = "\ufeff"
+COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 
 # Only a line feed ends a line. By default a stray carriage return would cut one line into two.
 OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -14,22 +18,40 @@ OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files that are in a folder now. Large files are split over tasks."""
-    return _named_lines(spark.read.schema(SCHEMA).options(**OPTIONS).format("text").load(folder))
+    return verbatim_lines(_with_origin(spark.read.schema(SCHEMA).options(**OPTIONS).format("text").load(folder)))
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The lines of the files in a folder, as they land."""
+def stream_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The text of the files in a folder as they land, for :func:`verbatim_lines` to finish batch by batch."""
     reader = spark.readStream.schema(SCHEMA).options(**OPTIONS, maxFilesPerTrigger=files_per_batch)
-    return _named_lines(reader.format("text").load(folder))
+    return _with_origin(reader.format("text").load(folder))
+
+
+def verbatim_lines(text: DataFrame) -> DataFrame:
+    """``file_name, line`` of whole files, with the byte-order mark that Spark takes off a first line put back.
 
+    A line must read the same wherever it stands. An uncompressed file had a mark if its lines fall short of its size.
+    """
+    first_line = F.min_by("line", F.when(F.col("split_start") == 0, F.col("position"))).alias("line")
+    n_missing = F.expr("max(file_size) - sum(octet_length(line) + 1) AS n_missing")
+    files = text.withColumn("position", F.monotonically_increasing_id()).groupBy("uri").agg(first_line, n_missing)
+    marked = Lookup.build(files.where((F.col("n_missing") > 0) & ~F.col("uri").rlike(COMPRESSED)), "uri", "line")
+    lines = text.select("uri", "line")
+    if marked.n_rows:
+        is_first = F.row_number().over(Window.partitionBy("uri").orderBy("line")) == 1
+        restored = F.concat(F.when(is_first, BYTE_ORDER_MARK).otherwise(""), "line")
+        lines = marked.unmatched(lines).union(marked.matched(lines).select("uri", restored))
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    path = _unescape(F.col("_metadata.file_path"))
-    folder_name = F.nullif(_unescape(F.regexp_extract(path, "/file_name=([^/]+)/[^/]+$", 1)), F.lit(""))
-    file_name = F.coalesce(folder_name, F.substring_index(path, "/", -1))
-    return text.select(file_name.alias("file_name"), F.col("value").alias("line"))
+    path = unescape(F.col("uri"))
+    folder_name = F.nullif(unescape(F.regexp_extract(path, "/file_name=([^/]+)/[^/]+$", 1)), F.lit(""))
+    return lines.select(F.coalesce(folder_name, F.substring_index(path, "/", -1)).alias("file_name"), "line")
 
 
-def _unescape(path: Column) -> Column:
+def unescape(path: Column) -> Column:
     """Undo percent escapes. In a path, unlike in a form, a plus is a plus."""
     return F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    origin = ("_metadata.file_path AS uri", "_metadata.file_size", "_metadata.file_block_start AS split_start")
+    return text.selectExpr(*origin, "value AS line")

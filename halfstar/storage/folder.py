@@ -94,15 +94,21 @@ class Folder:
         finally:
             stream.close()
 
+    def n_bytes(self) -> int:
+        file_system, location = hadoop_path(self.spark, self.path)
+        return file_system.getContentSummary(location).getLength()
+
+    def uri(self) -> str:
+        """The full path, escaped as Spark's readers report it."""
+        file_system, location = hadoop_path(self.spark, self.path)
+        return file_system.makeQualified(location).toUri().toString()
+
     def fingerprint(self) -> dict:
-        """What tells this input from another one, or from itself after a delivery."""
+        """What tells this input from another one, or from itself after any file was added, removed or written."""
         file_system, location = hadoop_path(self.spark, self.path)
-        summary = file_system.getContentSummary(location)
-        return {
-            "path": file_system.makeQualified(location).toString(),
-            "files": summary.getFileCount(),
-            "bytes": summary.getLength(),
-        }
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+        (digest,) = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+        return {"path": self.uri(), "files": file_system.getContentSummary(location).getFileCount(), "digest": digest}
 
 
 def job_folder(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.parsing import parse_rating_lines
 from halfstar.sources.tables import RATING_FIELDS
-from halfstar.sources.text_files import stream_lines
+from halfstar.sources.text_files import stream_text, verbatim_lines
 from halfstar.storage.batches import AppendTable
 from halfstar.storage.folder import job_folder
 from halfstar.streaming.runner import FILES_PER_BATCH, run_batches
@@ -25,7 +25,8 @@ def stream_ingest_ratings(
         ratings.append(lines.where("verdict = 'ok'").select("file_name", *RATING_FIELDS), batch)
         rejected.append(lines.where("verdict <> 'ok'").selectExpr("file_name", "line", "verdict AS reason"), batch)
 
-    run_batches(parse_rating_lines(stream_lines(spark, data_dir, files_per_batch)), out, store)
+    text = stream_text(spark, data_dir, files_per_batch)
+    run_batches(text, out, store, prepare=lambda files: parse_rating_lines(verbatim_lines(files)))
     return (
         ratings.read()
         .unionByName(rejected.read(), allowMissingColumns=True)

@@ -10,10 +10,15 @@ import pytest
 
 from halfstar.plans.end_to_end import archives_to_final_rmse, zip_files_to_final_rmse
 from halfstar.plans.end_to_end_sql import FINAL_RMSE_OF_LOADED_RATINGS_SQL
-from halfstar.plans.loading import load_archives, read_archive_lines
-from halfstar.sources.archives import unpack
+from halfstar.plans.loading import archives_to_tables, load_archives, read_archive_lines
+from halfstar.plans.tuning import model_leaderboard
+from halfstar.plans.tuning_sql import MODEL_LEADERBOARD_SQL
+from halfstar.sources import archives as zip_source
+from halfstar.sources.archives import MAX_FILE_SETTING, read_zip_files, unpack
+from halfstar.sources.releases import parse_releases
 from halfstar.sources.tables import Tables
 from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.plans import settings
 from tests.support.stops import files_under, stopped_before
 from tests.support.tables import numbered, read_rows, write_tables, zipped
 
@@ -68,17 +73,40 @@ def expected_lines(data_dir):
     )
 
 
+def catalogue_of(movie_lines):
+    entries = {}
+    for line in movie_lines:
+        movie, title, genres, *_ = *line.split("::", 2), "", ""
+        if re.fullmatch(NUMBERS[0], movie.strip(" \r"), re.ASCII) and -(2**63) <= int(movie) < 2**63:
+            entries.setdefault(int(movie), (title, genres))
+    return entries
+
+
+def expected_tables(data_dir):
+    """The numbered ratings with the merged catalogue, and its unrated movies."""
+    movies = {}
+    for _, _, content in sorted(read_rows(data_dir, "rating_archives")):
+        if member_lines(content, RATINGS) is not None:
+            movies |= catalogue_of(member_lines(content, MOVIES) or [])
+    rows = numbered((*row[2:6], *movies.get(row[3], (None, None))) for row in rows_of(expected_ratings(data_dir)))
+    rows += [(None, None, movie, None, None, *movies[movie]) for movie in movies.keys() - {row[2] for row in rows}]
+    return pa.table(list(zip(*rows)), names=["rating_id", "user_id", "movie_id", "rating", "ts", "title", "genres"])
+
+
+def write_zips(folder, contents):
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content or b"")
+    return str(folder)
+
+
 def expected_ratings(data_dir):
     rows = []
     for archive_id, _, content in read_rows(data_dir, "rating_archives"):
         rating_lines, movie_lines = member_lines(content, RATINGS), member_lines(content, MOVIES)
         if rating_lines is None or movie_lines is None:
             continue
-        entries = {}
-        for line in movie_lines:
-            movie, title, genres, *_ = *line.split("::", 2), "", ""
-            if re.fullmatch(NUMBERS[0], movie.strip(" \r"), re.ASCII):
-                entries.setdefault(int(movie), (title, genres))
+        entries = catalogue_of(movie_lines)
         for line_no, line in enumerate(rating_lines, start=1):
             fields = [field.strip(" \r") for field in re.split("::|\t", line)]
             if len(fields) == 4 and all(re.fullmatch(p, field, re.ASCII) for p, field in zip(NUMBERS, fields)):
@@ -143,3 +171,39 @@ def test_the_whole_analysis_runs_on_zip_files_with_any_inner_folder(spark, tmp_p
     # The strata have 80, 40, 40 and 40 rows. They give 8, 4, 4 and 4 to validation, then 15, 8, 8 and 8 to test.
     assert (result.n_train, result.n_test, result.n_validation, result.best_lam) == (141, 39, 20, 0)
     assert result.validation_rmse == pytest.approx(0)
+
+
+def test_unreadable_members_are_stored_as_problems_however_long_they_are(spark, damaged_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(zip_source, "BATCH_CHARACTERS", 10)
+    assert rows_of(read_archive_lines(spark, damaged_dir, str(tmp_path))) == expected_lines(damaged_dir)
+    reasons = ["failed_checksum", "missing_member", "not_a_zip", "not_a_zip", "no_content", "no_content"]
+    assert rows_of(spark.read.parquet(str(tmp_path / "problems")).drop("member_name")) == list(enumerate(reasons, 3))
+
+
+def test_zip_files_of_one_name_keep_their_own_ids_and_catalogues(spark, tmp_path):
+    releases = {
+        f"day={day} %/release.zip": zipped({RATINGS: b"%d::7::4::5\n" % day, MOVIES: b"7::Cut %d::A\n" % day})
+        for day in (1, 2)
+    }
+    here, there = (read_zip_files(spark, write_zips(tmp_path / name, releases)) for name in ("hére +%", "there"))
+    assert rows_of(here) == rows_of(there) and {row.file_name for row in here.collect()} == releases.keys()
+    assert rows_of(parse_releases(here).titled_ratings().select("user_id", "title")) == [(1, "Cut 1"), (2, "Cut 2")]
+    with pytest.raises(ValueError, match="the id 4"):
+        read_zip_files(spark, write_zips(tmp_path / "twins", {"archive_id=4/a.zip": b"", "archive_id=4/b.zip": b""}))
+
+
+def test_empty_and_oversized_zip_files_are_set_aside(spark, tmp_path):
+    contents = {f"archive_id={n}/a.zip": content for n, content in enumerate([zipped(SOUND), b"", bytes(2000)])}
+    with settings(spark, {MAX_FILE_SETTING: "1000"}):
+        loaded = archives_to_tables(spark, write_zips(tmp_path / "in", contents), str(tmp_path / "out"))
+    assert loaded.dropna().count() == 3
+    rejected = spark.read.parquet(str(tmp_path / "out" / "rejected_archives"))
+    assert rows_of(rejected) == [(1, None, "no_content"), (2, None, "too_large")]
+
+
+def test_zip_files_become_tables_that_the_analysis_reads(spark, sample_dir, tmp_path):
+    contents = {f"archive_id={n}/release.zip": content for n, _, content in read_rows(sample_dir, "rating_archives")}
+    zips_dir, out_dir = write_zips(tmp_path / "in", contents), str(tmp_path / "out")
+    for _ in range(2):
+        assert_same_rows(archives_to_tables(spark, zips_dir, out_dir), expected_tables(sample_dir))
+    assert_same_rows(model_leaderboard(spark, out_dir), run_sql(MODEL_LEADERBOARD_SQL, out_dir))
