@@ -1,7 +1,7 @@
 """Jobs that keep stored tables in step with deliveries.
 
 Each starts its table from the input on the first run, and carries on from the stored table in later runs into
-the same ``out_dir``. Applying a delivery again changes no row, so a run can always be repeated.
+the same ``out_dir``. Applying a delivery again writes nothing, so a run can always be repeated.
 """
 
 from collections.abc import Iterator
@@ -42,12 +42,16 @@ def append_new_ratings(spark: SparkSession, data_dir: str, out_dir: str | None =
 def upsert_current_ratings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3
 ) -> DataFrame:
-    """Keep each user's current rating of each movie, merging the feed in batches of consecutive events."""
+    """Keep each user's current rating of each movie, merging the feed in batches of consecutive events.
+
+    Only events that beat the stored rating are written, so a run without news writes nothing.
+    """
     tables = Tables(spark, data_dir)
     table = current_ratings_table(tables.output(out_dir, "upsert_current_ratings", "ratings"))
     table.upsert(first_per_group(_from_history(tables.ratings()), table.keys, table.precedence), batch=0)
-    for events in _event_ranges(tables.read("rating_feed").where(is_usable()), n_batches):
-        table.upsert(first_per_group(_from_feed(events), table.keys, table.precedence))
+    newer = table.improvements(_from_feed(tables.read("rating_feed").where(is_usable())))
+    for events in _event_ranges(newer, n_batches):
+        table.upsert(events)
     return table.read().select(*RATING_FIELDS, "origin", "source_id")
 
 
@@ -73,7 +77,11 @@ def merge_movie_catalogue(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     lines = checkpoint(parse_movie_lines(without_final_return(tables.read("movie_lines"))))
     rejected = lines.where("movie_id IS NULL").select("line_id", "file_name", "line")
-    KeyedTable(out / "rejected_lines", ["line_id"]).upsert(rejected)
+    rejects = AppendTable(out / "rejected_lines")
+    if not rejects.batches():
+        rejects.append(rejected)
+    elif not (unseen := rejected.join(rejects.read(), "line_id", "left_anti")).isEmpty():
+        rejects.append(unseen)
 
     entries = first_per_group(lines.where("movie_id IS NOT NULL"), ["movie_id"], [F.desc("line_id")])
     changes = checkpoint(changed_rows(entries.select(movies.columns), table.read(), "movie_id"))
@@ -94,10 +102,12 @@ def _from_feed(events: DataFrame) -> DataFrame:
 
 
 def _event_ranges(events: DataFrame, n_ranges: int) -> Iterator[DataFrame]:
-    """Cut events into equally wide ranges of ``event_id``, which a scan of an ordered feed can skip to."""
-    first, last = aggregate(events, ["min(event_id)", "max(event_id)"])
+    """Cut events into equally wide ranges of their ``source_id``, leaving out the empty ones."""
+    first, last = aggregate(events, ["min(source_id)", "max(source_id)"])
     if first is None:
         return
     width = (last - first) // n_ranges + 1
     for start in range(first, last + 1, width):
-        yield events.where(F.col("event_id").between(start, min(start + width - 1, last)))
+        batch = events.where(F.col("source_id").between(start, min(start + width - 1, last)))
+        if not batch.isEmpty():
+            yield batch

@@ -1,16 +1,19 @@
 """Parquet tables that grow or change batch by batch. Writing a numbered batch twice has no effect."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.ranking import Order, first_per_group
 from halfstar.storage.folder import Folder
+from halfstar.storage.scratch import checkpoint
 
 BATCH = "batch"
+BUCKET_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -43,19 +46,50 @@ class AppendTable:
         return self.read_batches(self.batches()).drop(BATCH)
 
 
+class BucketedTable:
+    """A fixed table in a folder per hash bucket of its key, so that the rows of a few keys cost a few small reads."""
+
+    def __init__(self, folder: Folder, key: str, build: Callable[[], DataFrame]):
+        """``build`` gives the rows, one per key, unless an earlier run has published them."""
+        self.key = key
+
+        def write(draft: Folder) -> None:
+            rows = Lookup.build(build(), key)
+            n_buckets = math.ceil((rows.n_rows + 1) / BUCKET_ROWS)
+            bucketed = rows.table.withColumn("bucket", self._bucket(n_buckets)).repartition("bucket")
+            draft.write_table(bucketed, partition_by=["bucket"])
+            (draft / "_buckets.json").write_json({"n": n_buckets})
+
+        folder.publish(write)
+        self._n_buckets, self._rows = (folder / "_buckets.json").read_json()["n"], folder.read_table()
+
+    def read(self) -> DataFrame:
+        return self._rows.drop("bucket")
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows with the keys of another frame, which has each key once."""
+        keys = Lookup.build(wanted.select(self.key), self.key, buckets=F.collect_set(self._bucket(self._n_buckets)))
+        listed = ", ".join(map(str, keys.totals["buckets"])) or "NULL"
+        return keys.matched(self._rows.where(f"bucket IN ({listed})").drop("bucket"))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.hash(self.key), F.lit(n_buckets))
+
+
 class KeyedTable:
     """A table with one row per key: its latest snapshot, merged on reading with the rows that came since.
 
-    An update writes only its own rows, however large the table is. Once ``max_pending`` updates have piled up
-    they are folded into a new snapshot. Older snapshots stay, for readers that still have them open.
+    An update writes only its own rows, however large the table is. Updates are folded into a new snapshot once
+    there are ``min_pending`` of them and they have half its bytes, so folding costs a fixed multiple of what was
+    written. Older snapshots stay, for readers that still have them open.
 
     Of the rows for a key, the first by ``precedence`` wins, and among equals the one from the latest batch.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], precedence: Order = (), max_pending: int = 16):
+    def __init__(self, folder: Folder, keys: Sequence[str], precedence: Order = (), min_pending: int = 16):
         self.keys = list(keys)
         self.precedence = precedence
-        self.max_pending = max_pending
+        self.min_pending = min_pending
         self.snapshots = AppendTable(folder / "snapshots")
         self.changes = AppendTable(folder / "changes")
 
@@ -73,9 +107,18 @@ class KeyedTable:
         if batch <= version:
             return
         (self.changes if version >= 0 else self.snapshots).append(rows, batch)
-        if len(self._pending()) >= self.max_pending:
+        n_pending = len(self._pending())
+        if n_pending and n_pending % self.min_pending == 0 and self._is_worth_folding():
             self.compact()
 
+    def improvements(self, rows: DataFrame) -> DataFrame:
+        """For each key, the first of the rows by ``precedence``, if it is new or comes before the stored one."""
+        offered = Lookup.build(first_per_group(rows, self.keys, self.precedence), *self.keys)
+        stored = offered.select().matched(self.read()).withColumn("_offered", F.lit(False))
+        both = stored.unionByName(offered.table.withColumn("_offered", F.lit(True)))
+        winners = first_per_group(both, self.keys, [*self.precedence, "_offered"])
+        return checkpoint(winners.where("_offered").drop("_offered"))
+
     def compact(self) -> None:
         """Fold the pending changes into a new snapshot."""
         if self._pending():
@@ -93,6 +136,10 @@ class KeyedTable:
             winners = first_per_group(changed.select().matched(snapshot).unionByName(winners), self.keys, order)
         return changed.unmatched(snapshot).unionByName(winners).drop(BATCH)
 
+    def _is_worth_folding(self) -> bool:
+        pending_bytes = sum(self.changes.partition(batch).n_bytes() for batch in self._pending())
+        return 2 * pending_bytes >= self.snapshots.partition(self.snapshots.batches()[-1]).n_bytes()
+
     def _pending(self) -> list[int]:
         folded = max(self.snapshots.batches(), default=-1)
         return [batch for batch in self.changes.batches() if batch > folded]

@@ -12,8 +12,8 @@ from halfstar.operators.frames import aggregate
 from halfstar.operators.profiles import movie_totals
 from halfstar.plans.fitting import served_model
 from halfstar.sources.tables import Tables
-from halfstar.storage.batches import AppendTable, KeyedTable
-from halfstar.streaming.runner import FILES_PER_BATCH, add_totals, event_stream, first_deliveries, run_batches
+from halfstar.storage.batches import AppendTable, BucketedTable, KeyedTable
+from halfstar.streaming.runner import FILES_PER_BATCH, add_totals, event_stream, follow_totals, run_batches
 
 LATE_SECONDS = 3_600
 
@@ -56,13 +56,8 @@ def stream_movie_effects(
     tables = Tables(spark, data_dir)
     out = tables.output(out_dir, "stream_movie_effects", source=data_dir)
     table = KeyedTable(out / "movie_totals", ["movie_id"])
-
-    def update(ratings: DataFrame, batch: int) -> None:
-        add_totals(table, movie_totals(ratings), batch)
-
-    if not table.exists():
-        update(tables.ratings(), 0)
-    run_batches(event_stream(tables, files_per_batch), out, update)
+    history = BucketedTable(out / "history_totals", "movie_id", lambda: movie_totals(tables.ratings()))
+    follow_totals(movie_totals(event_stream(tables, files_per_batch)), history, table, out)
 
     totals = table.read()
     (mu,) = aggregate(totals, ["sum(stars) / sum(n)"])
@@ -87,18 +82,17 @@ def stream_user_effects(
     table = KeyedTable(out / "user_effects", ["user_id"])
     effect = without_noise(f"residual / (n_history + n_feed + {double_sql(lam)})")
 
-    def update(ratings: DataFrame, batch: int, from_feed: bool = True) -> None:
+    def user_totals(ratings: DataFrame, from_feed: bool) -> DataFrame:
         users = frozen.predict(ratings, optional=["movie"]).groupBy("user_id")
-        totals = users.agg(
+        return users.agg(
             F.count_if(F.lit(not from_feed)).alias("n_history"),
             F.count_if(F.lit(from_feed)).alias("n_feed"),
             F.expr("sum(rating - raw_prediction) AS residual"),
         )
-        add_totals(table, totals, batch, lambda sums: sums.withColumn("effect", effect))
 
-    if not table.exists():
-        update(tables.ratings(), 0, from_feed=False)
-    run_batches(event_stream(tables, files_per_batch), out, update)
+    history = BucketedTable(out / "history_totals", "user_id", lambda: user_totals(tables.ratings(), from_feed=False))
+    running = user_totals(event_stream(tables, files_per_batch), from_feed=True)
+    follow_totals(running, history, table, out, lambda sums: sums.withColumn("effect", effect))
     return table.read().where("n_feed > 0").drop("residual")
 
 
@@ -145,28 +139,33 @@ def stream_request_outcomes(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     max_wait_seconds: int = SECONDS_PER_DAY,
-    n_salts: int = 1,
+    n_salts: int = 3,
 ) -> DataFrame:
     """Append to ``outcomes`` each rating that follows a request for its user and movie within a day.
 
     Time is cut into slots as long as the wait, and the slot is part of the join key. A request waits in its
     own slot and the next, so a pair that is asked about all the time spreads over many keys, and a rating
-    is compared only with requests from around its own time. If even one slot of one pair has too many ratings,
-    ``n_salts`` divides them, at the price of keeping every request that many times.
+    is compared only with requests from around its own time. A slot is further cut into a grid of ``n_salts``
+    squared keys. A request waits in one row of it and a rating in one column, so they meet exactly once, and even
+    one pair's rush on one day spreads over several tasks. The price is ``n_salts`` times the state.
     """
     tables = Tables(spark, data_dir)
     settings = {"source": data_dir, "max_wait_seconds": max_wait_seconds, "n_salts": n_salts}
     out = tables.output(out_dir, "stream_request_outcomes", **settings)
     slot = f"floor(ts / {max_wait_seconds})"
+    every_salt = f"explode(sequence(0, {n_salts - 1}))"
     requests = (
-        first_deliveries(tables.stream("score_requests", files_per_batch).dropna(), "request_id")
+        tables.stream("score_requests", files_per_batch)
+        .dropna()
+        .dropDuplicates(["request_id"])
         .selectExpr("* EXCEPT (ts)", "ts AS asked_at", f"explode(array({slot}, {slot} + 1)) AS slot")
-        .selectExpr("*", f"explode(sequence(0, {n_salts - 1})) AS salt")
+        .selectExpr("*", f"pmod(hash(request_id), {n_salts}) AS grid_row", f"{every_salt} AS grid_column")
     )
     matches = (
         event_stream(tables, files_per_batch)
-        .selectExpr("*", f"{slot} AS slot", f"pmod(hash(event_id), {n_salts}) AS salt")
-        .join(requests, ["user_id", "movie_id", "slot", "salt"])
+        .selectExpr("*", f"{slot} AS slot")
+        .selectExpr("*", f"{every_salt} AS grid_row", f"pmod(hash(event_id), {n_salts}) AS grid_column")
+        .join(requests, ["user_id", "movie_id", "slot", "grid_row", "grid_column"])
         .selectExpr("request_id", "event_id", "rating", "ts - asked_at AS wait_seconds")
         .where(f"wait_seconds BETWEEN 0 AND {max_wait_seconds}")
     )

@@ -1,21 +1,20 @@
 """Running a stream batch by batch into tables that a replayed batch cannot harm."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.frames import small_frame
 from halfstar.operators.lookup import Lookup
 from halfstar.sources.tables import Tables, usable
-from halfstar.storage.batches import KeyedTable
+from halfstar.storage.batches import BucketedTable, KeyedTable
 from halfstar.storage.folder import Folder
 from halfstar.storage.scratch import discard, stash
 
 FILES_PER_BATCH = 1000
+MIN_STATE_PARTITIONS = 8
 
 # With an interval such as "5 minutes" in this setting, a stream keeps running until it is stopped.
 INTERVAL_SETTING = "spark.halfstar.streamInterval"
@@ -29,30 +28,18 @@ STATE_SETTINGS = {
 }
 
 BatchHandler = Callable[[DataFrame, int], object]
+Step = Callable[[DataFrame], DataFrame]
 
 
 def event_stream(tables: Tables, files_per_batch: int) -> DataFrame:
     """The usable events of the feed as they arrive, each only the first time."""
-    return first_deliveries(usable(tables.stream("rating_feed", files_per_batch)), "event_id")
+    return usable(tables.stream("rating_feed", files_per_batch)).dropDuplicates(["event_id"])
 
 
-def first_deliveries(stream: DataFrame, row_id: str) -> DataFrame:
-    """Each row of a stream once, however often and however much later it is delivered again.
-
-    Spark shuffles every copy to the one task that remembers the id. Copies that are read together are dropped
-    before that, so a storm of redeliveries cannot swamp that task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first = np.unique(batch[row_id].to_numpy(), return_index=True)
-            yield batch.take(first)
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([row_id])
-
-
-def run_batches(stream: DataFrame, out: Folder, handle: BatchHandler) -> None:
-    """Pass every batch to ``handle``, with its number counted from 1.
+def run_batches(
+    stream: DataFrame, out: Folder, handle: BatchHandler, prepare: Step = lambda rows: rows, mode: str = "append"
+) -> None:
+    """Pass every batch through ``prepare`` to ``handle``, with its number counted from 1.
 
     After a stop, Spark delivers the last batch again with the same rows and number, so a handler that writes
     under that number writes exactly once. A stream that has never had input gets an empty batch 0, which
@@ -62,15 +49,14 @@ def run_batches(stream: DataFrame, out: Folder, handle: BatchHandler) -> None:
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         # Stashing runs the stateful operators exactly once, even if the handler then skips the batch.
-        batch = stash(rows, reader=spark)
+        batch = stash(prepare(rows), reader=spark)
         handle(batch, batch_id + 1)
         discard(batch)
 
-    settings = dict(STATE_SETTINGS)
-    if spark.sparkContext.master.startswith("local"):
-        # Every partition has its own state stores, and the default of 200 is far too many for one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress.path)
+    # Every partition has its own state stores, so a session that has chosen no number gets one per core.
+    n_partitions = max(MIN_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(n_partitions)}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).option("checkpointLocation", progress.path)
     interval = spark.conf.get(INTERVAL_SETTING, None)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _where_unset(spark, settings):
@@ -80,23 +66,40 @@ def run_batches(stream: DataFrame, out: Folder, handle: BatchHandler) -> None:
     finally:
         query.stop()
     if not (progress / "commits").names():
-        handle(small_frame(spark, [], stream.schema.toDDL()), 0)
+        handle(prepare(small_frame(spark, [], stream.schema.toDDL())), 0)
 
 
-def add_totals(
-    table: KeyedTable, totals: DataFrame, batch: int, derive: Callable[[DataFrame], DataFrame] = lambda t: t
+def follow_totals(
+    running: DataFrame, history: BucketedTable, table: KeyedTable, out: Folder, derive: Step = lambda rows: rows
 ) -> None:
-    """Add a batch's totals to the stored ones of the same keys. ``derive`` adds what follows from them."""
+    """Keep a table at the history's totals plus those of a streaming aggregation. ``derive`` adds what follows.
+
+    Spark's state holds the stream's totals and passes on those that changed. A batch so reads only its own keys'
+    buckets of the history, and never the table that it updates.
+    """
+
+    def update(changed: DataFrame, batch: int) -> None:
+        table.upsert(derive(_summed(history.rows_for(changed), changed, table.keys)), batch)
+
+    table.upsert(derive(history.read()), batch=0)
+    run_batches(running, out, update, mode="update")
+
+
+def add_totals(table: KeyedTable, totals: DataFrame, batch: int, derive: Step = lambda rows: rows) -> None:
+    """Add a batch's totals to the stored ones of the same keys, in a table small enough to read for every batch."""
     if batch <= table.version():
         return
     if table.exists():
         added = Lookup.build(totals, *table.keys)
-        before = added.select().matched(table.read()).select(totals.columns)
-        sums = (F.sum(name).alias(name) for name in totals.columns if name not in table.keys)
-        totals = before.unionByName(added.table).groupBy(*table.keys).agg(*sums)
+        totals = _summed(added.select().matched(table.read()).select(totals.columns), added.table, table.keys)
     table.upsert(derive(totals), batch)
 
 
+def _summed(before: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in before.columns if name not in keys)
+    return before.unionByName(added).groupBy(*keys).agg(*sums)
+
+
 @contextmanager
 def _where_unset(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings for a moment. A stream copies the session's settings as it starts."""

@@ -67,7 +67,7 @@ def test_an_output_folder_refuses_other_settings_and_changed_input(spark, tmp_pa
 
 
 def test_a_keyed_table_skips_replayed_batches_and_compacts(spark, tmp_path):
-    table = KeyedTable(Folder(spark, str(tmp_path)), ["key"], max_pending=2)
+    table = KeyedTable(Folder(spark, str(tmp_path)), ["key"], min_pending=2)
     batches = [(0, {"a": 0, None: 0}), (1, {"b": 1, None: 1}), (2, {"b": 2}), (2, {"b": 9}), (3, {"a": 3})]
     for batch, rows in batches:
         table.upsert(small_frame(spark, rows.items(), "key STRING, value INT"), batch)
@@ -75,6 +75,13 @@ def test_a_keyed_table_skips_replayed_batches_and_compacts(spark, tmp_path):
     assert table.snapshots.batches() == [0, 2]
 
 
+def test_small_updates_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(Folder(spark, str(tmp_path)), ["id"], min_pending=2)
+    for n_rows in (100_000, 1, 2, 3, 4):
+        table.upsert(spark.range(0, n_rows, numPartitions=1))
+    assert table.snapshots.batches() == [0] and table.read().count() == 100_000
+
+
 @pytest.mark.parametrize(
     "job, delivered, sql",
     [
@@ -89,8 +96,10 @@ def test_upkeep_follows_deliveries_and_can_be_repeated(spark, tmp_path, job, del
     data_dir = write_tables(tmp_path / "in", **{**rows, delivered: rows[delivered][::2]})
     job(spark, data_dir, str(tmp_path / "out"))
     deliver(data_dir, delivered, rows[delivered][1::2])
-    for _ in range(2):
-        assert_same_rows(job(spark, data_dir, str(tmp_path / "out")), run_sql(sql, data_dir))
+    assert_same_rows(job(spark, data_dir, str(tmp_path / "out")), run_sql(sql, data_dir))
+    written = files_under(tmp_path / "out")
+    assert_same_rows(job(spark, data_dir, str(tmp_path / "out")), run_sql(sql, data_dir))
+    assert files_under(tmp_path / "out") == written
 
 
 def test_a_stop_during_a_merge_leaves_a_readable_table(spark, odd_dir, tmp_path):

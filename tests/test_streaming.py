@@ -2,12 +2,18 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
+from halfstar.sources.tables import Tables
+from halfstar.storage import batches
+from halfstar.storage.batches import KeyedTable
 from halfstar.streaming import feed, feed_sql
+from halfstar.streaming.runner import event_stream
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.plans import plan_text
 from tests.support.stops import stopped_before
-from tests.support.tables import deliver, odd_tables
+from tests.support.tables import arrival, deliver, numbered, odd_tables, write_tables
 
 # Each stream with the write of its second batch at which it is stopped.
 STOPS = {
@@ -40,15 +46,15 @@ def test_a_restart_loses_and_doubles_nothing(spark, tmp_path, name):
 
 
 def test_a_batch_that_was_stored_but_not_confirmed_counts_once(spark, odd_dir, tmp_path, monkeypatch):
-    add_totals = feed.add_totals
+    upsert = KeyedTable.upsert
 
     def add_then_stop(table, totals, batch):
-        add_totals(table, totals, batch)
+        upsert(table, totals, batch)
         if batch == 1:
             raise InterruptedError("stopped by the test")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(feed, "add_totals", add_then_stop)
+        patch.setattr(KeyedTable, "upsert", add_then_stop)
         feed.stream_movie_effects(spark, odd_dir, str(tmp_path))
 
     monkeypatch.delattr("halfstar.sources.tables.Tables.ratings")
@@ -56,6 +62,43 @@ def test_a_batch_that_was_stored_but_not_confirmed_counts_once(spark, odd_dir, t
     assert_same_rows(result, run_sql(feed_sql.STREAM_MOVIE_EFFECTS_SQL, odd_dir))
 
 
-def test_salting_the_ratings_changes_no_match(spark, odd_dir):
-    matches = feed.stream_request_outcomes(spark, odd_dir, n_salts=3)
+def test_the_number_of_salts_changes_no_match(spark, odd_dir):
+    matches = feed.stream_request_outcomes(spark, odd_dir, n_salts=1)
     assert_same_rows(matches, run_sql(feed_sql.STREAM_REQUEST_OUTCOMES_SQL, odd_dir))
+
+
+def test_a_rush_on_one_pair_is_matched_in_several_tasks(spark, tmp_path):
+    events, requests = numbered([(1, 1, 4.0, 100, arrival(100))] * 90), numbered([(1, 1, 50)] * 90)
+    data_dir = write_tables(tmp_path / "in", rating_feed=events, score_requests=requests)
+    feed.stream_request_outcomes(spark, data_dir, str(tmp_path / "out"))
+    per_task = [pq.read_metadata(file).num_rows for file in tmp_path.glob("out/outcomes/*/*.parquet")]
+    assert sum(per_task) == 90 * 90 and max(per_task) < 0.5 * sum(per_task)
+
+
+def test_the_feed_stays_in_the_jvm(spark, odd_dir):
+    plan = plan_text(event_stream(Tables(spark, odd_dir), 1))
+    assert "Deduplicate" in plan and "Arrow" not in plan and "Python" not in plan
+
+
+@pytest.mark.parametrize(("name", "key"), [("stream_movie_effects", "movie_id"), ("stream_user_effects", "user_id")])
+def test_a_small_batch_reads_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch, name, key):
+    monkeypatch.setattr(batches, "BUCKET_ROWS", 5)
+    job, data_dir, out = getattr(feed, name), write_tables(tmp_path / "in", **odd_tables()), tmp_path / "out"
+    job(spark, data_dir, str(out))
+
+    # Every stored total that the batch has no business with is damaged on purpose while it runs.
+    others = [f for f in out.glob("history_totals/*/*.parquet") if 3 not in pq.read_table(f)[key].to_pylist()]
+    contents = {file: file.read_bytes() for file in [*others, *out.glob("*/*/batch=*/*.parquet")]}
+    follow_totals = feed.follow_totals
+
+    def follow_among_damage(*arguments):
+        for file, content in contents.items():
+            file.write_bytes(bytes(len(content)))
+        follow_totals(*arguments)
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+    monkeypatch.setattr(feed, "follow_totals", follow_among_damage)
+    deliver(data_dir, "rating_feed", [(9999, 3, 3, 5.0, 77, arrival(77))])
+    assert len(others) > 5
+    assert_same_rows(job(spark, data_dir, str(out)), run_sql(getattr(feed_sql, f"{name.upper()}_SQL"), data_dir))
