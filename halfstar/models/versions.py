@@ -37,8 +37,8 @@ class ModelVersions:
     def refresh(self, history: DataFrame, events: DataFrame, movies: DataFrame) -> None:
         """Publish a new version if any of the distinct, usable events is new.
 
-        One new rating moves ``mu`` and with it every effect, so no stored sum can be reused: the model is
-        fitted afresh on the history and all events so far.
+        One new rating moves ``mu`` and with it every effect. Only the movies' counts and sums would carry
+        over, and the users' pass reads all ratings anyway, so the model is fitted afresh on the history and all events.
         """
         latest = self.latest()
         events = events.select("event_id", *TRAINING_COLUMNS)

@@ -9,6 +9,7 @@ from halfstar.defaults import FULL_SIZE_HISTORY, LAM
 from halfstar.functions.numbers import double_sql
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.ranking import Order, with_place
+from halfstar.storage.scratch import checkpoint_with_totals
 
 # An error band reaches this many standard errors to each side of the mean.
 BAND_ERRORS = 2
@@ -37,8 +38,10 @@ def scaled_minimum(minimum: int, n_ratings: int) -> int:
     return max(1, -(-minimum * min(n_ratings, FULL_SIZE_HISTORY) // FULL_SIZE_HISTORY))
 
 
-def rank_supported(groups: DataFrame, minimum: int, n_ratings: int, order: Order) -> DataFrame:
-    """The groups of a profile of ``n_ratings`` that reach the scaled minimum, with their ``place`` in an order."""
+def rank_supported(groups: DataFrame, minimum: int, order: Order) -> DataFrame:
+    """The groups of a whole profile that reach the scaled minimum, with their ``place`` in an order."""
+    groups, totals = checkpoint_with_totals(groups, n=F.expr("coalesce(sum(n), 0)"))
+    n_ratings = totals["n"]
     needed = scaled_minimum(minimum, n_ratings)
     return with_place(groups.where(f"n >= {needed}"), order, at_most=n_ratings // needed)
 

@@ -31,10 +31,11 @@ SPLIT_NAMES = ("train", "test", "validation")
 
 @dataclass(frozen=True)
 class Holdout:
-    """``kept`` also has the column ``moved_back``: true for rows that were drawn but could not be held."""
+    """Two parts of the ratings, and the ``scratch`` paths that they read, which may be freed once both are stored."""
 
     kept: DataFrame
     held: DataFrame
+    scratch: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,7 @@ class Splits:
     train: DataFrame
     test: DataFrame
     validation: DataFrame
+    scratch: Sequence[str] = ()
 
     @property
     def dev(self) -> DataFrame:
@@ -68,10 +70,14 @@ def stratified_draw(
 
 
 def hold_out(ratings: DataFrame, share: Fraction | float = VALIDATION_SHARE, seed: int = VALIDATION_SEED) -> Holdout:
-    """Draw a holdout, then move back the rows whose user or movie has no undrawn row to learn from."""
+    """Draw a holdout, then move back the rows whose user or movie has no undrawn row to learn from.
+
+    Those are marked in the further column ``moved_back`` of the kept rows.
+    """
     pool = _Pool(ratings, [seed])
     held = pool.take(share, seed)
-    return Holdout(pool.rows().selectExpr(*ratings.columns, f"{_lot(seed)} = {NEVER_DRAWN} AS moved_back"), held)
+    kept = pool.rows().selectExpr(*ratings.columns, f"{_lot(seed)} = {NEVER_DRAWN} AS moved_back")
+    return Holdout(kept, held, pool.paths)
 
 
 def split_three_ways(
@@ -83,7 +89,7 @@ def split_three_ways(
     pool = _Pool(ratings, [VALIDATION_SEED, TEST_SEED])
     validation = pool.take(validation_share, VALIDATION_SEED)
     test = pool.take(test_share, TEST_SEED)
-    return Splits(pool.rows().select(ratings.columns), test, validation)
+    return Splits(pool.rows().select(ratings.columns), test, validation, pool.paths)
 
 
 class _Pool:

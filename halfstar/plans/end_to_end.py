@@ -16,7 +16,7 @@ from halfstar.models.selection import TUNED_MODELS, best_of, compare_models, lea
 from halfstar.operators.frames import aggregate, small_frame
 from halfstar.operators.splits import SPLIT_NAMES, Splits
 from halfstar.plans.fitting import predict_ratings, report_error
-from halfstar.plans.holdouts import store_exploration, store_splits
+from halfstar.plans.holdouts import splits_of, store_exploration, store_splits
 from halfstar.plans.loading import store_releases
 from halfstar.sources.archives import read_zip_files
 from halfstar.sources.releases import RELEASE_FOLDER
@@ -25,15 +25,19 @@ from halfstar.storage.folder import Folder, job_folder
 
 
 def tune_and_refit(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, lams: Sequence[float] = LAM_GRID
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    lams: Sequence[float] = LAM_GRID,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Pick the shrinkage on the test set, refit on train and test, and report the validation error.
 
-    Stores the splits, the ``lambda_curve``, the ``model`` and its ``predictions``.
+    Stores the ``lambda_curve``, the ``model``, its ``predictions`` and, unless ``splits_dir`` has them, the splits.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, splits_dir)
     out = tables.output(out_dir, "tune_and_refit", "ratings", "movies", lams=list(lams))
-    splits, movies = store_splits(tables.ratings, out), tables.movies()
+    splits, movies = splits_of(tables) if splits_dir else store_splits(tables.ratings, out), tables.movies()
     curve = (out / "lambda_curve").stage(lambda: sweep(splits.train, splits.test, ALL_EFFECTS, movies, lams))
     best_lam, test_rmse = best_of(curve)
     validation_rmse = _refit_and_validate(splits, best_lam, out, movies)
@@ -65,7 +69,7 @@ def _analyse(archives: DataFrame, out: Folder, release_folder: str) -> DataFrame
     ratings = store_releases(archives, out / "loaded", release_folder)
     identified = usable(ratings).withColumn("rating_id", F.concat_ws("-", "archive_id", "line_no"))
     splits = store_splits(lambda: identified, out / "splits")
-    store_exploration(splits.dev, out / "exploration")
+    store_exploration(lambda: splits.dev, out / "exploration")
 
     # Releases may disagree about a movie's genres, so a known movie can come with unseen ones.
     optional = ("genres",)

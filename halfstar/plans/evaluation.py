@@ -1,9 +1,12 @@
 """Jobs that show where, and by how much, the additive model is wrong.
 
 "The final model" is the four-effect model of the development set. It is measured on the validation ratings
-that it can predict, which are those of a year that occurs in development.
+that it can predict, which are those of a year that occurs in development. ``splits_dir`` names stored splits,
+and ``model_dir`` the model that ``final_model`` stored, to use instead of splitting and fitting again.
 """
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,19 +24,60 @@ from halfstar.functions.ratings import SECONDS_PER_DAY, utc_date
 from halfstar.models.bias import BiasModel
 from halfstar.models.effects import MOVIE_USER, EffectFit, Recipe
 from halfstar.models.trials import errors_by_year
+from halfstar.operators.frames import small_frame
 from halfstar.operators.history import predict_from_the_past
+from halfstar.operators.partitions import concurrently
 from halfstar.operators.ranking import Order, top, top_per_group
 from halfstar.operators.resampling import bootstrap_rmse
-from halfstar.operators.splits import hold_out
+from halfstar.operators.splits import SPLIT_NAMES
+from halfstar.plans.fitting import FITTING_SETS, split_model
+from halfstar.plans.holdouts import holdout_of, splits_of, store_splits
 from halfstar.sources.tables import Tables
+from halfstar.storage.folder import Folder
 from halfstar.storage.scratch import checkpoint, checkpoint_with_totals
 
 
-def error_by_segment(spark: SparkSession, data_dir: str, lam: float = LAM) -> DataFrame:
+def evaluate_stored_models(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    lam: float = LAM,
+    splits_dir: str | None = None,
+    model_dir: str | None = None,
+    train_model_dir: str | None = None,
+) -> DataFrame:
+    """Judge the stored models of the train set and of the development set on every stored split.
+
+    The gap between a model's own rows and the others shows overfitting, and that between the models what the refit
+    gains. Whatever is not given as a folder is first stored, under ``splits`` and ``models``.
+    """
+    tables = Tables(spark, data_dir, splits_dir)
+    given = dict(zip(FITTING_SETS, (train_model_dir, model_dir)))
+    out = tables.output(out_dir, "evaluate_stored_models", "ratings", "movies", lam=lam)
+    splits = splits_of(tables) if splits_dir else store_splits(tables.ratings, out / "splits")
+    scorable = "year_effect IS NOT NULL"
+
+    def judge(name: str) -> list[tuple]:
+        if given[name]:
+            model = BiasModel.load(Folder(spark, given[name]))
+        else:
+            model = split_model(lambda: splits, name, tables.movies(), out, lam)
+        errors = (without_noise(rmse_sql(prediction, scorable)) for prediction in ("prediction", double_sql(model.mu)))
+        figures = F.struct(F.count("*"), F.expr(f"count_if(NOT {scorable})"), *errors)
+        found = dict(model.predict(splits.labelled()).groupBy("split_name").agg(figures).collect())
+        return [(name, split, *found.get(split, (0, 0, None, None))) for split in SPLIT_NAMES]
+
+    schema = "fitted_on STRING, split_name STRING, n BIGINT, n_unscored BIGINT, rmse DOUBLE, baseline_rmse DOUBLE"
+    return small_frame(spark, chain(*concurrently(spark, judge, FITTING_SETS)), schema)
+
+
+def error_by_segment(
+    spark: SparkSession, data_dir: str, lam: float = LAM, splits_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Break the final model's errors down by genres and by year, to find where it is weak or leans one way."""
     segments = "stack(3, 'genres', genres, 'year', CAST(rating_year AS STRING), 'all', 'all')"
     return (
-        _scored_validation(Tables(spark, data_dir), lam)
+        _scored_validation(Tables(spark, data_dir, splits_dir), lam, model_dir)
         .selectExpr(f"{segments} AS (segment_kind, segment)", "error")
         .groupBy("segment_kind", "segment")
         .agg(
@@ -45,9 +89,9 @@ def error_by_segment(spark: SparkSession, data_dir: str, lam: float = LAM) -> Da
     )
 
 
-def error_by_support(spark: SparkSession, data_dir: str, lam: float = LAM) -> DataFrame:
+def error_by_support(spark: SparkSession, data_dir: str, lam: float = LAM, splits_dir: str | None = None) -> DataFrame:
     """Compare the movie and user model with and without shrinkage, by how many ratings an effect rests on."""
-    holdout = hold_out(Tables(spark, data_dir).ratings())
+    holdout = holdout_of(Tables(spark, data_dir, splits_dir))
     plain, shrunk = Recipe.of(MOVIE_USER, 0), Recipe.of(MOVIE_USER, lam)
     fit = EffectFit(holdout.kept, [plain, shrunk])
     sides = ", ".join(f"'{side}', {fit.count_sql(plain, side)}" for side in MOVIE_USER)
@@ -63,18 +107,28 @@ def error_by_support(spark: SparkSession, data_dir: str, lam: float = LAM) -> Da
     )
 
 
-def largest_errors(spark: SparkSession, data_dir: str, lam: float = LAM, n_shown: int = 100) -> DataFrame:
+def largest_errors(
+    spark: SparkSession,
+    data_dir: str,
+    lam: float = LAM,
+    n_shown: int = 100,
+    splits_dir: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
     """List the validation ratings that the final model misses by most, with their titles."""
-    tables = Tables(spark, data_dir)
-    worst = top(_scored_validation(tables, lam), [for_ranking("abs(error)").desc(), "rating_id"], n_shown)
+    tables = Tables(spark, data_dir, splits_dir)
+    scored = _scored_validation(tables, lam, model_dir)
+    worst = top(scored, [for_ranking("abs(error)").desc(), "rating_id"], n_shown)
     titled = worst.join(tables.movies().select("movie_id", "title"), "movie_id", "left")
     return titled.select("place", "rating_id", "user_id", "movie_id", "title", "rating", "prediction", "error")
 
 
-def prediction_calibration(spark: SparkSession, data_dir: str, lam: float = LAM) -> DataFrame:
+def prediction_calibration(
+    spark: SparkSession, data_dir: str, lam: float = LAM, splits_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """For each half star that the final model predicts, show what was given and how often that was close."""
     return (
-        _scored_validation(Tables(spark, data_dir), lam)
+        _scored_validation(Tables(spark, data_dir, splits_dir), lam, model_dir)
         .withColumn("stars", F.expr("floor(2 * prediction + 0.5D) / 2"))
         .groupBy("stars")
         .agg(
@@ -86,9 +140,16 @@ def prediction_calibration(spark: SparkSession, data_dir: str, lam: float = LAM)
     )
 
 
-def ranking_quality(spark: SparkSession, data_dir: str, lam: float = LAM, depth: int = 10) -> DataFrame:
+def ranking_quality(
+    spark: SparkSession,
+    data_dir: str,
+    lam: float = LAM,
+    depth: int = 10,
+    splits_dir: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
     """Give each user with several validation ratings the NDCG of the final model's order of them."""
-    scored = _scored_validation(Tables(spark, data_dir), lam)
+    scored = _scored_validation(Tables(spark, data_dir, splits_dir), lam, model_dir)
     scored = checkpoint(scored.select("rating_id", "user_id", "rating", "prediction"))
 
     def gain(name: str, order: Order) -> DataFrame:
@@ -106,10 +167,17 @@ def ranking_quality(spark: SparkSession, data_dir: str, lam: float = LAM, depth:
 
 
 def bootstrap_rmse_interval(
-    spark: SparkSession, data_dir: str, lam: float = LAM, n_resamples: int = 200, confidence: float = 0.95
+    spark: SparkSession,
+    data_dir: str,
+    lam: float = LAM,
+    n_resamples: int = 200,
+    confidence: float = 0.95,
+    splits_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Put a confidence interval on the final model's validation error by resampling its predictions."""
-    return bootstrap_rmse(_scored_validation(Tables(spark, data_dir), lam), n_resamples, confidence)
+    scored = _scored_validation(Tables(spark, data_dir, splits_dir), lam, model_dir)
+    return bootstrap_rmse(scored, n_resamples, confidence)
 
 
 def cold_start_evaluation(spark: SparkSession, data_dir: str, lam: float = LAM) -> DataFrame:
@@ -182,7 +250,11 @@ def unusual_rating_days(
     return days.drop("squares").withColumn("z_score", z_score).where(unusual)
 
 
-def _scored_validation(tables: Tables, lam: float) -> DataFrame:
-    holdout = hold_out(tables.ratings())
-    scored = BiasModel.fit(holdout.kept, tables.movies(), lam=lam).predict(holdout.held)
+def _scored_validation(tables: Tables, lam: float, model_dir: str | None) -> DataFrame:
+    holdout = holdout_of(tables)
+    if model_dir:
+        model = BiasModel.load(Folder(tables.spark, model_dir))
+    else:
+        model = BiasModel.fit(holdout.kept, tables.movies(), lam=lam)
+    scored = model.predict(holdout.held)
     return scored.where("year_effect IS NOT NULL").selectExpr("*", "rating - prediction AS error")

@@ -4,6 +4,7 @@ from halfstar.plans.common_sql import (
     EVENTS,
     FOUR_EFFECTS,
     HOLDOUT,
+    SPLITS,
     TWO_EFFECTS,
     USABLE,
     denoised,
@@ -114,3 +115,22 @@ SELECT movie_id, {utc_date("ts")} AS rating_date, count(*) AS n, {denoised("avg(
        mean_error * sqrt(n) / nullif((SELECT {rmse("raw")} FROM scored), 0) AS z_score
 FROM scored GROUP BY 1, 2 HAVING n >= 3 AND abs(z_score) >= 2.5
 """
+
+
+def _scorable_rmse(prediction: str) -> str:
+    return denoised(f"sqrt(avg(pow(rating - {prediction}, 2)) FILTER (b_year IS NOT NULL))")
+
+
+_SPLIT_ERRORS = [
+    f"""
+SELECT '{model}' AS fitted_on, '{split}' AS split_name, count(*) AS n, count(*) - count(b_year) AS n_unscored,
+       {_scorable_rmse("prediction")} AS rmse, {_scorable_rmse("mu")} AS baseline_rmse
+FROM ({score(split, model=f"of_{model}")})"""
+    for model in ("train", "dev")
+    for split in ("train", "test", "validation")
+]
+
+EVALUATE_STORED_MODELS_SQL = f"""
+WITH {SPLITS}, {fit("train", model="of_train")}, {fit("dev", model="of_dev")}
+{" UNION ALL ".join(_SPLIT_ERRORS)}
+"""

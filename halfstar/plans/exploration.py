@@ -44,14 +44,14 @@ def movie_profile(spark: SparkSession, data_dir: str, minimum: int = MIN_MOVIE_R
     """List the most rated movies with their mean. ``minimum`` is scaled down for a small history."""
     tables = Tables(spark, data_dir)
     ratings = tables.ratings()
-    ranked = rank_supported(profile(ratings, ["movie_id"]), minimum, ratings.count(), [F.desc("n"), "movie_id"])
+    ranked = rank_supported(profile(ratings, ["movie_id"]), minimum, [F.desc("n"), "movie_id"])
     return ranked.join(tables.movies(), "movie_id", "left").select("movie_id", "title", "n", "avg_rating", "place")
 
 
 def user_profile(spark: SparkSession, data_dir: str, minimum: int = MIN_USER_RATINGS) -> DataFrame:
     """List the most active users with their mean and a band of two standard errors around it."""
     ratings = Tables(spark, data_dir).ratings()
-    return rank_supported(profile(ratings, ["user_id"]), minimum, ratings.count(), [F.desc("n"), "user_id"])
+    return rank_supported(profile(ratings, ["user_id"]), minimum, [F.desc("n"), "user_id"])
 
 
 def genre_profile(spark: SparkSession, data_dir: str, minimum: int = MIN_GENRES_RATINGS) -> DataFrame:
@@ -61,7 +61,7 @@ def genre_profile(spark: SparkSession, data_dir: str, minimum: int = MIN_GENRES_
     order = [for_ranking("avg_rating").desc(), F.asc_nulls_last("genres")]
     counts = ratings.groupBy("movie_id", "rating").agg(F.expr("count(*) AS copies"))
     groups = profile(catalogue(tables.movies(), "genres").attach(counts), ["genres"], copies="copies")
-    return rank_supported(groups, minimum, ratings.count(), order).select("place", "genres", *MEAN_WITH_BAND)
+    return rank_supported(groups, minimum, order).select("place", "genres", *MEAN_WITH_BAND)
 
 
 def year_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,10 @@
-"""Jobs that fit the additive model and show its effects and predictions."""
+"""Jobs that fit the additive model and show its effects and predictions.
+
+With ``splits_dir``, a job reads the splits that ``three_way_split`` stored there instead of splitting again.
+"""
 
 import logging
+from collections.abc import Callable
 from functools import cache
 from itertools import islice
 
@@ -19,13 +23,16 @@ from halfstar.operators.catalogue import catalogue
 from halfstar.operators.frames import aggregate, small_frame, union_all
 from halfstar.operators.partitions import concurrently
 from halfstar.operators.ranking import top
-from halfstar.operators.splits import hold_out, split_three_ways
+from halfstar.operators.splits import Splits
+from halfstar.plans.holdouts import holdout_of, splits_of
 from halfstar.sources.tables import Tables
 from halfstar.storage.folder import Folder
 from halfstar.storage.scratch import checkpoint, stash
 
 log = logging.getLogger(__name__)
 
+FITTING_SETS = ("train", "dev")
+
 # The unshrunk models side by side: the column of each, its effects, and whether it is clamped.
 BASELINES = {
     "p_mean": ((), False),
@@ -38,10 +45,10 @@ BASELINES = {
 }
 
 
-def plain_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def plain_effects(spark: SparkSession, data_dir: str, splits_dir: str | None = None) -> DataFrame:
     """List ``mu`` and the unshrunk movie, user, genres and year effects of the train set."""
-    tables = Tables(spark, data_dir)
-    return BiasModel.fit(split_three_ways(tables.ratings()).train, tables.movies(), lam=0).effect_rows()
+    tables = Tables(spark, data_dir, splits_dir)
+    return BiasModel.fit(splits_of(tables).train, tables.movies(), lam=0).effect_rows()
 
 
 def regularised_effects(
@@ -60,10 +67,10 @@ def served_model(tables: Tables, out: Folder, lam: float = LAM, model_dir: str |
     return BiasModel.stage(out / "model", lambda: BiasModel.fit(tables.ratings(), tables.movies(), lam=lam))
 
 
-def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_predictions(spark: SparkSession, data_dir: str, splits_dir: str | None = None) -> DataFrame:
     """Predict every test rating with each unshrunk model, from the plain mean up to all four effects."""
-    tables = Tables(spark, data_dir)
-    splits = split_three_ways(tables.ratings())
+    tables = Tables(spark, data_dir, splits_dir)
+    splits = splits_of(tables)
     fit = EffectFit(splits.train, [Recipe.of(effects, 0) for effects, _ in BASELINES.values()], tables.movies())
     predictions = (
         f"{fit.prediction_sql(recipe) if clamped else fit.raw_sql(recipe)} AS {column}"
@@ -72,15 +79,16 @@ def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.attach(splits.test).selectExpr("rating_id", "rating", *predictions)
 
 
-def baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_errors(spark: SparkSession, data_dir: str, splits_dir: str | None = None) -> DataFrame:
     """Give the test error of each column of :func:`baseline_predictions`, to show what every step gains."""
-    errors = baseline_predictions(spark, data_dir).selectExpr(*(f"{rmse_sql(p)} AS {p}" for p in BASELINES))
+    predictions = baseline_predictions(spark, data_dir, splits_dir)
+    errors = predictions.selectExpr(*(f"{rmse_sql(p)} AS {p}" for p in BASELINES))
     return errors.unpivot([], list(BASELINES), "prediction_name", "rmse")
 
 
-def out_of_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_range_counts(spark: SparkSession, data_dir: str, splits_dir: str | None = None) -> DataFrame:
     """Count the unshrunk movie and user predictions that leave the star scale, and what clamping gains."""
-    splits = split_three_ways(Tables(spark, data_dir).ratings())
+    splits = splits_of(Tables(spark, data_dir, splits_dir))
     scored = BiasModel.fit(splits.train, effects=MOVIE_USER, lam=0).predict(splits.test)
     return scored.selectExpr(
         "count(*) AS n",
@@ -91,17 +99,36 @@ def out_of_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def final_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, lam: float = LAM) -> DataFrame:
+def final_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lam: float = LAM, splits_dir: str | None = None
+) -> DataFrame:
     """Store the four-effect ``model`` of the development set, its validation ``predictions`` and their error."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, splits_dir)
     out = tables.output(out_dir, "final_model", "ratings", "movies", lam=lam)
-    holdout = cache(lambda: hold_out(tables.ratings()))
+    holdout = cache(lambda: holdout_of(tables))
     model = BiasModel.stage(out / "model", lambda: BiasModel.fit(holdout().kept, tables.movies(), lam=lam))
     predictions = (out / "predictions").stage(lambda: predict_ratings(model, holdout().held))
     report_error(predictions, out)
     return predictions
 
 
+def fit_split_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lam: float = LAM, splits_dir: str | None = None
+) -> DataFrame:
+    """Store a four-effect model of the train set and one of the development set, under ``models``, and list them."""
+    tables = Tables(spark, data_dir, splits_dir)
+    out = tables.output(out_dir, "fit_split_models", "ratings", "movies", lam=lam)
+    splits = cache(lambda: splits_of(tables))
+    models = {name: split_model(splits, name, tables.movies(), out, lam) for name in FITTING_SETS}
+    rows = [(name, model.n_train, model.mu) for name, model in models.items()]
+    return small_frame(spark, rows, "fitted_on STRING, n BIGINT, mu DOUBLE")
+
+
+def split_model(splits: Callable[[], Splits], name: str, movies: DataFrame, out: Folder, lam: float) -> BiasModel:
+    """The stored model of one of the ``FITTING_SETS``, fitted once."""
+    return BiasModel.stage(out / "models" / name, lambda: BiasModel.fit(getattr(splits(), name), movies, lam=lam))
+
+
 def predict_ratings(model: BiasModel, ratings: DataFrame, optional: tuple[str, ...] = ()) -> DataFrame:
     """The given and the predicted stars of some ratings, in the form in which they are stored."""
     return model.predict(ratings, optional).select("rating_id", "user_id", "movie_id", "rating", "prediction")
@@ -121,14 +148,16 @@ def report_error(predictions: DataFrame, out: Folder) -> tuple[int, float | None
     return figures["n"], figures["rmse"]
 
 
-def final_model_as_written(spark: SparkSession, data_dir: str, lam: float = LAM, n_shown: int = 50) -> DataFrame:
+def final_model_as_written(
+    spark: SparkSession, data_dir: str, lam: float = LAM, n_shown: int = 50, splits_dir: str | None = None
+) -> DataFrame:
     """Show the first validation predictions, and the error, when the genres effect learns from train alone.
 
     ``mu`` and the other effects use train and test together. The variant is kept so that results which were
     obtained this way can be reproduced; :func:`final_model` uses all development rows throughout.
     """
-    tables = Tables(spark, data_dir)
-    splits = split_three_ways(tables.ratings())
+    tables = Tables(spark, data_dir, splits_dir)
+    splits = splits_of(tables)
     recipe = Recipe.of(ALL_EFFECTS, lam).changing("genres", rows="split_name = 'train'")
     fit = EffectFit(splits.labelled(["train", "test"]), [recipe], tables.movies())
     scored = checkpoint(predict_ratings(BiasModel.from_fit(fit, recipe), splits.validation))
@@ -154,11 +183,13 @@ def incremental_model_refresh(
     return both.selectExpr("effect_name", "group_value", "n", "old_effect", "effect AS new_effect")
 
 
-def backfit_rounds(spark: SparkSession, data_dir: str, n_cycles: int = 5, lam: float = LAM) -> DataFrame:
+def backfit_rounds(
+    spark: SparkSession, data_dir: str, n_cycles: int = 5, lam: float = LAM, splits_dir: str | None = None
+) -> DataFrame:
     """Show the train and test error after each cycle of refitting every effect against the other three."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, splits_dir)
     names = ["train", "test"]
-    dev = stash(catalogue(tables.movies(), "genres").attach(split_three_ways(tables.ratings()).labelled(names)))
+    dev = stash(catalogue(tables.movies(), "genres").attach(splits_of(tables).labelled(names)))
     models = islice(backfit(dev.where("split_name = 'train'"), lam), n_cycles)
     measures = [rmse_sql("prediction", f"split_name = '{name}'") for name in names]
     errors = concurrently(spark, lambda model: aggregate(model.predict(dev), measures), models)

@@ -1,7 +1,8 @@
 """Jobs that set ratings aside for tuning and evaluation, and describe what is left to work with."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,11 @@ from halfstar.operators.catalogue import catalogue
 from halfstar.operators.frames import union_all
 from halfstar.operators.partitions import concurrently
 from halfstar.operators.profiles import profile, scaled_minimum
-from halfstar.operators.splits import SPLIT_NAMES, Splits, hold_out, split_three_ways, stratified_draw
+from halfstar.operators.splits import SPLIT_NAMES, Holdout, Splits, hold_out, split_three_ways, stratified_draw
 from halfstar.operators.summary import numeric_summary, text_summary
 from halfstar.sources.tables import RATING_FIELDS, Tables
 from halfstar.storage.folder import Folder
-from halfstar.storage.scratch import stash
+from halfstar.storage.scratch import checkpoint_with_totals, free_scratch, stash
 
 # The sections of the exploration report: the column that each groups by and the ratings that a group needs.
 REPORT_SECTIONS = {
@@ -28,6 +29,22 @@ REPORT_SECTIONS = {
 }
 
 
+def splits_of(tables: Tables) -> Splits:
+    """The three splits: those that :func:`three_way_split` stored in the tables' ``splits_dir``, or else new ones."""
+    if not tables.splits_dir:
+        return split_three_ways(tables.ratings())
+    return Splits(*(_stored_ratings(tables, name) for name in SPLIT_NAMES))
+
+
+def holdout_of(tables: Tables) -> Holdout:
+    """The development and validation sets, which :func:`warm_holdout` or :func:`three_way_split` may have stored."""
+    if not tables.splits_dir:
+        return hold_out(tables.ratings())
+    has_dev = (Folder(tables.spark, tables.splits_dir) / "dev").exists()
+    dev = _stored_ratings(tables, "dev") if has_dev else splits_of(tables).dev
+    return Holdout(dev, _stored_ratings(tables, "validation"))
+
+
 def stratified_split(
     spark: SparkSession, data_dir: str, share: Fraction | float = VALIDATION_SHARE, seed: int = VALIDATION_SEED
 ) -> DataFrame:
@@ -39,14 +56,13 @@ def warm_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Store a ``dev`` set, and a ``validation`` tenth whose users and movies all occur in it."""
     tables = Tables(spark, data_dir)
     out = tables.output(out_dir, "warm_holdout", "ratings", "movies")
-    holdout, movies = hold_out(tables.ratings()), catalogue(tables.movies())
-    sets = {"dev": holdout.kept, "validation": holdout.held.withColumn("moved_back", F.lit(False))}
-
-    def store(name: str) -> DataFrame:
-        stored = (out / name).save(movies.attach(sets[name]))
-        return stored.select("rating_id", F.lit(name).alias("split_name"), "moved_back", "genres")
-
-    return union_all(concurrently(spark, store, sets))
+    names = ("dev", "validation")
+    if not all((out / name).exists() for name in names):
+        holdout, movies = hold_out(tables.ratings()), catalogue(tables.movies())
+        sets = {"dev": holdout.kept, "validation": holdout.held.withColumn("moved_back", F.lit(False))}
+        _store_and_free({name: movies.attach(rows) for name, rows in sets.items()}, out, holdout.scratch)
+    stored = union_all((out / name).read_table().withColumn("split_name", F.lit(name)) for name in names)
+    return stored.select("rating_id", "split_name", "moved_back", "genres")
 
 
 def three_way_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,38 +76,65 @@ def store_splits(ratings: Callable[[], DataFrame], out: Folder) -> Splits:
     """The three stored splits. The ratings are read and split only if one of the tables is missing."""
     if not all((out / name).exists() for name in SPLIT_NAMES):
         splits = split_three_ways(ratings())
-        concurrently(out.spark, lambda name: (out / name).save(getattr(splits, name)), SPLIT_NAMES)
+        _store_and_free({name: getattr(splits, name) for name in SPLIT_NAMES}, out, splits.scratch)
     return Splits(*((out / name).read_table() for name in SPLIT_NAMES))
 
 
-def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_audit(spark: SparkSession, data_dir: str, splits_dir: str | None = None) -> DataFrame:
     """Check the three splits for balance, for keys that their fitting rows lack, and for leaked pairs."""
-    return audit_splits(split_three_ways(Tables(spark, data_dir).ratings()))
+    return audit_splits(splits_of(Tables(spark, data_dir, splits_dir)))
 
 
-def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def exploration_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, splits_dir: str | None = None
+) -> DataFrame:
     """Store a column summary and five profiles of the development set, and return the profiles as one table."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, splits_dir)
     out = tables.output(out_dir, "exploration_report", "ratings", "movies")
-    return store_exploration(stash(catalogue(tables.movies()).attach(hold_out(tables.ratings()).kept)), out)
+    return store_exploration(lambda: stash(catalogue(tables.movies()).attach(holdout_of(tables).kept)), out)
 
 
-def store_exploration(ratings: DataFrame, out: Folder) -> DataFrame:
-    """Publish ``summary`` and a ``<section>_profile`` per section, for ratings with title and genres."""
-    n_ratings = ratings.count()
+def store_exploration(titled_ratings: Callable[[], DataFrame], out: Folder) -> DataFrame:
+    """Publish ``summary`` and a ``<section>_profile`` per section. The ratings are read only if one is missing."""
+    ratings = cache(titled_ratings)
 
     def summarise() -> DataFrame:
-        return numeric_summary(ratings, RATING_FIELDS).unionByName(text_summary(ratings, ["title", "genres"]))
+        return numeric_summary(ratings(), RATING_FIELDS).unionByName(text_summary(ratings(), ["title", "genres"]))
 
-    def store_section(section: str) -> DataFrame:
+    if not all((out / f"{section}_profile").exists() for section in REPORT_SECTIONS):
+        _store_profiles(ratings(), out)
+    (out / "summary").stage(summarise)
+    return union_all(
+        (out / f"{section}_profile")
+        .read_table()
+        .selectExpr(f"'{section}' AS section", f"CAST({key} AS STRING) AS group_value", "n", "avg_rating", "se_rating")
+        for section, (key, _) in REPORT_SECTIONS.items()
+    )
+
+
+def _store_profiles(ratings: DataFrame, out: Folder) -> None:
+    """The sections with few groups, and the number of ratings, all come from one small table of counts."""
+    cells = ratings.groupBy("rating", "genres", "rating_year").agg(F.count("*").alias("copies"))
+    cells, totals = checkpoint_with_totals(cells, n=F.expr("coalesce(sum(copies), 0)"))
+
+    def store(section: str) -> None:
         key, minimum = REPORT_SECTIONS[section]
-        groups = profile(ratings, [key]).where(f"n >= {scaled_minimum(minimum, n_ratings)}")
+        groups = profile(cells, [key], copies="copies") if key in cells.columns else profile(ratings, [key])
+        groups = groups.where(f"n >= {scaled_minimum(minimum, totals['n'])}")
         if section == "movie":
             titles = ratings.select(key, "title").distinct().groupBy(key).agg(F.expr("min(title) AS title"))
             groups = groups.join(titles, key)
-        stored = (out / f"{section}_profile").save(groups)
-        group = [f"'{section}' AS section", f"CAST({key} AS STRING) AS group_value"]
-        return stored.selectExpr(*group, "n", "avg_rating", "se_rating")
+        (out / f"{section}_profile").save(groups)
 
-    (out / "summary").stage(summarise)
-    return union_all(concurrently(out.spark, store_section, REPORT_SECTIONS))
+    concurrently(out.spark, store, REPORT_SECTIONS)
+
+
+def _stored_ratings(tables: Tables, name: str) -> DataFrame:
+    stored = (Folder(tables.spark, tables.splits_dir) / name).read_table()
+    return stored.select("rating_id", *RATING_FIELDS, "rating_year")
+
+
+def _store_and_free(parts: Mapping[str, DataFrame], out: Folder, scratch: Sequence[str]) -> None:
+    concurrently(out.spark, lambda name: (out / name).save(parts[name]), parts)
+    for path in scratch:
+        free_scratch(out.spark, path)

@@ -7,12 +7,12 @@ from halfstar.defaults import LAM
 from halfstar.functions.catalogue import genre_labels
 from halfstar.functions.numbers import ROOT_NOISE, for_ranking, standard_error, without_noise
 from halfstar.models.bias import BiasModel
-from halfstar.models.recommend import N_RECOMMENDATIONS, best_unrated, popular_unrated
+from halfstar.models.recommend import N_RECOMMENDATIONS, best_unrated, list_hits, popular_unrated
 from halfstar.operators.frames import union_all
 from halfstar.operators.profiles import BAND_ERRORS, shrunk_means
 from halfstar.operators.ranking import top, top_per_group
 from halfstar.plans.fitting import served_model
-from halfstar.sources.tables import Tables
+from halfstar.sources.tables import Tables, usable
 
 
 def score_requested_pairs(
@@ -69,6 +69,16 @@ def recommendation_exposure(
     )
 
 
+def recommendation_hit_rate(
+    spark: SparkSession, data_dir: str, lam: float = LAM, k: int = N_RECOMMENDATIONS, liked_stars: float = 4.0
+) -> DataFrame:
+    """Judge the recommendations by the movies that users went on to like, beside simply offering the most rated."""
+    tables = Tables(spark, data_dir)
+    ratings, movies = tables.ratings(), tables.movies()
+    liked = usable(tables.read("rating_feed")).where(F.col("rating") >= liked_stars)
+    return list_hits(BiasModel.fit(ratings, movies, lam=lam), ratings, movies, liked, k)
+
+
 def best_and_worst_movies(spark: SparkSession, data_dir: str, lam: float = LAM, k: int = 10) -> DataFrame:
     """List the best and worst movies by plain and by shrunken mean. Barely rated ones fill the plain lists."""
     tables = Tables(spark, data_dir)

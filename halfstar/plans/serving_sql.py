@@ -1,6 +1,7 @@
 """What the serving jobs return, in DuckDB SQL."""
 
 from halfstar.plans.common_sql import (
+    EVENTS,
     FOUR_EFFECTS,
     IS_USABLE,
     MOVIE_LABELS,
@@ -52,6 +53,26 @@ SELECT movie_id, count(*) AS n_users,
 FROM ({RECOMMEND_UNRATED_MOVIES_SQL}) GROUP BY movie_id
 """
 
+RECOMMENDATION_HIT_RATE_SQL = f"""
+WITH {USABLE}, {EVENTS}, {fit("usable")}, {_CANDIDATES},
+liked AS (
+    SELECT DISTINCT user_id, movie_id
+    FROM feed SEMI JOIN model_user USING (user_id) SEMI JOIN candidates USING (movie_id)
+    ANTI JOIN usable USING (user_id, movie_id) WHERE rating >= 4),
+judged AS (SELECT user_id, count(*) AS n_liked FROM liked GROUP BY user_id),
+names AS (SELECT unnest(['model', 'most_rated']) AS list_name),
+lists AS (
+    SELECT list_name, user_id, movie_id
+    FROM (FROM names, judged, ({score("candidates", ("movie", "genres"))})) ANTI JOIN usable USING (user_id, movie_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY list_name, user_id
+        ORDER BY IF(list_name = 'model', round(b_movie + b_genres, 9), n) DESC, movie_id) <= 10),
+hits AS (SELECT list_name, user_id, count(*) AS n FROM lists JOIN liked USING (user_id, movie_id) GROUP BY ALL)
+SELECT list_name, count(user_id) AS n_users, coalesce(sum(n), 0)::BIGINT AS n_hits,
+       count(n) / nullif(count(user_id), 0) AS hit_rate, avg(coalesce(n, 0) / n_liked) AS mean_recall
+FROM names LEFT JOIN judged ON true LEFT JOIN hits USING (list_name, user_id) GROUP BY list_name
+"""
+
 _MEANS = f"""{USABLE},
 means AS (
     SELECT movie_id, title, count(*) AS n, avg(rating) AS avg_rating,

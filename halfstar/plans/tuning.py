@@ -1,37 +1,49 @@
-"""Jobs that compare additive models and choose their shrinkage."""
+"""Jobs that compare additive models and choose their shrinkage.
+
+With ``splits_dir``, a job reads the splits that ``three_way_split`` stored there instead of splitting again.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.defaults import LAM, LAM_GRID
+from halfstar.models.drift import DRIFT_LAMS, drift_gains
 from halfstar.models.effects import ALL_EFFECTS, MOVIE_USER
 from halfstar.models.selection import ablate, compare_models, cross_validate, leaderboard, sweep, sweep_separately
 from halfstar.models.trials import errors_by_training_size
-from halfstar.operators.splits import split_three_ways
+from halfstar.plans.holdouts import splits_of
 from halfstar.sources.tables import Tables
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, lams: Sequence[float] = LAM_GRID) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, lams: Sequence[float] = LAM_GRID, splits_dir: str | None = None
+) -> DataFrame:
     """Compare eight models by test error, from the plain mean to four effects with tuned shrinkage."""
-    tables = Tables(spark, data_dir)
-    splits = split_three_ways(tables.ratings())
+    tables = Tables(spark, data_dir, splits_dir)
+    splits = splits_of(tables)
     return leaderboard(compare_models(splits.train, splits.test, tables.movies(), lams))
 
 
-def sweep_full(spark: SparkSession, data_dir: str, lams: Sequence[float] = LAM_GRID) -> DataFrame:
+def sweep_full(
+    spark: SparkSession, data_dir: str, lams: Sequence[float] = LAM_GRID, splits_dir: str | None = None
+) -> DataFrame:
     """Trace the test error of the four-effect model over the shrinkage values, and mark the best."""
-    return _sweep(Tables(spark, data_dir), ALL_EFFECTS, lams)
+    return _sweep(Tables(spark, data_dir, splits_dir), ALL_EFFECTS, lams)
 
 
-def sweep_movie_user(spark: SparkSession, data_dir: str, lams: Sequence[float] = LAM_GRID) -> DataFrame:
+def sweep_movie_user(
+    spark: SparkSession, data_dir: str, lams: Sequence[float] = LAM_GRID, splits_dir: str | None = None
+) -> DataFrame:
     """Trace the test error of the movie and user model over the shrinkage values, and mark the best."""
-    return _sweep(Tables(spark, data_dir), MOVIE_USER, lams)
+    return _sweep(Tables(spark, data_dir, splits_dir), MOVIE_USER, lams)
 
 
-def sweep_movie_user_year(spark: SparkSession, data_dir: str, lams: Sequence[float] = LAM_GRID) -> DataFrame:
+def sweep_movie_user_year(
+    spark: SparkSession, data_dir: str, lams: Sequence[float] = LAM_GRID, splits_dir: str | None = None
+) -> DataFrame:
     """Trace the test error of the movie, user and year model, which needs no catalogue."""
-    return _sweep(Tables(spark, data_dir), (*MOVIE_USER, "year"), lams)
+    return _sweep(Tables(spark, data_dir, splits_dir), (*MOVIE_USER, "year"), lams)
 
 
 def cross_validated_lambda(
@@ -41,25 +53,40 @@ def cross_validated_lambda(
     return cross_validate(Tables(spark, data_dir).ratings(), n_folds, lams)
 
 
-def per_effect_lambda_grid(spark: SparkSession, data_dir: str, lams: Sequence[float] = range(11)) -> DataFrame:
+def per_effect_lambda_grid(
+    spark: SparkSession, data_dir: str, lams: Sequence[float] = range(11), splits_dir: str | None = None
+) -> DataFrame:
     """Try every pair of a movie shrinkage and a user shrinkage, and mark the best."""
-    splits = split_three_ways(Tables(spark, data_dir).ratings())
+    splits = splits_of(Tables(spark, data_dir, splits_dir))
     return sweep_separately(splits.train, splits.test, lams)
 
 
-def effect_ablation(spark: SparkSession, data_dir: str, lam: float = LAM) -> DataFrame:
+def effect_ablation(spark: SparkSession, data_dir: str, lam: float = LAM, splits_dir: str | None = None) -> DataFrame:
     """Measure what each effect is worth by refitting without it, with the standard error of the loss."""
-    tables = Tables(spark, data_dir)
-    splits = split_three_ways(tables.ratings())
+    tables = Tables(spark, data_dir, splits_dir)
+    splits = splits_of(tables)
     return ablate(splits.train, splits.test, tables.movies(), lam)
 
 
-def learning_curve(spark: SparkSession, data_dir: str, lam: float = LAM) -> DataFrame:
+def learning_curve(spark: SparkSession, data_dir: str, lam: float = LAM, splits_dir: str | None = None) -> DataFrame:
     """Show how the movie and user model's test error falls from a tenth of the train set to all of it."""
-    splits = split_three_ways(Tables(spark, data_dir).ratings())
+    splits = splits_of(Tables(spark, data_dir, splits_dir))
     return errors_by_training_size(splits.train, splits.test, lam)
 
 
+def time_varying_effects(
+    spark: SparkSession,
+    data_dir: str,
+    lam: float = LAM,
+    drift_lams: Sequence[float] = DRIFT_LAMS,
+    splits_dir: str | None = None,
+) -> DataFrame:
+    """Show what it gains on the test set to let each movie's effect, each user's, or both drift from year to year."""
+    tables = Tables(spark, data_dir, splits_dir)
+    splits = splits_of(tables)
+    return drift_gains(splits.train, splits.test, tables.movies(), lam, drift_lams)
+
+
 def _sweep(tables: Tables, effects: Sequence[str], lams: Sequence[float]) -> DataFrame:
-    splits = split_three_ways(tables.ratings())
+    splits = splits_of(tables)
     return sweep(splits.train, splits.test, effects, tables.movies() if "genres" in effects else None, lams)

@@ -89,3 +89,28 @@ errors AS (
 SELECT tenths, coalesce(n, 0) AS n_train, coalesce(n_cold, 0) AS n_cold, rmse
 FROM sizes LEFT JOIN model_mu USING (tenths) LEFT JOIN errors USING (tenths)
 """
+
+TIME_VARYING_EFFECTS_SQL = f"""
+WITH {SPLITS}, {fit("train")},
+grid AS (
+    FROM (SELECT unnest(['movie', 'user', 'both']) AS drift_kind),
+         (SELECT unnest([4.5, 45, 450])::DOUBLE AS drift_lam)),
+fitted AS (FROM ({score("train")}), grid),
+movie_drifts AS (
+    SELECT drift_kind, drift_lam, movie_id, rating_year, sum(rating - raw) / (count(*) + drift_lam) AS by_movie
+    FROM fitted WHERE drift_kind <> 'user' GROUP BY 1, 2, 3, 4),
+user_drifts AS (
+    SELECT drift_kind, drift_lam, user_id, rating_year,
+           sum(rating - raw - coalesce(by_movie, 0)) / (count(*) + drift_lam) AS by_user
+    FROM fitted NATURAL LEFT JOIN movie_drifts WHERE drift_kind <> 'movie' GROUP BY 1, 2, 3, 4),
+drifted AS (
+    SELECT *, {clamp("raw + coalesce(by_movie, 0) + coalesce(by_user, 0)")} AS with_drift
+    FROM grid LEFT JOIN (FROM ({score("test")}) WHERE raw IS NOT NULL) ON true
+    NATURAL LEFT JOIN movie_drifts NATURAL LEFT JOIN user_drifts),
+errors AS (
+    SELECT drift_kind, drift_lam, count(raw) AS n, {rmse()} AS shared, {rmse("with_drift")} AS own
+    FROM drifted GROUP BY 1, 2)
+SELECT drift_kind, drift_lam, n, {denoised("shared")} AS shared_rmse, {denoised("own")} AS rmse,
+       {denoised("shared - own")} AS gain
+FROM errors
+"""

@@ -30,10 +30,11 @@ def usable(ratings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The input tables under one folder."""
+    """The input tables under one folder, and the folder where an earlier job has split their ratings, if any."""
 
     spark: SparkSession
     data_dir: str
+    splits_dir: str | None = None
 
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
@@ -65,4 +66,5 @@ class Tables:
 
     def output(self, out_dir: str | None, job: str, *reads: str, **settings: object) -> Folder:
         """The output folder of a job whose results hold only while the tables that it reads stay the same."""
-        return job_folder(self.spark, out_dir, job, [self.path(table) for table in reads], **settings)
+        paths = [self.splits_dir if self.splits_dir and table == "ratings" else self.path(table) for table in reads]
+        return job_folder(self.spark, out_dir, job, paths, **settings)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_ID = uuid.uuid4().hex
+_written_paths: set[str] = set()
 _stashed_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -45,9 +46,17 @@ def write_scratch(frame: DataFrame) -> str:
     """Write a frame as Parquet to a new scratch path, and return the path."""
     path = scratch_path(frame.sparkSession)
     frame.write.parquet(path)
+    _written_paths.add(path)
     return path
 
 
+def free_scratch(spark: SparkSession, path: str) -> None:
+    """Remove what :func:`write_scratch` wrote in this run. Any other path is refused."""
+    _written_paths.remove(path)
+    file_system, location = hadoop_path(spark, path)
+    file_system.delete(location, True)
+
+
 def stash(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Cut lineage through Parquet: for large tables whose readers each want only some columns."""
     path = write_scratch(frame)
@@ -58,8 +67,7 @@ def stash(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
 
 def discard(stashed: DataFrame) -> None:
     """Free the files behind a frame that :func:`stash` returned in this run. Any other frame is refused."""
-    file_system, location = hadoop_path(stashed.sparkSession, _stashed_paths.pop(stashed))
-    file_system.delete(location, True)
+    free_scratch(stashed.sparkSession, _stashed_paths.pop(stashed))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -64,7 +64,9 @@ SQL_OF = {
     tuning.per_effect_lambda_grid: tuning_sql.PER_EFFECT_LAMBDA_GRID_SQL,
     tuning.effect_ablation: tuning_sql.EFFECT_ABLATION_SQL,
     tuning.learning_curve: tuning_sql.LEARNING_CURVE_SQL,
+    tuning.time_varying_effects: tuning_sql.TIME_VARYING_EFFECTS_SQL,
     end_to_end.tune_and_refit: end_to_end_sql.TUNE_AND_REFIT_SQL,
+    evaluation.evaluate_stored_models: evaluation_sql.EVALUATE_STORED_MODELS_SQL,
     evaluation.error_by_segment: evaluation_sql.ERROR_BY_SEGMENT_SQL,
     evaluation.error_by_support: evaluation_sql.ERROR_BY_SUPPORT_SQL,
     evaluation.largest_errors: evaluation_sql.LARGEST_ERRORS_SQL,
@@ -79,6 +81,7 @@ SQL_OF = {
     serving.predict_unrated_pairs: serving_sql.PREDICT_UNRATED_PAIRS_SQL,
     serving.recommend_unrated_movies: serving_sql.RECOMMEND_UNRATED_MOVIES_SQL,
     serving.recommendation_exposure: serving_sql.RECOMMENDATION_EXPOSURE_SQL,
+    serving.recommendation_hit_rate: serving_sql.RECOMMENDATION_HIT_RATE_SQL,
     serving.best_and_worst_movies: serving_sql.BEST_AND_WORST_MOVIES_SQL,
     serving.top_movies_per_genre: serving_sql.TOP_MOVIES_PER_GENRE_SQL,
     serving.harsh_and_lenient_users: serving_sql.HARSH_AND_LENIENT_USERS_SQL,
