@@ -13,7 +13,7 @@ pytest.register_assert_rewrite("tests.support.compare")
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
-    parser.addoption("--exhaustive", action="store_true", help="run every job without broadcasts and on empty tables")
+    parser.addoption("--exhaustive", action="store_true", help="run every job on empty tables")
 
 
 @pytest.fixture(scope="session")

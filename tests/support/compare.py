@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -39,6 +40,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert left.equals(right), f"{name} differs"
 
 
+def assert_same_values(actual: pa.Table, expected: pd.DataFrame) -> None:
+    """:func:`assert_same_rows` for a pandas frame, which has its own types and may have more columns."""
+    columns = (pa.array(expected[field.name], from_pandas=True).cast(field.type) for field in actual.schema)
+    assert_same_rows(actual, pa.table(list(columns), names=actual.column_names))
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     return [tuple(row.values()) for row in _sorted(frame).to_pylist()]
