@@ -6,6 +6,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from fractions import Fraction
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -44,20 +45,20 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the functions that start with a session and an input folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="halfstar", description="Rating analytics on Apache Spark.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="halfstar", description="Run one job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -67,13 +68,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    arguments = vars(build_parser(modules).parse_args(argv))
     name, result_dir, n_shown = (arguments.pop(key) for key in ("job", "result", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
 
-    result = all_jobs()[name](build_session(f"halfstar {name}"), **arguments)
+    result = all_jobs(modules)[name](build_session(f"halfstar {name}"), **arguments)
     if result_dir:
         result.write.parquet(result_dir)
     else:
