@@ -46,12 +46,14 @@ JOB_MODULES = (
 
 
 def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the functions that start with a session and an input folder."""
+    """Every job by name: the modules' own functions that start with a session and an input folder."""
     return {
         name: function
         for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
