@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.operators.partitions import spread
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, text, lang, source`` and any further columns."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    return spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
