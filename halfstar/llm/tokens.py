@@ -2,9 +2,8 @@
 
 import json
 import os
-import re
 from collections.abc import Iterable, Sequence
-from itertools import batched, chain, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,16 +13,13 @@ from tokenizers import Tokenizer
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# The cache starts afresh beyond this, counting what Python needs for each entry besides its bytes.
-CACHE_BYTES = 128 << 20
-ENTRY_BYTES = 130
+# The cache starts afresh beyond this.
+CACHE_BYTES = 48 << 20
 
 WORDS_PER_CALL = 50
 
-# A space before the first byte of a UTF-8 character that cannot be white space.
-LEADING_SPACE = re.compile(rb" [\x21-\x7E\xC3-\xE0\xE4-\xF4]")
-
-STARTS_VISIBLE = np.array([bool(LEADING_SPACE.match(bytes([ord(" "), byte]))) for byte in range(256)])
+# The first bytes of the UTF-8 characters that cannot be white space.
+STARTS_VISIBLE = np.array([0x21 <= byte <= 0x7E or 0xC3 <= byte <= 0xE0 or byte >= 0xE4 for byte in range(256)])
 IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 IS_STOP = np.array([byte in b".,;:!?" for byte in range(256)])
 
@@ -60,8 +56,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = by_words
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes = 0
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
         # A byte-level vocabulary spells each byte with one character, but added tokens are spelled as they are.
         sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
@@ -77,30 +72,33 @@ class Encoder:
         cuts = _cuts(data)
         cuts[text_offsets] = True
         offsets = np.flatnonzero(cuts)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
-        distinct_ids = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        _, id_offsets, ids = pa.array(distinct_ids, pa.large_binary()).take(words.indices).buffers()
-        return _split(ids.to_pybytes(), np.frombuffer(id_offsets, np.int64)[np.searchsorted(offsets, text_offsets)])
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._cache_bytes > CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        found = list(map(self._cache.get, words))
-        missing = [word for word, ids in zip(words, found) if ids is None]
-        spaced = list(filter(LEADING_SPACE.match, missing))
-        new = dict(zip(spaced, self._encode_spaced(spaced)))
-        new |= {word: self._ids([word]).tobytes() for word in missing if word not in new}
-        self._cache |= new
-        self._cache_bytes += ENTRY_BYTES * len(new) + sum(map(len, chain(new, new.values())))
-        return [new[word] if ids is None else ids for word, ids in zip(words, found)]
-
-    def _encode_spaced(self, words: list[bytes]) -> list[bytes]:
+        ids, id_offsets = _contents(self._look_up(_binary(data, offsets)))
+        return [ids[start:end] for start, end in pairwise(id_offsets[np.searchsorted(offsets, text_offsets)])]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. In a dictionary that starts with the known words, the new ones come last."""
+        if self._known_words.nbytes + self._known_ids.nbytes > CACHE_BYTES:
+            self._known_words = self._known_ids = words[:0]
+        n_known = len(self._known_words)
+        numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        self._known_words = numbered.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(numbered.dictionary[n_known:])])
+        return self._known_ids.take(numbered.indices[n_known:])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        data, offsets = _contents(words)
+        byte, starts = np.frombuffer(data + b" ", np.uint8), offsets[:-1]
+        is_spaced = (byte[starts] == ord(" ")) & STARTS_VISIBLE[byte[starts + 1]] & (np.diff(offsets) > 1)
+        others = pa.array([self._ids([word]).tobytes() for word in words.filter(~is_spaced).to_pylist()], words.type)
+        ids = pa.concat_arrays([others, self._encode_spaced(words.filter(is_spaced))])
+        return ids.take(np.where(is_spaced, len(others) + np.cumsum(is_spaced), np.cumsum(~is_spaced)) - 1)
+
+    def _encode_spaced(self, words: pa.Array) -> pa.Array:
         """Words led by a space can share a call, and the sizes of the tokens tell where each word's ids end."""
-        ids = self._ids(map(b"".join, batched(words, WORDS_PER_CALL)))
+        data, offsets = _contents(words)
+        ids = self._ids(data[start:end] for start, end in pairwise([*offsets[:-1:WORDS_PER_CALL], offsets[-1]]))
         token_offsets = np.concatenate([[0], np.cumsum(self._token_bytes[ids])])
-        first_tokens = np.searchsorted(token_offsets, np.cumsum([0, *map(len, words)]))
-        return _split(ids.tobytes(), first_tokens * ID_TYPE.itemsize)
+        return _binary(ids.tobytes(), np.searchsorted(token_offsets, offsets) * ID_TYPE.itemsize)
 
     def _ids(self, texts: Iterable[bytes]) -> np.ndarray:
         encode = self._tokenizer.encode_batch_fast
@@ -108,8 +106,14 @@ class Encoder:
         return np.fromiter(chain.from_iterable(each), ID_TYPE)
 
 
-def _split(data: bytes, offsets: np.ndarray) -> list[bytes]:
-    return [data[start:end] for start, end in pairwise(offsets.tolist())]
+def _binary(data: bytes, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _contents(values: pa.Array) -> tuple[bytes, np.ndarray]:
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    return data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
 
 
 def _cuts(data: bytes) -> np.ndarray:
