@@ -30,16 +30,22 @@ SKEW_PROBE_SHARE = 0.01
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The largest table, in measured bytes, that may be broadcast; -1 where the session forbids it."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    """The largest table, in measured bytes, that may be broadcast; -1 where the session forbids it.
+
+    A session that sets Spark's own threshold, and none for this package, is held to that.
+    """
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if threshold < 0:
         return -1
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    is_chosen = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None
+    return int(spark.conf.get(BROADCAST_SETTING, str(threshold if is_chosen else DEFAULT_BROADCAST_BYTES)))
 
 
 class BusyKeys:
     """The busiest values of a key. They steer where rows go, never the result, and are found when first needed."""
 
-    def __init__(self, counts: Callable[[], DataFrame]):
+    def __init__(self, counts: Callable[[], DataFrame] | None = None):
+        """``counts`` gives the ``key`` hashes with their ``count``. Without it, no key is busy."""
         self._counts = counts
 
     @classmethod
@@ -50,7 +56,7 @@ class BusyKeys:
     @cached_property
     def hashes(self) -> str:
         """Their hashes as a SQL list."""
-        busiest = self._counts().orderBy(F.desc("count")).limit(SALTED_KEYS).collect()
+        busiest = self._counts().orderBy(F.desc("count")).limit(SALTED_KEYS).collect() if self._counts else []
         return ", ".join(f"{row.key}L" for row in busiest) or "NULL"
 
 

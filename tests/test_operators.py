@@ -39,10 +39,11 @@ def test_a_lookup_matches_null_with_null(spark, either_join):
     assert rows_of(table.unmatched(rows)) == [("b",)]
 
 
-def test_a_lookup_is_broadcast_only_below_its_measured_size(spark):
+@pytest.mark.parametrize("setting", [BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold"])
+def test_a_lookup_is_broadcast_only_below_its_measured_size(spark, setting):
     rows = spark.range(100)
     short, long = (Lookup.build(rows.selectExpr("id", f"repeat('x', {n}) AS text"), "id") for n in (1, 10_000))
-    with settings(spark, {BROADCAST_SETTING: "100000"}):
+    with settings(spark, {setting: "100000"}):
         assert "BroadcastHashJoin" in plan_text(short.attach(rows))
         assert "Broadcast" not in plan_text(long.attach(rows))
 
