@@ -26,7 +26,7 @@ from halfstar.llm.columns import WHITESPACE, WORD, boxed, once, unboxed_with_tex
 from halfstar.llm.phrase_automata import repeated_windows
 from halfstar.llm.tasks import annotate, map_groups
 from halfstar.llm.words import SPACED, Words, run_hashes, true_runs
-from halfstar.operators.lookup import Lookup
+from halfstar.operators.lookup import BusyKeys, Lookup
 from halfstar.storage.scratch import discard, stash
 
 # Rows that agree in these are the same document.
@@ -53,7 +53,7 @@ class PassageSearch:
         """For ``doc_id, text_hash, text``: the sorted ``spans`` of words that each document repeats, if it has any."""
         marked = annotate(texts.where("doc_id IS NOT NULL"), MARKS, partial(_mark_anchors, self.window))
         marked = stash(marked.select(*DOC, "marks"))
-        suspects = stash(self._routes(marked).matched(texts, skewed_like=marked))
+        suspects = stash(self._routes(marked).matched(texts))
         discard(marked)
         found = self._search(suspects)
         unsettled = found.where("size(marks) > 0")
@@ -61,7 +61,7 @@ class PassageSearch:
             found = found.union(self._search(self._routes(unsettled).matched(suspects.drop("routes"))))
         discard(suspects)
         spans = found.select(*DOC, F.explode("spans").alias("span"))
-        return Lookup.build(spans.groupBy(*DOC).agg(F.sort_array(F.collect_set("span")).alias("spans")), *DOC)
+        return _by_document(spans, F.sort_array(F.collect_set("span")).alias("spans"))
 
     def _routes(self, marked: DataFrame) -> Lookup:
         """For each document with a shared anchor, its ``routes``: ``home, n_blocks, start, n`` of each stretch."""
@@ -80,7 +80,7 @@ class PassageSearch:
         n_blocks = F.ceil(F.sum(words) / F.greatest(4 * own_words, F.lit(self.block_words))).alias("n_blocks")
         crowded = Lookup.build(stretches.groupBy("home").agg(n_blocks).where("n_blocks > 1"), "home")
         route = F.struct("home", F.coalesce("n_blocks", F.lit(1)).alias("n_blocks"), "start", "n")
-        return Lookup.build(crowded.attach(stretches).groupBy(*DOC).agg(F.collect_list(route).alias("routes")), *DOC)
+        return _by_document(crowded.counting("n_blocks").attach(stretches), F.collect_list(route).alias("routes"))
 
     def _search(self, routed: DataFrame) -> DataFrame:
         """For the stretches that have any: their repeated ``spans``, and ``marks`` for their unsettled windows."""
@@ -128,6 +128,11 @@ def _with_spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
     return attached.withColumn("cut", F.when(F.col("spans").isNotNull(), cut))
 
 
+def _by_document(rows: DataFrame, gathered: Column) -> Lookup:
+    """A list per document, which its own length bounds."""
+    return Lookup.build(rows.groupBy(*DOC).agg(gathered), *DOC).expecting(BusyKeys())
+
+
 def _mark_anchors(window: int, texts: list[bytes]) -> Iterator[tuple]:
     anchor_words = (2 * window + 4) // 5
     for words in Words.of(texts, SPACED).by_text():
