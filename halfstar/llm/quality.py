@@ -153,17 +153,26 @@ def _quartiles(sketches: DataFrame, keys: Sequence[str], name: str) -> DataFrame
 
 
 def _repeat_words(words: Column) -> Column:
-    """The number of words inside windows that the text has twice or more."""
+    """The number of words inside windows that the text has twice or more.
+
+    Hashes prove most texts free of repeats. Only the others have their windows spelled out and compared.
+    """
+
+    def window(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)).alias("text"), start.alias("at"))
+
+    ordered = F.sort_array(F.transform(F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1)), window))
+    may_repeat = (F.size(words) > REPEAT_WINDOW) & (F.size(F.array_distinct(_window_hashes(words))) < F.size(words))
+    return F.when(may_repeat, once(once(ordered, _repeated_starts), _words_covered)).otherwise(0)
 
-    def covered(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda text, start: F.struct(text.alias("text"), start.alias("at")))
-        ordered = F.sort_array(numbered)
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(once(once(ordered, _repeated_starts), _words_covered))
 
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, once(windows, covered)).otherwise(0)
+def _window_hashes(runs: Column, length: int = 1) -> Column:
+    """For each word, a hash of the window that starts there, built from runs that double in length."""
+    if length == REPEAT_WINDOW:
+        return runs
+    step = min(length, REPEAT_WINDOW - length)
+    longer = F.zip_with(runs, F.slice(runs, step + 1, F.size(runs)), lambda head, tail: F.xxhash64(head, tail))
+    return once(longer, lambda hashes: _window_hashes(hashes, length + step))
 
 
 def _repeated_starts(ordered: Column) -> Column:
