@@ -48,7 +48,6 @@ SIGNALS = (
     Signal("word_length", "word_chars / n_words", 0.5, rejects_low=True),
     Signal("symbols", "n_symbols / n_words", 0.04),
     Signal("duplicate_lines", "n_dup_lines / n_lines", 0.1),
-    Signal("repeated_phrases", "n_repeat_words / n_words", 0.07),
     # By Heaps' law this ratio, unlike the share of distinct words, hardly changes with a text's length.
     Signal("word_reuse", "ln(n_words + 1) / ln(n_distinct_words + 1)", 0.06),
 )
