@@ -87,16 +87,23 @@ class EffectFit:
     """The effects of several recipes, fitted when the object is made.
 
     ``train`` holds usable ratings with the key of every effect. It may lack ``genres`` if ``movies`` is
-    given: the genres then ride on the movie table, which saves joining the ratings to the catalogue.
+    given: the genres then ride on the movie table, which saves joining the ratings to the catalogue. Where
+    all recipes use all rows, ``subtotals`` of ``train`` as ``movie_id, n, stars`` save the first pass.
 
     To score, :meth:`attach` the tables to some rows and select the SQL text of the wanted predictions.
     """
 
-    def __init__(self, train: DataFrame, recipes: Sequence[Recipe], movies: DataFrame | None = None):
+    def __init__(
+        self,
+        train: DataFrame,
+        recipes: Sequence[Recipe],
+        movies: DataFrame | None = None,
+        subtotals: DataFrame | None = None,
+    ):
         self.recipes = list(recipes)
         self.tables: dict[str, Lookup] = {}
         self._columns: dict[Hashable, str] = {}
-        self._fit_movies(train, movies)
+        self._fit_movies(train, movies, subtotals)
         if self._using("user"):
             self._fit_users(train)
         if context := [effect for effect in CONTEXT_EFFECTS if self._using(effect)]:
@@ -151,13 +158,15 @@ class EffectFit:
     def _residual_sql(self, recipe: Recipe) -> str:
         return f"rating - {self.raw_sql(recipe)}"
 
-    def _fit_movies(self, train: DataFrame, movies: DataFrame | None) -> None:
+    def _fit_movies(self, train: DataFrame, movies: DataFrame | None, subtotals: DataFrame | None) -> None:
         """Total the stars by movie. Their grand totals give ``mu``, which is then taken off the sums."""
         subsets = [recipe.rows for recipe in self.recipes]
         subsets += [recipe.step("movie").rows for recipe in self._using("movie")]
         sums = {self._column("movie_n", rows): f"count_if({rows})" for rows in subsets}
         sums |= {self._column("stars", rows): f"sum(IF({rows}, rating, NULL))" for rows in subsets}
-        table, values = _totals_by(train, ["movie_id"], sums), {}
+        if subtotals is not None:
+            sums = {self._column("movie_n", ALL_ROWS): "sum(n)", self._column("stars", ALL_ROWS): "sum(stars)"}
+        table, values = _totals_by(train if subtotals is None else subtotals, ["movie_id"], sums), {}
         if self._using("genres") and "genres" not in train.columns:
             if movies is None:
                 raise ValueError("The genres effect needs a genres column or the movies table")
