@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.columns import WORD, boxed, once, whole_text
 from halfstar.operators.lookup import Lookup
-from halfstar.storage.scratch import stash
+from halfstar.storage.scratch import checkpoint, stash
 
 SYMBOLS = "[#*$%&|<>]+"
 REPEAT_WINDOW = 8
@@ -122,7 +122,8 @@ def _judge(docs: DataFrame, fence: float, min_documents: int) -> DataFrame:
     carried = [name for name in docs.columns if name != "text"]
     counted = docs.select(*carried, F.inline(F.array(once(whole_text(), text_counts))))
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
-    counted = stash(counted.withColumn("base_failed", base_failed))
+    # The result reads these rows, so only Spark can tell when they may go, which it does for a checkpoint.
+    counted = checkpoint(counted.withColumn("base_failed", base_failed))
     thresholds = Lookup.build(adaptive_thresholds(stash(sketch_signals(counted)), fence, min_documents), *GROUP)
 
     outliers = []
