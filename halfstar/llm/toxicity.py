@@ -114,9 +114,13 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, n_per_class: int, bytes_per
     texts = docs.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text"))
     examples = stash(first_per_group(texts.join(F.broadcast(stash(chosen)), "doc_id"), ["doc_id"], ["text", "lang"]))
 
-    filled = "sum(octet_length(text)) OVER (PARTITION BY toxic ORDER BY draw) AS filled"
-    fitting = examples.where(F.octet_length("text") <= bytes_per_class).selectExpr("doc_id", filled)
-    sample = examples.join(F.broadcast(fitting.where(F.col("filled") <= bytes_per_class)), "doc_id")
+    sized = examples.withColumn("size", F.octet_length("text")).where(F.col("size") <= bytes_per_class)
+    last_draws, filled = [None, None], [0, 0]
+    for draw, label, size in sorted(sized.select("draw", "toxic", "size").collect()):
+        filled[label] += size
+        if filled[label] <= bytes_per_class:
+            last_draws[label] = draw
+    sample = sized.where(F.col("draw") <= F.lit(last_draws)[F.col("toxic")])
     sample = sample.selectExpr("draw", "text", "toxic", "lang", f"pmod(xxhash64(text), {N_FOLDS}) AS fold").toArrow()
     discard(examples)
 
