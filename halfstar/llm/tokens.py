@@ -18,8 +18,9 @@ CACHE_BYTES = 48 << 20
 
 WORDS_PER_CALL = 50
 
-# The first bytes of the UTF-8 characters that cannot be white space.
+# The first bytes of the UTF-8 characters that cannot be white space, except that with which special tokens start.
 STARTS_VISIBLE = np.array([0x21 <= byte <= 0x7E or 0xC3 <= byte <= 0xE0 or byte >= 0xE4 for byte in range(256)])
+STARTS_VISIBLE[ord("<")] = False
 IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 IS_STOP = np.array([byte in b".,;:!?" for byte in range(256)])
 
@@ -38,7 +39,7 @@ def splits_at_words(definition: str) -> bool:
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or parts["normalizer"] or parts["model"].get("dropout"))
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or _cuts(token["content"].encode()).any()
+            token["lstrip"] or token["rstrip"] or token["single_word"] or _cuts(b" " + token["content"].encode()).any()
             for token in parts["added_tokens"]
         )
     )

@@ -1,5 +1,6 @@
 """Tokens against the tokenizer itself, and the packing against placing one piece at a time."""
 
+import json
 import zlib
 from collections import Counter, defaultdict
 
@@ -80,6 +81,15 @@ def test_cached_words_give_the_ids_of_whole_texts(tokenizer, encoder, texts):
     assert encoder.encode([content.encode() for content in texts]) == [as_bytes(ids_of(tokenizer, t)) for t in texts]
 
 
+def test_spaces_before_a_special_token_stay_together():
+    parts = json.loads(read_tokenizer())
+    parts["model"]["vocab"]["ĠĠ"] = 50_257
+    parts["model"]["merges"].append("Ġ Ġ" if isinstance(parts["model"]["merges"][0], str) else ["Ġ", "Ġ"])
+    definition, texts = json.dumps(parts), [b"one  <|endoftext|>  two"]
+    assert splits_at_words(definition)
+    assert Encoder(definition, by_words=True).encode(texts) == Encoder(definition, by_words=False).encode(texts)
+
+
 def test_a_full_cache_starts_afresh(tokenizer, encoder, monkeypatch):
     monkeypatch.setattr(tokens, "CACHE_BYTES", 0)
     expected = as_bytes(ids_of(tokenizer, "to be or not to be"))
