@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.canopies import CanopySearch
 from halfstar.llm.columns import boxed, whole_text
+from halfstar.llm.order_minhash import OrderMinHash
 from halfstar.llm.tasks import annotate
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.ranking import first_per_group
-from halfstar.storage.scratch import discard, stash
+from halfstar.storage.scratch import checkpoint, discard, stash
 
 # Rows that agree in these are the same document.
 ROW_KEY = ("doc_id", "digest")
@@ -26,45 +27,54 @@ def near_duplicate_classes(docs: DataFrame, search: CanopySearch = CanopySearch(
     Texts without a word, null ones included, are copies of each other. Rows without an id link like any others, and
     a class that has only such rows has a null ``class_id``.
     """
-    rows, grouped = _classify(docs, search)
-    classes = Lookup.of(grouped, "digest").select("first_id")
-    return classes.attach(rows).select("doc_id", F.coalesce("first_id", "doc_id").alias("class_id"))
+    rows, nodes = _sketch(docs, search.method)
+    wanted = Lookup.build(nodes.select("node", *ROW_KEY).join(search.seats(nodes), "node"), *ROW_KEY)
+    grouped = _group(nodes, wanted.matched(_keyed_texts(docs), skewed_like=rows), search)
+    classified = Lookup.of(grouped, "digest").attach(rows.select(*ROW_KEY))
+    return classified.select("doc_id", F.coalesce("first_id", "doc_id").alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, search: CanopySearch = CanopySearch()) -> DataFrame:
-    """Of each class of :func:`near_duplicate_classes`, exactly one row, unchanged: one with the lowest id."""
-    rows, grouped = _classify(docs, search)
-    judged = Lookup.of(grouped, "digest").matched(rows)
-    judged = judged.groupBy(*ROW_KEY, F.expr("doc_id <=> first_id AND digest = first_digest AS stays")).count()
-    surplus = Lookup.build(judged.where("NOT stays OR count > 1"), *ROW_KEY, any_repeated=F.bool_or("stays"))
+    """Of each class of :func:`near_duplicate_classes`, exactly one row, unchanged: one with the lowest id.
+
+    The corpus is joined only once. That drops the exact copies and settles every text that has no candidate.
+    """
+    rows, nodes = _sketch(docs, search.method)
+    firsts = Lookup.build(nodes.select("node", "n_rows", *ROW_KEY).join(search.seats(nodes), "node", "left"), *ROW_KEY)
+    distinct = checkpoint(firsts.matched(boxed(docs, "doc_id", _digest()), skewed_like=rows))
+    discard(rows)
+    grouped = _group(nodes, distinct.where("seats IS NOT NULL").withColumn("text", whole_text("doc.text")), search)
+    discard(nodes)
 
-    keyed = boxed(docs, "doc_id", _digest())
-    kept = surplus.unmatched(keyed, skewed_like=rows).select("doc")
-    if surplus.totals["any_repeated"]:
-        repeats = surplus.matched(keyed, skewed_like=rows).where("stays")
-        kept = kept.union(first_per_group(repeats, ROW_KEY, [F.xxhash64(F.to_json("doc"))]).select("doc"))
-    return kept.select("doc.*")
+    is_settled = F.expr("seats IS NULL AND n_rows = 1")
+    winners = distinct.where(~is_settled).join(grouped.where("digest <> first_digest"), "digest", "left_anti")
+    once_each = first_per_group(winners, ["digest"], [F.xxhash64(F.to_json("doc"))])
+    return distinct.where(is_settled).unionByName(once_each).select("doc.*")
 
 
 def _digest() -> Column:
     return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32)).alias("digest")
 
 
-def _classify(docs: DataFrame, search: CanopySearch) -> tuple[DataFrame, DataFrame]:
-    """The key of every row, and ``digest, first_id, first_digest`` for the texts in classes of several rows."""
-    method = search.method
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", _digest(), whole_text().alias("text"))
+
+
+def _sketch(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFrame]:
+    """The key and sketch of every row, and the same for the first row of every text, with ``node`` and ``n_rows``."""
 
     def sketch(texts: list[bytes]) -> Iterator[tuple]:
         return ((len(kmers), method.sketch(kmers)) for kmers in method.kmers(texts))
 
-    texts = docs.select("doc_id", _digest(), whole_text().alias("text"))
-    sketched = stash(annotate(texts, "size BIGINT, keys ARRAY<BIGINT>", sketch).drop("text"))
+    rows = stash(annotate(_keyed_texts(docs), "size BIGINT, keys ARRAY<BIGINT>", sketch).drop("text"))
     merged = ("min(doc_id) AS doc_id", "count(*) AS n_rows", "first(size) AS size", "first(keys) AS keys")
-    distinct = sketched.groupBy("digest").agg(*map(F.expr, merged))
-    nodes = stash(distinct.withColumn("node", F.monotonically_increasing_id()))
+    nodes = rows.groupBy("digest").agg(*map(F.expr, merged)).withColumn("node", F.monotonically_increasing_id())
+    return rows, stash(nodes)
 
-    wanted = Lookup.build(nodes.select("node", *ROW_KEY).join(search.seats(nodes), "node"), *ROW_KEY)
-    members = stash(wanted.matched(texts, skewed_like=sketched).drop(*ROW_KEY))
+
+def _group(nodes: DataFrame, seated: DataFrame, search: CanopySearch) -> DataFrame:
+    """``digest, first_id, first_digest`` for the texts in classes of several rows."""
+    members = stash(seated.select("node", "size", "seats", "text"))
     labels = search.components(members)
     discard(members)
 
@@ -72,5 +82,4 @@ def _classify(docs: DataFrame, search: CanopySearch) -> tuple[DataFrame, DataFra
     grouped = stash(grouped.selectExpr(*ROW_KEY, "coalesce(component, node) AS component"))
     firsts = grouped.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), *ROW_KEY)).alias("first"))
     firsts = firsts.selectExpr("component", "first.doc_id AS first_id", "first.digest AS first_digest")
-    named = Lookup.build(firsts, "component").matched(grouped)
-    return sketched.select(*ROW_KEY), stash(named.select("digest", "first_id", "first_digest"))
+    return stash(Lookup.build(firsts, "component").matched(grouped).select("digest", "first_id", "first_digest"))
