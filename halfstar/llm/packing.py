@@ -74,6 +74,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id
             encoded = (ids + end for texts in portions(batch["text"], BATCH_BYTES) for ids in encoder.encode(texts))
             rows = [row for doc in zip(batch["doc_id"].to_pylist(), encoded) for row in pieces_of(*doc)]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, record))
+            # Workers outlive their tasks, and Arrow's pool would hold on to the tables of the word cache.
+            pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(tokenise, PIECES)
 
