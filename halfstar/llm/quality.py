@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.columns import WORD, boxed, once, whole_text
 from halfstar.operators.lookup import Lookup
-from halfstar.storage.scratch import checkpoint, stash
+from halfstar.storage.scratch import stash
 
 SYMBOLS = "[#*$%&|<>]+"
 REPEAT_WINDOW = 8
@@ -115,15 +115,18 @@ def assess_quality(docs: DataFrame, fence: float = 4.0, min_documents: int = 50)
 
 def keep_good_documents(docs: DataFrame, fence: float = 4.0, min_documents: int = 50) -> DataFrame:
     """The rows that :func:`assess_quality` keeps, unchanged."""
-    return _judge(boxed(docs, *GROUP, "text"), fence, min_documents).where("kept").select("doc.*")
+    key = ("doc_id", *GROUP, "text_hash")
+    keyed = boxed(docs, "doc_id", *GROUP, F.xxhash64("text").alias("text_hash"))
+    judged = _judge(keyed.select(*key, "doc.text"), fence, min_documents)
+    rejected = Lookup.build(judged.where("NOT kept").select(*key).distinct(), *key)
+    return rejected.unmatched(keyed, skewed_like=judged).select("doc.*")
 
 
 def _judge(docs: DataFrame, fence: float, min_documents: int) -> DataFrame:
     carried = [name for name in docs.columns if name != "text"]
     counted = docs.select(*carried, F.inline(F.array(once(whole_text(), text_counts))))
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
-    # The result reads these rows, so only Spark can tell when they may go, which it does for a checkpoint.
-    counted = checkpoint(counted.withColumn("base_failed", base_failed))
+    counted = stash(counted.withColumn("base_failed", base_failed))
     thresholds = Lookup.build(adaptive_thresholds(stash(sketch_signals(counted)), fence, min_documents), *GROUP)
 
     outliers = []
