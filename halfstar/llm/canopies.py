@@ -3,10 +3,12 @@
 1. Similar texts share many keys, so each node may skip its most crowded keys and still meet all its partners. That
    dissolves the buckets that boilerplate makes.
 2. The buckets that have the same first node form one canopy, so a text travels once per canopy, not once per key.
-3. A canopy is searched in blocks of bounded size, and a block reports only a spanning forest of its links. Where
-   there are several blocks, each node sits in two, which ties a family of near copies together in linear time.
-4. The nodes of such a canopy's largest component need no further comparison with each other. The strays visit every
-   block in which they could have a partner, given how many of their k-mers no other component has.
+3. A canopy that fits one block of bounded size is searched whole, and reports only a spanning forest of its links.
+   The others are crowded. A node sits in two blocks of its largest crowded canopy, and the canopy's most typical node,
+   its hub, in all. That ties a family of near copies together in linear time, even if they resemble the hub alone.
+4. The crowded canopies that still have several components are drawn anew, by :mod:`halfstar.llm.prefix_filter`.
+5. The nodes of a new canopy's largest component need no further comparison with each other. The others, the strays,
+   visit ever more blocks in turns, until they have joined that component or seen all that could hold a partner.
 """
 
 from dataclasses import dataclass
@@ -14,17 +16,30 @@ from functools import partial
 from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.order_minhash import OrderMinHash
+from halfstar.llm.prefix_filter import prefix_canopies
 from halfstar.llm.tasks import map_groups
+from halfstar.operators.frames import union_all
 from halfstar.operators.graph import component_labels
-from halfstar.storage.scratch import stash
+from halfstar.operators.lookup import Lookup, attach_all
+from halfstar.operators.partitions import shuffle_width
+from halfstar.storage.scratch import discard, stash
 
-NODE = ("node", "component", "text")
-CLAIMS = "kmer BIGINT, low BIGINT, high BIGINT, strays ARRAY<BIGINT>"
+# One task copies a hub into at most this many blocks.
+HUB_FAN_OUT = 1000
+
+# Texts whose sizes are within about 1% of each other form a tier, so a canopy has some 2,000 tiers at the very most.
+TIER = "floor(100 * ln(size))"
+
+# The blocks that a stray visits in its first turn, and the factor by which each turn extends its tour.
+FIRST_STEPS = 2
+TURN_GROWTH = 8
+
+# A prime above any number of blocks: steps of this length reach each block once, and mix short texts with long ones.
+STRIDE = 2_147_483_647
 
 
 @dataclass(frozen=True)
@@ -36,78 +51,135 @@ class CanopySearch:
     block_kmers: int = 200_000
 
     def seats(self, nodes: DataFrame) -> DataFrame:
-        """For ``node, size, keys``: ``node, size, seats``, a list of ``canopy, n_blocks``. Lone nodes are left out."""
+        """For ``node, size, keys``: ``node, seats``, a list of ``n_blocks, canopy, hub, is_crowded``.
+
+        Lone nodes are left out. A small canopy counts as crowded, too, if all its nodes belong to a crowd anyway.
+        """
         keyed = nodes.select("node", "size", F.explode("keys").alias("key"))
         buckets = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("canopy"))
         shared = keyed.join(stash(buckets.where("n > 1")), "key")
-        shared = stash(shared).groupBy("node", "size").agg(F.collect_list(F.struct("n", "key", "canopy")).alias("keys"))
+        shared = stash(shared).groupBy("node", "size")
+        shared = shared.agg(F.collect_list(F.struct("n", "key", "canopy")).alias("keys"), F.sum("n").alias("company"))
 
         # Of r keys that two nodes share, the least crowded is not among the r - 1 most crowded keys of either.
         n_used = F.greatest(F.size("keys") - (self.method.min_shared_keys - 1), F.lit(0))
-        canopies = F.array_distinct(F.slice(F.sort_array("keys"), 1, n_used)["canopy"])
-        seated = stash(shared.select("node", "size", F.explode(canopies).alias("canopy")))
-        sizes = seated.groupBy("canopy").agg(self._n_blocks().alias("n_blocks"), F.count("*").alias("n"))
-        seats = F.collect_list(F.struct("canopy", "n_blocks")).alias("seats")
-        return seated.join(stash(sizes.where("n > 1")), "canopy").groupBy("node", "size").agg(seats)
+        used = shared.withColumn("keys", F.slice(F.sort_array("keys"), 1, n_used))
+        in_crowd = f"array_max(keys.n) > {self.block_nodes} AS in_crowd"
+        canopy = "explode(array_distinct(keys.canopy)) AS canopy"
+        seated = stash(used.selectExpr("node", "size", "company", in_crowd, canopy))
+        canopies = seated.groupBy("canopy").agg(
+            F.count("*").alias("n"),
+            self._n_blocks().alias("n_blocks"),
+            F.expr("max_by(node, (company, node)) AS hub"),
+            ((self._n_blocks() > 1) | F.bool_and("in_crowd")).alias("is_crowded"),
+        )
+        seats = F.collect_list(F.struct("n_blocks", "canopy", "hub", "is_crowded")).alias("seats")
+        return seated.join(stash(canopies.where("n > 1")), "canopy").groupBy("node").agg(seats)
 
     def components(self, members: DataFrame) -> DataFrame:
-        """For ``node, size, seats, text``: ``node, component`` of the nodes that have a link."""
-        seated = members.select("node", "size", "text", F.inline("seats"))
+        """For ``node, seats, text``: ``node, component`` of the nodes that have a link."""
+        seated = members.withColumn("home", F.array_max("seats")["canopy"])
+        seated = seated.select("node", "text", "home", F.inline("seats"))
         blocks = F.array_distinct(F.array(_draw("n_blocks", seed=0), _draw("n_blocks", seed=1)))
-        placed = seated.withColumns({"component": F.col("node"), "searches": F.lit(True)})
-        labels = component_labels(self._links(placed.withColumn("block", F.explode(blocks)), "canopy", "block"))
-
-        crowded = members.where(F.exists("seats", lambda seat: seat["n_blocks"] > 1))
-        if crowded.isEmpty():
+        placed = seated.where("canopy = home OR NOT is_crowded").withColumn("block", F.explode(blocks))
+        placed = placed.unionByName(_hubs_everywhere(seated))
+        placed = placed.withColumns({"component": F.col("node"), "searches": F.lit(True)})
+        labels = component_labels(self._links(placed, "canopy", "block"))
+
+        crowded = seated.where("is_crowded").select("node", "canopy", "n_blocks").join(labels, "node", "left")
+        crowded = stash(crowded.withColumn("component", F.coalesce("component", "node")))
+        divided = crowded.groupBy("canopy").agg(F.expr("min(component) < max(component) AS is_divided"))
+        divided = Lookup.build(divided.where("is_divided").select("canopy"), "canopy")
+        if not divided.n_rows:
             return labels
-        labelled = crowded.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        return component_labels(labels.toDF("a", "b").union(self._links_of_strays(stash(labelled))))
-
-    def _links_of_strays(self, crowded: DataFrame) -> DataFrame:
-        seated = crowded.select(*NODE, "size", F.inline("seats")).where("n_blocks > 1")
+        cohort = F.max_by(F.xxhash64("canopy", _draw("n_blocks", seed=0)), F.struct("n_blocks", "canopy"))
+        crowd = divided.matched(crowded).groupBy("node", "component").agg(cohort.alias("cohort"))
+        crowd = stash(crowd.join(members.select("node", "text"), "node"))
+        links = self._links_of_strays(crowd)
+        discard(crowd)
+        return component_labels(union_all([labels.toDF("a", "b"), *links])) if links else labels
+
+    def _links_of_strays(self, crowd: DataFrame) -> list[DataFrame]:
+        """The stored links of each turn.
+
+        Of two similar nodes in different components, one stays a stray until it has been to the other's block.
+        """
+        residents = stash(self._in_blocks_by_size(prefix_canopies(crowd, self.method)))
+        strays = residents.where("component <> largest AND n_open > 0")
+        links, steps = [], range(FIRST_STEPS)
+        while not strays.isEmpty():
+            tiles = self._tiles(strays, residents, steps).join(crowd.select("node", "text"), "node")
+            links.append(stash(self._links(tiles, "canopy", "block", "party")))
+            steps = range(steps.stop, TURN_GROWTH * steps.stop)
+            strays = strays.where(F.col("n_open") > steps.start)
+            if not strays.isEmpty():
+                strays = stash(_still_apart(strays, union_all(links)))
+        return links
+
+    def _in_blocks_by_size(self, seated: DataFrame) -> DataFrame:
+        """Add the ``block``, the canopy's ``largest`` component, and ``n_open``: the blocks with short enough texts."""
+        seated = seated.withColumn("tier", F.expr(TIER))
+        tiers = seated.groupBy("canopy", "tier").agg(F.min("size").alias("shortest"), F.sum(self._load()).alias("load"))
+        tiers = tiers.groupBy("canopy").agg(F.collect_list(F.struct("tier", "shortest", "load")).alias("tiers"))
         components = seated.groupBy("canopy", "component").count()
-        largest = components.groupBy("canopy").agg(F.expr("max_by(component, (count, component)) AS component"))
-        strays = stash(seated.join(largest, ["canopy", "component"], "left_anti").select("canopy", "node", "size"))
-
-        residents = seated.withColumn("block", _draw("n_blocks", seed=0))
-        blocks = stash(residents.groupBy("canopy", "block").agg(F.min("size").alias("shortest")))
-        could_match = F.expr("size - coalesce(n_private, 0)") >= self.method.match_share * F.expr("size + shortest")
-        shortest = blocks.groupBy("canopy").agg(F.min("shortest").alias("shortest"))
-        hopeful = strays.join(self._private_kmers(crowded, strays), "node", "left").join(shortest, "canopy")
-        hopeful = stash(hopeful.where(could_match).drop("shortest"))
-
-        parties = hopeful.groupBy("canopy").agg(self._n_blocks().alias("n_parties"))
-        visits = hopeful.join(parties, "canopy").join(blocks, "canopy").where(could_match)
-        visits = stash(visits.select("node", "canopy", "block", _draw("n_parties", seed=2).alias("party")))
-        tile = ("canopy", "block", "party")
-        guests = visits.join(crowded, "node").selectExpr(*tile, *NODE, "true AS searches")
-        hosts = residents.join(visits.select(*tile).distinct(), ["canopy", "block"])
-        return self._links(guests.union(hosts.selectExpr(*tile, *NODE, "false AS searches")), *tile)
-
-    def _private_kmers(self, crowded: DataFrame, strays: DataFrame) -> DataFrame:
-        """``node, n_private``: how many of a stray's k-mers no other component of the crowded canopies has."""
-        marked = crowded.join(strays.selectExpr("node", "true AS stray").distinct(), "node", "left")
-        marked = marked.selectExpr(*NODE, "stray IS NOT NULL AS stray")
-        claims = stash(marked.mapInArrow(partial(map, partial(_claims, self.method)), CLAIMS))
-        private = claims.groupBy("kmer").agg(F.expr("min(low) = max(high) AS private")).where("private")
-        owners = claims.where("size(strays) > 0").join(private, "kmer").select(F.explode("strays").alias("node"))
-        return owners.groupBy("node").agg(F.count("*").alias("n_private"))
+        largest = components.groupBy("canopy").agg(F.expr("max_by(component, (count, component)) AS largest"))
+
+        def load(condition: str) -> str:
+            return f"aggregate(tiers, 0L, (total, other) -> total + IF({condition}, other.load, 0L))"
+
+        place = F.expr(load("other.tier < tier")) + _draw(load("other.tier = tier"), seed=0)
+        block = F.floor(place / self.block_kmers)
+        n_open = F.ceil(F.expr(load("other.shortest <= longest")) / self.block_kmers)
+        informed = Lookup.build(tiers.join(largest, "canopy"), "canopy").matched(seated)
+        return informed.withColumns({"block": block, "n_open": n_open}).drop("tier", "tiers", "longest")
+
+    def _tiles(self, strays: DataFrame, residents: DataFrame, steps: range) -> DataFrame:
+        """Who meets at these steps of the strays' tours: each party of a block's guests, with all its residents."""
+        step = F.explode(F.sequence(F.lit(steps.start), F.least(F.lit(steps.stop), "n_open") - 1))
+        block = (_draw("n_open", seed=1) + F.col("step") * STRIDE) % F.col("n_open")
+        visits = strays.withColumn("step", step).withColumn("block", block)
+        parties = visits.groupBy("canopy", "block").agg(self._n_blocks().alias("n_parties"))
+        parties = Lookup.build(parties, "canopy", "block")
+        guests = parties.matched(visits).withColumn("party", _draw("n_parties", seed=2))
+        hosts = parties.matched(residents).withColumn("party", F.expr("explode(sequence(0, n_parties - 1))"))
+        tile = ("canopy", "block", "party", "node", "component")
+        return stash(guests.selectExpr(*tile, "true AS searches").union(hosts.selectExpr(*tile, "false")))
+
+    def _load(self) -> Column:
+        """How much of a block's ``block_kmers`` a text takes."""
+        least = F.lit(max(1, self.block_kmers // self.block_nodes))
+        return F.least(F.greatest("size", least), F.lit(max(1, self.block_kmers // 2)))
 
     def _n_blocks(self) -> Column:
-        share = F.greatest(F.col("size") / self.block_kmers, F.lit(1 / self.block_nodes))
-        return F.ceil(F.sum(F.least(share, F.lit(0.5)).cast("decimal(9, 8)"))).cast("long")
+        return F.ceil(F.sum(self._load()) / self.block_kmers)
 
     def _links(self, placed: DataFrame, *block: str) -> DataFrame:
-        rows = placed.select(*block, *NODE, "searches")
+        rows = placed.select(*block, "node", "component", "text", "searches")
         return map_groups(rows, block, "a BIGINT, b BIGINT", partial(map, partial(_spanning_links, self.method)))
 
 
 def _draw(n_choices: str, seed: int) -> Column:
-    return F.pmod(F.xxhash64("canopy", "node", F.lit(seed)), F.col(n_choices))
+    return F.pmod(F.xxhash64("canopy", "node", F.lit(seed)), F.expr(n_choices))
+
+
+def _hubs_everywhere(seated: DataFrame) -> DataFrame:
+    """The hub of each canopy of several blocks, once for every ``block``."""
+    hubs = seated.where("node = hub AND n_blocks > 1")
+    dealt = hubs.withColumn("block", F.expr(f"explode(sequence(0, n_blocks - 1, {HUB_FAN_OUT}))"))
+    dealt = dealt.repartition(shuffle_width(seated.sparkSession), "canopy", "block")
+    return dealt.withColumn("block", F.expr(f"explode(sequence(block, least(block + {HUB_FAN_OUT}, n_blocks) - 1))"))
+
+
+def _still_apart(strays: DataFrame, links: DataFrame) -> DataFrame:
+    """The strays that these links between components do not connect with their canopy's largest."""
+    merged = Lookup.of(component_labels(links).toDF("node", "label"), "node")
+    ends = [merged.renamed(node=end, label=f"{end}_label") for end in ("component", "largest")]
+    is_apart = "coalesce(component_label, component) <> coalesce(largest_label, largest)"
+    return attach_all(strays, ends).where(is_apart).select(*strays.columns)
 
 
 def _spanning_links(method: OrderMinHash, rows: list[dict]) -> list[tuple[int, int]]:
-    """Links that join each searching node with the components of all nodes of the block that it aligns with."""
+    """Links that join each searching node's component with those of all nodes of the block that it aligns with."""
     rows = list({row["node"]: row for row in sorted(rows, key=itemgetter("searches", "node"))}.values())
     kmers = method.kmers([row["text"].encode() for row in rows])
     sizes = np.array(list(map(len, kmers)))
@@ -125,21 +197,6 @@ def _spanning_links(method: OrderMinHash, rows: list[dict]) -> list[tuple[int, i
         in_common = np.add.reduceat(own[numbers], starts, dtype=np.int64)
         for other in np.flatnonzero(untried & (in_common >= method.match_share * (sizes + sizes[one]))):
             if component[other] != component[one] and method.aligns(kmers[one], kmers[other]):
-                links.append((rows[one]["node"], rows[other]["node"]))
+                links.append((rows[one]["component"], rows[other]["component"]))
                 component[component == component[other]] = component[one]
     return links
-
-
-def _claims(method: OrderMinHash, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Each k-mer of a batch once: its lowest and highest component, and if those agree, the strays that have it."""
-    kmers = method.kmers([text.encode() for text in batch["text"].to_pylist()])
-    row = np.repeat(np.arange(len(batch)), list(map(len, kmers)))
-    kmers = np.concatenate(kmers).view(np.int64)
-    order = np.argsort(kmers)
-    node, component, stray = (np.asarray(batch[name])[row[order]] for name in ("node", "component", "stray"))
-    distinct, first, n = np.unique(kmers[order], return_index=True, return_counts=True)
-    low, high = np.minimum.reduceat(component, first), np.maximum.reduceat(component, first)
-    listed = stray & np.repeat(low == high, n)
-    offsets = np.concatenate([[0], np.cumsum(listed)[first + n - 1]])
-    strays = pa.ListArray.from_arrays(offsets, node[listed])
-    return pa.record_batch([distinct, low, high, strays], names=["kmer", "low", "high", "strays"])

@@ -74,7 +74,7 @@ def _sketch(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFrame
 
 def _group(nodes: DataFrame, seated: DataFrame, search: CanopySearch) -> DataFrame:
     """``digest, first_id, first_digest`` for the texts in classes of several rows."""
-    members = stash(seated.select("node", "size", "seats", "text"))
+    members = stash(seated.select("node", "seats", "text"))
     labels = search.components(members)
     discard(members)
 
