@@ -74,12 +74,8 @@ def text_counts(text: Column) -> Column:
 
 
 def sketch_signals(counted: DataFrame) -> DataFrame:
-    """``lang, source, signal, bucket, n`` over the documents that pass the base rules. A union merges sketches.
-
-    Documents of a group that agree in all counts are counted once, so a flood of copies cannot move its quartiles.
-    """
-    distinct = counted.where("NOT base_failed").select(*GROUP, *COUNTS).distinct()
-    values = distinct.select(*GROUP, F.posexplode(_signal_values()).alias("signal", "value"))
+    """``lang, source, signal, bucket, n`` over all rows that pass the base rules. A union merges sketches."""
+    values = counted.where("NOT base_failed").select(*GROUP, F.posexplode(_signal_values()).alias("signal", "value"))
     bucket = F.ceil(F.ln(F.greatest("value", F.lit(SMALLEST_VALUE))) / math.log(GROWTH))
     return values.groupBy(*GROUP, "signal", bucket.alias("bucket")).agg(F.count("*").alias("n"))
 
@@ -109,14 +105,16 @@ def assess_quality(docs: DataFrame, fence: float = 4.0, min_documents: int = 50)
     The base rules fail a text of under 20 words, so also a null one, and a text with over 30% of its words in
     8-word windows that it has more than once. For the others, ``outliers`` names the signals beyond the thresholds
     of the document's ``lang`` and ``source``, where null is a value like any other. A value on a threshold is kept.
+    Every different text of a group counts once towards its thresholds, so a flood of exact copies cannot move them.
     """
-    return _judge(docs.select("doc_id", *GROUP, "text"), fence, min_documents).drop(*GROUP)
+    hashed = docs.select("doc_id", *GROUP, _text_hash(), "text")
+    return _judge(hashed, fence, min_documents).drop(*GROUP, "text_hash")
 
 
 def keep_good_documents(docs: DataFrame, fence: float = 4.0, min_documents: int = 50) -> DataFrame:
     """The rows that :func:`assess_quality` keeps, unchanged."""
     key = ("doc_id", *GROUP, "text_hash")
-    keyed = boxed(docs, "doc_id", *GROUP, F.xxhash64("text").alias("text_hash"))
+    keyed = boxed(docs, "doc_id", *GROUP, _text_hash())
     judged = _judge(keyed.select(*key, "doc.text"), fence, min_documents)
     rejected = Lookup.build(judged.where("NOT kept").select(*key).distinct(), *key)
     return rejected.unmatched(keyed, skewed_like=judged).select("doc.*")
@@ -127,7 +125,8 @@ def _judge(docs: DataFrame, fence: float, min_documents: int) -> DataFrame:
     counted = docs.select(*carried, F.inline(F.array(once(whole_text(), text_counts))))
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     counted = stash(counted.withColumn("base_failed", base_failed))
-    thresholds = Lookup.build(adaptive_thresholds(stash(sketch_signals(counted)), fence, min_documents), *GROUP)
+    texts = counted.select(*GROUP, "text_hash", *COUNTS, "base_failed").distinct()
+    thresholds = Lookup.build(adaptive_thresholds(stash(sketch_signals(texts)), fence, min_documents), *GROUP)
 
     outliers = []
     for number, signal in enumerate(SIGNALS):
@@ -138,6 +137,10 @@ def _judge(docs: DataFrame, fence: float, min_documents: int) -> DataFrame:
     return judged.withColumn("kept", F.expr("NOT base_failed AND size(outliers) = 0")).drop("lows", "highs")
 
 
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
+
+
 def _signal_values() -> Column:
     return F.array(*(F.expr(signal.ratio) for signal in SIGNALS))
 

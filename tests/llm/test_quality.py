@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from halfstar.llm import jobs
+from halfstar.llm import jobs, quality
 from halfstar.llm.quality import adaptive_thresholds, assess_quality, keep_good_documents, sketch_signals
 from tests.llm.support import by_id, documents, odd_rows, prose, table, text, unordered, words_of
 from tests.support.plans import plan_text
@@ -58,6 +58,27 @@ def test_each_group_is_judged_by_its_own_habits(spark, either_join):
     assert "symbols" in judged[2000].outliers
 
 
+def test_a_source_of_short_texts_has_the_same_thresholds_at_any_size(spark, monkeypatch):
+    seen = []
+
+    def recorded(sketches, *settings):
+        thresholds = adaptive_thresholds(sketches, *settings)
+        seen.append((sum(row.n for row in sketches.where("signal = 0").collect()), thresholds.first()))
+        return thresholds
+
+    monkeypatch.setattr(quality, "adaptive_thresholds", recorded)
+    # Made-up texts, all different: the clean ones agree in their counts, and 7% are junk with a run of symbols.
+    words = "transform(sequence(10, 29 + id % 5), n -> concat(n, lpad(hex(id), 5, '0')))"
+    junk = "IF(id % 100 < 7, repeat('#', 10 + id % 97), '')"
+    for n_rows in (10_000, 300_000):
+        docs = spark.range(n_rows).selectExpr(
+            "id AS doc_id", "'en' AS lang", "'web' AS source", f"concat_ws(' ', {words}, {junk}) AS text"
+        )
+        assert assess_quality(docs).where("kept = (doc_id % 100 < 7)").count() == 0
+    (n_small, small), (n_large, large) = seen
+    assert (n_small, n_large) == (10_000, 300_000) and small == large
+
+
 def test_merged_sketches_give_the_thresholds_of_the_whole(spark):
     counted = spark.range(1000).selectExpr(
         *("id", "'en' AS lang", "'web' AS source", "false AS base_failed", "100L AS n_words", "300 + id AS word_chars"),
