@@ -1,7 +1,7 @@
 """Toxicity scores from a convolutional classifier, with thresholds calibrated by language.
 
 The network is fitted on a bounded sample of the labelled documents and then reads every word of every text. The
-thresholds come from cross-fitting: each sampled text is scored by a network that has not seen it or a copy of it.
+thresholds come from all labelled documents, each scored by a network that has not seen it or a copy of it.
 """
 
 from __future__ import annotations
@@ -9,6 +9,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
+from hashlib import blake2b
 from itertools import chain
 
 import numpy as np
@@ -17,8 +19,9 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.columns import whole_text
 from halfstar.llm.convnet import ConvNet, Shape, encode, sigmoid
-from halfstar.llm.tasks import annotate, portions
+from halfstar.llm.tasks import annotate, map_groups, portions
 from halfstar.operators.frames import union_all
+from halfstar.operators.lookup import Lookup
 from halfstar.operators.ranking import first_per_group
 from halfstar.storage.scratch import discard, stash
 
@@ -32,10 +35,13 @@ N_FOLDS = 3
 # A language with this many examples of its rarer class moves its threshold half the way from the common one.
 PRIOR_EXAMPLES = 20
 
+# Log odds are counted in buckets of this width, which is under 0.001 of a score.
+BUCKET_WIDTH = 1 / 256
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A network, the shift of its log odds, and the threshold on the score for each language of the sample."""
+    """A network, the shift of its log odds, and the threshold on the score for each language with both labels."""
 
     net: ConvNet
     shift: float
@@ -52,11 +58,11 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the documents whose ``toxic`` in ``labels`` is 0 or 1; where an id has both, 1 counts.
 
-        The sample is drawn by a hash of the id. It has at most ``max_examples`` whole texts and
+        The network's sample is drawn by a hash of the id. It has at most ``max_examples`` whole texts and
         ``max_example_bytes``, half of both for either class. Unless it has both classes, there is nothing to tell
-        apart, and every text scores 0, or 1 if all examples are toxic.
+        apart, and every text scores 0, or 1 if all examples are toxic. The thresholds count every labelled row.
         """
-        texts, toxic, langs, folds = _draw_sample(docs, labels, max_examples // 2, max_example_bytes // 2)
+        texts, toxic, folds = _draw_sample(docs, labels, max_examples // 2, max_example_bytes // 2)
 
         def train(chosen: np.ndarray) -> ConvNet:
             return ConvNet.train([texts[text] for text in np.flatnonzero(chosen)], toxic[chosen], shape)
@@ -68,14 +74,15 @@ class ToxicityModel:
         for fold in set(folds):
             logits[folds == fold] = [*_logits(train(folds != fold), texts, np.flatnonzero(folds == fold))]
 
-        common = best_cut(logits, toxic)
+        histogram = stash(_histogram(docs, labels, net, dict(zip(map(_fingerprint, texts), logits.tolist()))))
+        common = _cut_of(histogram.groupBy("toxic", "bucket").agg(F.sum("n").alias("n")).collect())
+        named = histogram.where("lang IS NOT NULL")
+        cuts = map_groups(named, ["lang"], "lang STRING, cut DOUBLE, n BIGINT", partial(map, _language_cut)).collect()
+        discard(histogram)
         shift = math.log(THRESHOLD / (1 - THRESHOLD)) - common
-        thresholds = {}
-        for lang in set(langs) - {None}:
-            own = langs == lang
-            if n := np.bincount(toxic[own], minlength=2).min():
-                cut = common + (best_cut(logits[own], toxic[own]) - common) * n / (n + PRIOR_EXAMPLES)
-                thresholds[lang] = float(sigmoid(cut + shift))
+        thresholds = {
+            lang: float(sigmoid(common + (cut - common) * n / (n + PRIOR_EXAMPLES) + shift)) for lang, cut, n in cuts
+        }
         return cls(net, shift, thresholds)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -93,26 +100,65 @@ class ToxicityModel:
         return annotate(docs, "score DOUBLE", scores).withColumn("flagged", F.col("score") >= threshold)
 
 
-def best_cut(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The threshold with the highest F1, in the middle of its gap between two distinct values."""
+def best_cut(logits: np.ndarray, labels: np.ndarray, counts: np.ndarray | None = None) -> float:
+    """The threshold with the highest F1, in the middle of its gap between two distinct values.
+
+    ``counts`` says how many examples each entry stands for.
+    """
     values, which = np.unique(-logits, return_inverse=True)
-    f1 = 2 * np.bincount(which, labels).cumsum() / (np.bincount(which).cumsum() + labels.sum())
+    caught = np.bincount(which, labels if counts is None else labels * counts).cumsum()
+    f1 = 2 * caught / (np.bincount(which, counts).cumsum() + caught[-1])
     return -float(np.append(values, values[-1] + 1)[f1.argmax() :][:2].mean())
 
 
+def _histogram(docs: DataFrame, labels: DataFrame, net: ConvNet, cross_fitted: Mapping[bytes, float]) -> DataFrame:
+    """``lang, toxic, bucket, n`` over all labelled rows. Texts that the network has seen take ``cross_fitted``."""
+
+    def logits(texts: list[bytes]) -> Iterator[tuple]:
+        encoded = encode(texts)
+        return zip(map(cross_fitted.get, map(_fingerprint, encoded), net.logits(encoded)))
+
+    known = Lookup.build(_known_labels(labels), "doc_id")
+    rows = docs.select("doc_id", F.col("lang").cast("string"), "text")
+    # Labels too many to broadcast are joined to the scores only, so that no text is shuffled.
+    candidates = known.select().matched(rows) if known.is_broadcast else rows
+    bucket = F.floor(F.col("logit") / BUCKET_WIDTH).alias("bucket")
+    scored = annotate(candidates, "logit DOUBLE", logits).select("doc_id", "lang", bucket)
+    return known.matched(scored, skewed_like=rows).groupBy("lang", "toxic", "bucket").agg(F.count("*").alias("n"))
+
+
+def _cut_of(histogram: list) -> float:
+    buckets, toxic, counts = (np.array([row[name] for row in histogram]) for name in ("bucket", "toxic", "n"))
+    return best_cut((buckets + 0.5) * BUCKET_WIDTH, toxic, counts)
+
+
+def _language_cut(histogram: list[dict]) -> list[tuple]:
+    """A language with its own best cut and the size of its rarer class, if it has both classes."""
+    n = min(sum(row["n"] for row in histogram if row["toxic"] == label) for label in (0, 1))
+    return [(histogram[0]["lang"], _cut_of(histogram), n)] if n else []
+
+
+def _fingerprint(encoded: np.ndarray) -> bytes:
+    return blake2b(encoded.tobytes(), digest_size=16).digest()
+
+
 def _logits(net: ConvNet, texts: list[np.ndarray], chosen: np.ndarray) -> Iterator[float]:
     for first in range(0, len(chosen), net.shape.batch_texts):
         yield from net.logits([texts[text] for text in chosen[first : first + net.shape.batch_texts]])
 
 
-def _draw_sample(docs: DataFrame, labels: DataFrame, n_per_class: int, bytes_per_class: int) -> tuple:
-    """The encoded texts of the sample, with their labels, languages and folds."""
+def _known_labels(labels: DataFrame) -> DataFrame:
     known = labels.selectExpr("doc_id", "CAST(toxic AS INT)").where("toxic IN (0, 1)")
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+
+
+def _draw_sample(docs: DataFrame, labels: DataFrame, n_per_class: int, bytes_per_class: int) -> tuple:
+    """The encoded texts of the sample, with their labels and folds."""
+    known = _known_labels(labels)
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
     chosen = union_all(known.where(F.col("toxic") == label).orderBy("draw").limit(n_per_class) for label in (0, 1))
-    texts = docs.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text"))
-    examples = stash(first_per_group(texts.join(F.broadcast(stash(chosen)), "doc_id"), ["doc_id"], ["text", "lang"]))
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    examples = stash(first_per_group(texts.join(F.broadcast(stash(chosen)), "doc_id"), ["doc_id"], ["text"]))
 
     sized = examples.withColumn("size", F.octet_length("text")).where(F.col("size") <= bytes_per_class)
     last_draws, filled = [None, None], [0, 0]
@@ -121,9 +167,9 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, n_per_class: int, bytes_per
         if filled[label] <= bytes_per_class:
             last_draws[label] = draw
     sample = sized.where(F.col("draw") <= F.lit(last_draws)[F.col("toxic")])
-    sample = sample.selectExpr("draw", "text", "toxic", "lang", f"pmod(xxhash64(text), {N_FOLDS}) AS fold").toArrow()
+    sample = sample.selectExpr("draw", "text", "toxic", f"pmod(xxhash64(text), {N_FOLDS}) AS fold").toArrow()
     discard(examples)
 
     encoded = [words for chunk in sample["text"].chunks for portion in portions(chunk) for words in encode(portion)]
     order = np.argsort(sample["draw"].to_numpy())
-    return [encoded[text] for text in order], *(sample[name].to_numpy()[order] for name in ("toxic", "lang", "fold"))
+    return [encoded[text] for text in order], *(sample[name].to_numpy()[order] for name in ("toxic", "fold"))

@@ -59,6 +59,26 @@ def test_the_language_moves_the_threshold_but_not_the_score(spark, model):
     assert {row.lang for row in found.collect() if row.flagged} == {"aa"}
 
 
+def test_the_thresholds_come_from_all_labels_and_not_from_the_sample(spark, either_join):
+    # Made-up insults: "zork" is always toxic, and "grue" in a fifth of its uses, but in most of a balanced sample's.
+    kinds = [("zork", 1)] * 3 + [("grue", 1)] * 2 + [("grue", 0)] * 8 + [("", 0)] * 87
+    rows = [(n, f"ba de {kinds[n % 100][0]} fi go {n}", "aa", "web") for n in range(6000)]
+    rows += [(6000, "ba de zork fi go", "rare", "web"), (6099, "ba de fi go", "rare", "web")]
+    docs, known = documents(spark, rows), labels(spark, [(n, kinds[n % 100][1]) for n, *_ in rows])
+    fitted = ToxicityModel.fit(docs, known, max_examples=400, shape=SMALL)
+    found = fitted.score(docs).collect()
+    assert all(row.flagged == (row.score >= toxicity.THRESHOLD) == ("zork" in row.text) for row in found)
+    assert fitted.thresholds.keys() == {"aa", "rare"}
+
+
+def test_sampled_texts_and_their_copies_count_with_their_cross_fitted_scores(spark, model):
+    docs, known = documents(spark, ["zork", "zork", "ba de", "no label"]), labels(spark, [(0, 1), (1, 1), (2, 0)])
+    seen, unseen = encode([b"zork", b"ba de"])
+    histogram = toxicity._histogram(docs, known, model.net, {toxicity._fingerprint(seen): -50.0}).collect()
+    found = {(row.toxic, row.n): row.bucket * toxicity.BUCKET_WIDTH for row in histogram}
+    assert found == pytest.approx({(1, 2): -50, (0, 1): model.net.logits([unseen])[0]}, abs=toxicity.BUCKET_WIDTH)
+
+
 def test_wider_filters_learn_phrases_whose_words_are_harmless_alone():
     texts = [f"{text(3, n)} {'go away' if n % 2 else 'away go'} {text(3, -n)}".encode() for n in range(1200)]
     toxic = np.arange(1200) % 2
