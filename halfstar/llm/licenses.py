@@ -1,12 +1,13 @@
 """Recognising licence texts and notices by the Dice coefficient of their word bigrams.
 
 A notice is usually a few words in a long document, so templates are compared with passages, not with the whole
-text. A template's passages are the stretches that its bigrams cover with only short gaps. Sets of sizes a and b
-have a coefficient of at most 2 min(a, b) / (a + b), and that bound rules out most templates before any comparison.
+text. A template's passages run from any of its bigrams to any later one. Sets of sizes a and b have a coefficient of
+at most 2 min(a, b) / (a + b), and that bound rules out most templates and passages before any comparison.
 """
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +19,6 @@ from halfstar.llm.words import ALPHANUMERIC, Words, code_point_offsets, run_hash
 
 MIN_DICE = 0.9
 
-# A passage goes on over this many foreign bigrams in a row, enough for the name of a copyright holder.
-MAX_GAP = 8
-
 SIEVE_BITS = 20
 
 FINDINGS = (
@@ -66,8 +64,7 @@ class LicenseMatcher:
         hits = np.flatnonzero(sieve[bigrams >> np.uint64(64 - SIEVE_BITS)])
         hits = hits[np.isin(bigrams[hits], self._known) & ~np.isin(hits + 1, words.bounds)]
         for number, own_hits in enumerate(np.split(hits, np.searchsorted(hits, words.bounds[1:-1]))):
-            matches = [match for region in _stretches(own_hits.tolist()) for match in self._best_in(region, bigrams)]
-            yield _report(texts[number], matches, words, words.text_starts[number])
+            yield _report(texts[number], self._best_in(own_hits, bigrams), words, words.text_starts[number])
 
     def _bigrams(self, texts: list[bytes]) -> tuple[Words, np.ndarray]:
         words = Words.of(list(map(_without_wide_punctuation, texts)), ALPHANUMERIC)
@@ -75,31 +72,43 @@ class LicenseMatcher:
             words.hashes[words.hashes == variant] = usual
         return words, run_hashes(words.hashes, 2)
 
-    def _best_in(self, region: list[int], bigrams: np.ndarray) -> list[Match]:
-        """The matches among some close places of known bigrams. Of overlapping ones, that with most evidence stays."""
-        known = dict(zip(region, bigrams[region].tolist()))
-        small_enough = bisect_right(self._sizes, len(set(known.values())) * self._size_ratio)
+    def _best_in(self, hits: np.ndarray, bigrams: np.ndarray) -> list[Match]:
+        """The matches among a text's places of known bigrams. Of overlapping ones, that with most evidence stays."""
+        known = dict(zip(hits.tolist(), bigrams[hits].tolist()))
+        present = set(known.values())
+        small_enough = bisect_right(self._sizes, len(present) * self._size_ratio)
         matches = []
         for template, wanted in self._templates[:small_enough]:
+            if len(wanted & present) * self._size_ratio < len(wanted):
+                continue
             places = [place for place, bigram in known.items() if bigram in wanted]
-            max_gap = min(MAX_GAP, int(len(wanted) * (self._size_ratio - 1)))
-            for stretch in _stretches(places, max_gap):
+            for stretch in _stretches(places, bigrams, int(len(wanted) * (self._size_ratio - 1))):
                 if len(stretch) * self._size_ratio >= len(wanted):
                     matches += self._compare(template, wanted, stretch[0], bigrams[stretch[0] : stretch[-1] + 1])
         taken, chosen = set(), []
-        for match in sorted(matches, key=lambda match: -match.shared * match.dice):
+        for match in sorted(matches, key=lambda match: (-match.shared * match.dice, match.last - match.first)):
             if taken.isdisjoint(range(match.first, match.last)):
                 taken.update(range(match.first, match.last))
                 chosen.append(match)
         return sorted(chosen, key=lambda match: match.first)
 
-    def _compare(self, template: Template, wanted: frozenset[int], first: int, passage: np.ndarray) -> list[Match]:
-        found = set(passage.tolist())
-        if len(found) > len(wanted) * self._size_ratio:
-            return []
-        shared = len(found & wanted)
-        dice = 2 * shared / (len(found) + len(wanted))
-        return [Match(template, first, first + len(passage), shared, dice)] if dice >= self._min_dice else []
+    def _compare(self, template: Template, wanted: frozenset[int], first: int, stretch: np.ndarray) -> list[Match]:
+        """The matching passages of a stretch. They hold whole runs of wanted bigrams, as a part never scores more."""
+        bigrams, largest = stretch.tolist(), int(len(wanted) * self._size_ratio)
+        # The distinct bigrams from ``start`` on, the nearest last. A wanted one has the end of its nearest run.
+        ahead, run_end, matches = {}, len(bigrams), {}
+        for start in reversed(range(len(bigrams))):
+            ahead.pop(bigrams[start], None)
+            ahead[bigrams[start]] = run_end
+            if bigrams[start] not in wanted:
+                run_end = start
+            elif start == 0 or bigrams[start - 1] not in wanted:
+                nearest = enumerate(islice(reversed(ahead), largest), 1)
+                gains = ((size, ahead[bigram]) for size, bigram in nearest if bigram in wanted)
+                for shared, (size, end) in enumerate(gains, 1):
+                    if (dice := 2 * shared / (size + len(wanted))) >= self._min_dice:
+                        matches[start, end] = Match(template, first + start, first + end, shared, dice)
+        return list(matches.values())
 
 
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
@@ -112,11 +121,11 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     return annotate(docs, FINDINGS, LicenseMatcher(templates, min_dice))
 
 
-def _stretches(places: list[int], max_gap: int = MAX_GAP) -> Iterator[list[int]]:
-    """Sorted places, cut wherever more than ``max_gap`` others lie between two of them."""
+def _stretches(places: list[int], bigrams: np.ndarray, max_foreign: int) -> Iterator[list[int]]:
+    """Sorted places, cut wherever more than ``max_foreign`` distinct bigrams lie between two of them."""
     start = 0
     for end in range(1, len(places) + 1):
-        if end == len(places) or places[end] - places[end - 1] > max_gap + 1:
+        if end == len(places) or len(set(bigrams[places[end - 1] + 1 : places[end]].tolist())) > max_foreign:
             yield places[start:end]
             start = end
 

@@ -1,7 +1,8 @@
 """Licence matches: notices inside prose, edited licence texts, and the coefficient against plain sets."""
 
+import random
 import re
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -55,6 +56,33 @@ def test_an_edited_licence_has_the_coefficient_of_its_span(scan):
     assert MIN_DICE < score == pytest.approx(dice(content[start:end], wording.MIT)) and score < 1
 
 
+# The inserted sentences are made up for the test.
+@pytest.mark.parametrize(
+    "inserted",
+    ["Contact Acme Tools at legal@acme.example for commercial support.", text(28, 5), "la " * 200],
+    ids=["sentence", "paragraph", "repeats"],
+)
+def test_a_licence_is_found_across_an_insertion_and_without_its_surroundings(scan, inserted):
+    edited = wording.MIT.replace("THE SOFTWARE IS PROVIDED", f"{inserted} THE SOFTWARE IS PROVIDED")
+    content = f"Part of the {text(25, 6)}{edited}{text(25, 7)} in the end"
+    ((name, _, score, matches),) = scan(content)
+    assert (name, score) == ("MIT", pytest.approx(dice(edited, wording.MIT)))
+    assert [content[start:end] for _, start, end, _ in matches] == [edited.strip("\n.")]
+
+
+def test_a_match_is_found_whenever_any_passage_is_close_enough():
+    draw, words = random.Random(8), [f"w{n}" for n in range(24)]
+    matcher = LicenseMatcher([Template("own", "permissive", " ".join(words))], 0.7)
+    for _ in range(60):
+        edited = list(words)
+        for _ in range(draw.randint(1, 4)):
+            at = draw.randrange(len(edited))
+            edited[at : at + 1] = draw.choice([prose(draw.randint(0, 14), at), words[at // 2 : at // 2 + 3]])
+        passages = (" ".join(edited[start:end]) for start, end in combinations(range(len(edited) + 1), 2))
+        ((name, *_),) = matcher([" ".join(edited).encode()])
+        assert (name is not None) == any(dice(passage, " ".join(words)) >= 0.7 for passage in passages)
+
+
 def test_the_size_bound_loses_no_match():
     words = list(dict.fromkeys(prose(200, 4)))[:60]
     templates = [Template(f"first-{n}", "permissive", " ".join(words[:n])) for n in (12, 30, 60)]
