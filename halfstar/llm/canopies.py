@@ -1,7 +1,7 @@
 """Linking similar texts from their sketches, with no cap on any bucket and without listing a bucket's pairs.
 
 1. Similar texts share many keys, so each node may skip its most crowded keys and still meet all its partners. That
-   dissolves the buckets that boilerplate makes.
+   dissolves the buckets that boilerplate makes. Short texts share fewer keys, so they skip fewer.
 2. The buckets that have the same first node form one canopy, so a text travels once per canopy, not once per key.
 3. A canopy that fits one block of bounded size is searched whole, and reports only a spanning forest of its links.
    The others are crowded. A node sits in two blocks of its largest crowded canopy, and the canopy's most typical node,
@@ -62,7 +62,8 @@ class CanopySearch:
         shared = shared.agg(F.collect_list(F.struct("n", "key", "canopy")).alias("keys"), F.sum("n").alias("company"))
 
         # Of r keys that two nodes share, the least crowded is not among the r - 1 most crowded keys of either.
-        n_used = F.greatest(F.size("keys") - (self.method.min_shared_keys - 1), F.lit(0))
+        n_skipped = sum((F.col("size") >= size).cast("int") for size in self.method.skip_sizes)
+        n_used = F.greatest(F.size("keys") - n_skipped, F.lit(0))
         used = shared.withColumn("keys", F.slice(F.sort_array("keys"), 1, n_used))
         in_crowd = f"array_max(keys.n) > {self.block_nodes} AS in_crowd"
         canopy = "explode(array_distinct(keys.canopy)) AS canopy"

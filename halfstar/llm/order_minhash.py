@@ -1,6 +1,7 @@
 """Order MinHash (Marçais, DeBlasio, Pandey and Kingsford, 2019), and the alignment whose score it predicts."""
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,8 +39,28 @@ class OrderMinHash:
 
     @property
     def min_shared_keys(self) -> int:
-        """The number of keys that all but ``miss_rate`` of the pairs right at the threshold have in common."""
-        p, missed = self.threshold**self.kmers_per_key, 0.0
+        """The number of keys that all but ``miss_rate`` of the pairs of long texts at the threshold have in common."""
+        return self._assured_keys(self.threshold**self.kmers_per_key)
+
+    @property
+    def skip_sizes(self) -> list[int]:
+        """The numbers of k-mers from which a text can do without one of its keys, without two, and so on."""
+        sizes = range(1 << 32)
+        return [bisect_left(sizes, n, key=self.min_shared_keys_at) for n in range(2, self.min_shared_keys + 1)]
+
+    def min_shared_keys_at(self, size: int) -> int:
+        """:attr:`min_shared_keys` for a text of ``size`` k-mers, whatever the size of its partner.
+
+        A key's k-mers are drawn without replacement. So the fewer columns an alignment has, the less likely they are
+        all matches, and it has at least ``size``.
+        """
+        columns = max(size, self.kmers_per_key)
+        chances = (max(self.threshold * columns - drawn, 0) / (columns - drawn) for drawn in range(self.kmers_per_key))
+        return self._assured_keys(math.prod(chances))
+
+    def _assured_keys(self, p: float) -> int:
+        """How many keys agree in all but ``miss_rate`` of the cases, if each does with chance ``p``."""
+        missed = 0.0
         for shared in range(self.n_keys):
             missed += math.comb(self.n_keys, shared) * p**shared * (1 - p) ** (self.n_keys - shared)
             if missed > self.miss_rate:
