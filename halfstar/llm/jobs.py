@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from halfstar.llm.columns import WORD, once, whole_text
 from halfstar.llm.corpus import read_benchmark, read_documents, read_labels
 from halfstar.llm.decontamination import find_contamination
+from halfstar.llm.fill_in_middle import FillInMiddle
 from halfstar.llm.language import LanguageProfiles
+from halfstar.llm.language_model import SuffixTreeModel, TreeSettings
 from halfstar.llm.licenses import find_licenses
 from halfstar.llm.near_duplicates import near_duplicate_classes
 from halfstar.llm.packing import CAPACITY, cut_pieces, pack
 from halfstar.llm.quality import assess_quality
 from halfstar.llm.secret_scan import BASE_RULES, find_secrets
 from halfstar.llm.sharding import assign_shards, text_size
+from halfstar.llm.spelling import MIN_COUNT, MIN_LETTERS, count_words, group_spellings, word_occurrences
 from halfstar.llm.substrings import find_repeated_passages
 from halfstar.llm.tokens import read_tokenizer
 from halfstar.llm.toxicity import THRESHOLD, ToxicityModel
@@ -119,6 +122,35 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.selectExpr("doc_id", "n_words", "n_words - n_kept AS n_removed", "kept_sha256")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str, max_depth: int = TreeSettings.max_depth) -> DataFrame:
+    """Give every document its log10 probability under a suffix tree learned from four fifths of them."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(1, n_folds=5)
+    model = SuffixTreeModel.fit(docs.where(~held_out), TreeSettings(max_depth))
+    train_tokens = F.lit(model.unigrams.n_tokens).cast("long").alias("train_tokens")
+    scores = ("base_score", "score", "perplexity", "mean_context")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, *scores)
+
+
+def spelling_variants(
+    spark: SparkSession, data_dir: str, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT
+) -> DataFrame:
+    """List the words of the corpus, each with the much commoner word that it may be a misspelling of."""
+    occurrences = word_occurrences(read_documents(spark, data_dir), min_letters)
+    return group_spellings(count_words(occurrences, min_letters, min_count))
+
+
+def fill_in_middle_report(
+    spark: SparkSession, data_dir: str, unit: str = FillInMiddle.unit, seed: int = FillInMiddle.seed
+) -> DataFrame:
+    """Move a random middle part of most documents to their end, and show that the text can be had back."""
+    method = FillInMiddle(unit=unit, seed=seed)
+    return method.transform(read_documents(spark, data_dir)).select(
+        *("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(method.restored(), 256).alias("restored_sha256"),
+    )
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether a document is in one fold of a split by id. One without an id is, so that nothing is learned from it."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == fold, F.lit(True))

@@ -1,4 +1,4 @@
-"""What two of the corpus jobs return, in DuckDB SQL that lists every window of every text."""
+"""What some of the corpus jobs return, in DuckDB SQL that spells out every window, token and piece."""
 
 _PLAIN_WORDS = r"""regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -39,3 +39,34 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
+
+# The columns of the language-model job that do not depend on its contexts, for documents with a column held_out.
+UNIGRAM_SCORES_SQL = r"""
+WITH tokens AS MATERIALIZED (
+    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'), '')) AS token
+    FROM documents),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+sizes AS (SELECT coalesce(sum(c), 0)::BIGINT AS train_tokens, count(*) AS n_distinct FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, train_tokens,
+       sum(log10((coalesce(c, 0) + 0.5) / (train_tokens + 0.5 * (n_distinct + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), sizes GROUP BY ALL
+"""
+
+FILL_IN_MIDDLE_REPORT_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+           [('0x' || substr(sha256('1:' || doc_id), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
+    FROM documents),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+           '<P>' || left(whole, a) AS p, '<M>' || substr(whole, a + 1, b - a) AS m, '<S>' || substr(whole, b + 1) AS s,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn)
+SELECT doc_id, n, form, IF(form = 'plain', NULL, a) AS prefix_chars, IF(form = 'plain', NULL, b - a) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN p || s || m WHEN 'spm' THEN s || p || m ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""

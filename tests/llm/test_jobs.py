@@ -10,9 +10,11 @@ from tests.llm.support import odd_rows, text, unordered, with_clashing_columns
 from tests.support.compare import assert_same_rows, run_sql
 
 JOBS = all_jobs([jobs])
+PER_DOCUMENT = [name for name in JOBS if name != "spelling_variants"]
 SQL_OF = {
     "contamination_report": jobs_sql.CONTAMINATION_REPORT_SQL,
     "repeated_passage_report": jobs_sql.REPEATED_PASSAGE_REPORT_SQL,
+    "fill_in_middle_report": jobs_sql.FILL_IN_MIDDLE_REPORT_SQL,
 }
 
 
@@ -45,7 +47,7 @@ def test_jobs_match_their_sql(spark, sample_dir, name):
     assert_same_rows(JOBS[name](spark, sample_dir), run_sql(SQL_OF[name], **tables))
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", PER_DOCUMENT)
 def test_every_row_is_reported_once_and_no_rows_give_the_same_columns(spark, odd_corpus, empty_corpus, name):
     report, nothing = JOBS[name](spark, odd_corpus), JOBS[name](spark, empty_corpus)
     firsts = [row for row in report.collect() if row.asDict().get("piece", 0) == 0]
@@ -54,5 +56,5 @@ def test_every_row_is_reported_once_and_no_rows_give_the_same_columns(spark, odd
 
 
 def test_the_command_line_offers_the_jobs_with_their_options():
-    assert len(JOBS) == 10
+    assert len(JOBS) == 13
     assert build_parser([jobs]).parse_args(["balanced_shards", "corpus", "--n-shards", "4"]).n_shards == 4
