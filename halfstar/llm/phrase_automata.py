@@ -7,6 +7,9 @@ import numpy as np
 
 from halfstar.llm.words import mix, run_hashes
 
+# The automaton is walked recursively to the depth of its longest key, so longer passages are cut into pieces.
+PIECE_WINDOWS = 2048
+
 
 def repeated_windows(doc_ids: Sequence[int], texts: Sequence[bytes], window: int) -> list[np.ndarray]:
     """For each text, which of its windows lie in a passage that a text with a lower id has too.
@@ -34,7 +37,10 @@ def repeated_windows(doc_ids: Sequence[int], texts: Sequence[bytes], window: int
 
 
 def _recurring_passages(doc_ids: Sequence[int], coded: Sequence[tuple], window: int) -> list[tuple]:
-    """The distinct longest runs of windows that follow each other both in a text and where they first occur."""
+    """The distinct runs of windows that follow each other both in a text and where they first occur.
+
+    Runs break at fixed places of the first occurrence, so copies share their pieces. Each window is whole in one.
+    """
     lengths = np.array(list(map(len, coded)))
     words = np.concatenate([np.array(text, np.uint64) for text in coded])
     starts = np.flatnonzero(np.arange(len(words)) + window <= np.repeat(np.cumsum(lengths), lengths))
@@ -44,6 +50,7 @@ def _recurring_passages(doc_ids: Sequence[int], coded: Sequence[tuple], window:
     recurs = doc_of[origins] < doc_of[starts]
     starts, origins = starts[recurs], origins[recurs]
 
-    heads = np.flatnonzero((np.diff(starts, prepend=-2) != 1) | (np.diff(origins, prepend=-2) != 1))
+    breaks_off = (np.diff(starts, prepend=-2) != 1) | (np.diff(origins, prepend=-2) != 1)
+    heads = np.flatnonzero(breaks_off | (origins % PIECE_WINDOWS == 0))
     runs = set(zip(origins[heads].tolist(), np.diff(heads, append=len(starts)).tolist()))
     return list({tuple(words[origin : origin + n + window - 1].tolist()) for origin, n in runs})
