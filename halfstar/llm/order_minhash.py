@@ -11,8 +11,6 @@ from halfstar.llm.words import SPACED, Words, combine, mix, run_hashes
 # The most permuted k-mers that are held at a time.
 MAX_CELLS = 1 << 20
 
-FIRST_BAND = 8
-
 
 @dataclass(frozen=True)
 class OrderMinHash:
@@ -94,18 +92,23 @@ class OrderMinHash:
         return keys.view(np.int64)
 
     def aligns(self, left: np.ndarray, right: np.ndarray) -> bool:
-        """Whether two texts' k-mers are similar enough, by an alignment whose band widens as far as necessary."""
+        """Whether two texts' k-mers are similar enough, by a banded alignment of those that they share.
+
+        A path that leaves at most ``spare`` of them unmatched stays within ``spare`` of the diagonal. Each row has a
+        single match, so the best path is the longest ascending run of the matches in that band.
+        """
         needed = math.ceil(self.match_share * (len(left) + len(right)))
         left, right = left[np.isin(left, right, assume_unique=True)], right[np.isin(right, left, assume_unique=True)]
         spare = len(left) - needed
         if spare < 0 or np.count_nonzero(left == right) >= needed:
             return spare >= 0
-        band = min(FIRST_BAND, spare)
-        while not _aligns_in_band(left, right, band, spare):
-            if band == spare:
-                return False
-            band = min(8 * band, spare)
-        return True
+        columns = np.empty(len(left), np.int64)
+        columns[np.argsort(left)] = np.argsort(right)
+        path_ends: list[int] = []
+        for column in columns[np.abs(columns - np.arange(len(left))) <= spare].tolist():
+            n_before = bisect_left(path_ends, column)
+            path_ends[n_before : n_before + 1] = [column]
+        return len(path_ends) >= needed
 
 
 def _label_occurrences(kmers: np.ndarray) -> np.ndarray:
@@ -115,15 +118,3 @@ def _label_occurrences(kmers: np.ndarray) -> np.ndarray:
     occurrence = np.empty_like(kmers)
     occurrence[order] = place - np.maximum.accumulate(place * is_first)
     return combine(kmers, occurrence)
-
-
-def _aligns_in_band(left: np.ndarray, right: np.ndarray, band: int, spare: int) -> bool:
-    """Whether a path within ``band`` of the diagonal leaves at most ``spare`` of equally many k-mers unmatched."""
-    matches = np.zeros(len(right) + 1, np.int32)
-    for row, kmer in enumerate(left):
-        low, high = max(0, row - band), min(len(right), row + band + 1)
-        diagonal = matches[low:high] + (right[low:high] == kmer)
-        matches[low + 1 : high + 1] = np.maximum.accumulate(np.maximum(diagonal, matches[low + 1 : high + 1]))
-        if row + 1 - matches[high] > spare:
-            return False
-    return True
