@@ -2,7 +2,8 @@
 
 What is odd for English prose is usual for German, or for a code forum. So each signal's distribution is sketched
 per language and source, and a document is rejected when it lies far outside its own group's quartiles. Such fences
-reject nothing from a group that has no outliers, which a cut at a fixed percentile would.
+reject nothing from a group that has no outliers, which a cut at a fixed percentile would. Both their place and their
+width come from the sketches; no signal has a cutoff of its own.
 
 The sketch is DDSketch (Masson, Rim and Lee, 2019) kept as rows: counts in buckets of equal relative width. Sketches
 merge by adding counts, so thresholds do not depend on partitioning, and a hot source is summed where it is read.
@@ -11,6 +12,7 @@ merge by adding counts, so thresholds do not depend on partitioning, and a hot s
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,25 +35,37 @@ GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 # Values below this share the lowest bucket. That leaves a sketch under 4,000 buckets for texts of any length.
 SMALLEST_VALUE = 1e-6
 
+FENCE = 4.0
+PRIOR_DOCUMENTS = 50
+
+# The quantiles that are read from each sketch.
+QUANTILES = {"short": 0.01, "o1": 0.125, "q1": 0.25, "q3": 0.75, "o7": 0.875}
+
+# How far apart the quartiles of a normal distribution are, as a share of the distance between its outer octiles.
+QUARTILES_PER_OCTILES = NormalDist().inv_cdf(QUANTILES["q3"]) / NormalDist().inv_cdf(QUANTILES["o7"])
+
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of a text's counts, in SQL. Groups whose quartiles are closer than ``least_spread`` get that spread."""
+    """A ratio of a text's counts, and the ``step`` by which one count moves it in a text of ``n_words``, in SQL."""
 
     name: str
     ratio: str
-    least_spread: float
+    step: str = "1 / n_words"
     rejects_low: bool = False
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars / n_words", 0.5, rejects_low=True),
-    Signal("symbols", "n_symbols / n_words", 0.04),
-    Signal("duplicate_lines", "n_dup_lines / n_lines", 0.1),
+    Signal("word_length", "word_chars / n_words", rejects_low=True),
+    Signal("symbols", "n_symbols / n_words"),
+    Signal("duplicate_lines", "n_dup_lines / n_words"),
     # By Heaps' law this ratio, unlike the share of distinct words, hardly changes with a text's length.
-    Signal("word_reuse", "ln(n_words + 1) / ln(n_distinct_words + 1)", 0.06),
+    Signal("word_reuse", "ln(n_words + 1) / ln(n_distinct_words + 1) - 1", "1 / (n_words * ln(n_words))"),
 )
 
+# The lengths of the texts are sketched too, under the number after those of the signals.
+LENGTHS = len(SIGNALS)
+
 
 def text_counts(text: Column) -> Column:
     """A struct of :data:`COUNTS`. Words are separated by ASCII white space, and only lines with a word count."""
@@ -80,53 +94,65 @@ def sketch_signals(counted: DataFrame) -> DataFrame:
     return values.groupBy(*GROUP, "signal", bucket.alias("bucket")).agg(F.count("*").alias("n"))
 
 
-def adaptive_thresholds(sketches: DataFrame, fence: float = 4.0, min_documents: int = 50) -> DataFrame:
+def adaptive_thresholds(sketches: DataFrame, fence: float = FENCE, n_prior: int = PRIOR_DOCUMENTS) -> DataFrame:
     """``lang, source, lows, highs``: per signal, the values ``fence`` spreads outside the group's quartiles.
 
-    A group of fewer than ``min_documents`` uses the merged sketches of its language, and a language of fewer uses
-    those of the corpus.
+    The spread is the distance between the quartiles. Where they are close or coincide, as for something that most
+    texts lack, it is the larger distance that the outer octiles imply, or the step of one count in the group's short
+    texts. So what an eighth of a group does is its habit and no outlier.
+
+    Each group's sketch also gets ``n_prior`` stand-in documents at evenly spaced quantiles of its language, and each
+    language's as many from the corpus. Their weight fades as the group's own documents add up.
     """
-    own = _quartiles(sketches, GROUP, "own")
-    language = _quartiles(sketches, ["lang"], "language").toDF("of_lang", "of_signal", "language")
-    joined = own.join(language, F.expr("lang <=> of_lang AND signal = of_signal"))
-    joined = joined.join(F.broadcast(_quartiles(sketches, [], "corpus")), "signal")
-    supported = [F.when(F.col(f"{level}.n") >= min_documents, F.col(level)) for level in ("own", "language")]
-    quartiles = F.coalesce(*supported, "corpus")
-    least_spread = F.lit([signal.least_spread for signal in SIGNALS])[F.col("signal")]
-    margin = fence * F.greatest(quartiles.q3 - quartiles.q1, least_spread)
-    fences = F.struct("signal", (quartiles.q1 - margin).alias("low"), (quartiles.q3 + margin).alias("high"))
-    by_group = joined.groupBy(*GROUP).agg(F.sort_array(F.collect_list(fences)).alias("fences"))
-    return by_group.selectExpr(*GROUP, "fences.low AS lows", "fences.high AS highs")
-
-
-def assess_quality(docs: DataFrame, fence: float = 4.0, min_documents: int = 50) -> DataFrame:
+    corpus = _ranked(sketches, [])
+    languages = _ranked(_with_stand_ins(sketches, ["lang"], corpus, n_prior), ["lang"])
+    groups = _ranked(_with_stand_ins(sketches, GROUP, languages, n_prior), GROUP)
+
+    def quantile(share: float) -> Column:
+        bucket = F.min(F.when(F.col("n_through") >= share * F.col("n_all"), F.col("bucket")))
+        return 2 * F.pow(F.lit(GROWTH), bucket) / (1 + GROWTH)
+
+    read = groups.groupBy(*GROUP, "signal").agg(*(quantile(share).alias(name) for name, share in QUANTILES.items()))
+    read = read.groupBy(*GROUP).agg(F.sort_array(F.collect_list(F.struct("signal", *QUANTILES))).alias("read"))
+    lows, highs = [], []
+    for number, signal in enumerate(SIGNALS):
+        own = F.col("read")[number]
+        margin = fence * F.greatest(own.q3 - own.q1, (own.o7 - own.o1) * QUARTILES_PER_OCTILES, F.expr(signal.step))
+        lows.append(own.q1 - margin)
+        highs.append(own.q3 + margin)
+    sized = read.withColumn("n_words", F.col("read")[LENGTHS].short)
+    return sized.select(*GROUP, F.array(*lows).alias("lows"), F.array(*highs).alias("highs"))
+
+
+def assess_quality(docs: DataFrame, fence: float = FENCE, n_prior: int = PRIOR_DOCUMENTS) -> DataFrame:
     """One row per input row: ``doc_id``, the :data:`COUNTS`, ``base_failed``, ``outliers`` and ``kept``.
 
     The base rules fail a text of under 20 words, so also a null one, and a text with over 30% of its words in
     8-word windows that it has more than once. For the others, ``outliers`` names the signals beyond the thresholds
     of the document's ``lang`` and ``source``, where null is a value like any other. A value on a threshold is kept.
     Every different text of a group counts once towards its thresholds, so a flood of exact copies cannot move them.
+    Texts are counted whole, further columns are ignored whatever their names, and an empty table gives no rows.
     """
     hashed = docs.select("doc_id", *GROUP, _text_hash(), "text")
-    return _judge(hashed, fence, min_documents).drop(*GROUP, "text_hash")
+    return _judge(hashed, fence, n_prior).drop(*GROUP, "text_hash")
 
 
-def keep_good_documents(docs: DataFrame, fence: float = 4.0, min_documents: int = 50) -> DataFrame:
-    """The rows that :func:`assess_quality` keeps, unchanged."""
+def keep_good_documents(docs: DataFrame, fence: float = FENCE, n_prior: int = PRIOR_DOCUMENTS) -> DataFrame:
+    """The rows that :func:`assess_quality` keeps, repeats included, with all their columns unchanged."""
     key = ("doc_id", *GROUP, "text_hash")
     keyed = boxed(docs, "doc_id", *GROUP, _text_hash())
-    judged = _judge(keyed.select(*key, "doc.text"), fence, min_documents)
+    judged = _judge(keyed.select(*key, "doc.text"), fence, n_prior)
     rejected = Lookup.build(judged.where("NOT kept").select(*key).distinct(), *key)
     return rejected.unmatched(keyed, skewed_like=judged).select("doc.*")
 
 
-def _judge(docs: DataFrame, fence: float, min_documents: int) -> DataFrame:
+def _judge(docs: DataFrame, fence: float, n_prior: int) -> DataFrame:
     carried = [name for name in docs.columns if name != "text"]
     counted = docs.select(*carried, F.inline(F.array(once(whole_text(), text_counts))))
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     counted = stash(counted.withColumn("base_failed", base_failed))
     texts = counted.select(*GROUP, "text_hash", *COUNTS, "base_failed").distinct()
-    thresholds = Lookup.build(adaptive_thresholds(stash(sketch_signals(texts)), fence, min_documents), *GROUP)
+    thresholds = Lookup.build(adaptive_thresholds(stash(sketch_signals(texts)), fence, n_prior), *GROUP)
 
     outliers = []
     for number, signal in enumerate(SIGNALS):
@@ -142,20 +168,24 @@ def _text_hash() -> Column:
 
 
 def _signal_values() -> Column:
-    return F.array(*(F.expr(signal.ratio) for signal in SIGNALS))
+    return F.array(*(F.expr(signal.ratio) for signal in SIGNALS), F.col("n_words").cast("double"))
 
 
-def _quartiles(sketches: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Merge the sketches of each key and signal, and read a struct of ``n, q1, q3`` from the result."""
+def _ranked(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge the sketches of each key and signal, and count the documents up to each bucket and in all."""
     merged = sketches.groupBy(*keys, "signal", "bucket").agg(F.sum("n").alias("n"))
-    sketch = Window.partitionBy(*keys, "signal")
-    ranked = merged.withColumn("share", F.sum("n").over(sketch.orderBy("bucket")) / F.sum("n").over(sketch))
-
-    def quantile(share: float) -> Column:
-        return 2 * F.pow(F.lit(GROWTH), F.min(F.when(F.col("share") >= share, F.col("bucket")))) / (1 + GROWTH)
-
-    summary = F.struct(F.sum("n").alias("n"), quantile(0.25).alias("q1"), quantile(0.75).alias("q3"))
-    return ranked.groupBy(*keys, "signal").agg(summary.alias(name))
+    sketch, n = Window.partitionBy(*keys, "signal"), F.sum("n")
+    return merged.withColumns({"n_through": n.over(sketch.orderBy("bucket")), "n_all": n.over(sketch)})
+
+
+def _with_stand_ins(sketches: DataFrame, keys: Sequence[str], wider: DataFrame, n_prior: int) -> DataFrame:
+    """The sketches by some keys, each with ``n_prior`` documents from the ranked sketch by all but the last key."""
+    shared = [*keys[:-1], "signal"]
+    n = f"floor({n_prior} * n_through / n_all + 0.5) - floor({n_prior} * (n_through - n) / n_all + 0.5)"
+    points = wider.withColumn("n", F.expr(n)).where("n > 0").groupBy(*shared)
+    stand_ins = Lookup.build(points.agg(F.collect_list(F.struct("bucket", "n")).alias("points")), *shared)
+    borrowed = stand_ins.matched(sketches.select(*keys, "signal").distinct(), skewed_like=sketches)
+    return sketches.select(*keys, "signal", "bucket", "n").union(borrowed.select(*keys, "signal", F.inline("points")))
 
 
 def _repeat_words(words: Column) -> Column:

@@ -1,14 +1,17 @@
 """Quality counts against plain Python, and the thresholds against exact quantiles."""
 
+import math
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from halfstar.llm import jobs, quality
 from halfstar.llm.quality import adaptive_thresholds, assess_quality, keep_good_documents, sketch_signals
+from halfstar.operators.frames import union_all
 from tests.llm.support import by_id, documents, odd_rows, prose, table, text, unordered, words_of
 from tests.support.plans import plan_text
 
@@ -37,6 +40,70 @@ def test_the_report_counts_exactly_and_follows_the_labels_without_python(spark,
     assert not any(row.kept and row.base_failed for row in rows.values())
 
 
+def exact_fences(texts: pd.DataFrame, lang: str, source: str) -> tuple[np.ndarray, np.ndarray]:
+    """The thresholds of one group, from sorted values in place of sketches."""
+
+    def quantiles(values: np.ndarray, shares) -> np.ndarray:
+        return np.quantile(values, shares, axis=0, method="inverted_cdf")
+
+    values = np.stack(texts.signals)
+    for own in (texts[texts.lang == lang], texts[(texts.lang == lang) & (texts.source == source)]):
+        values = np.vstack([*own.signals, quantiles(values, (np.arange(50) + 0.5) / 50)])
+    (*_, short), (o1, q1, q3, o7) = quantiles(values, 0.01), quantiles(values[:, :4], [1 / 8, 1 / 4, 3 / 4, 7 / 8])
+    spread = np.max([q3 - q1, (o7 - o1) / 1.7055, np.array([1, 1, 1, 1 / math.log(short)]) / short], axis=0)
+    return q1 - 4 * spread, q3 + 4 * spread
+
+
+def test_verdicts_are_those_of_exact_quantiles_but_for_the_error_of_the_sketches(spark, larger_dir):
+    def signals(content: str) -> np.ndarray:
+        _, n, chars, symbols, lines, *_ = base_counts(0, content)
+        reuse = math.log(n + 1) / math.log(len(set(words_of(content))) + 1) - 1
+        return np.array([chars / n, symbols / n, lines / n, reuse, n])
+
+    docs = pd.DataFrame(row for row in table(larger_dir) if not base_counts(0, row["text"])[-1])
+    docs["signals"] = docs.text.map(signals)
+    report, verdicts = by_id(jobs.quality_report(spark, larger_dir)), Counter()
+    for (lang, source), group in docs.groupby(["lang", "source"]):
+        lows, highs = exact_fences(docs.drop_duplicates(["lang", "source", "text"]), lang, source)
+        for doc_id, values in zip(group.doc_id, group.signals):
+            excess = max(*values[:4] / highs, lows[0] / values[0])
+            if abs(excess - 1) > 10 * quality.RELATIVE_ERROR:
+                verdicts[bool(excess < 1), report[doc_id].kept] += 1
+    assert set(verdicts) == {(True, True), (False, False)} and verdicts.total() > 0.98 * len(docs)
+
+
+def counted_rows(spark, source: str, n_rows: int, **counts: str):
+    """Counts of texts in one source, as SQL over a number ``u`` that runs evenly from -1 to 1."""
+    usual = {"n_words": "1000", "word_chars": "5000", "n_symbols": "0", "n_dup_lines": "0", "n_distinct_words": "20"}
+    rows = spark.range(n_rows).selectExpr(f"(2 * id + 1) / {n_rows} - 1 AS u")
+    group = ("'en' AS lang", f"'{source}' AS source", "false AS base_failed")
+    return rows.selectExpr(*group, *(f"BIGINT({sql}) AS {name}" for name, sql in (usual | counts).items()))
+
+
+def test_groups_of_equal_median_get_fences_as_wide_as_their_own_spread(spark):
+    groups = {
+        "narrow": {"word_chars": "5000 + 200 * u"},
+        "wide": {"word_chars": "5000 + 1000 * u"},
+        "some_code": {"n_symbols": "IF(u > 0.6, 300, 0)"},
+        "short": {"n_words": "40", "word_chars": "200"},
+    }
+    counted = union_all(counted_rows(spark, source, 20_000, **counts) for source, counts in groups.items())
+    highs = {row.source: row.highs for row in adaptive_thresholds(sketch_signals(counted)).collect()}
+    assert (highs["narrow"][0], highs["wide"][0]) == pytest.approx((5.1 + 4 * 0.2, 5.5 + 4 * 1.0), rel=0.04)
+    symbols = [highs[source][1] for source in ("narrow", "short", "some_code")]
+    assert symbols == pytest.approx([4 / 1000, 4 / 40, 4 * 0.3 / 1.7055], rel=0.01)
+
+
+def test_a_growing_group_drifts_from_its_language_to_its_own_quartiles_without_a_jump(spark):
+    small = counted_rows(spark, "", 1, word_chars="0").drop("source", "word_chars")
+    small = small.selectExpr("*", "explode(sequence(1, 200)) AS size").selectExpr("*", "explode(sequence(1, size))")
+    small = small.selectExpr("* EXCEPT (size, col)", "STRING(size) AS source", "6000 + 3000 * col DIV size word_chars")
+    counted = counted_rows(spark, "large", 200_000, word_chars="5000 + 3000 * u").unionByName(small)
+    lows = {row.source: row.lows[0] for row in adaptive_thresholds(sketch_signals(counted), fence=0).collect()}
+    quartiles = np.array([lows[str(size)] for size in range(1, 201)])
+    assert quartiles[0] < 3.8 and quartiles[-1] > 6.2 and np.abs(np.diff(quartiles)).max() < 0.25
+
+
 def test_odd_and_repetitive_texts_are_counted_exactly(spark):
     draw = random.Random(1)
     rows = [(100 + n, "".join(draw.choices(["a ", "b\n", "\n", "é <\r"], [9, 4, 1, 1], k=n))) for n in range(120)]
@@ -49,7 +116,7 @@ def test_each_group_is_judged_by_its_own_habits(spark, either_join):
     def code(seed: int) -> str:
         return " <> ".join(prose(60, seed))
 
-    rows = [(n, text(120, n), "en", "news") for n in range(300)]
+    rows = [(n, text(120, n), "en", "news") for n in range(900)]
     rows += [(1000 + n, code(n), "en", None) for n in range(80)]
     rows += [(2000, code(100), "en", "news"), (2001, code(101), "en", "rare"), (2002, code(102), None, "rare")]
     rows += [(3000 + n, code(103), "en", "news") for n in range(1500)]
