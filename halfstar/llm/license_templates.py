@@ -1,6 +1,11 @@
-"""The wording of common licences and of the notices that refer to them, under their SPDX identifiers."""
+"""The wording of common licences and of the notices that refer to them, under their SPDX identifiers.
 
+Short licences are given whole. Those of many pages are known by their opening, which holds title and version.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 
 @dataclass(frozen=True)
@@ -88,14 +93,129 @@ This program is distributed in the hope that it will be useful, but WITHOUT ANY
 warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.
 """
 
-GNU_LICENSES = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+FREE_DOCUMENTATION_HEADER = """
+Permission is granted to copy, distribute and/or modify this document under the terms of the {name}, Version {version}
+or any later version published by the Free Software Foundation
+"""
+
+ZLIB = """
+This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable
+for any damages arising from the use of this software.
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter
+it and redistribute it freely, subject to the following restrictions:
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software.
+"""
+
+VERBATIM_COPIES = """
+Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.
+"""
+
+FOUNDATION_BY_POST = "Free Software Foundation, Inc. 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA"
+FOUNDATION_ONLINE = "Free Software Foundation, Inc. <https://fsf.org/>"
+
+FREE_DOCUMENTATION_PREAMBLE = """
+0. PREAMBLE The purpose of this License is to make a manual, textbook, or other functional and useful document "free" in
+the sense of freedom: to assure everyone the effective freedom to copy and redistribute it, with or without modifying
+it, either commercially or noncommercially.
+"""
+
+LIBRARY_PREAMBLE = """
+Preamble The licenses for most software are designed to take away your freedom to share and change it. By contrast, the
+GNU General Public Licenses are intended to guarantee your freedom to share and change free software--to make sure the
+software is free for all its users.
+"""
+
+OPENINGS = {
+    "GPL-1.0": f"""
+        GNU GENERAL PUBLIC LICENSE Version 1, February 1989 Copyright (C) 1989 {FOUNDATION_BY_POST} {VERBATIM_COPIES}
+        Preamble The license agreements of most software companies try to keep users at the mercy of those companies.
+        By contrast, our General Public License is intended to guarantee your freedom to share and change free
+        software--to make sure the software is free for all its users.""",
+    "GPL-2.0": f"""
+        GNU GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright (C) 1989, 1991 {FOUNDATION_BY_POST} {VERBATIM_COPIES}
+        Preamble The licenses for most software are designed to take away your freedom to share and change it. By
+        contrast, the GNU General Public License is intended to guarantee your freedom to share and change free
+        software--to make sure the software is free for all its users.""",
+    "GPL-3.0": f"""
+        GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 {FOUNDATION_ONLINE} {VERBATIM_COPIES}
+        Preamble The GNU General Public License is a free, copyleft license for software and other kinds of works.""",
+    "LGPL-2.0": f"""
+        GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright (C) 1991 {FOUNDATION_BY_POST}
+        {VERBATIM_COPIES} [This is the first released version of the library GPL. It is numbered 2 because it goes with
+        version 2 of the ordinary GPL.] {LIBRARY_PREAMBLE}""",
+    "LGPL-2.1": f"""
+        GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999 Copyright (C) 1991, 1999 {FOUNDATION_BY_POST}
+        {VERBATIM_COPIES} [This is the first released version of the Lesser GPL. It also counts as the successor of the
+        GNU Library Public License, version 2, hence the version number 2.1.] {LIBRARY_PREAMBLE}""",
+    "LGPL-3.0": f"""
+        GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 {FOUNDATION_ONLINE}
+        {VERBATIM_COPIES} This version of the GNU Lesser General Public License incorporates the terms and conditions of
+        version 3 of the GNU General Public License, supplemented by the additional permissions listed below.""",
+    "AGPL-3.0": f"""
+        GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007 Copyright (C) 2007 {FOUNDATION_ONLINE}
+        {VERBATIM_COPIES} Preamble The GNU Affero General Public License is a free, copyleft license for software and
+        other kinds of works, specifically designed to ensure cooperation with the community in the case of network
+        server software.""",
+    "GFDL-1.2": f"""
+        GNU Free Documentation License Version 1.2, November 2002 Copyright (C) 2000,2001,2002 {FOUNDATION_BY_POST}
+        {VERBATIM_COPIES} {FREE_DOCUMENTATION_PREAMBLE}""",
+    "GFDL-1.3": f"""
+        GNU Free Documentation License Version 1.3, 3 November 2008 Copyright (C) 2000, 2001, 2002, 2007, 2008
+        {FOUNDATION_ONLINE} {VERBATIM_COPIES} {FREE_DOCUMENTATION_PREAMBLE}""",
+    "MPL-1.1": """
+        MOZILLA PUBLIC LICENSE Version 1.1 1. Definitions. 1.0.1. "Commercial Use" means distribution or otherwise
+        making the Covered Code available to a third party. 1.1. "Contributor" means each entity that creates or
+        contributes to the creation of Modifications. 1.2. "Contributor Version" means the combination of the Original
+        Code, prior Modifications used by a Contributor, and the Modifications made by that particular Contributor.""",
+    "MPL-2.0": """
+        Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual or legal entity that
+        creates, contributes to the creation of, or owns Covered Software. 1.2. "Contributor Version" means the
+        combination of the Contributions of others (if any) used by a Contributor and that particular Contributor's
+        Contribution.""",
+    "Apache-2.0": """
+        TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION 1. Definitions. "License" shall mean the terms and
+        conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document.
+        "Licensor" shall mean the copyright owner or entity authorized by the copyright owner that is granting the
+        License. "Legal Entity" shall mean the union of the acting entity and all other entities that control, are
+        controlled by, or are under common control with that entity.""",
+    "Artistic-1.0": """
+        Preamble The intent of this document is to state the conditions under which a Package may be copied, such that
+        the Copyright Holder maintains some semblance of artistic control over the development of the package, while
+        giving the users of the package the right to use and distribute the Package in a more-or-less customary
+        fashion, plus the right to make reasonable modifications.""",
+    "Artistic-2.0": """
+        Preamble This license establishes the terms under which a given free software Package may be copied, modified,
+        distributed, and/or redistributed. The intent is that the Copyright Holder maintains some artistic control over
+        the development of that Package while still keeping the Package available as open source and free software.""",
+    "BSL-1.0": """
+        Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software
+        and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute,
+        execute, and transmit the Software, and to prepare derivative works of the Software, and to permit
+        third-parties to whom the Software is furnished to do so, all subject to the following:""",
+    "CC0-1.0": """
+        Statement of Purpose The laws of most jurisdictions throughout the world automatically confer exclusive
+        Copyright and Related Rights (defined below) upon the creator and subsequent owner(s) (each and all, an
+        "owner") of an original work of authorship and/or a database (each, a "Work").""",
+}
+
+# Licences that come in versions: the start of their identifiers, and their name, terms and versions.
+FAMILIES = {
+    "GPL": ("GNU General Public License", "copyleft", ("1.0", "2.0", "3.0")),
+    "LGPL": ("GNU Lesser General Public License", "copyleft", ("2.0", "2.1", "3.0")),
+    "AGPL": ("GNU Affero General Public License", "copyleft", ("3.0",)),
+    "GFDL": ("GNU Free Documentation License", "copyleft", ("1.1", "1.2", "1.3")),
+    "MPL": ("Mozilla Public License", "copyleft", ("1.1", "2.0")),
+    "EPL": ("Eclipse Public License", "copyleft", ("1.0", "2.0")),
+    "CDDL": ("Common Development and Distribution License", "copyleft", ("1.0", "1.1")),
+    "Apache": ("Apache License", "permissive", ("1.1", "2.0")),
+    "Artistic": ("Artistic License", "permissive", ("1.0", "2.0")),
+    "BSL": ("Boost Software License", "permissive", ("1.0",)),
+    "CC0": ("CC0", "public_domain", ("1.0",)),
 }
 
+# The families whose abbreviation means nothing else, with the notice that they ask for at the top of a file.
+GNU_HEADERS = {"GPL": GNU_HEADER, "LGPL": GNU_HEADER, "AGPL": GNU_HEADER, "GFDL": FREE_DOCUMENTATION_HEADER}
+
 CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 CREATIVE_COMMONS = {
     "BY": ("Attribution", "permissive"),
@@ -108,7 +228,7 @@ CREATIVE_COMMONS = {
 
 # A notice is little more than the licence's name: with "This work is licensed under the" in front of it, that
 # opening alone would come close to matching.
-TEMPLATES = (
+SINGLE_TEMPLATES = (
     Template("MIT", "permissive", MIT),
     Template("MIT", "permissive", "MIT License"),
     Template("ISC", "permissive", ISC),
@@ -117,27 +237,20 @@ TEMPLATES = (
     Template("BSD-2-Clause", "permissive", "BSD 2-Clause"),
     Template("BSD-3-Clause", "permissive", BSD_CONDITIONS + BSD_ENDORSEMENT + BSD_DISCLAIMER),
     Template("BSD-3-Clause", "permissive", "BSD 3-Clause"),
+    Template("Zlib", "permissive", ZLIB),
     Template("Apache-2.0", "permissive", APACHE_HEADER),
-    Template("Apache-2.0", "permissive", "Apache License, Version 2.0"),
-    Template("Apache-2.0", "permissive", "Apache License 2.0"),
+    Template("Apache-2.0", "permissive", "Apache 2.0 License"),
     Template("MPL-2.0", "copyleft", MOZILLA_HEADER),
-    Template("MPL-2.0", "copyleft", "Mozilla Public License, Version 2.0"),
+    Template("LGPL-2.0", "copyleft", GNU_HEADER.format(name="GNU Library General Public License", version="2")),
+    Template("LGPL-2.0", "copyleft", "GNU Library General Public License, version 2"),
     Template("Unlicense", "public_domain", UNLICENSE_GRANT),
-    Template("CC0-1.0", "public_domain", "CC0 1.0"),
-    Template("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved"),
-    *(
-        Template(identifier, "copyleft", wording.format(name=name, version=version))
-        for identifier, (name, version) in GNU_LICENSES.items()
-        for wording in (GNU_HEADER, "{name}, version {version}")
-    ),
-    *(
-        Template(f"CC-{code}-{version}", terms, wording)
-        for code, (name, terms) in CREATIVE_COMMONS.items()
-        for version in CREATIVE_COMMONS_VERSIONS
-        for wording in (f"CC {code} {version}", f"Creative Commons {name} {version}")
-    ),
 )
 
+RESERVATION = Template("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved")
+
+# How package descriptions and source files state an identifier.
+TAGS = ("License: {}", "SPDX-License-Identifier: {}")
+
 # Spellings that count as the same word.
 SPELLINGS = {
     "licence": "license",
@@ -147,5 +260,26 @@ SPELLINGS = {
     "noderivs": "noderivatives",
     "owner": "holder",
     "https": "http",
-    "v": "version",
 }
+
+
+def _grants() -> Iterator[Template]:
+    yield from SINGLE_TEMPLATES
+    for family, (name, terms, versions) in FAMILIES.items():
+        for version in versions:
+            identifier = f"{family}-{version}"
+            wordings = [f"{name}, version {version}", OPENINGS.get(identifier)]
+            if family in GNU_HEADERS:
+                wordings += [identifier, GNU_HEADERS[family].format(name=name, version=version)]
+            yield from (Template(identifier, terms, wording) for wording in wordings if wording)
+    for (code, (name, terms)), version in product(CREATIVE_COMMONS.items(), CREATIVE_COMMONS_VERSIONS):
+        for wording in (f"CC {code} {version}", f"Creative Commons {name} {version}"):
+            yield Template(f"CC-{code}-{version}", terms, wording)
+
+
+def _tags() -> Iterator[Template]:
+    for identifier, terms in {grant.license: grant.terms for grant in _grants()}.items():
+        yield from (Template(identifier, terms, tag.format(identifier)) for tag in TAGS)
+
+
+TEMPLATES = (*_grants(), *_tags(), RESERVATION)

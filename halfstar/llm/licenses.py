@@ -5,7 +5,9 @@ text. A template's passages run from any of its bigrams to any later one. Sets o
 at most 2 min(a, b) / (a + b), and that bound rules out most templates and passages before any comparison.
 """
 
+import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
@@ -19,6 +21,9 @@ from halfstar.llm.words import ALPHANUMERIC, Words, code_point_offsets, run_hash
 
 MIN_DICE = 0.9
 
+# A match of fewer bigrams only mentions a licence. One of more quotes its wording.
+MIN_WORDING = 20
+
 SIEVE_BITS = 20
 
 FINDINGS = (
@@ -29,6 +34,10 @@ FINDINGS = (
 # Typographic quotes, dashes, the no-break space and the copyright sign separate words as ASCII punctuation does.
 WIDE_PUNCTUATION = tuple(mark.encode() for mark in "‘’“”‐‑–— ©")
 
+# What may surround a version's number without changing it: "version 3", "v3.0" and the end of "GPLv3" all read "3".
+VERSION_WORD = re.compile(rb"v(?:(?<![a-z0-9]v)|(?<=plv)|(?<=fdlv))(?:ersion)?(?=[.\s]*[0-9])")
+POINT_ZERO = re.compile(rb"\.0(?<=[0-9]\.0)(?![0-9a-z])")
+
 
 class Match(NamedTuple):
     """A template found at the words from ``first`` to ``last``, with which it has ``shared`` bigrams."""
@@ -67,7 +76,7 @@ class LicenseMatcher:
             yield _report(texts[number], self._best_in(own_hits, bigrams), words, words.text_starts[number])
 
     def _bigrams(self, texts: list[bytes]) -> tuple[Words, np.ndarray]:
-        words = Words.of(list(map(_without_wide_punctuation, texts)), ALPHANUMERIC)
+        words = Words.of(list(map(_normalised, texts)), ALPHANUMERIC)
         for variant, usual in self._spellings:
             words.hashes[words.hashes == variant] = usual
         return words, run_hashes(words.hashes, 2)
@@ -114,9 +123,12 @@ class LicenseMatcher:
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
     """The documents with ``matches``, a list of ``license, start, end, dice`` in code points, and a verdict.
 
-    Case, punctuation, layout and a few spellings are ignored. ``license``, ``terms`` and ``dice`` are those of the
-    most restrictive match, then the closest, then the first. "All rights reserved" decides only where no licence is
-    granted. A document without a match has nulls and an empty list.
+    Case, punctuation, layout, the way a version is written and a few spellings are ignored. ``license``, ``terms``
+    and ``dice`` belong to the licence of which most wording is quoted. Among ties, and so among mere mentions, the
+    most restrictive decides, then the closest, then the first. "All rights reserved" counts only if nothing is granted.
+
+    Texts are searched whole. One without a match, so also a null or empty one, has nulls and an empty list. Repeated
+    rows stay, the four columns replace any of their names, and an empty table stays empty.
     """
     return annotate(docs, FINDINGS, LicenseMatcher(templates, min_dice))
 
@@ -130,20 +142,32 @@ def _stretches(places: list[int], bigrams: np.ndarray, max_foreign: int) -> Iter
             start = end
 
 
-def _without_wide_punctuation(text: bytes) -> bytes:
+def _normalised(text: bytes) -> bytes:
+    """The text in lower case, with spaces in place of what is ignored, so that every word keeps its offset."""
     for mark in () if text.isascii() else WIDE_PUNCTUATION:
         text = text.replace(mark, b" " * len(mark))
-    return text
+    return POINT_ZERO.sub(b"  ", VERSION_WORD.sub(lambda word: b" " * len(word[0]), text.lower()))
+
+
+def _verdict(matches: list[Match]) -> Match:
+    quoted = Counter()
+    for match in matches:
+        quoted[match.template.license] += match.shared * (match.shared >= MIN_WORDING)
+
+    def weight(match: Match) -> tuple:
+        name, terms = match.template.license, match.template.terms
+        return terms != "reserved", quoted[name], TERMS.index(terms), match.shared >= MIN_WORDING, match.dice
+
+    return max(matches, key=weight)
 
 
 def _report(text: bytes, matches: list[Match], words: Words, text_start: int) -> tuple:
     if not matches:
         return None, None, None, []
-    grants = [match for match in matches if match.template.terms != "reserved"]
-    verdict = max(grants or matches, key=lambda match: (TERMS.index(match.template.terms), match.dice))
-    point = code_point_offsets(text)
-    spans = [
-        (template.license, point[words.starts[first] - text_start], point[words.ends[last] - text_start], dice)
-        for template, first, last, _, dice in matches
-    ]
+    verdict, point, spans = _verdict(matches), code_point_offsets(text), []
+    for template, first, last, _, dice in matches:
+        start, end = words.starts[first] - text_start, words.ends[last] - text_start
+        if zero := POINT_ZERO.match(text, end):
+            end = zero.end()
+        spans.append((template.license, point[start], point[end], dice))
     return verdict.template.license, verdict.template.terms, verdict.dice, spans

@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +11,7 @@ from halfstar.llm import jobs
 from halfstar.llm import license_templates as wording
 from halfstar.llm.license_templates import TEMPLATES, Template
 from halfstar.llm.licenses import MIN_DICE, LicenseMatcher, find_licenses
-from tests.llm.support import by_id, prose, table, text, unordered
+from tests.llm.support import by_id, documents, prose, table, text, unordered
 
 NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
@@ -20,6 +21,13 @@ NOTICES = {
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
 }
 
+STOCK_FILES = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "Artistic": "Artistic-1.0",
+    "BSD": "BSD-3-Clause",
+}
+
 
 @pytest.fixture(scope="module")
 def scan():
@@ -42,6 +50,78 @@ def test_the_report_finds_every_notice_and_nothing_else(spark, larger_dir):
     assert n_notices > 10
 
 
+def plain_bigrams(content: str) -> list[tuple[str, str]]:
+    content = re.sub(r"(\b|(?<=pl)|(?<=fdl))v(ersion)?[.\s]*(?=\d)|(?<=\d)\.0\b", " ", content.lower())
+    return list(pairwise(wording.SPELLINGS.get(word, word) for word in re.findall(r"[^\W_]+", content)))
+
+
+PLAIN_TEMPLATES = [(template.license, set(plain_bigrams(template.text))) for template in TEMPLATES]
+
+
+def plain_search(content: str) -> list[tuple[str, float]]:
+    """The licences of the best passages that do not overlap, from comparing all passages with all templates."""
+    bigrams, close = plain_bigrams(content), []
+    for name, wanted in PLAIN_TEMPLATES:
+        for start in (at for at, bigram in enumerate(bigrams) if bigram in wanted):
+            seen, shared = set(), set()
+            for end, bigram in enumerate(bigrams[start:], start + 1):
+                seen.add(bigram)
+                shared |= {bigram} & wanted
+                if (score := 2 * len(shared) / (len(seen) + len(wanted))) >= MIN_DICE:
+                    close.append((-len(shared) * score, end - start, start, end, name, score))
+    chosen = []
+    for _, _, start, end, name, score in sorted(close):
+        if all(end <= other[0] or other[1] <= start for other in chosen):
+            chosen.append((start, end, name, score))
+    return [match[2:] for match in sorted(chosen)]
+
+
+def test_the_report_matches_a_plain_search_with_all_templates(spark, sample_dir, tmp_path):
+    draw, texts = random.Random(3), [row["text"] for row in table(sample_dir)]
+    for seed in range(60):
+        words = f" {text(9, seed)} ".join(template.text for template in draw.sample(TEMPLATES[:70], 3)).split()
+        texts.append(" ".join(word if draw.random() > 0.03 or word[0].isdigit() else "edited" for word in words))
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found, n_inexact = by_id(jobs.license_report(spark, str(tmp_path))), 0
+    for doc_id, content in enumerate(texts):
+        expected, row = plain_search(content), found[doc_id]
+        assert re.findall("([^,:]+):[0-9]+:", row.spans) == [name for name, _ in expected]
+        assert (row.license, row.dice) in expected or (row.license is None and not expected)
+        n_inexact += sum(score < 1 for _, score in expected)
+    assert n_inexact > 30
+
+
+@pytest.mark.parametrize(
+    ("notice", "name"),
+    [
+        ("// SPDX-License-Identifier: MIT", "MIT"),
+        ("SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0"),
+        ("SPDX-License-Identifier: LGPL-2.1-only", "LGPL-2.1"),
+        ("License: Apache-2.0", "Apache-2.0"),
+        ("GNU General Public License v3.0", "GPL-3.0"),
+        ("Licensed under GPLv3.", "GPL-3.0"),
+        ("It is AGPLv3+ now.", "AGPL-3.0"),
+        ("Eclipse Public License - v 2.0", "EPL-2.0"),
+        ("We serve it with Apache 2.0 on rev3 of the board.", None),
+    ],
+)
+def test_tags_and_versions_are_read_however_they_are_written(scan, notice, name):
+    assert scan(notice)[0][0] == name
+
+
+def test_a_quoted_licence_outranks_a_mention_of_a_stricter_one(scan):
+    mentions = "See the GNU General Public License, version 2, or CC BY-NC 4.0. All rights reserved."
+    quoted = {"MIT": wording.MIT, **wording.OPENINGS}
+    assert [row[0] for row in scan(*(f"{mentions}\n{own}\n{mentions}" for own in quoted.values()))] == list(quoted)
+
+
+@pytest.mark.parametrize("name", STOCK_FILES)
+def test_the_licence_files_of_the_system_get_their_own_licence(scan, name):
+    if not (file := Path("/usr/share/common-licenses", name)).exists():
+        pytest.skip(f"This system has no {file}")
+    assert scan(file.read_text())[0][0] == STOCK_FILES[name]
+
+
 def test_every_template_is_told_from_its_relatives_inside_a_long_text(scan):
     found = scan(*(f"{text(500, 1)}\n{template.text.upper()}\n{text(500, 2)}" for template in TEMPLATES))
     assert [(*row[:3], len(row[3])) for row in found] == [(each.license, each.terms, 1.0, 1) for each in TEMPLATES]
