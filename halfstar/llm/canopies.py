@@ -9,16 +9,20 @@
 4. The crowded canopies that still have several components are drawn anew, by :mod:`halfstar.llm.prefix_filter`.
 5. The nodes of a new canopy's largest component need no further comparison with each other. The others, the strays,
    visit ever more blocks in turns, until they have joined that component or seen all that could hold a partner.
+   They travel as :mod:`halfstar.llm.fingerprints`, so these blocks are large. Texts are fetched only for a meeting:
+   the nodes of a visit that the fingerprints could not keep apart.
 """
 
 from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.fingerprints import meetings
 from halfstar.llm.order_minhash import OrderMinHash
 from halfstar.llm.prefix_filter import prefix_canopies
 from halfstar.llm.tasks import map_groups
@@ -41,14 +45,32 @@ TURN_GROWTH = 8
 # A prime above any number of blocks: steps of this length reach each block once, and mix short texts with long ones.
 STRIDE = 2_147_483_647
 
+TILE = ("canopy", "block", "party")
+MEETINGS = "canopy BIGINT, block BIGINT, party BIGINT, node BIGINT, component BIGINT, searches BOOLEAN, meeting INT"
+
+
+class Capacity(NamedTuple):
+    """A block holds about so many ``nodes``, or fewer if their texts would have more than so many ``kmers``."""
+
+    nodes: int
+    kmers: int
+
+    def load(self) -> Column:
+        """How much of a block's ``kmers`` a text takes."""
+        least = F.lit(max(1, self.kmers // self.nodes))
+        return F.least(F.greatest("size", least), F.lit(max(1, self.kmers // 2)))
+
+    def n_blocks(self) -> Column:
+        return F.ceil(F.sum(self.load()) / self.kmers)
+
 
 @dataclass(frozen=True)
 class CanopySearch:
-    """A block holds about ``block_nodes`` texts, or fewer if they would exceed ``block_kmers``."""
+    """The sizes of the blocks of ``texts`` and of ``fingerprints`` never affect the result."""
 
     method: OrderMinHash = OrderMinHash()
-    block_nodes: int = 100
-    block_kmers: int = 200_000
+    texts: Capacity = Capacity(100, 200_000)
+    fingerprints: Capacity = Capacity(4000, 1_000_000)
 
     def seats(self, nodes: DataFrame) -> DataFrame:
         """For ``node, size, keys``: ``node, seats``, a list of ``n_blocks, canopy, hub, is_crowded``.
@@ -65,14 +87,14 @@ class CanopySearch:
         n_skipped = sum((F.col("size") >= size).cast("int") for size in self.method.skip_sizes)
         n_used = F.greatest(F.size("keys") - n_skipped, F.lit(0))
         used = shared.withColumn("keys", F.slice(F.sort_array("keys"), 1, n_used))
-        in_crowd = f"array_max(keys.n) > {self.block_nodes} AS in_crowd"
+        in_crowd = f"array_max(keys.n) > {self.texts.nodes} AS in_crowd"
         canopy = "explode(array_distinct(keys.canopy)) AS canopy"
         seated = stash(used.selectExpr("node", "size", "company", in_crowd, canopy))
         canopies = seated.groupBy("canopy").agg(
             F.count("*").alias("n"),
-            self._n_blocks().alias("n_blocks"),
+            self.texts.n_blocks().alias("n_blocks"),
             F.expr("max_by(node, (company, node)) AS hub"),
-            ((self._n_blocks() > 1) | F.bool_and("in_crowd")).alias("is_crowded"),
+            ((self.texts.n_blocks() > 1) | F.bool_and("in_crowd")).alias("is_crowded"),
         )
         seats = F.collect_list(F.struct("n_blocks", "canopy", "hub", "is_crowded")).alias("seats")
         return seated.join(stash(canopies.where("n > 1")), "canopy").groupBy("node").agg(seats)
@@ -109,8 +131,8 @@ class CanopySearch:
         strays = residents.where("component <> largest AND n_open > 0")
         links, steps = [], range(FIRST_STEPS)
         while not strays.isEmpty():
-            tiles = self._tiles(strays, residents, steps).join(crowd.select("node", "text"), "node")
-            links.append(stash(self._links(tiles, "canopy", "block", "party")))
+            met = self._meetings(self._tiles(strays, residents, steps))
+            links.append(stash(self._links(met.join(crowd.select("node", "text"), "node"), *TILE, "meeting")))
             steps = range(steps.stop, TURN_GROWTH * steps.stop)
             strays = strays.where(F.col("n_open") > steps.start)
             if not strays.isEmpty():
@@ -119,8 +141,8 @@ class CanopySearch:
 
     def _in_blocks_by_size(self, seated: DataFrame) -> DataFrame:
         """Add the ``block``, the canopy's ``largest`` component, and ``n_open``: the blocks with short enough texts."""
-        seated = seated.withColumn("tier", F.expr(TIER))
-        tiers = seated.groupBy("canopy", "tier").agg(F.min("size").alias("shortest"), F.sum(self._load()).alias("load"))
+        seated = seated.withColumns({"tier": F.expr(TIER), "load": self.fingerprints.load()})
+        tiers = seated.groupBy("canopy", "tier").agg(F.min("size").alias("shortest"), F.sum("load").alias("load"))
         tiers = tiers.groupBy("canopy").agg(F.collect_list(F.struct("tier", "shortest", "load")).alias("tiers"))
         components = seated.groupBy("canopy", "component").count()
         largest = components.groupBy("canopy").agg(F.expr("max_by(component, (count, component)) AS largest"))
@@ -129,30 +151,25 @@ class CanopySearch:
             return f"aggregate(tiers, 0L, (total, other) -> total + IF({condition}, other.load, 0L))"
 
         place = F.expr(load("other.tier < tier")) + _draw(load("other.tier = tier"), seed=0)
-        block = F.floor(place / self.block_kmers)
-        n_open = F.ceil(F.expr(load("other.shortest <= longest")) / self.block_kmers)
+        block = F.floor(place / self.fingerprints.kmers)
+        n_open = F.ceil(F.expr(load("other.shortest <= longest")) / self.fingerprints.kmers)
         informed = Lookup.build(tiers.join(largest, "canopy"), "canopy").matched(seated)
-        return informed.withColumns({"block": block, "n_open": n_open}).drop("tier", "tiers", "longest")
+        return informed.withColumns({"block": block, "n_open": n_open}).drop("tier", "load", "tiers", "longest")
 
     def _tiles(self, strays: DataFrame, residents: DataFrame, steps: range) -> DataFrame:
         """Who meets at these steps of the strays' tours: each party of a block's guests, with all its residents."""
         step = F.explode(F.sequence(F.lit(steps.start), F.least(F.lit(steps.stop), "n_open") - 1))
         block = (_draw("n_open", seed=1) + F.col("step") * STRIDE) % F.col("n_open")
         visits = strays.withColumn("step", step).withColumn("block", block)
-        parties = visits.groupBy("canopy", "block").agg(self._n_blocks().alias("n_parties"))
+        parties = visits.groupBy("canopy", "block").agg(self.fingerprints.n_blocks().alias("n_parties"))
         parties = Lookup.build(parties, "canopy", "block")
         guests = parties.matched(visits).withColumn("party", _draw("n_parties", seed=2))
         hosts = parties.matched(residents).withColumn("party", F.expr("explode(sequence(0, n_parties - 1))"))
-        tile = ("canopy", "block", "party", "node", "component")
-        return stash(guests.selectExpr(*tile, "true AS searches").union(hosts.selectExpr(*tile, "false")))
-
-    def _load(self) -> Column:
-        """How much of a block's ``block_kmers`` a text takes."""
-        least = F.lit(max(1, self.block_kmers // self.block_nodes))
-        return F.least(F.greatest("size", least), F.lit(max(1, self.block_kmers // 2)))
+        seat = (*TILE, "node", "component", "size", "n_shared", "fingerprint")
+        return guests.selectExpr(*seat, "true AS searches").union(hosts.selectExpr(*seat, "false"))
 
-    def _n_blocks(self) -> Column:
-        return F.ceil(F.sum(self._load()) / self.block_kmers)
+    def _meetings(self, tiles: DataFrame) -> DataFrame:
+        return stash(map_groups(tiles, TILE, MEETINGS, partial(map, partial(_meeting_rows, self.method))))
 
     def _links(self, placed: DataFrame, *block: str) -> DataFrame:
         rows = placed.select(*block, "node", "component", "text", "searches")
@@ -179,6 +196,11 @@ def _still_apart(strays: DataFrame, links: DataFrame) -> DataFrame:
     return attach_all(strays, ends).where(is_apart).select(*strays.columns)
 
 
+def _meeting_rows(method: OrderMinHash, tile: list[dict]) -> list[tuple]:
+    fields = itemgetter(*TILE, "node", "component", "searches")
+    return [(*fields(row), meeting) for meeting, row in meetings(method.match_share, tile)]
+
+
 def _spanning_links(method: OrderMinHash, rows: list[dict]) -> list[tuple[int, int]]:
     """Links that join each searching node's component with those of all nodes of the block that it aligns with."""
     rows = list({row["node"]: row for row in sorted(rows, key=itemgetter("searches", "node"))}.values())

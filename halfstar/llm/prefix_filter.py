@@ -4,34 +4,47 @@ This is the prefix and position filter of Xiao, Wang, Lin and Yu (2008). With al
 two texts can match no more k-mers than either has from their first shared one on. So a text need only meet the holders
 of its few rarest k-mers, and only those that are short enough for the rest to suffice.
 
-K-mers are counted by cohort, a bounded group of alike texts, so what a family shares is shuffled once per cohort.
+Any order serves, so the k-mers themselves are never counted. One is taken to be as rare as its rarest pair of
+neighbouring words, and an edited word makes two new pairs where it makes ``k`` new k-mers. Pairs are counted by
+cohort, a bounded group of alike texts, so what a family shares is shuffled once per cohort.
 """
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from halfstar.llm.fingerprints import fingerprint
 from halfstar.llm.order_minhash import OrderMinHash
 from halfstar.operators.lookup import Lookup
 from halfstar.storage.scratch import discard, stash
 
-TALLIES = "cohort BIGINT, kmer BIGINT, n BIGINT, shortest BIGINT, low BIGINT, high BIGINT"
-PREFIXES = "kmer BIGINT, node BIGINT, component BIGINT, size BIGINT, longest BIGINT"
+TALLIES = "cohort BIGINT, pair BIGINT, n BIGINT, shortest BIGINT, low BIGINT, high BIGINT"
+PREFIXES = pa.schema(
+    [
+        *((name, pa.int64()) for name in ("node", "component", "size", "n_shared")),
+        ("fingerprint", pa.binary()),
+        ("prefix", pa.list_(pa.struct([("kmer", pa.int64()), ("longest", pa.int64())]))),
+    ]
+)
 
 
 def prefix_canopies(crowd: DataFrame, method: OrderMinHash) -> DataFrame:
-    """For ``cohort, node, component, text``: the stored table ``canopy, node, component, size, longest``.
+    """For ``cohort, node, component, text``: the stored ``canopy, node, component, size, longest`` of each seat.
 
     Similar texts of different components share a canopy in which neither's ``size`` exceeds the other's ``longest``.
+    A seat also has the ``fingerprint`` of its text's ``n_shared`` k-mers that another component may have.
     """
-    prefixes = _rarest_kmers(crowd, method)
+    nodes = _rarest_kmers(crowd, method)
+    prefixes = nodes.select("node", "component", "size", F.inline("prefix"))
     bounds = ("min(node) AS canopy", "min(size) AS shortest", "min(component) < max(component) AS is_divided")
     buckets = prefixes.groupBy("kmer").agg(*map(F.expr, bounds)).where("is_divided").drop("is_divided")
     hopeful = Lookup.build(buckets, "kmer").matched(prefixes).where("longest >= shortest")
-    seated = stash(hopeful.groupBy("canopy", "node", "component", "size").agg(F.max("longest").alias("longest")))
-    discard(prefixes)
+    seats = hopeful.groupBy("canopy", "node").agg(F.max("longest").alias("longest"))
+    seated = stash(seats.join(nodes.drop("prefix"), "node"))
+    discard(nodes)
     return seated
 
 
@@ -39,30 +52,32 @@ def _rarest_kmers(crowd: DataFrame, method: OrderMinHash) -> DataFrame:
     cohorts = crowd.groupBy("cohort")
     tallies = stash(cohorts.applyInArrow(lambda cohort: _tally(method, cohort), TALLIES))
     totals = ("sum(n) AS n", "min(shortest) AS shortest", "min(low) < max(high) AS is_shared")
-    shared = tallies.groupBy("kmer").agg(*map(F.expr, totals)).where("is_shared").drop("is_shared")
-    informed = cohorts.cogroup(Lookup.build(shared, "kmer").matched(tallies.select("cohort", "kmer")).groupBy("cohort"))
-    prefixes = stash(informed.applyInArrow(lambda cohort, known: _prefixes(method, cohort, known), PREFIXES))
+    shared = tallies.groupBy("pair").agg(*map(F.expr, totals)).where("is_shared").drop("is_shared")
+    known = Lookup.build(shared, "pair").counting("n").matched(tallies.select("cohort", "pair"))
+    informed = cohorts.cogroup(known.groupBy("cohort"))
+    nodes = informed.applyInArrow(lambda cohort, pairs: _prefixes(method, cohort, pairs), from_arrow_schema(PREFIXES))
+    nodes = stash(nodes)
     discard(tallies)
-    return prefixes
+    return nodes
 
 
-def _kmers(method: OrderMinHash, cohort: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k-mers of all texts end to end, the row that each is from, and the number of them in each row."""
-    kmers = method.kmers([text.encode() for text in cohort["text"].to_pylist()])
-    sizes = np.array(list(map(len, kmers)))
-    return np.concatenate(kmers).view(np.int64), np.repeat(np.arange(len(cohort)), sizes), sizes
+def _words(method: OrderMinHash, cohort: pa.Table) -> list[np.ndarray]:
+    return method.words([text.encode() for text in cohort["text"].to_pylist()])
 
 
 def _tally(method: OrderMinHash, cohort: pa.Table) -> pa.Table:
-    """Each k-mer of a cohort once, with the number of its holders, their least size and their range of components."""
-    kmers, row, sizes = _kmers(method, cohort)
-    order = np.argsort(kmers)
-    distinct, first, n = np.unique(kmers[order], return_index=True, return_counts=True)
+    """Each pair of a cohort once, with its occurrences, its holders' least size and their range of components."""
+    texts = _words(method, cohort)
+    pairs = list(map(method.pairs_of, texts))
+    sizes = np.array([max(1, len(words) - method.k + 1) for words in texts])
+    row, pairs = np.repeat(np.arange(len(cohort)), list(map(len, pairs))), np.concatenate(pairs).view(np.int64)
+    order = np.argsort(pairs)
+    distinct, first, n = np.unique(pairs[order], return_index=True, return_counts=True)
     component = cohort["component"].to_numpy()[row[order]]
     return pa.table(
         {
             "cohort": np.full(len(distinct), cohort["cohort"][0].as_py()),
-            "kmer": distinct,
+            "pair": distinct,
             "n": n,
             "shortest": np.minimum.reduceat(sizes[row[order]], first),
             "low": np.minimum.reduceat(component, first),
@@ -72,26 +87,25 @@ def _tally(method: OrderMinHash, cohort: pa.Table) -> pa.Table:
 
 
 def _prefixes(method: OrderMinHash, cohort: pa.Table, shared: pa.Table) -> pa.Table:
-    """The k-mers that can be the rarest that a text has in common with a partner, and how long that one may be.
+    """Per text, the k-mers that can be the rarest it has in common with a partner, and how long that one may be.
 
-    ``shared`` has the totals of the cohort's k-mers that several components hold. No other can make a new link.
+    ``shared`` has the totals of the cohort's pairs that several components hold. A k-mer with any other pair cannot
+    make a new link.
     """
-    kmers, row, sizes = _kmers(method, cohort)
-    shared = shared.sort_by([("n", "ascending"), ("kmer", "ascending")])
-    rarity = pc.index_in(kmers, shared["kmer"]).fill_null(-1).to_numpy()
-    row, rarity = row[rarity >= 0], rarity[rarity >= 0]
-    rarity = rarity[np.lexsort((rarity, row))]
-
-    n_left = np.searchsorted(row, row, side="right") - np.arange(len(row))
-    longest = (n_left / method.match_share).astype(np.int64) - sizes[row]
-    is_long_enough = longest >= method.match_share * (longest + sizes[row])
-    kept = is_long_enough & (longest >= shared["shortest"].to_numpy()[rarity])
-    return pa.table(
-        {
-            "kmer": shared["kmer"].take(rarity[kept]),
-            "node": cohort["node"].take(row[kept]),
-            "component": cohort["component"].take(row[kept]),
-            "size": sizes[row[kept]],
-            "longest": longest[kept],
-        }
-    )
+    if not len(shared):
+        return PREFIXES.empty_table()
+    shared, found = shared.sort_by("pair"), []
+    known, counts, least_sizes = (shared[name].to_numpy() for name in ("pair", "n", "shortest"))
+    for row, words in zip(cohort.select(["node", "component"]).to_pylist(), _words(method, cohort)):
+        kmers, pairs = method.kmers_of(words).view(np.int64), method.pairs_of(words).view(np.int64)
+        size, places = len(kmers), np.searchsorted(known[:-1], pairs)
+        n = sliding_window_view(np.where(known[places] == pairs, counts[places], 0), size).min(axis=0)
+        shortest = sliding_window_view(least_sizes[places], size).max(axis=0)
+        by_rarity = np.lexsort((kmers, n))[np.count_nonzero(n == 0) :]
+
+        kmers, n_left = kmers[by_rarity], np.arange(len(by_rarity), 0, -1)
+        longest = (n_left / method.match_share).astype(np.int64) - size
+        kept = (longest >= method.match_share * (longest + size)) & (longest >= shortest[by_rarity])
+        if prefix := list(zip(kmers[kept].tolist(), longest[kept].tolist())):
+            found.append((*row.values(), size, len(kmers), fingerprint(kmers, size), prefix))
+    return pa.Table.from_struct_array(pa.array(found, pa.struct(PREFIXES)))
