@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.canopies import CanopySearch
 from halfstar.llm.columns import WORD, once, whole_text
 from halfstar.llm.corpus import read_benchmark, read_documents, read_labels
 from halfstar.llm.decontamination import find_contamination
@@ -11,6 +12,7 @@ from halfstar.llm.language import LanguageProfiles
 from halfstar.llm.language_model import SuffixTreeModel, TreeSettings
 from halfstar.llm.licenses import find_licenses
 from halfstar.llm.near_duplicates import near_duplicate_classes
+from halfstar.llm.order_minhash import OrderMinHash
 from halfstar.llm.packing import CAPACITY, cut_pieces, pack
 from halfstar.llm.quality import assess_quality
 from halfstar.llm.secret_scan import BASE_RULES, find_secrets
@@ -96,9 +98,20 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document its class of exact and near copies; ``kept`` marks the one that stands for the class."""
-    return near_duplicate_classes(read_documents(spark, data_dir)).selectExpr("*", "doc_id <=> class_id AS kept")
+def near_duplicate_report(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = OrderMinHash.threshold,
+    k: int = OrderMinHash.k,
+    miss_rate: float = OrderMinHash.miss_rate,
+) -> DataFrame:
+    """Give every document its class of exact and near copies; ``kept`` marks the one that stands for the class.
+
+    Near copies have a similarity of ``threshold`` over runs of ``k`` words. With ``miss_rate`` 0, no text skips a key.
+    """
+    search = CanopySearch(OrderMinHash(threshold, k, miss_rate=miss_rate))
+    classes = near_duplicate_classes(read_documents(spark, data_dir), search)
+    return classes.selectExpr("*", "doc_id <=> class_id AS kept")
 
 
 def packed_pieces(
