@@ -208,8 +208,8 @@ def _word_tally(row: dict) -> Tally:
 
 
 def _deepest_tally(tree: Broadcast, row: dict) -> Tally:
-    *_, (_, moves) = tree.value.walk(tree.value.symbols(TokenBlock.of(row)))
-    return np.unique(moves, return_counts=True)
+    *_, deepest = tree.value.walk(tree.value.symbols(TokenBlock.of(row)))
+    return deepest.moves, deepest.counts
 
 
 def _sums_by_node(n_symbols: int, moves: np.ndarray, counts: np.ndarray) -> tuple:
@@ -220,14 +220,15 @@ def _sums_by_node(n_symbols: int, moves: np.ndarray, counts: np.ndarray) -> tupl
 def _retained_moves(tree: Broadcast, rows: Iterator[dict]) -> Iterator[tuple]:
     for row in rows:
         moves, counts = unpack_tally(row)
-        kept = (counts > 1) & tree.value.is_retained[moves // tree.value.n_symbols]
+        kept = (counts > 1) & tree.value.retains(moves)
         yield row["shard"], *pack_tally(moves[kept], counts[kept])
 
 
-def _wanted_moves(tree: Broadcast, row: dict) -> np.ndarray:
+def _wanted_moves(shared: Broadcast, row: dict) -> np.ndarray:
     """Deeper nodes have higher numbers, so the levels' sorted moves are sorted as a whole."""
-    levels = tree.value.walk(tree.value.symbols(TokenBlock.of(row)))
-    return np.concatenate([np.unique(moves, return_counts=True)[0] for _, moves in levels])
+    tree = shared.value
+    moves = np.concatenate([level.moves for level in tree.walk(tree.symbols(TokenBlock.of(row)))])
+    return moves[tree.retains(moves)]
 
 
 def _score_block(shared: Broadcast, unigrams: Unigrams, n_shards: int, _: int, rows: Iterator[dict]) -> Iterator[tuple]:
@@ -238,13 +239,15 @@ def _score_block(shared: Broadcast, unigrams: Unigrams, n_shards: int, _: int, r
         return read_replies(keys, (reply for reply in replies if reply["about"] == about), n_shards)
 
     symbols = tree.symbols(block)
-    levels = [(places, *np.unique(moves, return_inverse=True)) for places, moves in tree.walk(symbols)]
-    move_counts = counts_of("moves", np.concatenate([distinct for _, distinct, _ in levels]))
-    chances, depths = tree.root[symbols], np.zeros(len(symbols))
-    for places, distinct, which in levels:
-        counts, move_counts = np.split(move_counts, [len(distinct)])
-        chances[places] = tree.smoothed(distinct[which], counts[which], chances[places])
-        depths[places] += 1
+    levels = [(level, np.flatnonzero(tree.retains(level.moves))) for level in tree.walk(symbols)]
+    move_counts = counts_of("moves", np.concatenate([level.moves[retained] for level, retained in levels]))
+    chances, depths = tree.root[symbols], np.zeros(len(symbols), np.int16)
+    for level, retained in levels:
+        counts, move_counts = np.split(move_counts, [len(retained)])
+        by_move = chances[level.places[np.cumsum(level.counts) - 1]]
+        by_move[retained] = tree.smoothed(level.moves[retained], counts, by_move[retained])
+        chances[level.places] = np.repeat(by_move, level.counts)
+        depths[level.places] += np.repeat(tree.retains(level.moves), level.counts)
 
     word_counts = counts_of("words", block.words)
     base = np.log10(unigrams.probability(word_counts))[block.tokens]

@@ -98,7 +98,8 @@ def pack(values: np.ndarray) -> bytes:
     """Integers with their bytes regrouped by significance and compressed, so that small ones take little room."""
     values = np.ascontiguousarray(values, "<i8")
     width = max(1, (int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8)
-    return bytes([width]) + zstandard.compress(values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes(), 1)
+    planes = values.view(np.uint8).reshape(-1, 8)[:, :width].T
+    return bytes([width]) + zstandard.compress(planes.flatten(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:

@@ -13,10 +13,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from halfstar.llm.token_blocks import TokenBlock
 
@@ -26,12 +25,32 @@ BOUNDARY = 0
 PRIOR = 1.0
 
 
+class Level(NamedTuple):
+    """The ascending distinct ``moves`` of one context length in a block, their ``counts``, and their places in turn."""
+
+    moves: np.ndarray
+    counts: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, moves: np.ndarray, places: np.ndarray) -> Level:
+        place_bits = int(places.max(initial=0)).bit_length()
+        if int(moves.max(initial=0)).bit_length() + place_bits < 64:
+            # Sorting plain numbers is several times faster than finding their order.
+            both = np.sort(moves << place_bits | places)
+            moves, places = both >> place_bits, both & (1 << place_bits) - 1
+        else:
+            moves, places = np.sort(moves), places[np.argsort(moves)]
+        firsts = np.flatnonzero(np.diff(moves, prepend=-1) != 0)
+        return cls(moves[firsts], np.diff(firsts, append=len(moves)), places)
+
+
 @dataclass(frozen=True)
 class SuffixTree:
     """The ascending hashes in ``alphabet`` have a symbol each, and all other words share the last one.
 
-    ``root`` has the symbols' probabilities without a context. Per node there are the move that ``spells`` it, its
-    parent, its ``n`` and ``t`` as ``totals`` and ``branches``, and whether it is retained for scoring.
+    ``root`` has the symbols' probabilities without a context. Nodes are in the order of the moves that
+    ``spells`` has for them. Each has a parent, its ``n`` and ``t`` in ``totals`` and ``branches``, and may be retained.
     """
 
     alphabet: np.ndarray
@@ -72,19 +91,24 @@ class SuffixTree:
             is_retained[self.parents[is_retained]] = True
         return replace(self, is_retained=is_retained)
 
+    def retains(self, moves: np.ndarray) -> np.ndarray:
+        """Whether each move starts from a retained context."""
+        return self.is_retained[moves // self.n_symbols]
+
     def symbols(self, block: TokenBlock) -> np.ndarray:
         return (_places(block.words, self.alphabet) % self.n_symbols)[block.tokens]
 
-    def walk(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Level by level, the places that have a retained context of that length before them, and their moves."""
-        places, moves = np.arange(len(symbols)), symbols
-        for _ in range(self.depth):
-            nodes = _places(moves, self.spells)
-            # A block ends with a boundary, which so serves as the start of its first text.
-            places, nodes = (places[nodes >= 0] + 1) % len(symbols), nodes[nodes >= 0]
-            moves = nodes * self.n_symbols + symbols[places]
-            is_retained = self.is_retained[nodes]
-            yield places[is_retained], moves[is_retained]
+    def walk(self, symbols: np.ndarray) -> Iterator[Level]:
+        """For each length, the moves that a block makes from the tree's contexts, whether retained or not."""
+        # A block ends with a boundary, which so serves as the start of its first text.
+        level = Level.of((np.roll(symbols, 1) + 1) * self.n_symbols + symbols, np.arange(len(symbols)))
+        yield level
+        for _ in range(1, self.depth):
+            nodes = np.repeat(_places(level.moves, self.spells), level.counts)
+            goes_on = np.flatnonzero(nodes >= 0)
+            places = level.places[goes_on] + 1
+            level = Level.of(nodes[goes_on] * self.n_symbols + symbols[places], places)
+            yield level
 
     def smoothed(self, moves: np.ndarray, counts: np.ndarray, by_parent: np.ndarray, left_out: int = 0) -> np.ndarray:
         """The probabilities of moves, optionally as if one occurrence of each were ``left_out`` of the training."""
@@ -117,6 +141,7 @@ class SuffixTree:
         return self.parents[nodes] * self.n_symbols + symbols
 
 
-def _places(values: np.ndarray, distinct: np.ndarray) -> np.ndarray:
+def _places(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     """Where each value is among distinct ones, or -1."""
-    return pc.index_in(values, pa.array(distinct)).fill_null(-1).to_numpy().astype(np.int64)
+    places = np.searchsorted(ascending[:-1], values)
+    return np.where(ascending[places] == values, places, -1) if len(ascending) else places - 1

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from halfstar.llm import jobs, jobs_sql, sharded_counts
 from halfstar.llm.language_model import SuffixTreeModel, TreeSettings
 from halfstar.llm.sharded_counts import merged, pack, pack_tally, unpack
+from halfstar.llm.suffix_tree import Level
 from tests.llm.support import by_id, documents, odd_rows, table, text, unordered, words_of
 from tests.support.compare import assert_same_rows, run_sql
 
@@ -144,6 +145,12 @@ def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     assert unordered(untrained.select("n_known", "base_score", "score")) == [(0, 0.0, 0.0)] * len(odd_rows())
 
 
+@pytest.mark.parametrize("large", [9, 2**62])
+def test_places_are_grouped_by_move_even_if_both_do_not_fit_one_number(large):
+    level = Level.of(np.array([large, 0, 5, 0]), np.array([40, 7, 2, 7]))
+    assert [field.tolist() for field in level] == [[0, 5, large], [2, 1, 1], [7, 7, 2, 40]]
+
+
 def test_settings_that_leave_the_tree_unbounded_are_refused():
     with pytest.raises(ValueError, match="Invalid"):
         TreeSettings(min_share=0)
