@@ -42,6 +42,9 @@ def find_contamination(
     item. They hold ``n_hit`` words, and ``max_percent`` of the words or more make the document contaminated.
     ``item_ids`` are the distinct ids of those items as sorted strings. An item without words matches nothing, and
     one without an id matches but is not listed.
+
+    Texts are read whole, and a null or empty one has no words. Further columns are ignored whatever their names. An
+    empty table gives no rows, and an empty benchmark no hits.
     """
     return _judge(docs.select("doc_id", "text"), benchmark, window, max_percent, shard_bytes).drop("text")
 

@@ -61,6 +61,8 @@ class LanguageProfiles:
         An n-gram is out of place by the difference of its ranks, or by the profile size if the language lacks it.
         The score is 1 minus the distance as a share of the greatest possible one, and ties go to the first
         language. A text without a letter is ``und`` with score 0, and so is every text if no language is known.
+        That includes null and empty texts; all others are read whole. Repeated rows stay, the two columns replace any
+        of their names, and an empty table stays empty.
         """
         all_grams = np.concatenate([np.empty(0, np.int64), *self.grams])
         order = np.argsort(all_grams)

@@ -25,7 +25,8 @@ def near_duplicate_classes(docs: DataFrame, search: CanopySearch = CanopySearch(
     """One row per input row: ``doc_id`` and ``class_id``, the lowest id that a chain of similar texts leads to.
 
     Texts without a word, null ones included, are copies of each other. Rows without an id link like any others, and
-    a class that has only such rows has a null ``class_id``.
+    a class that has only such rows has a null ``class_id``. Texts are compared whole, and a pair right on the
+    threshold is similar. Repeated rows share a class, further columns are ignored, and an empty table gives no rows.
     """
     rows, nodes = _sketch(docs, search.method)
     wanted = Lookup.build(nodes.select("node", *ROW_KEY).join(search.seats(nodes), "node"), *ROW_KEY)
@@ -37,6 +38,7 @@ def near_duplicate_classes(docs: DataFrame, search: CanopySearch = CanopySearch(
 def drop_near_duplicates(docs: DataFrame, search: CanopySearch = CanopySearch()) -> DataFrame:
     """Of each class of :func:`near_duplicate_classes`, exactly one row, unchanged: one with the lowest id.
 
+    Among rows that tie in it, a hash decides. All columns pass through, whatever their names.
     The corpus is joined only once. That drops the exact copies and settles every text that has no candidate.
     """
     rows, nodes = _sketch(docs, search.method)

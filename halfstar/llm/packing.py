@@ -55,7 +55,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id
 
     A document is its ids and then ``end_id``, so an empty one has length 1. Only one that exceeds the capacity is
     cut, and only its first piece may be shorter. ``ids`` holds little-endian 32-bit numbers. Every input row gives
-    its own pieces, even if it repeats another.
+    its own pieces, even if it repeats another. A null text counts as empty, further columns are ignored whatever
+    their names, and an empty table gives no pieces.
     """
     bound_batches(docs.sparkSession)
     by_words = splits_at_words(tokenizer)
@@ -84,7 +85,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """The pieces, which have ``doc_id, piece, length``, with a ``sequence_id`` and their gapless ``offset`` there.
 
     Ties in length are broken by a hash of the piece, and repeated rows get places of their own. A length that is
-    null or not from 1 to the capacity is refused.
+    null or not from 1 to the capacity is refused. The two columns replace any of their names, and an empty table
+    stays empty.
     """
     spark = pieces.sparkSession
     draw = F.xxhash64("doc_id", "piece").alias("draw")

@@ -109,6 +109,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     The list is sorted by start, and ties are in the order of the rules. Spans include their context. Those of
     different rules may overlap, and a match that is too short still uses up its text for its own rule. ``redacted``
     is the text with a placeholder for each secret, or null if there is none.
+
+    Texts are scanned whole, and a null or empty one has no secret. Repeated rows stay, the two columns replace any of
+    their names, and an empty table stays empty.
     """
     return annotate(docs, FINDINGS, Scanner(rules))
 

@@ -32,7 +32,7 @@ Key = tuple[int, int]
 
 
 def text_size() -> Column:
-    """The UTF-8 bytes of a document's text, and one for its separator."""
+    """The UTF-8 bytes of a document's whole text, none for a null one, and one for its separator."""
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
 
 
@@ -43,7 +43,7 @@ def assign_shards(records: DataFrame, n_shards: int, size: Column, group: Column
     one range, so a hash of the text as ``group`` shuffles a corpus and keeps copies side by side. Records with
     equal keys share a shard and take consecutive slots. A size that is null or below 1 counts as 1. A shard
     differs from the mean size by at most 1/64 of it plus the size of one key, so with few records some are empty.
-    The records are read twice.
+    The records are read twice. The two columns replace any of their names, and an empty table stays empty.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")

@@ -107,6 +107,7 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     positions, ascending and possibly overlapping, of all windows that a document with a lower id has too, and
     ``kept_text`` is the text without them. Repeats within a document or among rows of one id stay, and a row without
     an id neither loses a passage nor takes one from others. Both texts are empty for a null text.
+    Texts and passages may have any length. Further columns are ignored, and an empty table gives no rows.
     """
     return _with_spans(docs.select("doc_id", whole_text().alias("text")), search).select(
         "doc_id",

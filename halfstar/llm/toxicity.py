@@ -89,6 +89,8 @@ class ToxicityModel:
         """The documents with a ``score`` from 0 to 1, which depends on the text alone, and ``flagged``.
 
         A document is flagged from the threshold of its ``lang`` on, or from the common one if that is null or new.
+        Texts are read whole, and a null one scores like an empty one. Repeated rows stay, the two columns replace any
+        of their names, and an empty table stays empty.
         """
         net, shift = self.net, self.shift
 

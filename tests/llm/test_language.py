@@ -29,6 +29,13 @@ def test_held_out_documents_are_identified(spark, larger_dir):
     assert all(0 <= row.score <= 1 for row in found.values())
 
 
+def test_the_languages_of_held_out_documents_change_no_prediction(spark, sample_dir, tmp_path):
+    docs, lang = spark.read.parquet(f"{sample_dir}/documents.parquet"), "IF(crc32(STRING(doc_id)) % 4 = 2, 'xx', lang)"
+    docs.selectExpr("* EXCEPT (lang)", f"{lang} AS lang").write.parquet(f"{tmp_path}/documents.parquet")
+    usual, altered = (by_id(jobs.language_predictions(spark, folder)) for folder in (sample_dir, str(tmp_path)))
+    assert usual == altered
+
+
 def test_distances_match_plain_counting(spark):
     sounds = {"aa": ["ka", "lo", "mi", "Ü"], "bb": ["ka", "не", "文", "𐐀"], "cc": ["tsch", "lo", "ß", "1-"]}
     rows = [(n, " ".join(prose(2 + n, n, sounds[lang])), lang, "web") for n, lang in enumerate([*sounds] * 15)]

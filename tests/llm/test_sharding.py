@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +43,15 @@ def test_the_job_places_every_document_in_balanced_shards_without_python(spark,
     assert not any(node in plan_text(placed) for node in ("Python", "Arrow", "Pandas", "SinglePartition"))
 
 
+def test_shards_start_near_the_exact_weighted_quantiles(spark):
+    records = spark.range(40_000).selectExpr("xxhash64(id) AS key", "IF(key > 0, 1, 1 + id % 400) AS size")
+    rows = sorted(assign_shards(records, 8, F.col("size"), F.col("key"), F.lit(0)).collect())
+    sizes, shards = np.array([(row.size, row.shard) for row in rows]).T
+    exact = 8 * (np.cumsum(sizes) - sizes / 2) / sizes.sum()
+    is_clear = np.abs(exact - exact.round()) > 1 / 128
+    assert (shards == np.floor(exact))[is_clear].all() and np.bincount(shards).max() > len(rows) / 2
+
+
 def test_a_hot_group_is_cut_and_small_groups_stay_whole(spark):
     records = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 77, id DIV 6) AS kin", "1 + id % 50 AS size")
     rows = assign_shards(records, 8, F.col("size"), F.col("kin"), F.col("id")).collect()

@@ -44,6 +44,29 @@ def test_held_out_documents_are_classified(spark, largest_dir):
         assert 2 * caught / sum(row[verdict] + toxic for row, toxic in held) > 0.85
 
 
+def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
+    known = [(row["doc_id"], row["toxic"]) for row in table(sample_dir, "labels")]
+    flipped = [(doc_id, toxic ^ (zlib.crc32(str(doc_id).encode()) % 3 == 1)) for doc_id, toxic in known]
+    labels(spark, flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
+    usual, altered = (by_id(jobs.toxicity_scores(spark, folder)) for folder in (sample_dir, str(tmp_path)))
+    assert flipped != known and usual == altered and len({row.score for row in usual.values()}) > 2
+
+
+def test_the_forward_pass_equals_sliding_each_filter_word_by_word(model):
+    net, texts = model.net, encode([b"", b"zork", f"{text(1500, 3)} grue {text(9, 4)}".encode()])
+    for words, logit in zip(texts, net.logits(texts)):
+        embedded = [net.table[rows].ravel() for rows in convnet._table_rows(words, net.shape.table_bits)]
+        peaks = []
+        for width, filters in zip(net.shape.widths, net.filters):
+            blanks = [np.zeros(filters.shape[1] // width)] * width
+            padded = blanks + embedded + blanks
+            windows = [np.concatenate(padded[at : at + width]) for at in range(len(padded) - width + 1)]
+            peaks += [max(weights @ window for window in windows) for weights in filters]
+        features = [max(0, peak + bias) for peak, bias in zip(peaks, net.biases)]
+        assert logit == pytest.approx(np.dot([*features, 1], net.output), abs=1e-4)
+
+
 def test_one_word_at_the_end_of_a_very_long_text_counts(spark, model):
     long = " ".join([text(20, 1)] * 5000)
     found = by_id(model.score(documents(spark, [f"{long} ZORK!", long, "grue", "", None])))
