@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that its predecessor kept and the folder of the corpus. All but the last
-return the columns that they were given.
+return the columns that they were given, whatever their names. Every stage reads texts whole however long, takes nulls
+in any column, and turns an empty table into an empty one.
 """
 
 from functools import partial
@@ -20,27 +21,42 @@ from halfstar.storage.folder import job_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rules or the thresholds of their language and source."""
+    """Drop the documents that fail the base rules or the thresholds of their language and source.
+
+    Null and empty texts go, a value right on a threshold stays, and repeated rows share one verdict.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the lowest id."""
+    """Of each group of exact and near copies, keep the document with the lowest id.
+
+    A null id comes last, and of rows that tie or repeat exactly one stays. Null and empty texts form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the contaminated documents, and cut the benchmark passages out of the others."""
+    """Drop the contaminated documents, and cut the benchmark passages out of the others.
+
+    A document right on the limit goes. Null and empty texts stay as they are, and repeated rows fare alike.
+    """
     return decontaminate(docs, read_benchmark(spark, sf_dir))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by a placeholder."""
+    """Replace every credential by a placeholder, and overlapping ones by a single one.
+
+    No row is dropped. Null and empty texts stay as they are, and repeated rows fare alike.
+    """
     return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids, their checksum and their place in a sequence."""
+    """One row per piece of a document, with its token ids, their checksum and their place in a sequence.
+
+    A null or empty text is one end token. Repeated rows get places of their own, and a hash breaks ties in length.
+    """
     return pack(cut_pieces(docs, read_tokenizer())).withColumn("ids_crc32", F.crc32("ids"))
 
 
