@@ -98,6 +98,11 @@ class Folder:
         file_system, location = hadoop_path(self.spark, self.path)
         return file_system.getContentSummary(location).getLength()
 
+    def qualified(self) -> str:
+        """The full path with its file system, which means the same from any working folder."""
+        file_system, location = hadoop_path(self.spark, self.path)
+        return file_system.makeQualified(location).toString()
+
     def uri(self) -> str:
         """The full path, escaped as Spark's readers report it."""
         file_system, location = hadoop_path(self.spark, self.path)
