@@ -7,6 +7,9 @@ LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
 RATING_BOUNDS = (LOWEST_RATING, HIGHEST_RATING)
 
+# A rating of at least this many stars counts as a like.
+LIKED_STARS = 4.0
+
 # The shrinkage of the served model, and the values tried when it is tuned: 0, 0.5, ..., 10.
 LAM = 4.5
 LAM_GRID = tuple(step / 2 for step in range(21))

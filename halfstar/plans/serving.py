@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.defaults import LAM
+from halfstar.defaults import LAM, LIKED_STARS
 from halfstar.functions.catalogue import genre_labels
 from halfstar.functions.numbers import ROOT_NOISE, for_ranking, standard_error, without_noise
 from halfstar.models.bias import BiasModel
@@ -70,7 +70,7 @@ def recommendation_exposure(
 
 
 def recommendation_hit_rate(
-    spark: SparkSession, data_dir: str, lam: float = LAM, k: int = N_RECOMMENDATIONS, liked_stars: float = 4.0
+    spark: SparkSession, data_dir: str, lam: float = LAM, k: int = N_RECOMMENDATIONS, liked_stars: float = LIKED_STARS
 ) -> DataFrame:
     """Judge the recommendations by the movies that users went on to like, beside simply offering the most rated."""
     tables = Tables(spark, data_dir)
