@@ -27,12 +27,13 @@ EFFECT_ROW_SCHEMA = "effect_name STRING, group_value STRING, n BIGINT, effect DO
 class BiasModel:
     """``mu`` plus one table per effect, which has its key, ``<effect>_n`` and ``<effect>_effect``.
 
-    ``mu`` is None if there was nothing to learn from, and every prediction is then null.
+    ``mu`` is None if there was nothing to learn from, and every prediction is then null. ``lam`` is None if each
+    effect has its own.
     """
 
     mu: float | None
     n_train: int
-    lam: float
+    lam: float | None
     effects: Mapping[str, Lookup]
     bounds: tuple[float, float] = RATING_BOUNDS
 
