@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from halfstar.defaults import HIGHEST_RATING, LAM, LOWEST_RATING
 from halfstar.functions.numbers import NOISE, double_sql, rmse_sql
 from halfstar.functions.ratings import clamp_sql
-from halfstar.models.bias import BiasModel
+from halfstar.models.bias import PARAMETERS_FILE, BiasModel
 from halfstar.models.effects import ALL_EFFECTS, MOVIE_USER, EffectFit, Recipe
 from halfstar.models.iterative import backfit, fit_jointly
+from halfstar.models.releases import ReleaseLog
 from halfstar.models.selection import MOVIE_USER_GENRES
 from halfstar.models.versions import ModelVersions
 from halfstar.operators.catalogue import catalogue
@@ -61,9 +62,13 @@ def regularised_effects(
 
 
 def served_model(tables: Tables, out: Folder, lam: float = LAM, model_dir: str | None = None) -> BiasModel:
-    """The model stored in ``model_dir``; by default the job's own ``model`` of the whole history, fitted once."""
+    """The model stored in ``model_dir``; by default the job's own ``model`` of the whole history, fitted once.
+
+    A folder of gated releases stands for the one of them that is live.
+    """
     if model_dir:
-        return BiasModel.load(Folder(tables.spark, model_dir))
+        stored = Folder(tables.spark, model_dir)
+        return BiasModel.load(stored) if (stored / PARAMETERS_FILE).exists() else ReleaseLog(stored).live_model()
     return BiasModel.stage(out / "model", lambda: BiasModel.fit(tables.ratings(), tables.movies(), lam=lam))
 
 
