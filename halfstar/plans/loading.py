@@ -14,6 +14,7 @@ from halfstar.sources.archives import read_zip_files, unpack
 from halfstar.sources.releases import RELEASE_FOLDER, Releases, parse_releases, release_members
 from halfstar.sources.tables import RATING_FIELDS, Tables
 from halfstar.sources.text_files import read_lines
+from halfstar.sources.zip_lines import read_zip_lines
 from halfstar.storage.folder import Folder, job_folder
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,16 @@ def read_archive_lines(
     return unpacked.lines()
 
 
+def zip_release_source(
+    spark: SparkSession, data_dir: str, release_folder: str = RELEASE_FOLDER, where: str = "true"
+) -> DataFrame:
+    """List the numbered lines of the releases in a folder of zip files, and a ``reason`` for each that is unreadable.
+
+    Files may have any size. Those that ``where`` rules out by ``file_name`` or ``member_name`` are not even opened.
+    """
+    return read_zip_lines(spark, data_dir, release_members(release_folder), where)
+
+
 def load_archives(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, release_folder: str = RELEASE_FOLDER
 ) -> DataFrame:

@@ -13,6 +13,7 @@ import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import BinaryIO
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -116,7 +117,7 @@ def _inflate_batches(
     rows, characters = [], 0
     for batch in batches:
         for archive_id, content, too_large in zip(*batch.columns):
-            blocks = _archive_blocks(content.as_py(), members, block_bytes)
+            blocks = archive_blocks(io.BytesIO(content.as_py()), members, block_bytes)
             for row in [{"reason": "too_large"}] if too_large.as_py() else blocks:
                 rows.append({"archive_id": archive_id.as_py(), **row})
                 characters += len(row.get("text") or row.get("reason", "\n"))
@@ -127,12 +128,13 @@ def _inflate_batches(
         yield pa.RecordBatch.from_pylist(rows, BLOCK_SCHEMA)
 
 
-def _archive_blocks(content: bytes | None, members: Sequence[str], block_bytes: int) -> Iterator[dict]:
-    if not content:
+def archive_blocks(file: BinaryIO, members: Sequence[str], block_bytes: int = BLOCK_BYTES) -> Iterator[dict]:
+    """The ``member_name, first_line_no, text`` of each block of one archive, and the ``reason`` for what is lost."""
+    if not file.read(1):
         yield {"reason": "no_content"}
         return
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(file)
     except DAMAGE:
         yield {"reason": "not_a_zip"}
         return

@@ -1,11 +1,13 @@
-"""Loading rating files as they land."""
+"""Loading rating files and zipped releases as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.parsing import parse_rating_lines
+from halfstar.sources.releases import RELEASE_FOLDER, release_members
 from halfstar.sources.tables import RATING_FIELDS
 from halfstar.sources.text_files import stream_text, verbatim_lines
+from halfstar.sources.zip_lines import stream_zip_lines
 from halfstar.storage.batches import AppendTable
 from halfstar.storage.folder import job_folder
 from halfstar.streaming.runner import FILES_PER_BATCH, run_batches
@@ -37,3 +39,21 @@ def stream_ingest_ratings(
             F.expr("coalesce(sum(rating), 0D) AS rating_sum"),
         )
     )
+
+
+def stream_zip_releases(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, release_folder: str = RELEASE_FOLDER
+) -> DataFrame:
+    """Append the numbered lines of each new zip file in ``data_dir`` once to ``lines``, and return that table.
+
+    What could not be read goes to ``problems``.
+    """
+    out = job_folder(spark, out_dir, "stream_zip_releases", source=data_dir, release_folder=release_folder)
+    lines, problems = AppendTable(out / "lines"), AppendTable(out / "problems")
+
+    def store(rows: DataFrame, batch: int) -> None:
+        lines.append(rows.where("reason IS NULL").drop("reason"), batch)
+        problems.append(rows.where("reason IS NOT NULL").drop("line_no", "line"), batch)
+
+    run_batches(stream_zip_lines(spark, data_dir, release_members(release_folder), (out / "ledger").path), out, store)
+    return lines.read()
