@@ -9,10 +9,9 @@ from halfstar.functions.ratings import SECONDS_PER_DAY, utc_date
 from halfstar.models.bias import BiasModel
 from halfstar.operators.catalogue import catalogue
 from halfstar.operators.frames import aggregate
-from halfstar.operators.profiles import movie_totals
 from halfstar.plans.fitting import served_model
 from halfstar.sources.tables import Tables
-from halfstar.storage.batches import AppendTable, BucketedTable, KeyedTable
+from halfstar.storage.batches import AppendTable, KeyedTable
 from halfstar.streaming.runner import FILES_PER_BATCH, add_totals, event_stream, follow_totals, run_batches
 
 LATE_SECONDS = 3_600
@@ -56,9 +55,11 @@ def stream_movie_effects(
     tables = Tables(spark, data_dir)
     out = tables.output(out_dir, "stream_movie_effects", source=data_dir)
     table = KeyedTable(out / "movie_totals", ["movie_id"])
-    history = BucketedTable(out / "history_totals", "movie_id", lambda: movie_totals(tables.ratings()))
-    follow_totals(movie_totals(event_stream(tables, files_per_batch)), history, table, out)
 
+    def terms(ratings: DataFrame) -> DataFrame:
+        return ratings.selectExpr("movie_id", "1L AS n", "rating AS stars")
+
+    follow_totals(terms(event_stream(tables, files_per_batch)), lambda: terms(tables.ratings()), table, out)
     totals = table.read()
     (mu,) = aggregate(totals, ["sum(stars) / sum(n)"])
     effect = without_noise(f"(stars - n * {double_sql(mu)}) / (n + {double_sql(lam)})")
@@ -82,17 +83,15 @@ def stream_user_effects(
     table = KeyedTable(out / "user_effects", ["user_id"])
     effect = without_noise(f"residual / (n_history + n_feed + {double_sql(lam)})")
 
-    def user_totals(ratings: DataFrame, from_feed: bool) -> DataFrame:
-        users = frozen.predict(ratings, optional=["movie"]).groupBy("user_id")
-        return users.agg(
-            F.count_if(F.lit(not from_feed)).alias("n_history"),
-            F.count_if(F.lit(from_feed)).alias("n_feed"),
-            F.expr("sum(rating - raw_prediction) AS residual"),
-        )
+    def terms(ratings: DataFrame, from_feed: bool) -> DataFrame:
+        counts = f"{int(not from_feed)}L AS n_history", f"{int(from_feed)}L AS n_feed"
+        return frozen.predict(ratings, ["movie"]).selectExpr("user_id", *counts, "rating - raw_prediction AS residual")
+
+    def history() -> DataFrame:
+        return terms(tables.ratings(), from_feed=False)
 
-    history = BucketedTable(out / "history_totals", "user_id", lambda: user_totals(tables.ratings(), from_feed=False))
-    running = user_totals(event_stream(tables, files_per_batch), from_feed=True)
-    follow_totals(running, history, table, out, lambda sums: sums.withColumn("effect", effect))
+    added = terms(event_stream(tables, files_per_batch), from_feed=True)
+    follow_totals(added, history, table, out, lambda sums: sums.withColumn("effect", effect))
     return table.read().where("n_feed > 0").drop("residual")
 
 

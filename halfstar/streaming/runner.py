@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.frames import small_frame
 from halfstar.operators.lookup import Lookup
 from halfstar.sources.tables import Tables, usable
-from halfstar.storage.batches import BucketedTable, KeyedTable
+from halfstar.storage.batches import KeyedTable
 from halfstar.storage.folder import Folder
 from halfstar.storage.scratch import discard, stash
 
@@ -70,19 +70,17 @@ def run_batches(
 
 
 def follow_totals(
-    running: DataFrame, history: BucketedTable, table: KeyedTable, out: Folder, derive: Step = lambda rows: rows
+    added: DataFrame, history: Callable[[], DataFrame], table: KeyedTable, out: Folder, derive: Step = lambda rows: rows
 ) -> None:
-    """Keep a table at the history's totals plus those of a streaming aggregation. ``derive`` adds what follows.
+    """Keep a table at the sums of the history's rows and of a stream's. ``derive`` adds what follows from sums.
 
-    Spark's state holds the stream's totals and passes on those that changed. A batch so reads only its own keys'
-    buckets of the history, and never the table that it updates.
+    The history is summed once, and enters the stream beside its first batch. From then on Spark's state holds all
+    sums and passes on those that changed. So a batch reads neither the history nor the table that it updates.
     """
-
-    def update(changed: DataFrame, batch: int) -> None:
-        table.upsert(derive(_summed(history.rows_for(changed), changed, table.keys)), batch)
-
-    table.upsert(derive(history.read()), batch=0)
-    run_batches(running, out, update, mode="update")
+    totals = out / "history_totals"
+    totals.publish(lambda draft: draft.write_table(_summed(history(), table.keys)))
+    opening = out.spark.readStream.schema(totals.schema()).parquet(totals.path)
+    run_batches(_summed(opening.unionByName(added), table.keys), out, table.upsert, derive, mode="update")
 
 
 def add_totals(table: KeyedTable, totals: DataFrame, batch: int, derive: Step = lambda rows: rows) -> None:
@@ -91,13 +89,12 @@ def add_totals(table: KeyedTable, totals: DataFrame, batch: int, derive: Step =
         return
     if table.exists():
         added = Lookup.build(totals, *table.keys)
-        totals = _summed(added.select().matched(table.read()).select(totals.columns), added.table, table.keys)
+        totals = _summed(added.select().matched(table.read()).select(totals.columns).union(added.table), table.keys)
     table.upsert(derive(totals), batch)
 
 
-def _summed(before: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in before.columns if name not in keys)
-    return before.unionByName(added).groupBy(*keys).agg(*sums)
+def _summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
 @contextmanager

@@ -6,7 +6,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from halfstar.sources.tables import Tables
-from halfstar.storage import batches
 from halfstar.storage.batches import KeyedTable
 from halfstar.streaming import feed, feed_sql
 from halfstar.streaming.runner import event_stream
@@ -80,15 +79,20 @@ def test_the_feed_stays_in_the_jvm(spark, odd_dir):
     assert "Deduplicate" in plan and "Arrow" not in plan and "Python" not in plan
 
 
-@pytest.mark.parametrize(("name", "key"), [("stream_movie_effects", "movie_id"), ("stream_user_effects", "user_id")])
-def test_a_small_batch_reads_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch, name, key):
-    monkeypatch.setattr(batches, "BUCKET_ROWS", 5)
-    job, data_dir, out = getattr(feed, name), write_tables(tmp_path / "in", **odd_tables()), tmp_path / "out"
+@pytest.mark.parametrize("name", ["stream_movie_effects", "stream_user_effects"])
+def test_a_later_batch_of_scattered_keys_reads_neither_the_history_nor_the_table(spark, tmp_path, monkeypatch, name):
+    def events(keys: range) -> list[tuple]:
+        return [(key, key, key, 5.0, 77, arrival(77)) for key in keys]
+
+    history = numbered((key, key, 0.5 + key % 9 / 2, 0) for key in range(30_000))
+    data_dir = write_tables(tmp_path / "in", ratings=history, rating_feed=events(range(10)))
+    job, out = getattr(feed, name), tmp_path / "out"
     job(spark, data_dir, str(out))
 
-    # Every stored total that the batch has no business with is damaged on purpose while it runs.
-    others = [f for f in out.glob("history_totals/*/*.parquet") if 3 not in pq.read_table(f)[key].to_pylist()]
-    contents = {file: file.read_bytes() for file in [*others, *out.glob("*/*/batch=*/*.parquet")]}
+    # The ratings and all stored totals are damaged on purpose while the batch runs.
+    patterns = ("in/ratings.parquet/*.parquet", "out/history_totals/*.parquet", "out/*/*/batch=*/*.parquet")
+    assert all(any(tmp_path.glob(pattern)) for pattern in patterns)
+    contents = {file: file.read_bytes() for pattern in patterns for file in tmp_path.glob(pattern)}
     follow_totals = feed.follow_totals
 
     def follow_among_damage(*arguments):
@@ -99,6 +103,5 @@ def test_a_small_batch_reads_only_the_buckets_of_its_keys(spark, tmp_path, monke
             file.write_bytes(content)
 
     monkeypatch.setattr(feed, "follow_totals", follow_among_damage)
-    deliver(data_dir, "rating_feed", [(9999, 3, 3, 5.0, 77, arrival(77))])
-    assert len(others) > 5
+    deliver(data_dir, "rating_feed", events(range(0, 35_000, 7)))
     assert_same_rows(job(spark, data_dir, str(out)), run_sql(getattr(feed_sql, f"{name.upper()}_SQL"), data_dir))
