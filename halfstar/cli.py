@@ -19,10 +19,15 @@ from halfstar.plans import (
     fitting,
     holdouts,
     loading,
+    ranking,
+    releasing,
+    screening,
     serving,
     taste,
     tuning,
+    uncertainty,
     upkeep,
+    warehouse,
 )
 from halfstar.session import build_session
 from halfstar.streaming import feed, ingest
@@ -33,13 +38,18 @@ JOB_MODULES = (
     exploration,
     estimates,
     connectivity,
+    screening,
     holdouts,
+    warehouse,
     fitting,
     tuning,
     end_to_end,
     evaluation,
+    uncertainty,
     serving,
+    releasing,
     taste,
+    ranking,
     ingest,
     feed,
 )

@@ -13,14 +13,20 @@ from halfstar.plans import (
     holdouts_sql,
     loading,
     loading_sql,
+    releasing,
+    releasing_sql,
     serving,
     serving_sql,
     taste,
     taste_sql,
     tuning,
     tuning_sql,
+    uncertainty,
+    uncertainty_sql,
     upkeep,
     upkeep_sql,
+    warehouse,
+    warehouse_sql,
 )
 from halfstar.streaming import feed, feed_sql
 
@@ -88,6 +94,9 @@ SQL_OF = {
     taste.user_genre_affinity: taste_sql.USER_GENRE_AFFINITY_SQL,
     taste.similar_movies: taste_sql.SIMILAR_MOVIES_SQL,
     taste.neighbour_predictions: taste_sql.NEIGHBOUR_PREDICTIONS_SQL,
+    uncertainty.calibrated_predictions: uncertainty_sql.CALIBRATED_PREDICTIONS_SQL,
+    releasing.gated_model_release: releasing_sql.GATED_MODEL_RELEASE_SQL,
+    warehouse.bucketed_split_tables: warehouse_sql.BUCKETED_SPLIT_TABLES_SQL,
     feed.stream_daily_profile: feed_sql.STREAM_DAILY_PROFILE_SQL,
     feed.stream_movie_effects: feed_sql.STREAM_MOVIE_EFFECTS_SQL,
     feed.stream_user_effects: feed_sql.STREAM_USER_EFFECTS_SQL,
