@@ -13,6 +13,7 @@ follows each context, grow with the corpus and stay in :mod:`halfstar.llm.sharde
 from __future__ import annotations
 
 import math
+from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -20,7 +21,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +48,8 @@ MAX_CONTEXTS = 10_000_000
 
 SCORES = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE, mean_context DOUBLE"
 
+SharedTree = Callable[[], SuffixTree]
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -132,8 +134,10 @@ class SuffixTreeModel:
         return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
-def _shared(tree: SuffixTree, rows: DataFrame) -> Broadcast:
-    return rows.sparkSession.sparkContext.broadcast(tree)
+def _shared(tree: SuffixTree, rows: DataFrame) -> SharedTree:
+    """Only the tree's fields are broadcast, since executors may lack the module of its class."""
+    fields = rows.sparkSession.sparkContext.broadcast(vars(tree))
+    return lambda: SuffixTree(**fields.value)
 
 
 def _root(words: ShardedCounts, n_tokens: int, min_count: int) -> tuple[Unigrams, SuffixTree]:
@@ -180,7 +184,7 @@ def _divergence_of_repeats(tree: SuffixTree, counted: DataFrame, n_shards: int)
                 yield shard, *pack_tally(moves[own], counts[own])
 
     def diverge(parcels: pa.Table) -> pa.Table:
-        divergence = shared.value.divergence_of_repeats(*merged(parcels.to_pylist()))
+        divergence = shared().divergence_of_repeats(*merged(parcels.to_pylist()))
         return pa.table({"node": np.flatnonzero(divergence), "part": divergence[divergence != 0]})
 
     parts = map_rows(counted, PARCELS, by_symbol).groupBy("shard").applyInArrow(diverge, "node BIGINT, part DOUBLE")
@@ -207,8 +211,9 @@ def _word_tally(row: dict) -> Tally:
     return block.words, np.bincount(block.tokens)
 
 
-def _deepest_tally(tree: Broadcast, row: dict) -> Tally:
-    *_, deepest = tree.value.walk(tree.value.symbols(TokenBlock.of(row)))
+def _deepest_tally(shared: SharedTree, row: dict) -> Tally:
+    tree = shared()
+    (deepest,) = deque(tree.walk(tree.symbols(TokenBlock.of(row))), maxlen=1)
     return deepest.moves, deepest.counts
 
 
@@ -217,45 +222,49 @@ def _sums_by_node(n_symbols: int, moves: np.ndarray, counts: np.ndarray) -> tupl
     return nodes, np.add.reduceat(counts, firsts), n_branches, np.add.reduceat(counts == 1, firsts, dtype=np.int64)
 
 
-def _retained_moves(tree: Broadcast, rows: Iterator[dict]) -> Iterator[tuple]:
+def _retained_moves(shared: SharedTree, rows: Iterator[dict]) -> Iterator[tuple]:
     for row in rows:
         moves, counts = unpack_tally(row)
-        kept = (counts > 1) & tree.value.retains(moves)
+        kept = (counts > 1) & shared().retains(moves)
         yield row["shard"], *pack_tally(moves[kept], counts[kept])
 
 
-def _wanted_moves(shared: Broadcast, row: dict) -> np.ndarray:
+def _wanted_moves(shared: SharedTree, row: dict) -> np.ndarray:
     """Deeper nodes have higher numbers, so the levels' sorted moves are sorted as a whole."""
-    tree = shared.value
+    tree = shared()
     moves = np.concatenate([level.moves for level in tree.walk(tree.symbols(TokenBlock.of(row)))])
     return moves[tree.retains(moves)]
 
 
-def _score_block(shared: Broadcast, unigrams: Unigrams, n_shards: int, _: int, rows: Iterator[dict]) -> Iterator[tuple]:
-    (row, *replies), tree = rows, shared.value
+def _score_block(shared: SharedTree, unigrams: Unigrams, n_shards: int, _: int, rows: Iterator[dict]) -> Iterator:
+    row, *replies = rows
     block = TokenBlock.of(row)
 
     def counts_of(about: str, keys: np.ndarray) -> np.ndarray:
         return read_replies(keys, (reply for reply in replies if reply["about"] == about), n_shards)
 
+    gains, depths = _context_gains(shared(), block, partial(counts_of, "moves"))
+    counts = counts_of("words", block.words)
+    n_known = block.sum_by_text(np.sign(counts)[block.tokens])
+    base = block.sum_by_text(np.log10(unigrams.probability(counts))[block.tokens])
+    columns = block.lengths, n_known, base, base + gains, depths / block.lengths
+    return zip(row["doc_ids"], *(column.tolist() for column in columns))
+
+
+def _context_gains(
+    tree: SuffixTree, block: TokenBlock, counts_of: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, what contexts add to its log10 probability, and the sum of their lengths."""
     symbols = tree.symbols(block)
-    levels = [(level, np.flatnonzero(tree.retains(level.moves))) for level in tree.walk(symbols)]
-    move_counts = counts_of("moves", np.concatenate([level.moves[retained] for level, retained in levels]))
+    levels = [(level, tree.retains(level.moves)) for level in tree.walk(symbols)]
+    move_counts = counts_of(np.concatenate([level.moves[retained] for level, retained in levels]))
     chances, depths = tree.root[symbols], np.zeros(len(symbols), np.int16)
+    without_contexts = block.sum_by_text(np.log10(chances))
     for level, retained in levels:
-        counts, move_counts = np.split(move_counts, [len(retained)])
+        counts, move_counts = np.split(move_counts, [retained.sum()])
+        # The places of one move agree in all shorter contexts, so any of them has the chance by the parent.
         by_move = chances[level.places[np.cumsum(level.counts) - 1]]
         by_move[retained] = tree.smoothed(level.moves[retained], counts, by_move[retained])
         chances[level.places] = np.repeat(by_move, level.counts)
-        depths[level.places] += np.repeat(tree.retains(level.moves), level.counts)
-
-    word_counts = counts_of("words", block.words)
-    base = np.log10(unigrams.probability(word_counts))[block.tokens]
-    return zip(
-        row["doc_ids"],
-        block.lengths.tolist(),
-        block.sum_by_text(np.sign(word_counts)[block.tokens]),
-        block.sum_by_text(base),
-        block.sum_by_text(base + np.log10(chances / tree.root[symbols])),
-        (block.sum_by_text(depths) / block.lengths).tolist(),
-    )
+        depths[level.places] += np.repeat(retained, level.counts)
+    return block.sum_by_text(np.log10(chances)) - without_contexts, block.sum_by_text(depths)

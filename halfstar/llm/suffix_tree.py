@@ -34,15 +34,19 @@ class Level(NamedTuple):
 
     @classmethod
     def of(cls, moves: np.ndarray, places: np.ndarray) -> Level:
+        """Group places by their moves, which are overwritten."""
         place_bits = int(places.max(initial=0)).bit_length()
         if int(moves.max(initial=0)).bit_length() + place_bits < 64:
             # Sorting plain numbers is several times faster than finding their order.
-            both = np.sort(moves << place_bits | places)
-            moves, places = both >> place_bits, both & (1 << place_bits) - 1
+            moves <<= place_bits
+            moves |= places
+            moves.sort()
+            places = moves.astype(np.int32) & (1 << place_bits) - 1
+            moves >>= place_bits
         else:
             moves, places = np.sort(moves), places[np.argsort(moves)]
-        firsts = np.flatnonzero(np.diff(moves, prepend=-1) != 0)
-        return cls(moves[firsts], np.diff(firsts, append=len(moves)), places)
+        firsts = np.flatnonzero(np.append(len(moves) > 0, moves[1:] != moves[:-1]))
+        return cls(moves[firsts], np.diff(firsts, append=len(moves)).astype(np.int32), places)
 
 
 @dataclass(frozen=True)
@@ -96,19 +100,16 @@ class SuffixTree:
         return self.is_retained[moves // self.n_symbols]
 
     def symbols(self, block: TokenBlock) -> np.ndarray:
-        return (_places(block.words, self.alphabet) % self.n_symbols)[block.tokens]
+        return (_places(block.words, self.alphabet) % self.n_symbols).astype(np.int32)[block.tokens]
 
     def walk(self, symbols: np.ndarray) -> Iterator[Level]:
         """For each length, the moves that a block makes from the tree's contexts, whether retained or not."""
         # A block ends with a boundary, which so serves as the start of its first text.
-        level = Level.of((np.roll(symbols, 1) + 1) * self.n_symbols + symbols, np.arange(len(symbols)))
-        yield level
-        for _ in range(1, self.depth):
-            nodes = np.repeat(_places(level.moves, self.spells), level.counts)
-            goes_on = np.flatnonzero(nodes >= 0)
-            places = level.places[goes_on] + 1
-            level = Level.of(nodes[goes_on] * self.n_symbols + symbols[places], places)
-            yield level
+        nodes, places = np.roll(symbols, 1) + 1, np.arange(len(symbols), dtype=np.int32)
+        for _ in range(self.depth):
+            yield (level := Level.of(nodes * np.int64(self.n_symbols) + symbols[places], places))
+            nodes = np.repeat(_places(level.moves, self.spells).astype(np.int32), level.counts)
+            nodes, places = nodes[nodes >= 0], level.places[nodes >= 0] + 1
 
     def smoothed(self, moves: np.ndarray, counts: np.ndarray, by_parent: np.ndarray, left_out: int = 0) -> np.ndarray:
         """The probabilities of moves, optionally as if one occurrence of each were ``left_out`` of the training."""

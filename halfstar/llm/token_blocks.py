@@ -42,11 +42,11 @@ class TokenBlock(NamedTuple):
 
     @classmethod
     def of(cls, row: dict) -> TokenBlock:
-        return cls(*(unpack(row[name]) for name in cls._fields))
+        return cls(unpack(row["lengths"]), unpack(row["words"]), unpack(row["tokens"]).astype(np.int32))
 
-    def sum_by_text(self, values: np.ndarray) -> list:
+    def sum_by_text(self, values: np.ndarray) -> np.ndarray:
         """Total a number per token. No text is without tokens, since each has its end."""
-        return np.add.reduceat(values, np.cumsum(self.lengths) - self.lengths).tolist()
+        return np.add.reduceat(values, np.cumsum(self.lengths) - self.lengths)
 
 
 def token_blocks(docs: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
