@@ -54,6 +54,34 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, train_tokens
 FROM tokens LEFT JOIN counts USING (token), sizes GROUP BY ALL
 """
 
+LETTER_RUNS = """runs AS (
+    SELECT doc_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[a-zÀ-ÿ]+')) AS word
+    FROM documents)"""
+
+# The rest of a recursive WITH clause that has defined occurrences(word), and its result.
+SPELLING_GROUPS = """
+words AS MATERIALIZED (SELECT word, count(*) AS n FROM occurrences GROUP BY word HAVING n >= 5 AND length(word) >= 6),
+gaps AS MATERIALIZED (
+    SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)),
+shortened AS (SELECT word, rest FROM gaps WHERE rest IN (SELECT word FROM words)),
+near AS (
+    SELECT a.word, b.word AS other FROM gaps a JOIN gaps b USING (place, rest) WHERE a.word <> b.word
+    UNION SELECT word, rest FROM shortened UNION SELECT rest, word FROM shortened),
+nearest AS (
+    SELECT near.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS best, max(n) AS best_n
+    FROM near JOIN words ON other = words.word GROUP BY near.word),
+formed AS MATERIALIZED (SELECT *, IF(best_n >= 5 * n, best, NULL) AS form FROM words LEFT JOIN nearest USING (word)),
+chains AS (
+    SELECT word, word AS root FROM formed WHERE form IS NULL
+    UNION ALL SELECT formed.word, root FROM formed JOIN chains ON form = chains.word)
+SELECT word, form, root, n, coalesce(n_near, 0) AS n_near, IF(form IS NULL, NULL, best_n) AS form_n
+FROM formed JOIN chains USING (word)
+"""
+
+SPELLING_VARIANTS_SQL = f"WITH RECURSIVE {LETTER_RUNS}, occurrences AS (FROM runs), {SPELLING_GROUPS}"
+
 FILL_IN_MIDDLE_REPORT_SQL = """
 WITH drawn AS (
     SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,

@@ -14,6 +14,7 @@ PER_DOCUMENT = [name for name in JOBS if name != "spelling_variants"]
 SQL_OF = {
     "contamination_report": jobs_sql.CONTAMINATION_REPORT_SQL,
     "repeated_passage_report": jobs_sql.REPEATED_PASSAGE_REPORT_SQL,
+    "spelling_variants": jobs_sql.SPELLING_VARIANTS_SQL,
     "fill_in_middle_report": jobs_sql.FILL_IN_MIDDLE_REPORT_SQL,
 }
 
