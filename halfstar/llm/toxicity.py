@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.columns import whole_text
 from halfstar.llm.convnet import ConvNet, Shape, encode, sigmoid
+from halfstar.llm.language import MAX_LANGUAGES
 from halfstar.llm.tasks import annotate, map_groups, portions
 from halfstar.operators.frames import union_all
 from halfstar.operators.lookup import Lookup
@@ -77,8 +78,11 @@ class ToxicityModel:
         histogram = stash(_histogram(docs, labels, net, dict(zip(map(_fingerprint, texts), logits.tolist()))))
         common = _cut_of(histogram.groupBy("toxic", "bucket").agg(F.sum("n").alias("n")).collect())
         named = histogram.where("lang IS NOT NULL")
-        cuts = map_groups(named, ["lang"], "lang STRING, cut DOUBLE, n BIGINT", partial(map, _language_cut)).collect()
+        cuts = map_groups(named, ["lang"], "lang STRING, cut DOUBLE, n BIGINT", partial(map, _language_cut))
+        cuts = cuts.limit(MAX_LANGUAGES + 1).collect()
         discard(histogram)
+        if len(cuts) > MAX_LANGUAGES:
+            raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
         shift = math.log(THRESHOLD / (1 - THRESHOLD)) - common
         thresholds = {
             lang: float(sigmoid(common + (cut - common) * n / (n + PRIOR_EXAMPLES) + shift)) for lang, cut, n in cuts

@@ -134,6 +134,12 @@ def test_the_best_cut_lies_between_the_classes_and_never_inside_a_tie():
     assert best_cut(np.array([0.0, 1.0, 1.0, 1.0]), np.array([0, 1, 1, 0])) == 0.5
 
 
+def test_more_languages_than_can_be_collected_are_refused(examples, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_LANGUAGES", 0)
+    with pytest.raises(ValueError, match="lang has more than 0 values"):
+        ToxicityModel.fit(*examples, shape=Shape(table_bits=12, min_steps=1))
+
+
 def test_the_sample_keeps_within_its_bounds(examples):
     texts, toxic, *_ = toxicity._draw_sample(*examples, n_per_class=30, bytes_per_class=10**6)
     assert np.bincount(toxic).tolist() == [30, 30] and min(map(len, texts)) == 40
