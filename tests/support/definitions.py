@@ -15,6 +15,8 @@ from halfstar.plans import (
     loading_sql,
     releasing,
     releasing_sql,
+    screening,
+    screening_sql,
     serving,
     serving_sql,
     taste,
@@ -97,6 +99,7 @@ SQL_OF = {
     uncertainty.calibrated_predictions: uncertainty_sql.CALIBRATED_PREDICTIONS_SQL,
     releasing.gated_model_release: releasing_sql.GATED_MODEL_RELEASE_SQL,
     warehouse.bucketed_split_tables: warehouse_sql.BUCKETED_SPLIT_TABLES_SQL,
+    screening.duplicate_catalogue_entries: screening_sql.DUPLICATE_CATALOGUE_ENTRIES_SQL,
     feed.stream_daily_profile: feed_sql.STREAM_DAILY_PROFILE_SQL,
     feed.stream_movie_effects: feed_sql.STREAM_MOVIE_EFFECTS_SQL,
     feed.stream_user_effects: feed_sql.STREAM_USER_EFFECTS_SQL,
