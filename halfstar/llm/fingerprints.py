@@ -15,10 +15,13 @@ WORD_BITS = 64
 BITS_PER_DIFFERENCE = 4
 
 
-def fingerprint(kmers: np.ndarray, size: int) -> bytes:
-    """For those of a text's ``size`` k-mers that could match at all."""
-    n_bits = WORD_BITS * _n_words(BITS_PER_KMER * size)
-    return np.packbits(np.bincount(kmers % n_bits, minlength=n_bits) % 2).tobytes()
+def fingerprint(kmers: np.ndarray) -> bytes:
+    return _flips(kmers, WORD_BITS * _n_words(BITS_PER_KMER * len(kmers))).tobytes()
+
+
+def without(whole: bytes, kmers: np.ndarray) -> bytes:
+    """A text's fingerprint, less some of its k-mers."""
+    return (np.frombuffer(whole, np.uint8) ^ _flips(kmers, 8 * len(whole))).tobytes()
 
 
 def meetings(match_share: float, tile: list[dict]) -> Iterator[tuple[int, dict]]:
@@ -47,6 +50,10 @@ def meetings(match_share: float, tile: list[dict]) -> Iterator[tuple[int, dict]]
     return ((int(meeting[place]), tile[place]) for place in np.flatnonzero(np.bincount(meeting)[meeting] > 1))
 
 
+def _flips(kmers: np.ndarray, n_bits: int) -> np.ndarray:
+    return np.packbits(np.bincount(kmers % n_bits, minlength=n_bits) % 2)
+
+
 def _n_words(n_bits: float) -> int:
     """The least power of two of words that has so many bits."""
     return 1 << (max(0, int(n_bits) - 1) // WORD_BITS).bit_length()

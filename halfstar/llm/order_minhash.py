@@ -72,19 +72,11 @@ class OrderMinHash:
 
     def kmers(self, texts: list[bytes]) -> list[np.ndarray]:
         """The hashes of each text's labelled k-mers, in text order. No text has a hash twice."""
-        return list(map(self.kmers_of, self.words(texts)))
+        return self.kmers_of(folded_words(texts))
 
-    def words(self, texts: list[bytes]) -> list[np.ndarray]:
-        """The hashes of each text's lower-cased words. A text without any has a single zero."""
-        words = Words.of([text.decode().lower().encode() for text in texts], SPACED)
-        return [hashes if len(hashes) else np.zeros(1, np.uint64) for hashes in words.by_text()]
-
-    def kmers_of(self, words: np.ndarray) -> np.ndarray:
-        return _label_occurrences(run_hashes(words, min(self.k, len(words))))
-
-    def pairs_of(self, words: np.ndarray) -> np.ndarray:
-        """The hashes of neighbouring words, or of single ones where the k-mers have no more."""
-        return run_hashes(words, min(2, self.k, len(words)))
+    def kmers_of(self, words: Words) -> list[np.ndarray]:
+        worded = (hashes if len(hashes) else np.zeros(1, np.uint64) for hashes in words.by_text())
+        return [_label_occurrences(run_hashes(hashes, min(self.k, len(hashes)))) for hashes in worded]
 
     def sketch(self, kmers: np.ndarray) -> np.ndarray:
         """The keys of one text, as signed 64-bit numbers. Keys of different permutations never agree."""
@@ -119,6 +111,10 @@ class OrderMinHash:
         return len(path_ends) >= needed
 
 
+def folded_words(texts: list[bytes]) -> Words:
+    return Words.of([text.decode().lower().encode() for text in texts], SPACED)
+
+
 def _label_occurrences(kmers: np.ndarray) -> np.ndarray:
     order = np.argsort(kmers, kind="stable")
     ordered, place = kmers[order], np.arange(len(kmers))

@@ -4,108 +4,114 @@ This is the prefix and position filter of Xiao, Wang, Lin and Yu (2008). With al
 two texts can match no more k-mers than either has from their first shared one on. So a text need only meet the holders
 of its few rarest k-mers, and only those that are short enough for the rest to suffice.
 
-Any order serves, so the k-mers themselves are never counted. One is taken to be as rare as its rarest pair of
-neighbouring words, and an edited word makes two new pairs where it makes ``k`` new k-mers. Pairs are counted by
-cohort, a bounded group of alike texts, so what a family shares is shuffled once per cohort.
+A k-mer goes by its *anchor*, the rarest run of three words in it. Texts that share a k-mer share its anchor, and
+neighbouring k-mers mostly have the same one, so there are about half as many to look up.
+
+Any order finds every pair, and a good one need only put last what whole families share. So rare runs are never
+counted. A cohort, which is a bounded group of alike texts, reports just those that several of its texts have. Among
+the others the longest come first, since long words are rare.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.llm.fingerprints import fingerprint
-from halfstar.llm.order_minhash import OrderMinHash
+from halfstar.llm.fingerprints import fingerprint, without
+from halfstar.llm.order_minhash import OrderMinHash, folded_words
+from halfstar.llm.tasks import annotate, map_groups
+from halfstar.llm.words import Words, run_hashes
 from halfstar.operators.lookup import Lookup
-from halfstar.storage.scratch import discard, stash
-
-TALLIES = "cohort BIGINT, pair BIGINT, n BIGINT, shortest BIGINT, low BIGINT, high BIGINT"
-PREFIXES = pa.schema(
-    [
-        *((name, pa.int64()) for name in ("node", "component", "size", "n_shared")),
-        ("fingerprint", pa.binary()),
-        ("prefix", pa.list_(pa.struct([("kmer", pa.int64()), ("longest", pa.int64())]))),
-    ]
+from halfstar.storage.scratch import checkpoint_with_totals, discard, stash
+
+ANCHOR_WORDS = 3
+
+# At most so many runs are ordered by their counts. Each takes 9 bytes of a broadcast.
+MAX_COMMON = 2_000_000
+
+# A run is one number that sorts from rare to common: log2 of its count, then its shortness, then a hash.
+HASH_BITS = 50
+MAX_RUN_BYTES = 127
+TIER_SHIFT = HASH_BITS + MAX_RUN_BYTES.bit_length()
+
+PREFIXES = (
+    "size BIGINT, fingerprint BINARY, rarest ARRAY<BIGINT>, "
+    "prefix ARRAY<STRUCT<anchor: BIGINT, place: INT, longest: BIGINT>>"
 )
 
 
-def prefix_canopies(crowd: DataFrame, method: OrderMinHash) -> DataFrame:
+def prefix_canopies(crowd: DataFrame, method: OrderMinHash, max_common: int = MAX_COMMON) -> DataFrame:
     """For ``cohort, node, component, text``: the stored ``canopy, node, component, size, longest`` of each seat.
 
-    Similar texts of different components share a canopy in which neither's ``size`` exceeds the other's ``longest``.
-    A seat also has the ``fingerprint`` of its text's ``n_shared`` k-mers that another component may have.
+    Similar texts of different components share a canopy in which neither's ``size`` exceeds the other's ``longest``,
+    whatever ``max_common`` is. A seat also has the ``fingerprint`` of those ``n_shared`` k-mers of its text that such
+    a partner may have.
     """
-    nodes = _rarest_kmers(crowd, method)
+    nodes = stash(_prefixes(crowd, method, _common_runs(crowd, method, max_common)))
     prefixes = nodes.select("node", "component", "size", F.inline("prefix"))
     bounds = ("min(node) AS canopy", "min(size) AS shortest", "min(component) < max(component) AS is_divided")
-    buckets = prefixes.groupBy("kmer").agg(*map(F.expr, bounds)).where("is_divided").drop("is_divided")
-    hopeful = Lookup.build(buckets, "kmer").matched(prefixes).where("longest >= shortest")
-    seats = hopeful.groupBy("canopy", "node").agg(F.max("longest").alias("longest"))
-    seated = stash(seats.join(nodes.drop("prefix"), "node"))
+    buckets = prefixes.groupBy("anchor").agg(F.count("*").alias("n"), *map(F.expr, bounds)).where("is_divided")
+    hopeful = Lookup.build(buckets, "anchor").counting("n").matched(prefixes).where("longest >= shortest")
+    seats = hopeful.groupBy("node", "canopy").agg(F.max("longest").alias("longest"), F.min("place").alias("place"))
+    seats = seats.groupBy("node").agg(F.expr("collect_list((canopy, longest)) AS seats"), F.min("place").alias("first"))
+
+    # No partner has a k-mer that comes before the first one that could lead to it.
+    shared = F.arrow_udf(_without, "binary")("fingerprint", F.slice("rarest", 1, "first"))
+    seated = seats.join(nodes, "node").withColumns({"fingerprint": shared, "n_shared": F.expr("size - first")})
+    seated = stash(seated.select("node", "component", "size", "n_shared", "fingerprint", F.inline("seats")))
     discard(nodes)
     return seated
 
 
-def _rarest_kmers(crowd: DataFrame, method: OrderMinHash) -> DataFrame:
-    cohorts = crowd.groupBy("cohort")
-    tallies = stash(cohorts.applyInArrow(lambda cohort: _tally(method, cohort), TALLIES))
-    totals = ("sum(n) AS n", "min(shortest) AS shortest", "min(low) < max(high) AS is_shared")
-    shared = tallies.groupBy("pair").agg(*map(F.expr, totals)).where("is_shared").drop("is_shared")
-    known = Lookup.build(shared, "pair").counting("n").matched(tallies.select("cohort", "pair"))
-    informed = cohorts.cogroup(known.groupBy("cohort"))
-    nodes = informed.applyInArrow(lambda cohort, pairs: _prefixes(method, cohort, pairs), from_arrow_schema(PREFIXES))
-    nodes = stash(nodes)
-    discard(tallies)
-    return nodes
-
-
-def _words(method: OrderMinHash, cohort: pa.Table) -> list[np.ndarray]:
-    return method.words([text.encode() for text in cohort["text"].to_pylist()])
-
-
-def _tally(method: OrderMinHash, cohort: pa.Table) -> pa.Table:
-    """Each pair of a cohort once, with its occurrences, its holders' least size and their range of components."""
-    texts = _words(method, cohort)
-    pairs = list(map(method.pairs_of, texts))
-    sizes = np.array([max(1, len(words) - method.k + 1) for words in texts])
-    row, pairs = np.repeat(np.arange(len(cohort)), list(map(len, pairs))), np.concatenate(pairs).view(np.int64)
-    order = np.argsort(pairs)
-    distinct, first, n = np.unique(pairs[order], return_index=True, return_counts=True)
-    component = cohort["component"].to_numpy()[row[order]]
-    return pa.table(
-        {
-            "cohort": np.full(len(distinct), cohort["cohort"][0].as_py()),
-            "pair": distinct,
-            "n": n,
-            "shortest": np.minimum.reduceat(sizes[row[order]], first),
-            "low": np.minimum.reduceat(component, first),
-            "high": np.maximum.reduceat(component, first),
-        }
-    )
-
-
-def _prefixes(method: OrderMinHash, cohort: pa.Table, shared: pa.Table) -> pa.Table:
-    """Per text, the k-mers that can be the rarest it has in common with a partner, and how long that one may be.
-
-    ``shared`` has the totals of the cohort's pairs that several components hold. A k-mer with any other pair cannot
-    make a new link.
+def _runs(words: Words, k: int) -> Iterator[np.ndarray]:
+    """Each text's runs of words, as if none were common. None is longer than the text's k-mers."""
+    for hashes, lengths in zip(words.by_text(), np.split(words.ends - words.starts, words.bounds[1:])):
+        width = min(ANCHOR_WORDS, k, len(hashes))
+        shortness = np.maximum(MAX_RUN_BYTES - sliding_window_view(lengths, width).sum(axis=1), 0)
+        yield shortness << HASH_BITS | (run_hashes(hashes, width).view(np.int64) % (1 << HASH_BITS) if width else 0)
+
+
+def _common_runs(crowd: DataFrame, method: OrderMinHash, max_common: int) -> list[np.ndarray]:
+    """The ascending runs with over ``1 / max_common`` of all that cohorts report, and log2 of their counts."""
+    report = partial(map, partial(_recurring, method.k))
+    reports = map_groups(crowd.select("cohort", "text"), ["cohort"], "run BIGINT, n BIGINT", report)
+    counts, totals = checkpoint_with_totals(reports.groupBy("run").agg(F.sum("n").alias("n")), n=F.sum("n"))
+    common = counts.where(F.col("n") > (totals["n"] or 0) // max_common).selectExpr("run", "TINYINT(log2(n))")
+    return [column.to_numpy() for column in common.toArrow().sort_by("run").columns]
+
+
+def _recurring(k: int, cohort: list[dict]) -> list[tuple[int, int]]:
+    held = map(np.unique, _runs(folded_words([row["text"].encode() for row in cohort]), k))
+    runs, counts = np.unique(np.concatenate(list(held)), return_counts=True)
+    return list(zip(runs[counts > 1].tolist(), counts[counts > 1].tolist()))
+
+
+def _prefixes(crowd: DataFrame, method: OrderMinHash, common: list[np.ndarray]) -> DataFrame:
+    """Per text, the ``rarest`` k-mers, among which is the first that it has in common with any partner.
+
+    The ``prefix`` has their anchors, each with the ``place`` of its first k-mer and the ``longest`` such partner.
     """
-    if not len(shared):
-        return PREFIXES.empty_table()
-    shared, found = shared.sort_by("pair"), []
-    known, counts, least_sizes = (shared[name].to_numpy() for name in ("pair", "n", "shortest"))
-    for row, words in zip(cohort.select(["node", "component"]).to_pylist(), _words(method, cohort)):
-        kmers, pairs = method.kmers_of(words).view(np.int64), method.pairs_of(words).view(np.int64)
-        size, places = len(kmers), np.searchsorted(known[:-1], pairs)
-        n = sliding_window_view(np.where(known[places] == pairs, counts[places], 0), size).min(axis=0)
-        shortest = sliding_window_view(least_sizes[places], size).max(axis=0)
-        by_rarity = np.lexsort((kmers, n))[np.count_nonzero(n == 0) :]
-
-        kmers, n_left = kmers[by_rarity], np.arange(len(by_rarity), 0, -1)
-        longest = (n_left / method.match_share).astype(np.int64) - size
-        kept = (longest >= method.match_share * (longest + size)) & (longest >= shortest[by_rarity])
-        if prefix := list(zip(kmers[kept].tolist(), longest[kept].tolist())):
-            found.append((*row.values(), size, len(kmers), fingerprint(kmers, size), prefix))
-    return pa.Table.from_struct_array(pa.array(found, pa.struct(PREFIXES)))
+    shared = crowd.sparkSession.sparkContext.broadcast([np.pad(column, (0, 1)) for column in common])
+
+    def prefixes(texts: list[bytes]) -> Iterator[tuple]:
+        words, (known, tiers) = folded_words(texts), shared.value
+        for kmers, runs in zip(method.kmers_of(words), _runs(words, method.k)):
+            size, found = len(kmers), np.searchsorted(known[:-1], runs)
+            runs |= np.where(known[found] == runs, tiers[found], 0).astype(np.int64) << TIER_SHIFT
+            anchors = sliding_window_view(runs, size).min(axis=0)
+            kmers = kmers.view(np.int64)[np.argsort(anchors)]
+            longest = (np.arange(size, 0, -1) / method.match_share).astype(np.int64) - size
+            n_rarest = np.count_nonzero(longest >= method.match_share * (longest + size))
+            anchors, places = np.unique(np.sort(anchors)[:n_rarest], return_index=True)
+            prefix = list(zip(anchors.tolist(), places.tolist(), longest[places].tolist()))
+            yield size, fingerprint(kmers), kmers[:n_rarest], prefix
+
+    return annotate(crowd.select("node", "component", "text"), PREFIXES, prefixes).drop("text")
+
+
+def _without(fingerprints: pa.Array, kmers: pa.Array) -> pa.Array:
+    return pa.array(map(without, fingerprints.to_pylist(), kmers.to_numpy(zero_copy_only=False)), pa.binary())
