@@ -9,7 +9,7 @@ most the number of ratings, so there are at most ``sqrt(2 * ratings)`` of them,
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -118,6 +118,20 @@ class BayesModel:
             f"effect + {BAND_ERRORS} * se AS effect_high",
         )
 
+    def serve(self, rows: DataFrame, movies: DataFrame) -> DataFrame:
+        """:meth:`BiasModel.serve`, with how far off the prediction's effects and a new rating should be.
+
+        ``effects_se`` adds up the posterior variances as if they were independent. An unseen value has the whole
+        variance of its effect. ``rating_se`` also has the noise of the user step, since the later steps see residuals
+        that the user effects have been fitted to, and so understate it.
+        """
+        doubts = (
+            f"coalesce({double_sql(own.noise_var)} / (coalesce({effect}_n, 0) + {double_sql(own.lam)}), 0D)"
+            for effect, own in self.variances.items()
+        )
+        served = self.model.serve(rows, movies).withColumn("effects_se", F.sqrt(F.expr(" + ".join(doubts))))
+        return served.withColumn("rating_se", F.sqrt(F.col("effects_se") ** 2 + self.variances["user"].noise_var))
+
     def save(self, folder: Folder) -> None:
         """Publish ``variances.json``, and then a ``model`` that serves like any other additive one."""
         described = {effect: own._asdict() for effect, own in self.variances.items()}
@@ -129,6 +143,13 @@ class BayesModel:
         variances = {effect: Variances(**own) for effect, own in (folder / VARIANCES_FILE).read_json().items()}
         return cls(BiasModel.load(folder / "model"), variances)
 
+    @classmethod
+    def stage(cls, folder: Folder, fit: Callable[[], BayesModel]) -> BayesModel:
+        """The stored model. It is fitted and published first if no earlier run finished it."""
+        if not (folder / "model").exists():
+            fit().save(folder)
+        return cls.load(folder)
+
 
 def _pooled(groups: DataFrame, *keys: str) -> DataFrame:
     """Merge groups of ``n`` residuals, which are known by their ``total`` and their ``squares``."""

@@ -6,6 +6,7 @@ from fractions import Fraction
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.defaults import LAM
 from halfstar.functions.numbers import rmse_sql
@@ -14,10 +15,11 @@ from halfstar.models.calibration import COVERAGE, Calibration
 from halfstar.models.effects import ALL_EFFECTS
 from halfstar.models.shrinkage import BayesModel
 from halfstar.operators.frames import aggregate
+from halfstar.operators.profiles import BAND_ERRORS
 from halfstar.plans.holdouts import splits_of
 from halfstar.sources.tables import Tables
 from halfstar.storage.folder import Folder
-from halfstar.storage.scratch import checkpoint
+from halfstar.storage.scratch import checkpoint, stash
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +30,14 @@ VALIDATION_FIGURES = {
     "rmse_after": rmse_sql("prediction"),
 }
 
+FORECAST_FIGURES = {
+    "n": "count(*)",
+    "rmse": rmse_sql("prediction"),
+    "fixed_rmse": rmse_sql("fixed_prediction"),
+    "expected_rmse": "sqrt(avg(rating_se * rating_se))",
+    "coverage": f"avg(INT(abs(rating - prediction) <= {BAND_ERRORS} * rating_se))",
+}
+
 
 def empirical_bayes_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the four effects, each with the shrinkage that the ratings call for and every value with an error band.
@@ -36,9 +46,39 @@ def empirical_bayes_effects(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     tables = Tables(spark, data_dir)
     out = tables.output(out_dir, "empirical_bayes_effects", "ratings", "movies")
-    if not (out / "model").exists():
-        BayesModel.fit(tables.ratings(), tables.movies()).save(out)
-    return BayesModel.load(out).effect_rows()
+    return BayesModel.stage(out, lambda: BayesModel.fit(tables.ratings(), tables.movies())).effect_rows()
+
+
+def empirical_bayes_forecasts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lam: float = LAM, effects_dir: str | None = None
+) -> DataFrame:
+    """Store ``forecasts`` of the feed's ratings, each with a standard error that grows where the history is thin.
+
+    ``accuracy`` sets the error that came against the one expected, and against that of a model with the one fixed
+    ``lam``, for known and unknown users and movies. Its ``coverage`` is the share within two standard errors.
+    ``effects_dir`` is the output folder of :func:`empirical_bayes_effects`. Without one, a ``model`` is stored first.
+    """
+    tables, reads = Tables(spark, data_dir), ("ratings", "movies", "rating_feed")
+    out = tables.output(out_dir, "empirical_bayes_forecasts", *reads, lam=lam, effects_dir=effects_dir)
+    ratings, movies = tables.ratings(), tables.movies()
+    if effects_dir:
+        model = BayesModel.load(Folder(spark, effects_dir))
+    else:
+        model = BayesModel.stage(out, lambda: BayesModel.fit(ratings, movies))
+
+    def forecast() -> DataFrame:
+        events = stash(tables.events())
+        fixed = BiasModel.fit(ratings, movies, lam=lam).serve(events, movies)
+        served = model.serve(stash(fixed.selectExpr(*events.columns, "prediction AS fixed_prediction")), movies)
+        return served.selectExpr(
+            *("event_id", "isnotnull(user_n) AS known_user", "isnotnull(movie_n) AS known_movie"),
+            *("rating", "prediction", "effects_se", "rating_se", "fixed_prediction"),
+        )
+
+    forecasts = (out / "forecasts").stage(forecast)
+    figures = (F.expr(sql).alias(name) for name, sql in FORECAST_FIGURES.items())
+    (out / "accuracy").save(forecasts.groupBy("known_user", "known_movie").agg(*figures))
+    return forecasts
 
 
 def calibrated_predictions(

@@ -15,11 +15,11 @@ from halfstar.models.shrinkage import likeliest_variances
 from halfstar.operators.frames import small_frame
 from halfstar.plans.holdouts import three_way_split
 from halfstar.plans.serving import score_requested_pairs
-from halfstar.plans.uncertainty import calibrated_predictions, empirical_bayes_effects
+from halfstar.plans.uncertainty import calibrated_predictions, empirical_bayes_effects, empirical_bayes_forecasts
 from halfstar.storage.folder import Folder
 from tests.support.compare import assert_same_rows, assert_same_values, rows_of
 from tests.support.pandas_site import KEYS, Model, Site, stacked
-from tests.support.tables import numbered, write_tables
+from tests.support.tables import arrival, numbered, write_tables
 
 
 def deviance(groups: list[np.ndarray], effect_var: float, noise_var: float) -> float:
@@ -73,6 +73,42 @@ def test_planted_variances_are_recovered_and_the_bands_hold_the_true_effects(spa
     assert all(rows.lam.isna().all() and not rows[["effect", "se"]].any(axis=None) for rows in effects.values())
 
 
+def test_forecasts_add_up_the_posterior_variances_of_stored_effects(spark, odd_dir, tmp_path, no_broadcast):
+    effects, site = empirical_bayes_effects(spark, odd_dir, str(tmp_path)).toPandas(), Site(odd_dir)
+    fitted = effects.groupby("effect_name").first().fillna({"lam": np.inf})
+    model, doubt = Model(site.ratings, lams=fitted.lam.to_dict()), 0.0
+    for effect, own in fitted.iterrows():
+        n = np.nan_to_num(model.part(site.events, effect, "n"))
+        doubt += own.effect_var * own.noise_var / (own.noise_var + n * own.effect_var)
+    expected = model.score(site.events, 0).assign(
+        known_user=site.events.user_id.isin(site.ratings.user_id),
+        known_movie=site.events.movie_id.isin(site.ratings.movie_id),
+        effects_se=np.sqrt(doubt),
+        rating_se=np.sqrt(doubt + fitted.noise_var["user"]),
+        fixed_prediction=Model(site.ratings).score(site.events, 0).prediction,
+    )
+    assert_same_values(empirical_bayes_forecasts(spark, odd_dir, effects_dir=str(tmp_path)).toArrow(), expected)
+
+
+def test_forecasts_of_planted_effects_err_as_much_as_they_expect(spark, tmp_path):
+    draw = np.random.default_rng(0)
+    by_user, by_movie = draw.normal(0, 0.4, 3000), draw.normal(0, 0.3, 600)
+
+    def ratings(n: int, n_users: int, n_movies: int) -> list[tuple]:
+        users, movies = draw.integers(0, n_users, n), draw.integers(0, n_movies, n)
+        stars = np.clip(2.75 + by_user[users] + by_movie[movies] + draw.normal(0, 0.4, n), 0.5, 5)
+        return numbered(zip(users, movies, stars, 0 * users))
+
+    # Half of the feed's users and movies are unknown to the history.
+    history, feed = ratings(9000, 1500, 300), [(*row, arrival(0)) for row in ratings(12_000, 3000, 600)]
+    empirical_bayes_forecasts(spark, write_tables(tmp_path, ratings=history, rating_feed=feed), str(tmp_path / "out"))
+    accuracy = pd.read_parquet(tmp_path / "out/accuracy").set_index(["known_user", "known_movie"])
+    assert len(accuracy) == 4 and accuracy.n.sum() == len(feed) and accuracy.coverage.between(0.93, 0.98).all()
+    assert np.allclose(accuracy.rmse, accuracy.expected_rmse, rtol=0.08)
+    warm, cold = accuracy.loc[True, True], accuracy.loc[False, False]
+    assert warm.rmse < warm.fixed_rmse and cold.expected_rmse > 1.3 * warm.expected_rmse
+
+
 def test_the_higher_of_two_peaks_is_found():
     grid = list(product([0, *np.geomspace(1e-3, 100, 40)], np.geomspace(0.3, 5, 25)))
     peaks = []
