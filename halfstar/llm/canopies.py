@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.fingerprints import meetings
 from halfstar.llm.order_minhash import OrderMinHash
+from halfstar.llm.overlaps import Overlaps
 from halfstar.llm.prefix_filter import prefix_canopies
 from halfstar.llm.tasks import map_groups
 from halfstar.operators.frames import union_all
@@ -205,9 +206,7 @@ def _spanning_links(method: OrderMinHash, rows: list[dict]) -> list[tuple[int, i
     """Links that join each searching node's component with those of all nodes of the block that it aligns with."""
     rows = list({row["node"]: row for row in sorted(rows, key=itemgetter("searches", "node"))}.values())
     kmers = method.kmers([row["text"].encode() for row in rows])
-    sizes = np.array(list(map(len, kmers)))
-    starts = np.cumsum(sizes) - sizes
-    distinct, numbers = np.unique(np.concatenate(kmers), return_inverse=True)
+    sizes, overlaps = np.array(list(map(len, kmers))), Overlaps(kmers)
     component = np.array([row["component"] for row in rows])
     links, has_searched = [], np.zeros(len(rows), bool)
     for one in (place for place, row in enumerate(rows) if row["searches"]):
@@ -215,10 +214,7 @@ def _spanning_links(method: OrderMinHash, rows: list[dict]) -> list[tuple[int, i
         untried = ~has_searched & (component != component[one])
         if not untried.any():
             continue
-        own = np.zeros(len(distinct), bool)
-        own[numbers[starts[one] : starts[one] + sizes[one]]] = True
-        in_common = np.add.reduceat(own[numbers], starts, dtype=np.int64)
-        for other in np.flatnonzero(untried & (in_common >= method.match_share * (sizes + sizes[one]))):
+        for other in np.flatnonzero(untried & (overlaps.of(one) >= method.match_share * (sizes + sizes[one]))):
             if component[other] != component[one] and method.aligns(kmers[one], kmers[other]):
                 links.append((rows[one]["component"], rows[other]["component"]))
                 component[component == component[other]] = component[one]
