@@ -93,17 +93,17 @@ class BayesModel:
             tables[effect], variances[effect] = _shrunk(effect, groups)
 
         rows = ratings.selectExpr("*", "1L AS n", "rating AS total", "rating * rating AS squares")
-        by_movie = checkpoint(_pooled(rows, "movie_id").join(movies.select("movie_id", "genres"), "movie_id", "left"))
+        by_movie = checkpoint(pooled(rows, "movie_id").join(movies.select("movie_id", "genres"), "movie_id", "left"))
         n_train, mu = aggregate(by_movie, ["coalesce(sum(n), 0)", "sum(total) / sum(n)"])
         add("movie", _less(by_movie, double_sql(mu)))
 
         explained = f"{double_sql(mu)} + movie_effect"
-        add("user", _pooled(_less(tables["movie"].attach(rows), explained), "user_id"))
+        add("user", pooled(_less(tables["movie"].attach(rows), explained), "user_id"))
 
         rows = _less(attach_all(rows, tables.values()), f"{explained} + user_effect")
-        cells = checkpoint(_pooled(rows, "genres", "rating_year"))
-        add("genres", _pooled(cells, "genres"))
-        add("year", _pooled(_less(tables["genres"].attach(cells), "genres_effect"), "rating_year"))
+        cells = checkpoint(pooled(rows, "genres", "rating_year"))
+        add("genres", pooled(cells, "genres"))
+        add("year", pooled(_less(tables["genres"].attach(cells), "genres_effect"), "rating_year"))
         return cls(BiasModel(mu, n_train, None, tables), variances)
 
     def effect_rows(self) -> DataFrame:
@@ -151,7 +151,7 @@ class BayesModel:
         return cls.load(folder)
 
 
-def _pooled(groups: DataFrame, *keys: str) -> DataFrame:
+def pooled(groups: DataFrame, *keys: str) -> DataFrame:
     """Merge groups of ``n`` residuals, which are known by their ``total`` and their ``squares``."""
     return groups.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n", "total", "squares")))
 

@@ -8,10 +8,12 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.defaults import LAM
+from halfstar.defaults import LAM, LIKED_STARS
 from halfstar.functions.numbers import rmse_sql
 from halfstar.models.bias import BiasModel
 from halfstar.models.calibration import COVERAGE, Calibration
+from halfstar.models.crossed import TOLERANCE, fit_crossed
+from halfstar.models.distribution import CRPS_SQL, StarDistribution
 from halfstar.models.effects import ALL_EFFECTS
 from halfstar.models.shrinkage import BayesModel
 from halfstar.operators.frames import aggregate
@@ -38,6 +40,17 @@ FORECAST_FIGURES = {
     "coverage": f"avg(INT(abs(rating - prediction) <= {BAND_ERRORS} * rating_se))",
 }
 
+DISTRIBUTION_FIGURES = {
+    "n": "count(*)",
+    "coverage": "avg(INT(rating BETWEEN rating_low AND rating_high))",
+    "expected_coverage": "avg(interval_chance)",
+    "mean_width": "avg(rating_high - rating_low)",
+    "crps": "avg(crps)",
+    "point_crps": "avg(abs(rating - raw_prediction))",
+    "like_brier": f"avg(pow(like_chance - INT(rating >= {LIKED_STARS}), 2))",
+    "constant_brier": f"var_pop(INT(rating >= {LIKED_STARS}))",
+}
+
 
 def empirical_bayes_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the four effects, each with the shrinkage that the ratings call for and every value with an error band.
@@ -49,6 +62,18 @@ def empirical_bayes_effects(spark: SparkSession, data_dir: str, out_dir: str | N
     return BayesModel.stage(out, lambda: BayesModel.fit(tables.ratings(), tables.movies())).effect_rows()
 
 
+def joint_bayes_effects(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """List movie and user effects with jointly estimated variances, so that neither side passes for noise.
+
+    The columns and the output folder are laid out as those of :func:`empirical_bayes_effects`.
+    """
+    tables = Tables(spark, data_dir)
+    out = tables.output(out_dir, "joint_bayes_effects", "ratings", tolerance=tolerance)
+    return BayesModel.stage(out, lambda: fit_crossed(tables.ratings(), tolerance)).effect_rows()
+
+
 def empirical_bayes_forecasts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, lam: float = LAM, effects_dir: str | None = None
 ) -> DataFrame:
@@ -56,7 +81,8 @@ def empirical_bayes_forecasts(
 
     ``accuracy`` sets the error that came against the one expected, and against that of a model with the one fixed
     ``lam``, for known and unknown users and movies. Its ``coverage`` is the share within two standard errors.
-    ``effects_dir`` is the output folder of :func:`empirical_bayes_effects`. Without one, a ``model`` is stored first.
+    ``effects_dir`` is the output folder of :func:`empirical_bayes_effects` or :func:`joint_bayes_effects`. Without
+    one, a ``model`` is stored first.
     """
     tables, reads = Tables(spark, data_dir), ("ratings", "movies", "rating_feed")
     out = tables.output(out_dir, "empirical_bayes_forecasts", *reads, lam=lam, effects_dir=effects_dir)
@@ -99,19 +125,55 @@ def calibrated_predictions(
     splits = cache(lambda: splits_of(tables))
     model = BiasModel.stage(out / "model", lambda: BiasModel.fit(splits().train, tables.movies(), lam=lam))
 
-    def scored(ratings: DataFrame) -> DataFrame:
-        return model.predict(ratings, ALL_EFFECTS).selectExpr("rating_id", "rating", "prediction AS raw_prediction")
-
     def calibrate(draft: Folder) -> None:
-        draft.write_json(asdict(Calibration.fit(checkpoint(scored(splits().test)), coverage)))
+        draft.write_json(asdict(Calibration.fit(checkpoint(_scored(model, splits().test)), coverage)))
 
     def measure(draft: Folder) -> None:
         draft.write_json(dict(zip(VALIDATION_FIGURES, aggregate(predictions, VALIDATION_FIGURES.values()))))
 
     (out / "calibration.json").publish(calibrate)
     calibration = Calibration(**(out / "calibration.json").read_json())
-    predictions = (out / "predictions").stage(lambda: calibration.apply(scored(splits().validation)))
+    predictions = (out / "predictions").stage(lambda: calibration.apply(_scored(model, splits().validation)))
     (out / "validation.json").publish(measure)
     report = "Coverage %(coverage)s of %(n)d validation ratings; RMSE %(rmse_before)s before and %(rmse_after)s after"
     log.info(report, (out / "validation.json").read_json())
     return predictions
+
+
+def rating_distributions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    lam: float = LAM,
+    coverage: Fraction = COVERAGE,
+    splits_dir: str | None = None,
+) -> DataFrame:
+    """Store ``forecasts`` of the validation ratings: the chance of a like, and an interval of its own shape for each.
+
+    The ``model`` learns from the train set, and ``distribution.json`` from the test set. ``crps`` judges a row's whole
+    distribution, in stars. ``validation.json`` sets that against the bare prediction's error, the coverage that came
+    against the one expected, and the chances of a like against one chance for all.
+    """
+    tables = Tables(spark, data_dir, splits_dir)
+    out = tables.output(out_dir, "rating_distributions", "ratings", "movies", lam=lam, coverage=coverage)
+    splits = cache(lambda: splits_of(tables))
+    model = BiasModel.stage(out / "model", lambda: BiasModel.fit(splits().train, tables.movies(), lam=lam))
+
+    def learn(draft: Folder) -> None:
+        draft.write_json(asdict(StarDistribution.fit(_scored(model, splits().test))))
+
+    def forecast() -> DataFrame:
+        distribution = StarDistribution(**(out / "distribution.json").read_json())
+        return distribution.apply(_scored(model, splits().validation), coverage).withColumn("crps", F.expr(CRPS_SQL))
+
+    def measure(draft: Folder) -> None:
+        draft.write_json(dict(zip(DISTRIBUTION_FIGURES, aggregate(forecasts, DISTRIBUTION_FIGURES.values()))))
+
+    (out / "distribution.json").publish(learn)
+    forecasts = (out / "forecasts").stage(lambda: forecast().drop("at_least"))
+    (out / "validation.json").publish(measure)
+    return forecasts
+
+
+def _scored(model: BiasModel, ratings: DataFrame) -> DataFrame:
+    return model.predict(ratings, ALL_EFFECTS).selectExpr("rating_id", "rating", "prediction AS raw_prediction")

@@ -97,6 +97,7 @@ SQL_OF = {
     taste.similar_movies: taste_sql.SIMILAR_MOVIES_SQL,
     taste.neighbour_predictions: taste_sql.NEIGHBOUR_PREDICTIONS_SQL,
     uncertainty.calibrated_predictions: uncertainty_sql.CALIBRATED_PREDICTIONS_SQL,
+    uncertainty.rating_distributions: uncertainty_sql.RATING_DISTRIBUTIONS_SQL,
     releasing.gated_model_release: releasing_sql.GATED_MODEL_RELEASE_SQL,
     warehouse.bucketed_split_tables: warehouse_sql.BUCKETED_SPLIT_TABLES_SQL,
     screening.duplicate_catalogue_entries: screening_sql.DUPLICATE_CATALOGUE_ENTRIES_SQL,
