@@ -2,7 +2,8 @@
 
 Words are runs of digits, letters and anything beyond ASCII, with A to Z lower-cased, so neither case nor punctuation
 hides a passage. The benchmark travels to the documents in shards of bounded size, and the usual benchmark of one
-shard costs a single pass without a shuffle.
+shard costs a single pass without a shuffle. All further shards share a second pass, which keeps for them only the
+stretches that get through :mod:`halfstar.llm.window_sieve`.
 """
 
 import math
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from halfstar.llm.columns import boxed, unboxed_with_text, whole_text, without_spans
 from halfstar.llm.suffix_automaton import SuffixAutomaton
 from halfstar.llm.tasks import annotate
+from halfstar.llm.window_sieve import WindowSieve
 from halfstar.llm.words import ALPHANUMERIC, merge_spans
 from halfstar.operators.frames import union_all
 from halfstar.operators.lookup import Lookup
-from halfstar.storage.scratch import stash
+from halfstar.storage.scratch import discard, stash
 
 WINDOW = 13
 MAX_PERCENT = 5
@@ -68,11 +70,13 @@ def _judge(docs: DataFrame, benchmark: DataFrame, window: int, max_percent: floa
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     n_shards = math.ceil((n_bytes or 1) / shard_bytes)
-    first, *others = (items.where(F.pmod(F.xxhash64("item_id", "text"), n_shards) == n) for n in range(n_shards))
+    shard_no = F.pmod(F.xxhash64("item_id", "text"), n_shards)
+    first, *others = (items.where(shard_no == number) for number in range(n_shards))
 
     scanned = _scan(docs, first, window)
     if others:
-        scanned = _with_hits_of(others, scanned, docs, window)
+        sieve = WindowSieve.of(items.where(shard_no > 0), window, n_cells=n_bytes)
+        scanned = _with_hits_of(others, sieve, scanned, docs, window)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= max_percent * F.col("n_words"))
     return scanned.withColumn("n_hit", n_hit).withColumn("contaminated", contaminated)
@@ -89,14 +93,19 @@ def _scan(docs: DataFrame, shard: DataFrame, window: int) -> DataFrame:
     return annotate(docs, f"n_words BIGINT, spans {SPANS}, item_ids ARRAY<STRING>", stream)
 
 
-def _with_hits_of(shards: list[DataFrame], scanned: DataFrame, docs: DataFrame, window: int) -> DataFrame:
-    """Add what further shards find. Each takes a pass of its own, of which only the rows with hits are kept."""
+def _with_hits_of(
+    shards: list[DataFrame], sieve: WindowSieve, scanned: DataFrame, docs: DataFrame, window: int
+) -> DataFrame:
+    """Add what further shards find in the stretches that their sieve lets through."""
     keys = ("doc_id", "text_hash")
     keyed = docs.withColumn("text_hash", F.xxhash64("text"))
+    suspects = stash(sieve.stretches(keyed.select(*keys, "text")))
+    moved = "transform(spans, span -> struct(first_word + span.start AS start, first_word + span.end AS end)) AS spans"
     hits = union_all(
-        stash(_scan(keyed, shard, window).where("size(spans) > 0").select(*keys, "spans", "item_ids"))
+        stash(_scan(suspects, shard, window).where("size(spans) > 0").selectExpr(*keys, moved, "item_ids"))
         for shard in shards
     )
+    discard(suspects)
     gathered = (F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in ("spans", "item_ids"))
     more = Lookup.build(hits.groupBy(*keys).agg(*gathered), *keys)
 

@@ -8,9 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from halfstar.llm import jobs
+from halfstar.llm import jobs, window_sieve
 from halfstar.llm.decontamination import decontaminate, find_contamination
 from halfstar.llm.suffix_automaton import SuffixAutomaton
+from halfstar.llm.window_sieve import WindowSieve
 from halfstar.operators.frames import small_frame
 from tests.llm.support import by_id, documents, odd_rows, prose, table, text, unordered
 
@@ -87,3 +88,22 @@ def test_a_twentieth_drops_the_document_and_less_costs_only_the_passage(spark):
 def test_empty_tables_change_nothing(spark, odd_docs, no_docs):
     assert unordered(decontaminate(odd_docs, benchmark(spark, []))) == unordered(odd_docs)
     assert decontaminate(no_docs, benchmark(spark, [(1, "an item")])).collect() == []
+
+
+def test_the_sieve_keeps_the_planted_passages_and_nothing_else(spark):
+    passage, short = prose(40, 1), "Ünï, 文字"
+    sieve = WindowSieve.of(benchmark(spark, [(1, " ".join(passage)), (2, short), (3, None)]), 13, 1 << 16)
+    quoted = "; ".join(passage[5:25]).upper()
+    docs = documents(spark, [f"{text(300, 2)} ({quoted}) x {short}", text(5000, 3), " ".join(passage[:12]), "", None])
+    found = sieve.stretches(docs.select("doc_id", "text"))
+    assert unordered(found) == [(0, 300, quoted), (0, 321, short)]
+
+
+@pytest.mark.parametrize("max_cells", [1, 12, 1 << 16])
+def test_many_shards_cut_the_same_text_however_full_their_sieve_is(spark, monkeypatch, max_cells):
+    monkeypatch.setattr(window_sieve, "MAX_CELLS", max_cells)
+    items = benchmark(spark, [(number, text(30, number)) for number in range(8)])
+    planted = [f"{text(900, 20 + n)} {text(15, n)}. {text(30, n + 1)}\n{text(400, 9)} {text(13, n)}" for n in range(7)]
+    docs = documents(spark, [*planted, planted[0], text(30, 3), text(200, 50), None])
+    expected = unordered(decontaminate(docs, items))
+    assert unordered(decontaminate(docs, items, shard_bytes=500)) == expected and len(expected) == 10
