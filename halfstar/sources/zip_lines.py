@@ -140,7 +140,7 @@ class ZipReader:
     def dealt_out(self, files: Iterable[tuple[str, int]], members: Sequence[str]) -> list[InputPartition]:
         groups, room = [], 0
         for name, size in files:
-            if room < size:
+            if not groups or room < size:
                 groups.append([])
                 room = int(self.options.get("partition_bytes", PARTITION_BYTES))
             groups[-1].append(name)

@@ -82,3 +82,11 @@ def test_the_stream_reads_each_file_once_across_a_stop_even_if_it_looks_old(spar
     for _ in range(2):
         assert rows_of(stream_zip_releases(spark, str(folder), out_dir)) == lines_of(FILES)
     assert [row[:2] for row in rows_of(spark.read.parquet(f"{out_dir}/problems"))] == UNREADABLE
+
+
+def test_an_empty_file_that_comes_first_is_reported_and_the_others_are_read(spark, tmp_path):
+    sound = list(FILES)[:1]
+    (tmp_path / "0.zip").touch()
+    rows = rows_of(zip_release_source(spark, lay_out(tmp_path, sound)))
+    assert [row[:4] for row in rows if row[4] is None] == lines_of(sound)
+    assert [row[:2] for row in rows if row[4]] == [("0.zip", member) for member in sorted(MEMBERS)]
