@@ -90,3 +90,13 @@ def test_an_empty_file_that_comes_first_is_reported_and_the_others_are_read(spar
     rows = rows_of(zip_release_source(spark, lay_out(tmp_path, sound)))
     assert [row[:4] for row in rows if row[4] is None] == lines_of(sound)
     assert [row[:2] for row in rows if row[4]] == [("0.zip", member) for member in sorted(MEMBERS)]
+
+
+def test_the_stream_goes_on_after_a_batch_of_nothing_but_an_empty_file(spark, tmp_path):
+    folder, out_dir, sound = tmp_path / "in", str(tmp_path / "out"), list(FILES)[:1]
+    folder.mkdir()
+    (folder / "0.zip").touch()
+    assert rows_of(stream_zip_releases(spark, str(folder), out_dir)) == []
+    assert rows_of(stream_zip_releases(spark, lay_out(folder, sound), out_dir)) == lines_of(sound)
+    problems = rows_of(spark.read.parquet(f"{out_dir}/problems"))
+    assert [row[:2] for row in problems] == [("0.zip", member) for member in sorted(MEMBERS)]
