@@ -13,7 +13,7 @@ A user with ``n`` movies makes ``n (n - 1) / 2`` comparisons, but the work here
 
 import logging
 import math
-from dataclasses import replace
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double_sql, for_ranking
-from halfstar.models.blocks import Block, Blocks
-from halfstar.models.ridge import as_lists, as_matrix, summed_sql
+from halfstar.models.blocks import Block
+from halfstar.models.crates import Crate, Crates, Parcel, added_up
 from halfstar.operators.lookup import Lookup
-from halfstar.storage.scratch import checkpoint_with_totals, discard, stash
+from halfstar.storage.scratch import discard, stash
 
 log = logging.getLogger(__name__)
 
@@ -52,26 +52,31 @@ def fit_strengths(ratings: DataFrame, prior_games: float = PRIOR_GAMES, toleranc
     if not prior_games > 0:
         raise ValueError("prior_games must be positive")
     outcomes = _outcomes(ratings)
-    blocks = Blocks.lay_out(outcomes, "user_id")
+    crates = Crates.pack(outcomes)
     discard(outcomes)
 
-    pull = f"{double_sql(prior_games / 2)} * tanh(strength / 2)"
-    stiffness = f"{double_sql(prior_games / 4)} / pow(cosh(strength / 2), 2)"
-    step = f"least(1, greatest(-1, {DAMPING} * (wins - expected - {pull}) / (slope + {stiffness})))"
-    measures = {"change": "max(abs(step))", "reach": "max(abs(strength))", "drift": f"sum({pull}) / sum({stiffness})"}
+    # A movie's vector is its strength, its last step, its ``n`` and its wins.
+    pull = f"{double_sql(prior_games / 2)} * tanh(vector[0] / 2)"
+    stiffness = f"{double_sql(prior_games / 4)} / pow(cosh(vector[0] / 2), 2)"
+    level = f"sum({pull}) / sum({stiffness})"
+    measures = {"change": "max(abs(vector[1]))", "reach": "max(abs(vector[0]))", "drift": level}
     measures = {name: F.expr(f"coalesce({sql}, 0D)") for name, sql in measures.items()}
-    delivered, reach = blocks.routes.withColumn("strength", F.lit(0.0)), 1.0
+    settle = partial(_newton_step, prior_games=prior_games)
+    inbox, moved, drift, reach = crates.start("array(0D)"), None, 0.0, 1.0
     for _ in range(MAX_STEPS):
-        moved = _tallies(blocks, delivered, reach).withColumn("step", F.expr(step))
-        moved, totals = checkpoint_with_totals(moved.withColumn("strength", F.expr("strength + step")), **measures)
+        known = crates.with_user_totals(inbox, partial(_moments, drift=drift, reach=reach), _n_terms(reach))
+        earlier, moved = moved, crates.step(known, partial(_post, drift=drift, reach=reach), settle, 1, **measures)
+        if earlier:
+            discard(earlier.stored)
         # Comparisons cannot see a shift of all strengths, so the prior games alone set their level.
-        fitted = moved.selectExpr("movie_id", "n", "wins", f"strength - {double_sql(totals['drift'])} AS strength")
-        if totals["change"] + abs(totals["drift"]) <= tolerance:
-            return fitted
-        delivered = blocks.addressed(fitted.select("movie_id", "strength"))
-        reach = max(1.0, totals["reach"] + abs(totals["drift"]))
-    log.warning("The strengths still moved by %g in step %d", totals["change"], MAX_STEPS)
-    return fitted
+        inbox, drift = moved.inbox, moved.totals["drift"]
+        if moved.totals["change"] + abs(drift) <= tolerance:
+            break
+        reach = max(1.0, moved.totals["reach"] + abs(drift))
+    else:
+        log.warning("The strengths still moved by %g in step %d", moved.totals["change"], MAX_STEPS)
+    strength = f"vector[0] - {double_sql(drift)} AS strength"
+    return moved.movies.selectExpr("movie_id", "BIGINT(vector[2]) AS n", "vector[3] AS wins", strength)
 
 
 def _outcomes(ratings: DataFrame) -> DataFrame:
@@ -87,53 +92,46 @@ def _outcomes(ratings: DataFrame) -> DataFrame:
     return outcomes
 
 
-def _tallies(blocks: Blocks, delivered: DataFrame, reach: float) -> DataFrame:
-    """Each movie's ``strength`` with its :data:`TALLIES`, given that no strength is further than ``reach`` from 0."""
-    known = delivered.selectExpr("*", "BIGINT(NULL) AS user_id", "CAST(NULL AS ARRAY<DOUBLE>) AS moments")
-    if blocks.has_slices:
-        slices = replace(blocks, pairs=blocks.pairs.where("is_sliced"))
-        schema = "block BIGINT, user_id BIGINT, moments ARRAY<DOUBLE>"
-        parts = slices.visit(delivered, partial(_slice_moments, reach=reach), schema)
-        whole = F.expr(summed_sql("moments", _n_terms(reach))).alias("moments")
-        users = parts.groupBy("user_id").agg(whole, F.explode(F.collect_list("block")).alias("block"))
-        known = known.unionByName(users, allowMissingColumns=True)
-    schema = "movie_id BIGINT, strength DOUBLE, n BIGINT, wins DOUBLE, expected DOUBLE, slope DOUBLE"
-    parts = blocks.visit(known, partial(_tally_block, reach=reach), schema)
-    return parts.groupBy("movie_id", "strength").agg(*(F.sum(name).alias(name) for name in TALLIES))
-
-
 def _n_terms(reach: float) -> int:
     """The sigmoid has its poles at plus and minus pi i, which sets how fast the series converges."""
     return math.ceil(-math.log(SERIES_ERROR) / math.asinh(math.pi / reach)) + 1
 
 
-def _moments(block: Block, strengths: np.ndarray, reach: float) -> np.ndarray:
-    """A row per polynomial, with its total over the movies of each user."""
-    polynomials = chebvander(strengths / reach, _n_terms(reach) - 1).T
-    return np.array([np.bincount(block.member, values[block.partner]) for values in polynomials], float)
-
-
-def _slice_moments(pairs: pa.Table, movies: pa.Table, *, reach: float) -> pa.Table:
-    block = Block.of("user_id", pairs, movies)
-    moments = as_lists(_moments(block, movies["strength"].to_numpy(), reach).T)
-    return block.pairs.select(["block", "user_id"]).take(block.firsts).append_column("moments", moments)
-
-
-def _tally_block(pairs: pa.Table, known: pa.Table, *, reach: float) -> pa.Table:
-    movies, sliced = (known.filter(known[key].is_valid()) for key in ("movie_id", "user_id"))
-    block, strengths, n_terms = Block.of("user_id", pairs, movies), movies["strength"].to_numpy(), _n_terms(reach)
-    moments = _moments(block, strengths, reach)
-    moments[:, np.searchsorted(block.members, sliced["user_id"])] = as_matrix(sliced["moments"], n_terms).T
-
-    # Each movie's opponents, itself among them, as masses at the Chebyshev points.
-    weight, points = block.pairs["weight"].to_numpy(), chebpts1(n_terms)
-    met = np.array([np.bincount(block.partner, weight * totals[block.member]) for totals in moments])
-    masses = np.linalg.solve(chebvander(points, n_terms - 1).T, met)
-    chances, itself = 0.5 + 0.5 * np.tanh((strengths - reach * points[:, None]) / 2), np.bincount(block.partner, weight)
-    tallies = (
-        np.bincount(block.partner),
-        np.bincount(block.partner, block.pairs["wins"].to_numpy()),
-        (masses * chances).sum(axis=0) - itself / 2,
-        (masses * chances * (1 - chances)).sum(axis=0) - itself / 4,
-    )
-    return pa.table([movies["movie_id"], strengths, *tallies], ["movie_id", "strength", *TALLIES])
+def _moments(block: Block, vectors: np.ndarray, *, drift: float, reach: float) -> np.ndarray:
+    """A row per user, with each polynomial's total over their movies. No strength is further than ``reach`` from 0."""
+    polynomials = chebvander((vectors[:, 0] - drift) / reach, _n_terms(reach) - 1).T
+    return np.array([np.add.reduceat(values[block.partner], block.firsts) for values in polynomials]).T
+
+
+def _post(crate: Crate, *, drift: float, reach: float) -> Iterator[Parcel]:
+    """For each home, the crate's :data:`TALLIES` of its movies, and their strengths."""
+
+    def tallies(block: Block, vectors: np.ndarray) -> np.ndarray:
+        moments = crate.completed(block, _moments(block, vectors, drift=drift, reach=reach))
+        return _tally_block(block, vectors[:, 0] - drift, moments, reach)
+
+    totals = crate.movie_totals(tallies, len(TALLIES))
+    return ((totals[own], crate.vectors[own, 0] - drift) for own in crate.homes.values())
+
+
+def _tally_block(block: Block, strengths: np.ndarray, moments: np.ndarray, reach: float) -> np.ndarray:
+    # Each movie's opponents, itself among them, as masses at the Chebyshev points. A user's pairs all weigh the same.
+    weight, points = block.pairs["weight"].to_numpy(), chebpts1(_n_terms(reach))
+    by_user = np.linalg.inv(chebvander(points, len(points) - 1).T) @ moments.T * weight[block.firsts]
+    itself = np.bincount(block.partner, weight)
+    expected, slope = -itself / 2, -itself / 4
+    for point, own in zip(points, by_user):
+        mass, chance = np.bincount(block.partner, own[block.member]), 1 / (1 + np.exp(reach * point - strengths))
+        expected += mass * chance
+        slope += mass * chance * (1 - chance)
+    wins = np.bincount(block.partner, block.pairs["wins"].to_numpy())
+    return np.column_stack([np.bincount(block.partner), wins, expected, slope])
+
+
+def _newton_step(n_movies: int, parcels: Sequence[Parcel], *, prior_games: float) -> np.ndarray:
+    (n, wins, expected, slope), strength = added_up(n_movies, parcels).T, np.empty(n_movies)
+    for places, _, strengths in parcels:
+        strength[places] = strengths
+    pull, stiffness = prior_games / 2 * np.tanh(strength / 2), prior_games / 4 / np.cosh(strength / 2) ** 2
+    step = np.clip(DAMPING * (wins - expected - pull) / (slope + stiffness), -1, 1)
+    return np.column_stack([strength + step, step, n, wins])
