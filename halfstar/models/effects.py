@@ -155,6 +155,10 @@ class EffectFit:
     def _sum_column(self, recipe: Recipe, effect: str) -> str:
         return self._column(f"{effect}_sum", (recipe.before(effect), recipe.step(effect).rows))
 
+    def _weight_sql(self, effect: str) -> str:
+        """A value's training rows, over all the different subsets that learn an effect."""
+        return " + ".join(sorted({self.count_sql(recipe, effect) for recipe in self._using(effect)})) or "0"
+
     def _residual_sql(self, recipe: Recipe) -> str:
         return f"rating - {self.raw_sql(recipe)}"
 
@@ -180,7 +184,8 @@ class EffectFit:
             n, stars = self.count_sql(recipe, "movie"), self._column("stars", recipe.step("movie").rows)
             values[n] = n
             values[self._sum_column(recipe, "movie")] = f"{stars} - {n} * {double_sql(self.mu(recipe))}"
-        self.tables["movie"] = lookup.select(*(f"{sql} AS {name}" for name, sql in values.items()))
+        lookup = lookup.select(*(f"{sql} AS {name}" for name, sql in values.items()))
+        self.tables["movie"] = lookup.weighted(self._weight_sql("movie"))
 
     def _fit_users(self, train: DataFrame) -> None:
         movies = self.tables["movie"]
@@ -222,16 +227,29 @@ class EffectFit:
             residual = residual_sql(recipe.before(effect))
             sums[self.count_sql(recipe, effect)] = f"sum(IF({counts}, {weight}, 0L))"
             sums[self._sum_column(recipe, effect)] = f"sum(IF({counts}, {residual}, NULL))"
-        key = EFFECT_KEYS[effect]
-        n = " + ".join({self.count_sql(recipe, effect) for recipe in self._using(effect)})
-        self.tables[effect] = Lookup.build(_totals_by(rows, [key], sums), key).counting(n)
+        key, n = EFFECT_KEYS[effect], self._weight_sql(effect)
+        self.tables[effect] = Lookup.build(_totals_by(rows, [key], sums), key).counting(n).weighted(n)
 
 
 def attach_effects(rows: DataFrame, tables: Iterable[Lookup]) -> DataFrame:
-    """Join effect tables to rows. A row's own ``genres`` go before those that ride on the movie table."""
+    """Join effect tables to rows. A row's own ``genres`` go before those that ride on the movie table.
+
+    Tables that shuffle many rows and add little to them are joined first, so that rows travel while they are narrow.
+    """
+    tables = list(tables)
     if "genres" in rows.columns:
-        tables = [t if "genres" in t.keys else replace(t, table=t.table.drop("genres")) for t in tables]
-    return attach_all(rows, tables)
+        tables = [t if "genres" not in _values(t) else replace(t, table=t.table.drop("genres")) for t in tables]
+
+    def urgency(table: Lookup) -> float:
+        has_key = set(table.keys) <= set(rows.columns)
+        return table.shuffled_share * table.n_rows / max(1, table.n_bytes) if has_key else -1
+
+    attached = attach_all(rows, sorted(tables, key=urgency, reverse=True))
+    return attached.select(*rows.columns, *(name for table in tables for name in _values(table)))
+
+
+def _values(table: Lookup) -> list[str]:
+    return [name for name in table.table.columns if name not in table.keys]
 
 
 def _totals_by(rows: DataFrame, keys: Sequence[str], sums: dict[str, str]) -> DataFrame:
