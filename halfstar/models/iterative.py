@@ -1,42 +1,92 @@
 """Fitting the effects against each other over and over, instead of once in a fixed order."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import LAM
 from halfstar.functions.numbers import double_sql
+from halfstar.functions.ratings import clamp_sql
 from halfstar.models.bias import BiasModel
-from halfstar.models.effects import CONTEXT_EFFECTS, EFFECT_KEYS, MOVIE_USER
-from halfstar.operators.frames import aggregate
+from halfstar.models.blocks import Block
+from halfstar.models.crates import Crate, Crates
+from halfstar.models.effects import EFFECT_KEYS, attach_effects
+from halfstar.operators.frames import aggregate, union_all
 from halfstar.operators.lookup import BusyKeys, Lookup, attach_all
-from halfstar.operators.partitions import spread
-from halfstar.storage.scratch import checkpoint
+from halfstar.operators.partitions import concurrently, spread
+from halfstar.storage.scratch import checkpoint, stash
 
+# A row has one of the keys, and the effect of that user or the summed user effects of that movie or year.
+USER_SHARES = "user_id BIGINT, movie_id BIGINT, rating_year INT, n BIGINT, share DOUBLE"
 
-def backfit(train: DataFrame, lam: float = LAM) -> Iterator[BiasModel]:
+
+def backfit(train: DataFrame, lam: float = LAM, movies: DataFrame | None = None) -> Iterator[BiasModel]:
     """The four-effect model after each cycle through its effects, without end.
 
-    All effects start at 0, so the first model is the single-pass one. ``train`` needs ``genres`` and should be
-    a stored table, as every cycle reads it three times.
+    All effects start at 0, so the first model is the single-pass one. ``train`` should be a stored table. It needs
+    the ``genres`` of its movies unless ``movies`` is given.
+
+    Only the users' step reads the ratings, which stay in :mod:`halfstar.models.crates`. It also totals the new user
+    effects by movie and by year, and the other three steps follow from those and from each movie's sums per year.
     """
     ratings, mu, n_train = _centred(train)
-    busy = {key: BusyKeys.sampled(ratings, key) for key in EFFECT_KEYS.values()}
-    tables: dict[str, Lookup] = {}
-
-    def refit(rows: DataFrame, effect: str, against: tuple[str, ...]) -> None:
-        others = {name: tables[name] for name in against if name != effect and name in tables}
-        key = EFFECT_KEYS[effect]
-        tables[effect] = Lookup.build(_best_effect(rows, effect, others, lam), key).expecting(busy[key])
-
+    crates = Crates.pack(ratings.select("user_id", "movie_id", "rating_year", "residual"))
+    listed = train.dropDuplicates(["movie_id"]) if movies is None else movies
+    by_movie = checkpoint(
+        _residuals_by(ratings, ("movie", "year"), {})
+        .groupBy("movie_id")
+        .agg(F.expr("sum(n) AS n"), F.expr("collect_list(struct(rating_year, n, residual)) AS years"))
+        .join(listed.select("movie_id", "genres"), "movie_id", "left")
+    ).selectExpr("*", "0D AS by_users", "0D AS genres_effect")
+
+    year_effects: dict[int, float] = {}
     while True:
-        for effect in MOVIE_USER:
-            refit(ratings, effect, against=tuple(EFFECT_KEYS))
-        cells = checkpoint(_residuals_by(ratings, CONTEXT_EFFECTS, {name: tables[name] for name in MOVIE_USER}))
-        for effect in CONTEXT_EFFECTS:
-            refit(cells, effect, against=CONTEXT_EFFECTS)
-        yield BiasModel(mu, n_train, lam, dict(tables))
+        cases = "".join(f"WHEN {year} THEN {double_sql(effect)} " for year, effect in year_effects.items())
+        by_year = f"CASE own.rating_year {cases}END" if cases else "0D"
+        unexplained = f"aggregate(years, -by_users, (total, own) -> total + own.residual - own.n * {by_year})"
+        best = f"({unexplained} - n * genres_effect) / (n + {double_sql(lam)}) AS movie_effect"
+        by_movie = by_movie.selectExpr("movie_id", "n", "years", "genres", "genres_effect", best)
+
+        inbox = crates.deliver(by_movie.selectExpr("movie_id", "array(movie_effect + genres_effect) AS vector"))
+        inbox = crates.with_user_totals(inbox, partial(_user_sums, year_effects=year_effects), 2)
+        shares = stash(crates.visit(inbox, partial(_user_shares, year_effects=year_effects, lam=lam), USER_SHARES))
+        users = shares.where("user_id IS NOT NULL").selectExpr("user_id", "n AS user_n", "share AS user_effect")
+        users = checkpoint(users.distinct()) if crates.has_slices else users
+        by_users = shares.groupBy("movie_id").agg(F.expr("sum(share) AS by_users"))
+        by_movie = checkpoint(by_movie.drop("genres_effect").join(by_users.hint("merge"), "movie_id"))
+
+        left_over = by_movie.withColumn("residual", F.expr(f"{unexplained} - n * movie_effect"))
+        genres = Lookup.build(_best_effect(left_over, "genres", {}, lam), "genres").counting("genres_n")
+        movie_effects = by_movie.selectExpr("movie_id", "n AS movie_n", "movie_effect", "genres")
+        by_movie = genres.attach(by_movie)
+
+        cells = by_movie.selectExpr("movie_effect + genres_effect AS explained", "inline(years)")
+        cells = cells.selectExpr("rating_year", "n", "residual - n * explained AS residual")
+        taken = shares.where("rating_year IS NOT NULL").selectExpr("rating_year", "0L", "-share")
+        years = Lookup.build(_best_effect(cells.union(taken), "year", {}, lam), "rating_year")
+        year_effects = dict(years.table.select("rating_year", "year_effect").collect())
+
+        tables = Lookup.of(movie_effects, "movie_id"), Lookup.of(users, "user_id"), genres, years
+        yield BiasModel(mu, n_train, lam, {name: own.counting(f"{name}_n") for name, own in zip(EFFECT_KEYS, tables)})
+
+
+def predict_cycles(models: Sequence[BiasModel], rows: DataFrame) -> DataFrame:
+    """Add ``prediction_0`` and so on for some models of one :func:`backfit`. They share one join per effect."""
+    numbers = range(len(models))
+
+    def side_by_side(effect: str) -> Lookup:
+        stacked = union_all(models[no].effects[effect].table.withColumn("cycle", F.lit(no)) for no in numbers)
+        values = (F.expr(f"max(IF(cycle = {no}, {effect}_effect, NULL)) AS {effect}_effect_{no}") for no in numbers)
+        table = stacked.groupBy(stacked.drop("cycle", f"{effect}_effect").columns).agg(*values)
+        return Lookup.build(table, EFFECT_KEYS[effect]).counting(f"{effect}_n").weighted(f"{effect}_n")
+
+    attached = attach_effects(rows, concurrently(rows.sparkSession, side_by_side, EFFECT_KEYS))
+    sums = (" + ".join([double_sql(models[no].mu), *(f"{e}_effect_{no}" for e in EFFECT_KEYS)]) for no in numbers)
+    return attached.selectExpr(*rows.columns, *(f"{clamp_sql(raw)} AS prediction_{no}" for no, raw in enumerate(sums)))
 
 
 def fit_jointly(train: DataFrame, lam: float = LAM, tolerance: float = 5e-4) -> BiasModel:
@@ -71,6 +121,26 @@ def fit_jointly(train: DataFrame, lam: float = LAM, tolerance: float = 5e-4) ->
         movies = refitted
 
 
+def _user_sums(block: Block, movies: np.ndarray, *, year_effects: Mapping[int, float]) -> np.ndarray:
+    """For each user, the number of ratings and what the other three effects leave of them."""
+    year, years = pd.factorize(block.pairs["rating_year"].to_numpy())
+    by_year = np.array([year_effects.get(each, 0.0) for each in years])[year]
+    left_over = block.pairs["residual"].to_numpy() - movies[block.partner, 0] - by_year
+    return np.column_stack([np.bincount(block.member), np.bincount(block.member, left_over)])
+
+
+def _user_shares(crate: Crate, *, year_effects: Mapping[int, float], lam: float) -> Iterator[dict]:
+    """The :data:`USER_SHARES` of a crate."""
+    by_movie = np.zeros(len(crate.movie_ids))
+    for block, own in crate.blocks():
+        n, left_over = crate.completed(block, _user_sums(block, crate.vectors[own], year_effects=year_effects)).T
+        effects, (year, years) = left_over / (n + lam), pd.factorize(block.pairs["rating_year"].to_numpy())
+        by_movie[own] += np.bincount(block.partner, effects[block.member])
+        yield {"user_id": block.members, "n": n.astype(np.int64), "share": effects}
+        yield {"rating_year": years, "share": np.bincount(year, effects[block.member])}
+    yield {"movie_id": crate.movie_ids, "share": by_movie}
+
+
 def _centred(train: DataFrame) -> tuple[DataFrame, float | None, int]:
     """The ratings as groups of ``n`` = 1 with their ``residual`` from ``mu``; then ``mu`` and their number."""
     mu, n_train = aggregate(train, ["avg(rating)", "count(*)"])

@@ -6,7 +6,7 @@ With ``splits_dir``, a job reads the splits that ``three_way_split`` stored ther
 import logging
 from collections.abc import Callable
 from functools import cache
-from itertools import islice
+from itertools import batched, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,19 +16,17 @@ from halfstar.functions.numbers import NOISE, double_sql, rmse_sql
 from halfstar.functions.ratings import clamp_sql
 from halfstar.models.bias import PARAMETERS_FILE, BiasModel
 from halfstar.models.effects import ALL_EFFECTS, MOVIE_USER, EffectFit, Recipe
-from halfstar.models.iterative import backfit, fit_jointly
+from halfstar.models.iterative import backfit, fit_jointly, predict_cycles
 from halfstar.models.releases import ReleaseLog
 from halfstar.models.selection import MOVIE_USER_GENRES
 from halfstar.models.versions import ModelVersions
-from halfstar.operators.catalogue import catalogue
 from halfstar.operators.frames import aggregate, small_frame, union_all
-from halfstar.operators.partitions import concurrently
 from halfstar.operators.ranking import top
 from halfstar.operators.splits import Splits
 from halfstar.plans.holdouts import holdout_of, splits_of
 from halfstar.sources.tables import Tables
 from halfstar.storage.folder import Folder
-from halfstar.storage.scratch import checkpoint, stash
+from halfstar.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -193,12 +191,11 @@ def backfit_rounds(
 ) -> DataFrame:
     """Show the train and test error after each cycle of refitting every effect against the other three."""
     tables = Tables(spark, data_dir, splits_dir)
-    names = ["train", "test"]
-    dev = stash(catalogue(tables.movies(), "genres").attach(splits_of(tables).labelled(names)))
-    models = islice(backfit(dev.where("split_name = 'train'"), lam), n_cycles)
-    measures = [rmse_sql("prediction", f"split_name = '{name}'") for name in names]
-    errors = concurrently(spark, lambda model: aggregate(model.predict(dev), measures), models)
-    rows = [(number, *both) for number, both in enumerate(errors, start=1)]
+    names, splits = ["train", "test"], splits_of(tables)
+    models = list(islice(backfit(splits.train, lam, tables.movies()), n_cycles))
+    measures = [rmse_sql(f"prediction_{no}", f"split_name = '{name}'") for no in range(n_cycles) for name in names]
+    errors = aggregate(predict_cycles(models, splits.labelled(names)), measures) if models else []
+    rows = [(number, *both) for number, both in enumerate(batched(errors, len(names)), start=1)]
     return small_frame(spark, rows, "round_no INT, train_rmse DOUBLE, test_rmse DOUBLE")
 
 
