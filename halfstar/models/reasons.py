@@ -21,7 +21,8 @@ def with_reasons(model: TasteFactors, lists: DataFrame, likes: DataFrame) -> Dat
     ``likes`` has ``user_id, movie_id`` and may repeat. Ties go to the lowest id. Both columns are null where no like
     has a positive kinship: such a movie is on the list because many others like it.
     """
-    traits, n_factors = model.movies.counting("likes").select("movie_vector"), model.n_factors
+    traits = model.movies.counting("likes").select("likes", "movie_vector").weighted("likes")
+    n_factors = model.n_factors
     shelf = F.expr("flatten(sort_array(collect_list(struct(place, movie_vector))).movie_vector) AS shelf")
     shelves = Lookup.build(traits.matched(lists).groupBy("user_id").agg(shelf), "user_id")
 
