@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double_sql
 from halfstar.models.bias import BiasModel
-from halfstar.models.effects import EFFECT_KEYS
+from halfstar.models.effects import EFFECT_KEYS, attach_effects
 from halfstar.operators.frames import aggregate, small_frame
-from halfstar.operators.lookup import Lookup, attach_all
+from halfstar.operators.lookup import Lookup
 from halfstar.operators.profiles import BAND_ERRORS
 from halfstar.storage.folder import Folder
 from halfstar.storage.scratch import checkpoint
@@ -92,15 +92,15 @@ class BayesModel:
         def add(effect: str, groups: DataFrame) -> None:
             tables[effect], variances[effect] = _shrunk(effect, groups)
 
-        rows = ratings.selectExpr("*", "1L AS n", "rating AS total", "rating * rating AS squares")
+        rows = _singly(ratings)
         by_movie = checkpoint(pooled(rows, "movie_id").join(movies.select("movie_id", "genres"), "movie_id", "left"))
         n_train, mu = aggregate(by_movie, ["coalesce(sum(n), 0)", "sum(total) / sum(n)"])
         add("movie", _less(by_movie, double_sql(mu)))
 
         explained = f"{double_sql(mu)} + movie_effect"
-        add("user", pooled(_less(tables["movie"].attach(rows), explained), "user_id"))
+        add("user", pooled(_less(_singly(tables["movie"].attach(ratings)), explained), "user_id"))
 
-        rows = _less(attach_all(rows, tables.values()), f"{explained} + user_effect")
+        rows = _less(_singly(attach_effects(ratings, tables.values())), f"{explained} + user_effect")
         cells = checkpoint(pooled(rows, "genres", "rating_year"))
         add("genres", pooled(cells, "genres"))
         add("year", pooled(_less(tables["genres"].attach(cells), "genres_effect"), "rating_year"))
@@ -156,6 +156,11 @@ def pooled(groups: DataFrame, *keys: str) -> DataFrame:
     return groups.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n", "total", "squares")))
 
 
+def _singly(ratings: DataFrame) -> DataFrame:
+    """Each rating as a group of one."""
+    return ratings.selectExpr("*", "1L AS n", "rating AS total", "rating * rating AS squares")
+
+
 def _less(groups: DataFrame, explained: str) -> DataFrame:
     """The groups after a SQL value is taken off each of their residuals."""
     n, total, value = F.col("n"), F.col("total"), F.expr(explained)
@@ -170,4 +175,5 @@ def _shrunk(effect: str, groups: DataFrame) -> tuple[Lookup, Variances]:
     variances = likeliest_variances(*by_size, within.sum())
     riders = ["genres"] if effect == "movie" else []
     value = f"coalesce(total / (n + {double_sql(variances.lam)}), 0D)"
-    return table.select(f"n AS {effect}_n", f"{value} AS {effect}_effect", *riders), variances
+    effects = table.select(f"n AS {effect}_n", f"{value} AS {effect}_effect", *riders)
+    return effects.weighted(f"{effect}_n"), variances
