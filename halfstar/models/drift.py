@@ -55,4 +55,4 @@ def _drifts(rows: DataFrame, key: str, lams: Sequence[float], residuals: Mapping
         for number, lam in enumerate(lams)
     )
     table = rows.groupBy(key, "rating_year").agg(F.expr(f"count(*) AS rows_of_{key}"), *map(F.expr, drifts))
-    return Lookup.build(table, key, "rating_year").counting(f"rows_of_{key}")
+    return Lookup.build(table, key, "rating_year").counting(f"rows_of_{key}").weighted(f"rows_of_{key}")
