@@ -1,5 +1,7 @@
 """Each user's own liking for genre labels, and segments of users who like the same ones."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +12,13 @@ from halfstar.models.bias import BiasModel
 from halfstar.models.effects import MOVIE_USER
 from halfstar.models.vectors import collect_vector, index_features
 from halfstar.operators.catalogue import per_label
-from halfstar.storage.scratch import checkpoint
+from halfstar.storage.scratch import checkpoint, checkpoint_with_totals
 
 N_SEGMENTS = 6
 
+# K-means keeps the partitions that it is given, so each is made from about this many affinities at most.
+TASK_AFFINITIES = 500_000
+
 
 def label_affinities(ratings: DataFrame, movies: DataFrame, lam: float = LAM) -> DataFrame:
     """``user_id, genre_label, n, affinity``: the shrunken mean of what the movie and user effects leave."""
@@ -28,13 +33,13 @@ def label_affinities(ratings: DataFrame, movies: DataFrame, lam: float = LAM) ->
 
 def segment_users(affinities: DataFrame, n_segments: int = N_SEGMENTS, seed: int = 0) -> DataFrame:
     """``user_id, n_labels, segment``: k-means on the users' affinities, with 0 for labels they never rated."""
-    affinities = checkpoint(affinities.select("user_id", "genre_label", "affinity"))
+    affinities, totals = checkpoint_with_totals(affinities.select("user_id", "genre_label", "affinity"), n=F.count("*"))
     labels = index_features(affinities, "genre_label")
-    users = checkpoint(
-        labels.attach(affinities)
-        .groupBy("user_id")
-        .agg(F.expr("CAST(count(*) AS INT) AS n_labels"), collect_vector("affinity", labels.n_rows).alias("vector"))
-    )
+    numbered = labels.attach(affinities)
+    if totals["n"] > TASK_AFFINITIES:
+        numbered = numbered.repartition(math.ceil(totals["n"] / TASK_AFFINITIES), "user_id")
+    vector = collect_vector("affinity", labels.n_rows).alias("vector")
+    users = checkpoint(numbered.groupBy("user_id").agg(F.expr("CAST(count(*) AS INT) AS n_labels"), vector))
     if not labels.n_rows:
         return users.selectExpr("user_id", "n_labels", "0 AS segment")
     k_means = KMeans(featuresCol="vector", predictionCol="segment", k=n_segments, maxIter=50, tol=5e-4, seed=seed)
