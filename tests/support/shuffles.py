@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.storage.scratch import stash
+from halfstar.storage.scratch import shared_folder, stash
 
 N_USERS, N_RATINGS = 2000, 80_000
 
@@ -26,6 +26,10 @@ def shuffle_bytes_left(spark: SparkSession, action: Callable[[], object]) -> int
     return total
 
 
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    return set(Path(shared_folder(spark)).glob("halfstar-scratch-*/*"))
+
+
 def random_ratings(spark: SparkSession, n_movies: int) -> DataFrame:
     """Made up for the tests: users who each rate 40 different movies, with a ``rating`` and a ``remainder``."""
     stretch = n_movies // 40
