@@ -28,3 +28,7 @@ def test_a_scope_frees_the_tables_of_its_own_threads_and_no_others(spark):
 
 def test_neighbour_predictions_leave_no_intermediate_files(spark, sample_dir):
     assert_leaves_nothing(spark, lambda: taste.neighbour_predictions(spark, sample_dir))
+
+
+def test_the_factor_model_leaves_no_intermediate_files(spark, sample_dir):
+    assert_leaves_nothing(spark, lambda: taste.latent_factor_model(spark, sample_dir, sizes=[2], penalties=[4.0]))
