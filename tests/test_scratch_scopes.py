@@ -32,3 +32,7 @@ def test_neighbour_predictions_leave_no_intermediate_files(spark, sample_dir):
 
 def test_the_factor_model_leaves_no_intermediate_files(spark, sample_dir):
     assert_leaves_nothing(spark, lambda: taste.latent_factor_model(spark, sample_dir, sizes=[2], penalties=[4.0]))
+
+
+def test_the_blend_leaves_no_intermediate_files(spark, sample_dir):
+    assert_leaves_nothing(spark, lambda: taste.blended_model(spark, sample_dir, sizes=[2], penalties=[4.0]))
