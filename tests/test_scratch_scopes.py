@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+from halfstar.models.blend import Predictors
 from halfstar.operators.partitions import concurrently
 from halfstar.plans import taste
 from halfstar.storage.scratch import scratch_scope, stash
@@ -36,3 +37,15 @@ def test_the_factor_model_leaves_no_intermediate_files(spark, sample_dir):
 
 def test_the_blend_leaves_no_intermediate_files(spark, sample_dir):
     assert_leaves_nothing(spark, lambda: taste.blended_model(spark, sample_dir, sizes=[2], penalties=[4.0]))
+
+
+def test_the_served_blend_frees_its_splits_before_it_learns_from_the_whole_history(spark, sample_dir, monkeypatch):
+    before, fit, held = scratch_tables(spark), Predictors.fit, []
+
+    def watched(*arguments):
+        held.append(scratch_tables(spark) - before)
+        return fit(*arguments)
+
+    monkeypatch.setattr(Predictors, "fit", watched)
+    assert_leaves_nothing(spark, lambda: taste.serve_blended_model(spark, sample_dir, sizes=[2], penalties=[4.0]))
+    assert list(map(bool, held)) == [True, False]
