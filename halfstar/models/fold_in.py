@@ -2,7 +2,8 @@
 
 The duels and steps are those of :mod:`halfstar.models.preferences`. But rivals come from an urn in which the model's
 movies lie as often as they were liked, so a user's vector depends on nobody else's new ratings. The normal equations
-are plain sums, which tasks add up before the shuffle however busy a user is.
+are plain sums, which tasks add up before the shuffle however busy a user is. A like is stored and joined as one row
+with the tickets of its rivals, and becomes duels only in the task that adds them up.
 """
 
 import numpy as np
@@ -16,9 +17,11 @@ from halfstar.models.ridge import solve_totals
 from halfstar.operators.frames import aggregate
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.ranking import with_place
+from halfstar.operators.slices import busy_keys, with_slice
 from halfstar.storage.scratch import stash
 
 URN_TICKETS = 1 << 17
+SLICE_LIKES = 50_000
 
 
 def fold_in(model: TasteFactors, ratings: DataFrame, training: Training = Training()) -> DataFrame:
@@ -29,32 +32,47 @@ def fold_in(model: TasteFactors, ratings: DataFrame, training: Training = Traini
     if training.n_factors != model.n_factors:
         raise ValueError(f"The model has {model.n_factors} factors, not {training.n_factors}")
     pairs = stash(rated_pairs(ratings, training))
-    duels = stash(draw_duels(model, pairs, training.n_rivals))
+    draw = _Draw(model, pairs, training.n_rivals)
     no_taste = F.array_repeat(F.lit(0.0), model.n_factors)
-    informed = duels.withColumn("user_vector", no_taste)
+    informed = draw.likes.withColumn("user_vector", no_taste)
     for _ in range(USER_STEPS):
-        vectors = solve_totals(_equations(informed, model.n_factors), "user_id", "user_vector", [training.user_shape])
-        tastes = Lookup.build(vectors, "user_id")
-        informed = tastes.attach(duels)
+        sums = _equations(draw.duels(informed), model.n_factors)
+        tastes = Lookup.build(solve_totals(sums, "user_id", "user_vector", [training.user_shape]), "user_id")
+        informed = tastes.attach(draw.likes)
     everyone = pairs.select("user_id").distinct().join(tastes.table, "user_id", "left")
     return stash(everyone.withColumn("user_vector", F.coalesce("user_vector", no_taste)))
 
 
 def draw_duels(model: TasteFactors, pairs: DataFrame, n_rivals: int) -> DataFrame:
     """``user_id, movie_id, rival_id``, and by how much the liked movie's bias and vector exceed those of its rival."""
-    traits = model.movies.counting("likes").select(f"score - {POPULARITY} AS bias", "likes", "movie_vector")
-    urn = _urn(traits.table)
-    tickets = (f"pmod(xxhash64(user_id, movie_id, {draw}), {max(1, urn.n_rows)}) + 1" for draw in range(n_rivals))
-    likes = traits.matched(pairs.where("is_like")).withColumn("ticket", F.explode(F.array(*map(F.expr, tickets))))
-    rated = pairs.selectExpr("user_id", "movie_id AS rival_id")
-    return (
-        urn.matched(likes)
-        .join(rated, rated.columns, "left_anti")
-        .selectExpr(
-            *("user_id", "movie_id", "rival_id", "bias - rival_bias AS bias_gap"),
-            "zip_with(movie_vector, rival_vector, (own, other) -> own - other) AS gap",
-        )
-    )
+    draw = _Draw(model, pairs, n_rivals)
+    return draw.duels(draw.likes).select("user_id", "movie_id", "rival_id", "bias_gap", "gap")
+
+
+class _Draw:
+    """The stored ``likes``, each with the ``tickets`` of those of its rivals that the user has not rated."""
+
+    def __init__(self, model: TasteFactors, pairs: DataFrame, n_rivals: int):
+        traits = model.movies.counting("likes").select(f"score - {POPULARITY} AS bias", "likes", "movie_vector")
+        self._traits, self._urn, self._n_factors = traits.weighted("likes"), _urn(traits.table), model.n_factors
+        likes, n_tickets = pairs.where("is_like").select("user_id", "movie_id"), max(1, self._urn.n_rows)
+        tickets = ", ".join(f"pmod(xxhash64(user_id, movie_id, {draw}), {n_tickets}) + 1" for draw in range(n_rivals))
+        drawn = self._urn.matched(likes.selectExpr("*", f"posexplode(array({tickets})) AS (draw, ticket)"))
+        rated = pairs.selectExpr("user_id", "movie_id AS rival_id")
+        unrated = drawn.join(rated, rated.columns, "left_anti")
+        # A user's likes are stored together, so that they leave a task as one row of sums.
+        sliced = with_slice(unrated, busy_keys(likes, "user_id", SLICE_LIKES), "movie_id")
+        kept = ", ".join(f"max(IF(draw = {draw}, ticket, NULL))" for draw in range(n_rivals))
+        by_like = sliced.repartition("user_id", "slice").groupBy("user_id", "slice", "movie_id")
+        self.likes = stash(by_like.agg(F.expr(f"array({kept}) AS tickets")).drop("slice"))
+
+    def duels(self, likes: DataFrame) -> DataFrame:
+        """Each of the ``likes``, which may have gained columns, once per rival and with ``bias_gap`` and ``gap``."""
+        ticket = "explode(tickets) AS ticket"
+        drawn = self._traits.matched(likes).selectExpr("* EXCEPT (tickets)", ticket)
+        gaps = ", ".join(f"movie_vector[{axis}] - rival_vector[{axis}]" for axis in range(self._n_factors))
+        duels = self._urn.matched(drawn, skewed_like=self.likes.selectExpr(ticket))
+        return duels.selectExpr("*", "bias - rival_bias AS bias_gap", f"array({gaps}) AS gap")
 
 
 def _urn(movies: DataFrame) -> Lookup:
