@@ -35,17 +35,19 @@ def refresh_trial(
     stale_vector = f"coalesce(user_vector, array_repeat(0D, {model.n_factors})) AS user_vector"
     active = earlier.select("user_id").distinct().join(model.users.table, "user_id", "left")
     active = Lookup.build(active.selectExpr("user_id", "isnull(user_vector) AS is_new", stale_vector), "user_id")
-    history = stash(active.select().matched(history.select(earlier.columns)))
-    known = history.unionByName(earlier)
+    history = history.select(earlier.columns)
 
     offers = Lookup.build(model.movies.table.join(movies, "movie_id", "left_semi"), "movie_id").counting("likes")
     liked = later.where(F.col("rating") >= training.liked_stars).select(PAIR)
     liked = stash(offers.select().matched(active.select("is_new").matched(liked)).distinct())
-    wanted = stash(rows_not_in(liked, known, PAIR).selectExpr(*PAIR, "IF(is_new, 'new', 'returning') AS cohort"))
+    unrated = rows_not_in(liked, history.union(earlier), PAIR)
+    wanted = stash(unrated.selectExpr(*PAIR, "IF(is_new, 'new', 'returning') AS cohort"))
     judged = Lookup.build(wanted.select("user_id").distinct(), "user_id")
+    history = stash(judged.picked(history))
+    known = history.union(stash(judged.picked(earlier)))
 
     def picks(name: str) -> DataFrame:
-        users = fold_in(model, judged.matched(known), training) if name == "refreshed" else judged.matched(active.table)
+        users = fold_in(model, known, training) if name == "refreshed" else judged.matched(active.table)
         return best_by_vectors(users, offers.table, history if name == "stored" else known, k)
 
     names = ("stored", "filtered", "refreshed")
