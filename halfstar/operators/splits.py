@@ -26,6 +26,9 @@ LOT_DIGITS = 13
 LOT_BINS = 1 << 16
 NEVER_DRAWN = 16**LOT_DIGITS
 
+# Parquet then packs the differences between whole numbers, which suits ids and times far better than a dictionary.
+POOL_FORMAT = {"parquet.writer.version": "v2", "compression": "zstd"}
+
 SPLIT_NAMES = ("train", "test", "validation")
 
 
@@ -104,7 +107,7 @@ class _Pool:
         lots = {_lot(seed): seeded_number(seed, digits=LOT_DIGITS) for seed in seeds}
         with_lots = spread(ratings).withColumns(lots)
         self.spark, self.columns, self.schema = ratings.sparkSession, ratings.columns, with_lots.schema
-        self.paths = [write_scratch(with_lots)]
+        self.paths = [write_scratch(with_lots, POOL_FORMAT)]
         self.taken = ["false"]
 
     def rows(self) -> DataFrame:
@@ -123,7 +126,7 @@ class _Pool:
         cold_keys = concurrently(self.spark, wholly_drawn, ["user_id", "movie_id"])
         new_lot = F.expr(f"IF(cold_user_id OR cold_movie_id, {NEVER_DRAWN}, {lot})")
         marked = attach_all(rows.where(drawn), cold_keys).withColumn(lot, new_lot)
-        self.paths.append(write_scratch(marked.select(rows.columns)))
+        self.paths.append(write_scratch(marked.select(rows.columns), POOL_FORMAT))
         self.taken.append(drawn)
         return self._read(self.paths[-1:]).where(f"{lot} <> {NEVER_DRAWN}").select(self.columns)
 

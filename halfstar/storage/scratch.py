@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
@@ -49,10 +49,10 @@ def scratch_path(spark: SparkSession) -> str:
     return path
 
 
-def write_scratch(frame: DataFrame) -> str:
-    """Write a frame as Parquet to a new scratch path, and return the path."""
+def write_scratch(frame: DataFrame, options: Mapping[str, str] | None = None) -> str:
+    """Write a frame as Parquet to a new scratch path, and return the path. ``options`` are those of the writer."""
     path = scratch_path(frame.sparkSession)
-    frame.write.parquet(path)
+    frame.write.options(**(options or {})).parquet(path)
     _written_paths.add(path)
     return path
 
