@@ -188,7 +188,7 @@ def cold_start_evaluation(spark: SparkSession, data_dir: str, lam: float = LAM)
     tables = Tables(spark, data_dir)
     model = BiasModel.fit(tables.ratings(), tables.movies(), lam=lam)
     return (
-        model.serve(tables.events(), tables.movies())
+        model.serve(tables.events(), tables.movies(), skewed_like=tables.read("rating_feed"))
         .groupBy(F.expr("user_n IS NOT NULL AS user_known"), F.expr("movie_n IS NOT NULL AS movie_known"))
         .agg(F.expr("count(*) AS n"), rmse().alias("rmse"), rmse(double_sql(model.mu)).alias("baseline_rmse"))
     )
