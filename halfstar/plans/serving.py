@@ -27,7 +27,7 @@ def score_requested_pairs(
     out = tables.output(out_dir, "score_requested_pairs", *reads, lam=lam, model_dir=model_dir)
     model = served_model(tables, out, lam, model_dir)
     n_effects = " + ".join(f"CAST({effect}_effect IS NOT NULL AS INT)" for effect in model.effects)
-    scored = model.serve(tables.requests(), tables.movies())
+    scored = model.serve(tables.requests(), tables.movies(), skewed_like=tables.read("score_requests"))
     return (out / "predictions").save(scored.selectExpr("request_id", "prediction", f"{n_effects} AS n_effects"))
 
 

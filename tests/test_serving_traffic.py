@@ -4,6 +4,7 @@ import pytest
 
 from halfstar.operators import lookup
 from halfstar.plans.evaluation import cold_start_evaluation
+from halfstar.plans.serving import score_requested_pairs
 from tests.support.plans import plan_text
 
 
@@ -28,3 +29,8 @@ def assert_ids_are_probed_by_plain_scans(probes):
 def test_the_busy_keys_of_the_feed_are_found_without_shuffling_it(spark, odd_dir, probes):
     cold_start_evaluation(spark, odd_dir)
     assert_ids_are_probed_by_plain_scans(probes)
+
+
+def test_the_busy_keys_of_the_requests_are_found_without_shuffling_them(spark, odd_dir, probes):
+    score_requested_pairs(spark, odd_dir)
+    assert_ids_are_probed_by_plain_scans(probes)
