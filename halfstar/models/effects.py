@@ -19,7 +19,7 @@ from collections.abc import Callable, Collection, Hashable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double_sql
@@ -38,6 +38,9 @@ ALL_ROWS = "true"
 # With more variants than this, a row of sums is so much wider than a rating that ratings are cheaper to shuffle.
 NARROW_FIT = 16
 
+# A rating carries at most this many of its movie's values through a shuffled join to the users.
+CARRIED_VALUES = 8
+
 
 class Step(NamedTuple):
     """One effect, its shrinkage, and a SQL condition for the training rows that it learns from."""
@@ -107,7 +110,7 @@ class EffectFit:
         if self._using("user"):
             self._fit_users(train)
         if context := [effect for effect in CONTEXT_EFFECTS if self._using(effect)]:
-            self._fit_context(self.attach(train), context)
+            self._fit_context(train, context)
 
     def n_train(self, recipe: Recipe) -> int:
         return self._totals[self._column("movie_n", recipe.rows)] or 0
@@ -193,14 +196,13 @@ class EffectFit:
         rows = movies.attach_regrouped(train, "user_id") if is_wide else movies.attach(train)
         self._fit("user", rows, "1L", lambda subset: subset, self._residual_sql)
 
-    def _fit_context(self, rows: DataFrame, effects: Sequence[str]) -> None:
+    def _fit_context(self, train: DataFrame, effects: Sequence[str]) -> None:
         """Fit genres and year on cells, which total the ratings that agree in both."""
         steps = [(recipe, recipe.step(effect)) for effect in effects for recipe in self._using(effect)]
         flags = {self._column("in_rows", step.rows): F.expr(step.rows) for _, step in steps}
         bases = (recipe.before("genres") for recipe, _ in steps)
-        sums = {self._column("cell_sum", base): f"sum({self._residual_sql(base)})" for base in bases}
-        keys = [EFFECT_KEYS[effect] for effect in effects]
-        cells = checkpoint(_totals_by(rows.withColumns(flags), [*keys, *flags], {"cell_n": "count(*)", **sums}))
+        keys = [*(EFFECT_KEYS[effect] for effect in effects), *flags]
+        cells = checkpoint(self._cells(train, keys, flags, {self._column("cell_sum", base): base for base in bases}))
 
         def residual_sql(earlier: Recipe) -> str:
             total = self._column("cell_sum", earlier.before("genres"))
@@ -212,6 +214,33 @@ class EffectFit:
             attached = self.tables["genres"].attach(cells) if "genres" in self.tables else cells
             self._fit(effect, attached, "cell_n", lambda subset: self._column("in_rows", subset), residual_sql)
 
+    def _cells(
+        self, train: DataFrame, keys: Sequence[str], flags: dict[str, Column], bases: dict[str, Recipe]
+    ) -> DataFrame:
+        """Each cell's ``cell_n``, and what each of the ``bases`` leaves unexplained in it.
+
+        The effects add up, so where a movie has many values, the users' part is totalled apart from them. That needs
+        recipes whose steps all learn from the same rows, as none of those rows then lacks an effect.
+        """
+
+        def totals(rows: DataFrame, n: str, term_sql: Callable[[Recipe], str]) -> DataFrame:
+            sums = {name: f"sum({term_sql(base)})" for name, base in bases.items()}
+            return _totals_by(rows.withColumns(flags), keys, {"cell_n": n, **sums})
+
+        def less_user_sql(base: Recipe) -> str:
+            return f"-{self.effect_sql(base, 'user')}" if "user" in base.effects else "0D"
+
+        movies, users = self.tables["movie"], self.tables.get("user")
+        is_uniform = all(step.rows == recipe.rows for recipe in self.recipes for step in recipe.steps)
+        if not users or users.is_broadcast or len(_values(movies)) <= CARRIED_VALUES or not is_uniform:
+            return totals(self.attach(train), "count(*)", self._residual_sql)
+        with_movies, with_genres = attach_effects(train, [movies]), train
+        if "genres" in _values(movies):
+            with_genres = movies.select("genres", f"{self._weight_sql('movie')} AS _n").weighted("_n").attach(train)
+        parts = totals(with_movies, "count(*)", lambda base: self._residual_sql(base.before("user")))
+        parts = parts.union(totals(users.attach(with_genres), "sum(0L)", less_user_sql))
+        return _totals_by(parts, keys, {name: f"sum({name})" for name in ("cell_n", *bases)})
+
     def _fit(
         self,
         effect: str,

@@ -89,7 +89,7 @@ class ReleaseLog:
 
     def _judge(self, week: str, events: DataFrame) -> None:
         def errors(of_week: str) -> list:
-            model = BiasModel.load(self._model_folder(of_week))
+            model = BiasModel.load(self._model_folder(of_week)).narrowed_to(events)
             measures = ["count(*)", rmse_sql("prediction"), rmse_sql(double_sql(model.mu))]
             return [model.n_train, *aggregate(model.predict_new(events), measures)]
 

@@ -2,6 +2,8 @@
 
 import pytest
 
+from halfstar.models.bias import BiasModel
+from halfstar.models.effects import ALL_EFFECTS, MOVIE_USER, EffectFit, Recipe
 from halfstar.models.genre_mix import match_genre_mix
 from halfstar.models.list_comparison import compare_lists
 from halfstar.operators.lookup import BROADCAST_SETTING, Lookup
@@ -49,3 +51,21 @@ def test_the_labels_of_the_most_offered_movies_are_broadcast(spark):
         mixed = match_genre_mix(offers, offers.where("score > 0"), movies, 3)
         assert "BroadcastHashJoin" in plan_text(mixed)
         assert_same_rows(mixed, expected)
+
+
+def test_scoring_a_few_rows_shuffles_little_of_a_large_model(spark):
+    ratings = random_ratings(spark, 40).selectExpr("user_id * 40 + movie_id AS user_id", "movie_id", "rating")
+    model = BiasModel.fit(ratings, effects=MOVIE_USER)
+    rows = stash(spark.range(100).selectExpr("nullif(id * 900, 0) AS user_id", "id AS movie_id"))
+    assert shuffled_under_tight_limits(spark, lambda: model.narrowed_to(rows).predict_new(rows)) < N_RATINGS
+
+
+def test_ratings_do_not_carry_the_movie_effects_of_many_variants_to_their_users(spark):
+    ratings = stash(random_ratings(spark, 4000).selectExpr("* EXCEPT (remainder)", "INT(5 * remainder + 5) AS week"))
+    movies = spark.range(3990).selectExpr("id AS movie_id", "STRING(id % 7) AS genres")
+    recipes = [Recipe.of(ALL_EFFECTS, 4.5, f"week <= {week}") for week in range(10)]
+
+    def effects():
+        return BiasModel.from_fit(EffectFit(ratings, recipes, movies), recipes[1]).effect_rows()
+
+    assert shuffled_under_tight_limits(spark, effects) < 150 * N_RATINGS
