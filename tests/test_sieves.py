@@ -6,6 +6,7 @@ from halfstar.models.bias import BiasModel
 from halfstar.models.effects import ALL_EFFECTS, MOVIE_USER, EffectFit, Recipe
 from halfstar.models.genre_mix import match_genre_mix
 from halfstar.models.list_comparison import compare_lists
+from halfstar.models.recommend import list_hits
 from halfstar.operators.lookup import BROADCAST_SETTING, Lookup
 from halfstar.operators.merges import rows_not_in
 from halfstar.storage.scratch import stash
@@ -69,3 +70,10 @@ def test_ratings_do_not_carry_the_movie_effects_of_many_variants_to_their_users(
         return BiasModel.from_fit(EffectFit(ratings, recipes, movies), recipes[1]).effect_rows()
 
     assert shuffled_under_tight_limits(spark, effects) < 150 * N_RATINGS
+
+
+def test_counting_hits_shuffles_only_the_ratings_of_the_judged_users(spark):
+    ratings, movies = random_ratings(spark, 80), spark.range(80).selectExpr("id AS movie_id", "'Drama' AS genres")
+    model, liked = BiasModel.fit(ratings, movies), spark.range(40).selectExpr("id AS user_id", "id AS movie_id")
+    with settings(spark, {**TIGHT_LIMITS, BROADCAST_SETTING: str(64 << 20)}):
+        assert shuffle_bytes_left(spark, lambda: list_hits(model, ratings, movies, liked, 10).collect()) < N_RATINGS
