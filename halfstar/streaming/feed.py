@@ -114,7 +114,7 @@ def stream_error_monitor(
     scored_events, days = AppendTable(out / "scored_events"), KeyedTable(out / "daily_errors", ["rating_date"])
 
     def score(events: DataFrame, batch: int) -> None:
-        scored = model.serve(events, tables.movies()).withColumn("rating_date", utc_date())
+        scored = model.narrowed_to(events).serve(events, tables.movies()).withColumn("rating_date", utc_date())
         columns = ["event_id", "user_id", "movie_id", "rating_date", "rating", "prediction"]
         totals = (
             scored_events.append(scored.select(columns), batch)

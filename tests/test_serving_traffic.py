@@ -1,11 +1,17 @@
 """Scoring with a model too large to broadcast repeats no shuffle."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from halfstar.models.bias import BiasModel
 from halfstar.operators import lookup
 from halfstar.plans.evaluation import cold_start_evaluation
 from halfstar.plans.serving import score_requested_pairs
-from tests.support.plans import plan_text
+from halfstar.sources.tables import Tables
+from halfstar.storage.folder import Folder
+from halfstar.streaming.feed import stream_error_monitor
+from tests.support.plans import plan_text, settings
+from tests.support.shuffles import N_RATINGS, random_ratings, shuffle_bytes_left
 
 
 @pytest.fixture
@@ -34,3 +40,12 @@ def test_the_busy_keys_of_the_feed_are_found_without_shuffling_it(spark, odd_dir
 def test_the_busy_keys_of_the_requests_are_found_without_shuffling_them(spark, odd_dir, probes):
     score_requested_pairs(spark, odd_dir)
     assert_ids_are_probed_by_plain_scans(probes)
+
+
+def test_a_batch_of_events_does_not_shuffle_the_effects_of_all_users(spark, odd_dir, tmp_path):
+    ratings = random_ratings(spark, 40).withColumn("user_id", F.expr("user_id * 40 + movie_id"))
+    model_dir = str(tmp_path / "model")
+    BiasModel.fit(ratings, Tables(spark, odd_dir).movies()).save(Folder(spark, model_dir))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1", lookup.BROADCAST_SETTING: "100000"}):
+        left = shuffle_bytes_left(spark, lambda: stream_error_monitor(spark, odd_dir, model_dir=model_dir))
+    assert left < 2 * N_RATINGS
