@@ -130,11 +130,11 @@ class EffectFit:
     def effect_sql(self, recipe: Recipe, effect: str) -> str:
         """A row's effect, null if its value was not seen in training."""
         weight = f"{self.count_sql(recipe, effect)} + {double_sql(recipe.step(effect).lam)}"
-        return f"try_divide({self._sum_column(recipe, effect)}, {weight})"
+        return f"try_divide({self._sum_sql(recipe, effect)}, {weight})"
 
     def unseen_sql(self, recipe: Recipe) -> str:
         """Whether a row lacks any of the recipe's effects."""
-        return "(" + " OR ".join(f"{self._sum_column(recipe, e)} IS NULL" for e in recipe.effects) + ")"
+        return "(" + " OR ".join(f"{self._sum_sql(recipe, e)} IS NULL" for e in recipe.effects) + ")"
 
     def raw_sql(self, recipe: Recipe, optional: Collection[str] = ()) -> str:
         """``mu`` plus the effects. An unseen value adds 0 for ``optional`` effects and else gives null."""
@@ -158,6 +158,13 @@ class EffectFit:
     def _sum_column(self, recipe: Recipe, effect: str) -> str:
         return self._column(f"{effect}_sum", (recipe.before(effect), recipe.step(effect).rows))
 
+    def _sum_sql(self, recipe: Recipe, effect: str) -> str:
+        """The summed residual behind a row's effect. Movies keep their plain stars, which compress far better."""
+        if effect != "movie":
+            return self._sum_column(recipe, effect)
+        stars = self._column("stars", recipe.step(effect).rows)
+        return f"({stars} - {self.count_sql(recipe, effect)} * {double_sql(self.mu(recipe))})"
+
     def _weight_sql(self, effect: str) -> str:
         """A value's training rows, over all the different subsets that learn an effect."""
         return " + ".join(sorted({self.count_sql(recipe, effect) for recipe in self._using(effect)})) or "0"
@@ -166,7 +173,7 @@ class EffectFit:
         return f"rating - {self.raw_sql(recipe)}"
 
     def _fit_movies(self, train: DataFrame, movies: DataFrame | None, subtotals: DataFrame | None) -> None:
-        """Total the stars by movie. Their grand totals give ``mu``, which is then taken off the sums."""
+        """Total the stars by movie. Their grand totals give ``mu``."""
         subsets = [recipe.rows for recipe in self.recipes]
         subsets += [recipe.step("movie").rows for recipe in self._using("movie")]
         sums = {self._column("movie_n", rows): f"count_if({rows})" for rows in subsets}
@@ -185,8 +192,7 @@ class EffectFit:
 
         for recipe in self._using("movie"):
             n, stars = self.count_sql(recipe, "movie"), self._column("stars", recipe.step("movie").rows)
-            values[n] = n
-            values[self._sum_column(recipe, "movie")] = f"{stars} - {n} * {double_sql(self.mu(recipe))}"
+            values |= {n: n, stars: stars}
         lookup = lookup.select(*(f"{sql} AS {name}" for name, sql in values.items()))
         self.tables["movie"] = lookup.weighted(self._weight_sql("movie"))
 

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from halfstar.models.bias import BiasModel
 from halfstar.operators import lookup
 from halfstar.plans.evaluation import cold_start_evaluation
+from halfstar.plans.releasing import gated_model_release
 from halfstar.plans.serving import score_requested_pairs
 from halfstar.sources.tables import Tables
 from halfstar.storage.folder import Folder
 from halfstar.streaming.feed import stream_error_monitor
 from tests.support.plans import plan_text, settings
 from tests.support.shuffles import N_RATINGS, random_ratings, shuffle_bytes_left
+from tests.support.tables import arrival, write_tables
 
 
 @pytest.fixture
@@ -42,6 +44,12 @@ def test_the_busy_keys_of_the_requests_are_found_without_shuffling_them(spark, o
     assert_ids_are_probed_by_plain_scans(probes)
 
 
+def test_releasing_shuffles_the_feed_for_no_search_of_busy_keys(spark, tmp_path, probes):
+    feed = [(1, 1, 1, 4.0, 0, arrival(0))] * 2
+    gated_model_release(spark, write_tables(tmp_path, ratings=[(1, 1, 1, 3.0, 0)], rating_feed=feed))
+    assert_ids_are_probed_by_plain_scans(probes)
+
+
 def test_a_batch_of_events_does_not_shuffle_the_effects_of_all_users(spark, odd_dir, tmp_path):
     ratings = random_ratings(spark, 40).withColumn("user_id", F.expr("user_id * 40 + movie_id"))
     model_dir = str(tmp_path / "model")
