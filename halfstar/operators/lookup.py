@@ -160,6 +160,13 @@ class Lookup:
         salted = self.attach(rows).selectExpr("*", _salt([key], BusyKeys.sampled(rows, key).hashes, salts))
         return salted.repartition(key, "_salt").drop("_salt")
 
+    def attach_rare(self, rows: DataFrame) -> DataFrame:
+        """:meth:`attach`, for stored rows of which few have a match. Those that a sieve stops are not shuffled."""
+        if self.is_broadcast or not (sieve := self._sieve(rows)):
+            return self.attach(rows)
+        passed = self.attach(rows.join(*sieve, "left_semi"), skewed_like=rows)
+        return passed.unionByName(rows.join(*sieve, "left_anti"), allowMissingColumns=True)
+
     def matched(self, rows: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
         """The rows whose key the table has, with its values."""
         return self._join(rows, "inner", skewed_like)
@@ -170,20 +177,25 @@ class Lookup:
 
     def sifted(self, rows: DataFrame) -> DataFrame:
         """All rows whose key the table has and a few others, unshuffled. Where no sieve fits, that is all rows."""
+        sieve = self._sieve(rows)
+        return rows.join(*sieve, "left_semi") if sieve else rows
+
+    def unmatched(self, rows: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+        """The rows whose key the table lacks, repeats included."""
+        return self.select()._join(rows, "left_anti", skewed_like) if self.n_rows else rows
+
+    def _sieve(self, rows: DataFrame) -> tuple[DataFrame, Column] | None:
+        """The sieve, if one fits, and the join condition under which one of the rows passes it."""
         n_words = min(self.n_rows // KEYS_PER_WORD + 1, broadcast_limit(rows.sparkSession) // WORD_BYTES)
         # Equal keys are sure to have equal hashes only as whole numbers of one type.
         types = {key: self.table.schema[key].dataType for key in self.keys}
         keys = [key for key, own in types.items() if isinstance(own, IntegralType) and own == rows.schema[key].dataType]
         if not keys or self.n_rows >= MOST_KEYS_PER_WORD * n_words:
-            return rows
+            return None
         word = f"pmod({_key_hash(keys)}, {n_words})"
         bits = " | ".join(f"shiftleft(1L, INT(shiftright({_key_hash(keys)}, {by}) & 63))" for by in (46, 52, 58))
         sieve = self.table.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-        return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
-
-    def unmatched(self, rows: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
-        """The rows whose key the table lacks, repeats included."""
-        return self.select()._join(rows, "left_anti", skewed_like) if self.n_rows else rows
+        return F.broadcast(sieve), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
 
     @cached_property
     def _head(self) -> tuple[str | None, float]:

@@ -16,18 +16,19 @@ from pyspark.sql import functions as F
 from halfstar.defaults import HIGHEST_RATING, LOWEST_RATING, TEST_SEED, TEST_SHARE, VALIDATION_SEED, VALIDATION_SHARE
 from halfstar.functions.numbers import digest_sql, double_sql, seeded_number
 from halfstar.operators.frames import union_all
-from halfstar.operators.lookup import Lookup, attach_all
+from halfstar.operators.lookup import Lookup
 from halfstar.operators.partitions import concurrently, spread
 from halfstar.operators.quantiles import QUARTILES, Search, Span, exact_quantiles, order_statistics
-from halfstar.storage.scratch import write_scratch
+from halfstar.storage.scratch import COMPACT_FORMAT, write_scratch
 
-# A row's lot is the start of its hash. Thirteen hexadecimal digits fit a double exactly.
-LOT_DIGITS = 13
+# A row's lot is the start of its hash. Random digits do not compress, so only three are stored. The whole hash is
+# worked out again for the one row in 4,096 whose lot does not decide.
+LOT_DIGITS = 3
 LOT_BINS = 1 << 16
 NEVER_DRAWN = 16**LOT_DIGITS
 
-# Parquet then packs the differences between whole numbers, which suits ids and times far better than a dictionary.
-POOL_FORMAT = {"parquet.writer.version": "v2", "compression": "zstd"}
+# Sorts after every hexadecimal hash.
+BEYOND_DIGESTS = "g"
 
 SPLIT_NAMES = ("train", "test", "validation")
 
@@ -107,7 +108,7 @@ class _Pool:
         lots = {_lot(seed): seeded_number(seed, digits=LOT_DIGITS) for seed in seeds}
         with_lots = spread(ratings).withColumns(lots)
         self.spark, self.columns, self.schema = ratings.sparkSession, ratings.columns, with_lots.schema
-        self.paths = [write_scratch(with_lots, POOL_FORMAT)]
+        self.paths = [write_scratch(with_lots, COMPACT_FORMAT)]
         self.taken = ["false"]
 
     def rows(self) -> DataFrame:
@@ -123,10 +124,10 @@ class _Pool:
             return Lookup.build(cold.where(f"cold_{key}"), key)
 
         # Few keys lose all their rows to the draw, so these tables are far smaller than the known keys.
-        cold_keys = concurrently(self.spark, wholly_drawn, ["user_id", "movie_id"])
+        cold_users, cold_movies = concurrently(self.spark, wholly_drawn, ["user_id", "movie_id"])
         new_lot = F.expr(f"IF(cold_user_id OR cold_movie_id, {NEVER_DRAWN}, {lot})")
-        marked = attach_all(rows.where(drawn), cold_keys).withColumn(lot, new_lot)
-        self.paths.append(write_scratch(marked.select(rows.columns), POOL_FORMAT))
+        marked = cold_users.attach_rare(cold_movies.attach_rare(rows.where(drawn))).withColumn(lot, new_lot)
+        self.paths.append(write_scratch(marked.select(rows.columns), COMPACT_FORMAT))
         self.taken.append(drawn)
         return self._read(self.paths[-1:]).where(f"{lot} <> {NEVER_DRAWN}").select(self.columns)
 
@@ -160,12 +161,14 @@ def _plan_draw(rows: DataFrame, share: Fraction | float, seed: int) -> tuple[str
     }
     cuts = order_statistics(rows, searches, LOT_BINS)
     last_lots = ", ".join(f"{int(cuts[member].value) if member in cuts else -1}L" for member in members)
-    drawn = [f"{lot} <= array({last_lots})[{stratum}]"]
-
-    # Should several rows share the last lot, their whole hashes decide.
-    for member, cut in cuts.items():
-        if surplus := cut.n_through - cut.rank:
-            tied, digest = f"{member} AND {lot} = {int(cut.value)}", digest_sql(seed)
-            highest = rows.where(tied).selectExpr(f"{digest} AS digest").orderBy(F.desc("digest"))
-            drawn.append(f"NOT ({tied} AND {digest} >= '{highest.take(surplus)[-1].digest}')")
-    return stratum, f"({' AND '.join(drawn)})"
+    last_lot, digest = f"array({last_lots})[{stratum}]", digest_sql(seed)
+
+    # Among the rows that share the last lot, the whole hashes decide.
+    surpluses = [cuts[member].n_through - cuts[member].rank if member in cuts else 0 for member in members]
+    if not any(surpluses):
+        return stratum, f"({lot} <= {last_lot})"
+    tied = rows.where(f"{lot} = {last_lot}").selectExpr(f"{stratum} AS stratum", f"{digest} AS digest")
+    ranked = tied.selectExpr("*", "row_number() OVER (PARTITION BY stratum ORDER BY digest DESC) AS place")
+    first_left = dict(ranked.where(f"place = array({', '.join(map(str, surpluses))})[stratum]").drop("place").collect())
+    bounds = ", ".join(f"'{first_left.get(number, BEYOND_DIGESTS)}'" for number in range(len(members)))
+    return stratum, f"IF({lot} = {last_lot}, {digest} < array({bounds})[{stratum}], {lot} < {last_lot})"

@@ -12,6 +12,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SCOPE_PROPERTY = "halfstar.scratch.scope"
 
+# Parquet then packs the differences between whole numbers, which suits ids and times far better than a dictionary.
+COMPACT_FORMAT = {"parquet.writer.version": "v2", "compression": "zstd"}
+
 _RUN_ID = uuid.uuid4().hex
 _written_paths: set[str] = set()
 _scoped_paths: dict[str, list[str]] = {}
