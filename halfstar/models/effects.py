@@ -11,10 +11,14 @@ leave the division to scoring, which lets variants that agree on the earlier eff
 
 Pass one totals the ratings by movie and pass two the residuals by user. Pass three totals them by genres and
 year together, and both of those effects follow from that small table.
+
+Many shrinkages make the users' table wide. Where it is too large to broadcast, the ratings are gathered by user once,
+and passes two and three both work within those buckets.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Collection, Hashable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -24,7 +28,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double_sql
 from halfstar.functions.ratings import clamp_sql
-from halfstar.operators.lookup import Lookup, attach_all
+from halfstar.operators.frames import aggregate
+from halfstar.operators.gathering import Gathering
+from halfstar.operators.lookup import SLOT_BYTES, Lookup, attach_all, broadcast_limit
 from halfstar.storage.scratch import checkpoint
 
 # Each effect with the column that it is keyed by, in fitting order.
@@ -41,6 +47,9 @@ NARROW_FIT = 16
 # A rating carries at most this many of its movie's values through a shuffled join to the users.
 CARRIED_VALUES = 8
 
+# With more different sums per user than this, it is cheaper to gather the ratings by user than to shuffle the sums.
+SHUFFLED_SUMS = 8
+
 
 class Step(NamedTuple):
     """One effect, its shrinkage, and a SQL condition for the training rows that it learns from."""
@@ -106,6 +115,7 @@ class EffectFit:
         self.recipes = list(recipes)
         self.tables: dict[str, Lookup] = {}
         self._columns: dict[Hashable, str] = {}
+        self._by_user: Gathering | None = None
         self._fit_movies(train, movies, subtotals)
         if self._using("user"):
             self._fit_users(train)
@@ -121,7 +131,14 @@ class EffectFit:
         return self._totals[self._column("stars", recipe.rows)] / n if n else None
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        return attach_effects(rows, self.tables.values())
+        if not self._by_user:
+            return attach_effects(rows, self.tables.values())
+        # The users' many sums are joined in their buckets, after the one other join that may shuffle the rows.
+        earlier = [] if self.tables["movie"].is_broadcast else ["movie"]
+        attached = attach_effects(rows, [self.tables[effect] for effect in earlier])
+        attached = self._by_user.attach(attached, self._user_sums(), self.tables["user"])
+        later = (table for effect, table in self.tables.items() if effect not in (*earlier, "user"))
+        return attach_effects(attached, later)
 
     def count_sql(self, recipe: Recipe, effect: str) -> str:
         """The training rows behind a row's effect."""
@@ -197,10 +214,35 @@ class EffectFit:
         self.tables["movie"] = lookup.weighted(self._weight_sql("movie"))
 
     def _fit_users(self, train: DataFrame) -> None:
-        movies = self.tables["movie"]
+        movies, sums = self.tables["movie"], self._user_sums()
+        if self._is_worth_gathering(train):
+            n_rows = max(map(self.n_train, self.recipes))
+            self._by_user = Gathering.of(train.select(self._needed(train)), "user_id", movies, n_rows)
+            self._keep("user", self._by_user.totals(sums))
+            return
         is_wide = len(self._using("user")) > NARROW_FIT
         rows = movies.attach_regrouped(train, "user_id") if is_wide else movies.attach(train)
-        self._fit("user", rows, "1L", lambda subset: subset, self._residual_sql)
+        self._keep("user", _totals_by(rows, ["user_id"], sums))
+
+    def _user_sums(self) -> dict[str, str]:
+        return self._sums("user", "1L", lambda subset: subset, self._residual_sql)
+
+    def _is_worth_gathering(self, train: DataFrame) -> bool:
+        """Whether the users' table will be wide and too large to broadcast, while the ratings stay narrow."""
+        n_sums = len({self._sum_column(recipe, "user") for recipe in self._using("user")})
+        if n_sums <= SHUFFLED_SUMS or len(_values(self.tables["movie"])) > CARRIED_VALUES:
+            return False
+        most_users = broadcast_limit(train.sparkSession) / (SLOT_BYTES * (len(self._user_sums()) + 3))
+        if max(map(self.n_train, self.recipes)) <= most_users:
+            return False
+        return aggregate(train, ["approx_count_distinct(user_id)"])[0] > most_users
+
+    def _needed(self, train: DataFrame) -> list[str]:
+        """The columns that the effects, or the conditions on the rows, may read."""
+        conditions = " ".join(step.rows for recipe in self.recipes for step in recipe.steps)
+        keys = {EFFECT_KEYS[effect] for recipe in self.recipes for effect in recipe.effects}
+        names = {"movie_id", "rating", *keys, *re.findall(r"\w+", conditions.lower())}
+        return [name for name in train.columns if name.lower() in names]
 
     def _fit_context(self, train: DataFrame, effects: Sequence[str]) -> None:
         """Fit genres and year on cells, which total the ratings that agree in both."""
@@ -218,7 +260,8 @@ class EffectFit:
 
         for effect in effects:
             attached = self.tables["genres"].attach(cells) if "genres" in self.tables else cells
-            self._fit(effect, attached, "cell_n", lambda subset: self._column("in_rows", subset), residual_sql)
+            sums = self._sums(effect, "cell_n", lambda subset: self._column("in_rows", subset), residual_sql)
+            self._keep(effect, _totals_by(attached, [EFFECT_KEYS[effect]], sums))
 
     def _cells(
         self, train: DataFrame, keys: Sequence[str], flags: dict[str, Column], bases: dict[str, Recipe]
@@ -237,6 +280,9 @@ class EffectFit:
             return f"-{self.effect_sql(base, 'user')}" if "user" in base.effects else "0D"
 
         movies, users = self.tables["movie"], self.tables.get("user")
+        if self._by_user:
+            gathered = self._by_user.attach(self._by_user.rows, self._user_sums(), users)
+            return totals(gathered, "count(*)", self._residual_sql)
         is_uniform = all(step.rows == recipe.rows for recipe in self.recipes for step in recipe.steps)
         if not users or users.is_broadcast or len(_values(movies)) <= CARRIED_VALUES or not is_uniform:
             return totals(self.attach(train), "count(*)", self._residual_sql)
@@ -247,23 +293,21 @@ class EffectFit:
         parts = parts.union(totals(users.attach(with_genres), "sum(0L)", less_user_sql))
         return _totals_by(parts, keys, {name: f"sum({name})" for name in ("cell_n", *bases)})
 
-    def _fit(
-        self,
-        effect: str,
-        rows: DataFrame,
-        weight: str,
-        condition_sql: Callable[[str], str],
-        residual_sql: Callable[[Recipe], str],
-    ) -> None:
-        """Total by an effect's key. Each row stands for ``weight`` ratings and has their summed residual."""
+    def _sums(
+        self, effect: str, weight: str, condition_sql: Callable[[str], str], residual_sql: Callable[[Recipe], str]
+    ) -> dict[str, str]:
+        """The aggregates of an effect's table. Each row stands for ``weight`` ratings and has their summed residual."""
         sums = {}
         for recipe in self._using(effect):
             counts = condition_sql(recipe.step(effect).rows)
             residual = residual_sql(recipe.before(effect))
             sums[self.count_sql(recipe, effect)] = f"sum(IF({counts}, {weight}, 0L))"
             sums[self._sum_column(recipe, effect)] = f"sum(IF({counts}, {residual}, NULL))"
-        key, n = EFFECT_KEYS[effect], self._weight_sql(effect)
-        self.tables[effect] = Lookup.build(_totals_by(rows, [key], sums), key).counting(n).weighted(n)
+        return sums
+
+    def _keep(self, effect: str, totals: DataFrame) -> None:
+        n = self._weight_sql(effect)
+        self.tables[effect] = Lookup.build(totals, EFFECT_KEYS[effect]).counting(n).weighted(n)
 
 
 def attach_effects(rows: DataFrame, tables: Iterable[Lookup]) -> DataFrame:

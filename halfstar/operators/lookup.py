@@ -160,6 +160,21 @@ class Lookup:
         salted = self.attach(rows).selectExpr("*", _salt([key], BusyKeys.sampled(rows, key).hashes, salts))
         return salted.repartition(key, "_salt").drop("_salt")
 
+    def attach_across(self, rows: DataFrame, move: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """:meth:`attach`, for stored rows that ``move`` shuffles. What can be broadcast is joined after the move."""
+        if self.is_broadcast:
+            return self.attach(move(rows))
+        if not (in_head := self._head[0]):
+            return move(self.attach(rows))
+        head = self.table.where(in_head).withColumnsRenamed({name: f"_head_{name}" for name in self.table.columns})
+        head, same_key = F.broadcast(head), F.expr(" AND ".join(f"{key} = _head_{key}" for key in self.keys))
+        tail = replace(self, table=self.table.where(f"NOT ({in_head})"))
+        others = tail._join_whole(rows.join(head, same_key, "left_anti"), "left", rows)
+        moved = move(rows.join(head, same_key, "left_semi").unionByName(others, allowMissingColumns=True))
+        values = set(self.table.columns) - set(self.keys)
+        columns = (f"coalesce({name}, _head_{name}) AS {name}" if name in values else name for name in moved.columns)
+        return moved.join(head, same_key, "left").selectExpr(*columns)
+
     def attach_rare(self, rows: DataFrame) -> DataFrame:
         """:meth:`attach`, for stored rows of which few have a match. Those that a sieve stops are not shuffled."""
         if self.is_broadcast or not (sieve := self._sieve(rows)):

@@ -17,7 +17,7 @@ from halfstar.operators.splits import SPLIT_NAMES, Holdout, Splits, hold_out, sp
 from halfstar.operators.summary import numeric_summary, text_summary
 from halfstar.sources.tables import RATING_FIELDS, Tables
 from halfstar.storage.folder import Folder
-from halfstar.storage.scratch import checkpoint_with_totals, free_scratch, stash
+from halfstar.storage.scratch import COMPACT_FORMAT, checkpoint_with_totals, free_scratch, stash
 
 # The sections of the exploration report: the column that each groups by and the ratings that a group needs.
 REPORT_SECTIONS = {
@@ -135,6 +135,9 @@ def _stored_ratings(tables: Tables, name: str) -> DataFrame:
 
 
 def _store_and_free(parts: Mapping[str, DataFrame], out: Folder, scratch: Sequence[str]) -> None:
-    concurrently(out.spark, lambda name: (out / name).save(parts[name]), parts)
+    def store(name: str) -> None:
+        (out / name).publish(lambda draft: draft.write_table(parts[name], options=COMPACT_FORMAT))
+
+    concurrently(out.spark, store, parts)
     for path in scratch:
         free_scratch(out.spark, path)

@@ -1,7 +1,7 @@
 """Parquet tables in Spark's hash buckets, which joins and groupings on their keys read without a shuffle."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +18,23 @@ class BucketedTable:
 
     folder: Folder
 
-    def save(self, frame: DataFrame, keys: Sequence[str], n_buckets: int, is_dealt: bool = False) -> DataFrame:
+    def save(
+        self,
+        frame: DataFrame,
+        keys: Sequence[str],
+        n_buckets: int,
+        is_dealt: bool = False,
+        options: Mapping[str, str] | None = None,
+    ) -> DataFrame:
         """Publish a frame as one sorted file per bucket, unless the table exists, and return the stored copy.
 
         A frame that ``is_dealt`` has each bucket's rows in one partition already, and is not shuffled again.
+        ``options`` are those of the writer.
         """
 
         def write(draft: Folder) -> None:
             name, dealt = _passing_name(), frame if is_dealt else frame.repartition(n_buckets, *keys)
-            writer = dealt.write.format("parquet").option("path", draft.qualified())
+            writer = dealt.write.format("parquet").options(**(options or {})).option("path", draft.qualified())
             writer.bucketBy(n_buckets, *keys).sortBy(*keys).saveAsTable(name)
             self._forget(name)
             (draft / SCHEMA_FILE).write_json(frame.schema.toNullable().jsonValue())
@@ -61,10 +69,16 @@ class BucketedTable:
         self.folder.spark.sql(f"DROP TABLE {name}")
 
 
-def stash_in_buckets(frame: DataFrame, keys: Sequence[str], n_buckets: int, is_dealt: bool = False) -> DataFrame:
+def stash_in_buckets(
+    frame: DataFrame,
+    keys: Sequence[str],
+    n_buckets: int,
+    is_dealt: bool = False,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Cut lineage through a bucketed table in the shared folder: for rows that meet many tables on the same keys."""
     spark = frame.sparkSession
-    return BucketedTable(Folder(spark, scratch_path(spark))).save(frame, keys, n_buckets, is_dealt)
+    return BucketedTable(Folder(spark, scratch_path(spark))).save(frame, keys, n_buckets, is_dealt, options)
 
 
 def one_key_per_bucket(spark: SparkSession, n_buckets: int) -> list[int]:

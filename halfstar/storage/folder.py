@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,9 +67,11 @@ class Folder:
         """Publish a frame, unless the table exists, and return the stored copy."""
         return self.stage(lambda: frame, partition_by)
 
-    def write_table(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def write_table(
+        self, frame: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+    ) -> None:
         """Write Parquet straight to this path, with a schema file that keeps empty tables readable."""
-        frame.write.partitionBy(*partition_by).parquet(self.path)
+        frame.write.options(**(options or {})).partitionBy(*partition_by).parquet(self.path)
         (self / SCHEMA_FILE).write_json(frame.schema.jsonValue())
 
     def schema(self) -> StructType:
